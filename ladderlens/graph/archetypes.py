@@ -21,14 +21,8 @@ log = logging.getLogger(__name__)
 MOVING_PERCENT = 75
 
 
-def archetype_graph(links: DataFrame) -> Graph:
-    """The links made symmetric and damped, so that the heaviest few do not decide everything."""
-    both_ways = links.union(links.select("teammate", "entity", "weight"))
-    return Graph(both_ways.groupBy("entity", "teammate").agg(F.log1p(F.sum("weight")).alias("weight")))
-
-
-def team_archetypes(graph: Graph, min_gain: float = 0.003) -> DataFrame:
-    """Assign every name of an :func:`archetype_graph` to one archetype.
+def team_archetypes(links: DataFrame, min_gain: float = 0.003) -> DataFrame:
+    """Assign every name at either end of a link to one archetype.
 
     An ``archetype`` is named after the member most tied into it. ``loyalty`` is the part of the
     entity's ties that stay within its archetype. Moving and merging go on while a step raises the
@@ -36,6 +30,7 @@ def team_archetypes(graph: Graph, min_gain: float = 0.003) -> DataFrame:
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be positive")
+    graph = _undirected(links)
     members, gain = _settle(graph, min_gain)
     while gain >= min_gain:
         between = _with_communities(graph, members).groupBy("community", "target").sum("weight")
@@ -45,6 +40,12 @@ def team_archetypes(graph: Graph, min_gain: float = 0.003) -> DataFrame:
     return _describe(graph, members)
 
 
+def _undirected(links: DataFrame) -> Graph:
+    """The links made symmetric and damped, so that the heaviest few do not decide everything."""
+    both_ways = links.union(links.select("teammate", "entity", "weight"))
+    return Graph(both_ways.groupBy("entity", "teammate").agg(F.log1p(F.sum("weight")).alias("weight")))
+
+
 def _settle(graph: Graph, min_gain: float) -> tuple[DataFrame, float]:
     """Start with each name on its own and let them move. Returns the result and its gain."""
     members = graph.names.select("entity", "outgoing", F.col("entity").alias("community"))

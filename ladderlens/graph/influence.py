@@ -10,7 +10,7 @@ from ladderlens.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_CHECKPOINT = 4
 
 
 def influence(graph: Graph, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:

@@ -36,7 +36,7 @@ def mutual_pairs(links: DataFrame) -> DataFrame:
 class Graph:
     """Stored links, and stored ``names`` with the ``outgoing`` and ``incoming`` weight of each."""
 
-    def __init__(self, links: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
+    def __init__(self, links: DataFrame):
         self.links = materialize(links)
         starts = self.links.select("entity", F.col("weight").alias("outgoing"))
         ends = self.links.select(F.col("teammate").alias("entity"), F.col("weight").alias("incoming"))
@@ -51,7 +51,7 @@ class Graph:
         self.n_names: int = measured["n_names"]
         self.total_weight: float = measured["total_weight"]
         row_bytes = _BYTES_PER_ROW + 2 * measured["longest_name"]
-        self._fits_broadcast = self.n_names * row_bytes <= broadcast_bytes
+        self._fits_broadcast = self.n_names * row_bytes <= BROADCAST_BYTES
 
     def look_up(
         self, rows: DataFrame, per_name: DataFrame, on: str, how: str = "inner", *, spread_by: str

@@ -14,7 +14,7 @@ from ladderlens.operators.revisions import newest_revisions
 from ladderlens.schemas import FACT_SCHEMA
 from ladderlens.sources.scratch import materialize
 from ladderlens.sources.storage import Location
-from ladderlens.sources.table import Table, fact_table, read_facts
+from ladderlens.sources.table import Table, fact_table, open_table, read_facts
 
 DEDUPLICATED_SCHEMA = StructType([*FACT_SCHEMA.fields, StructField("n_copies", LongType())])
 QUARANTINE_SCHEMA = StructType([*FACT_SCHEMA.fields, StructField("reason", StringType())])
@@ -86,3 +86,12 @@ def clean_names(
     return names.join(totals, "entity").select(
         "name_key", "entity", "n_spellings", "n_rows", "total_count", "mean_usage"
     )
+
+
+def unused_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """List the folders that a table no longer needs. No job ever removes them itself.
+
+    They can be cleared once no write is under way and every reader that opened the table before
+    its last change has finished.
+    """
+    return open_table(spark, table_path).unused_folders()

@@ -35,8 +35,11 @@ def recommend_teammates(graph: Graph, n: int = 5) -> DataFrame:
     work thus grows with the links, and yet the result is that of scoring every name.
     """
     members, measured = materialize_measured(_circles(graph), n_entities=F.count("*"))
-    chance = F.count("*") / max(measured["n_entities"], 1)
-    priors = graph.links.groupBy("teammate").agg((PRIOR_MEMBERS * chance).alias("votes"))
+    # The bare names make a candidate also of an entity that nobody has named as a teammate.
+    everyone = graph.names.select(F.col("entity").alias("teammate"))
+    mentions = graph.links.unionByName(everyone, allowMissingColumns=True)
+    chance = F.count("entity") / max(measured["n_entities"], 1)
+    priors = mentions.groupBy("teammate").agg((PRIOR_MEMBERS * chance).alias("votes"))
     overall = number_rows(priors, [], best_first("votes", "teammate"), "place")
 
     circle_links = graph.look_up(graph.links, members, "entity", spread_by="teammate")

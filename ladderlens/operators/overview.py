@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def table_profile(table: DataFrame) -> DataFrame:
+def table_profile(facts: DataFrame) -> DataFrame:
     """Each column's name, type and number of non-null rows, from one scan."""
     profiles = [
         F.struct(
@@ -12,9 +12,9 @@ def table_profile(table: DataFrame) -> DataFrame:
             F.lit(data_type).alias("data_type"),
             F.count(name).alias("non_null_rows"),
         )
-        for name, data_type in table.dtypes
+        for name, data_type in facts.dtypes
     ]
-    return table.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
+    return facts.agg(F.array(*profiles).alias("columns")).select(F.inline("columns"))
 
 
 def rows_per_period(facts: DataFrame) -> DataFrame:

@@ -94,4 +94,4 @@ FROM reached
 
 def team_archetypes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The communities of the teammate graph, which stand for styles of team."""
-    return archetypes.team_archetypes(archetypes.archetype_graph(_links(spark, sf_dir)))
+    return archetypes.team_archetypes(_links(spark, sf_dir))

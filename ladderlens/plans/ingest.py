@@ -91,6 +91,14 @@ def batch_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _as_loaded(to_facts(read_documents(files)))
 
 
+BATCH_INGEST_SQL = f"""
+WITH {sql.DECODED_SNAPSHOTS}
+SELECT source_file, period, entity, raw_count, usage_reported, usage_ratio, {sql.MAP_SIZES},
+       {sql.TOTAL_WEIGHT} AS total_weight
+FROM loaded_facts
+"""
+
+
 def ingest_snapshot_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the folder into an empty table, and read the table back."""
     table = dataset.empty_table(spark)
@@ -98,12 +106,7 @@ def ingest_snapshot_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _as_loaded(read_facts(spark, table))
 
 
-LOADED_FACTS_SQL = f"""
-WITH {sql.DECODED_SNAPSHOTS}
-SELECT source_file, period, entity, raw_count, usage_reported, usage_ratio, {sql.MAP_SIZES},
-       {sql.TOTAL_WEIGHT} AS total_weight
-FROM loaded_facts
-"""
+INGEST_SNAPSHOT_FOLDER_SQL = BATCH_INGEST_SQL
 
 
 def ingest_single_snapshot(
@@ -116,7 +119,7 @@ def ingest_single_snapshot(
     return _as_loaded(read_facts(spark, table))
 
 
-INGEST_SINGLE_SNAPSHOT_SQL = f"{LOADED_FACTS_SQL} WHERE source_file = '{SINGLE_SNAPSHOT}'"
+INGEST_SINGLE_SNAPSHOT_SQL = f"{BATCH_INGEST_SQL} WHERE source_file = '{SINGLE_SNAPSHOT}'"
 
 
 def append_to_fact_table(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlens.functions.maps import n_entries
 from ladderlens.plans import dataset, sql
-from ladderlens.sources.table import read_facts, read_table
+from ladderlens.sources.table import open_table, read_facts
 from ladderlens.streaming import jobs
 from ladderlens.streaming.replay import StreamingJob, replay_downloads, replay_rows
 
@@ -12,7 +12,7 @@ from ladderlens.streaming.replay import StreamingJob, replay_downloads, replay_r
 def _table_after(rows: DataFrame, job: StreamingJob) -> DataFrame:
     table = dataset.empty_table(rows.sparkSession)
     replay_rows(rows, job, table)
-    return read_table(rows.sparkSession, table)
+    return open_table(rows.sparkSession, table).read()
 
 
 def stream_ingest_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:

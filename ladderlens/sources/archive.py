@@ -21,7 +21,7 @@ def archived_snapshots(archive: DataFrame) -> DataFrame:
 
 
 def restore_folder(archive: DataFrame, folder: str) -> int:
-    """Save every archived file at its path in the folder, in parallel, and count the files."""
+    """Save the archived files that the folder lacks, in parallel. Returns the archive's size."""
     root = Location(archive.sparkSession, folder)
     root.make_folder()
     write = functools.partial(task_io.write_files, str(root))

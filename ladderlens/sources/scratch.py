@@ -3,34 +3,30 @@
 What is written here outlives any executor, and is removed when the application ends.
 """
 
-import functools
+import contextlib
 import tempfile
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ladderlens.sources.storage import Location, escape_glob
+from ladderlens.sources.storage import Location, TemporaryFolder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-@functools.cache
-def _single_machine_root() -> str:
-    return "file:" + tempfile.mkdtemp(prefix="ladderlens-")
-
-
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on a single machine can do without one."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if spark.sparkContext.master.partition("[")[0] == "local":
-        return _single_machine_root()
+        return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that every executor can reach."""
-    root = Location(spark, _shared_root(spark))
-    return str(root.make_temporary_folder(f"ladderlens-{purpose}"))
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,10 +35,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage. It also gives the planner the rows' true size, so that it broadcasts
     them in later joins only if they are small.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -51,3 +44,19 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     named = (measure.alias(name) for name, measure in measures.items())
     stored = materialize(rows.observe(observation, *named))
     return stored, observation.get
+
+
+@contextlib.contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for a block, as suits an application that never ends."""
+    with _new_folder(rows.sparkSession, "staged") as folder:
+        yield _write_and_read(rows, folder.path)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(Location(spark, shared_root(spark)), f"ladderlens-{purpose}")
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))

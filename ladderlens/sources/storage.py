@@ -4,6 +4,7 @@ Going through Hadoop means that a path names the same place here as in ``spark.r
 same credentials. Only names and small marker files pass through this module, never data.
 """
 
+import copy
 import re
 import uuid
 
@@ -19,10 +20,9 @@ class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         given = self._hadoop.Path(path)
-        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(given)
 
     def __str__(self) -> str:
@@ -30,7 +30,7 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        return self._at(self._path.suffix(f"/{name}"))
 
     @property
     def name(self) -> str:
@@ -38,7 +38,7 @@ class Location:
 
     @property
     def parent(self) -> "Location":
-        return Location(self._spark, self._path.getParent().toString())
+        return self._at(self._path.getParent())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -58,13 +58,6 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> "Location":
-        """Make a subfolder with a new name, which is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._fs.deleteOnExit(folder._path)
-        return folder
-
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder, refusing to replace anything."""
         if target.exists():
@@ -88,3 +81,28 @@ class Location:
         finally:
             stream.close()
         draft.move_to(self)
+
+    def _at(self, path: object) -> "Location":
+        other = copy.copy(self)
+        other._path = path
+        return other
+
+
+class TemporaryFolder:
+    """A newly made folder with a name of its own, removed at the latest when the application ends.
+
+    This is the only way in which the library removes anything.
+    """
+
+    def __init__(self, parent: Location, prefix: str):
+        self._made = parent / f"{prefix}-{uuid.uuid4().hex}"
+        self._made.make_folder()
+        self._made._fs.deleteOnExit(self._made._path)
+        self.path = str(self._made)
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._made._fs.delete(self._made._path, True)
+        self._made._fs.cancelDeleteOnExit(self._made._path)

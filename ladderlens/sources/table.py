@@ -9,10 +9,9 @@ manifest, created last, lists the folders that now make up the table::
 
 Nothing is overwritten or deleted, so running readers are never disturbed.
 
-A table with a ``period`` column is partitioned by it. Periods that are no month come from
-misnamed files and share one partition, ``other``: their number has no bound, and their text may
-be unfit for a folder name. The files always hold the exact period, and are sorted by the table's
-first column.
+Facts are partitioned by period. Periods that are no month come from misnamed files and share one
+partition, ``other``: their number has no bound, and their text may be unfit for a folder name.
+The files always hold the exact period, and are sorted by the table's first column.
 """
 
 import json
@@ -29,7 +28,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ladderlens.functions.periods import is_month
 from ladderlens.operators.joins import salted_join
 from ladderlens.schemas import FACT_SCHEMA
-from ladderlens.sources.scratch import materialize
+from ladderlens.session import batched_listing, default_settings
+from ladderlens.sources.scratch import staged
 from ladderlens.sources.storage import Location, escape_glob
 
 log = logging.getLogger(__name__)
@@ -39,6 +39,9 @@ WRITE = "write"
 PERIOD_KEY = "period_key"
 OTHER_PERIODS = "other"
 
+# A write of few rows to many periods spends its time on opening files, so it is worth many tasks.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+
 
 class TableError(RuntimeError):
     """A write was refused, and the table is as it was before."""
@@ -57,6 +60,7 @@ class Manifest:
 
     version: int = 0
     schema: dict | None = None
+    by_period: bool = True
     folders: list[str] = field(default_factory=list)
     stream_batches: dict[str, int] = field(default_factory=dict)
 
@@ -79,17 +83,18 @@ class Table:
     table in the meantime, because it may rest on rows that are no longer there.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, by_period: bool = True):
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = schema
-        self._partition_by = [PERIOD_KEY] if "period" in schema.names else []
+        self._by_period = by_period
+        self._partition_by = [PERIOD_KEY] if by_period else []
         self._manifest = Manifest.newest(self._root)
 
     def read(self) -> DataFrame:
         """All rows. Filters on ``period`` prune the partitions."""
         rows = self._scan(self._manifest.folders)
-        if self._partition_by:
+        if self._by_period:
             is_other = F.col(PERIOD_KEY) == OTHER_PERIODS
             months = rows.where(~is_other).withColumn("period", F.col(PERIOD_KEY))
             rows = months.unionByName(rows.where(is_other))
@@ -112,7 +117,7 @@ class Table:
         return n_rows
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Let rows take the place of all stored rows with the same key.
+        """Let rows take the place of all stored rows with the same key, which must not be null.
 
         Only the folders that hold such a stored row are rewritten. Finding them reads the key
         columns alone, and yields at most as many names as the manifest has.
@@ -120,25 +125,24 @@ class Table:
         if not self._manifest.folders:
             self.append(rows)
             return
-        rows = materialize(rows)
-        keys = rows.select(*key).distinct()
-        levels = [WRITE, *self._partition_by]
-        folder = F.concat_ws("/", *(F.concat(F.lit(f"{level}="), level) for level in levels))
-        stored_keys = self._scan(self._manifest.folders).select(*key, folder.alias("folder")).distinct()
-        hits = stored_keys.join(keys, list(key), "left_semi").select("folder").distinct()
-        outdated = {hit.folder for hit in hits.collect()}
-        if outdated:
-            neighbours = self._scan(sorted(outdated)).select(*self._schema.names)
-            kept = salted_join(neighbours, keys, key, "left_anti", spread_by=self._schema.names[0])
-            rows = kept.unionByName(rows.select(*self._schema.names))
-        written, _ = self._write(rows)
+        columns = self._schema.names
+        levels = (F.concat(F.lit(f"{level}="), level) for level in (WRITE, *self._partition_by))
+        folder = F.concat_ws("/", *levels).alias("folder")
+        stored_keys = self._scan(self._manifest.folders).select(*key, folder).distinct()
+        with staged(rows.select(*columns)) as new_rows:
+            keys = new_rows.select(*key).distinct()
+            hits = stored_keys.join(keys, list(key), "left_semi").select("folder").distinct()
+            outdated = {hit.folder for hit in hits.collect()}
+            neighbours = self._scan(sorted(outdated)).select(*columns)
+            kept = salted_join(neighbours, keys, key, "left_anti", spread_by=columns[0])
+            written, _ = self._write(kept.unionByName(new_rows))
         self._publish([name for name in self._manifest.folders if name not in outdated] + written)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of unfinished writes, for a retention job to clear."""
-        in_use = set(self._manifest.folders)
+        root, in_use = str(self._root), set(self._manifest.folders)
         return [
-            f"{self._root}/{folder}"
+            f"{root}/{folder}"
             for write in self._root.names(f"{WRITE}=*")
             for folder in self._folders_of(write) or [write]
             if folder not in in_use
@@ -146,45 +150,61 @@ class Table:
 
     def holds_foreign_files(self) -> bool:
         """Whether the path has visible content that was not written through this class."""
-        own = (f"{WRITE}=", "_", ".")
-        return not self._manifest.version and any(not name.startswith(own) for name in self._root.names())
+        if self._manifest.version:
+            return False
+        return any(not name.startswith((f"{WRITE}=", "_", ".")) for name in self._root.names())
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         levels = [StructField(level, StringType()) for level in (WRITE, *self._partition_by)]
-        root = str(self._root)
         reader = self._spark.read.schema(StructType(self._schema.fields + levels))
+        if not folders:
+            return reader.parquet().limit(0)
+        root = str(self._root)
         paths = [escape_glob(f"{root}/{folder}") for folder in folders]
-        return reader.option("basePath", root).parquet(*paths) if paths else reader.parquet()
+        with default_settings(self._spark, batched_listing(self._spark)):
+            return reader.option("basePath", root).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+        """Write rows to a new folder. Returns the folders that have any, and their number."""
         if self.holds_foreign_files():
             raise TableError(f"{self._root} holds other files; give a new or empty folder")
-        rows = rows.select(*self._schema.names)
-        if self._partition_by:
-            period_key = F.when(is_month("period"), F.col("period")).otherwise(OTHER_PERIODS)
-            rows = rows.withColumn(PERIOD_KEY, period_key)
         write = f"{WRITE}={uuid.uuid4().hex}"
         counted = Observation()
-        # Rebalancing gives a small period one file and splits a large one over many tasks. The
-        # sort lets readers skip row groups.
-        (
-            rows.hint("rebalance", *self._partition_by)
+        arranged = (
+            self._clustered(rows.select(*self._schema.names))
             .observe(counted, F.count("*").alias("n_rows"))
             .sortWithinPartitions(*self._partition_by, self._schema.names[0])
-            .write.parquet(f"{self._root}/{write}", partitionBy=self._partition_by)
         )
-        n_rows = counted.get.get("n_rows", 0)
-        log.info("wrote %d rows to %s/%s", n_rows, self._root, write)
-        return self._folders_of(write), n_rows
+        with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES if self._by_period else {}):
+            arranged.write.parquet(str(self._root / write), partitionBy=self._partition_by)
+        n_rows = counted.get["n_rows"]
+        log.info("wrote %d rows to %s", n_rows, self._root / write)
+        return self._folders_of(write) if n_rows else [], n_rows
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that a small period gets one file and a large one many tasks."""
+        if self._by_period:
+            period_key = F.when(is_month("period"), F.col("period")).otherwise(OTHER_PERIODS)
+            rows = rows.withColumn(PERIOD_KEY, period_key)
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+            return rows.hint("rebalance", *self._partition_by)
+        if self._by_period:
+            return rows.repartitionByRange(PERIOD_KEY, self._schema.names[0])
+        return rows
 
     def _folders_of(self, write: str) -> list[str]:
-        if not self._partition_by:
+        if not self._by_period:
             return [write]
         return [f"{write}/{name}" for name in (self._root / write).names(f"{PERIOD_KEY}=*")]
 
     def _publish(self, folders: list[str], batch: StreamBatch | None = None) -> None:
-        batches = self._manifest.stream_batches | dict([batch] if batch else [])
-        manifest = Manifest(self._manifest.version + 1, self._schema.jsonValue(), folders, batches)
+        manifest = Manifest(
+            version=self._manifest.version + 1,
+            schema=self._schema.jsonValue(),
+            by_period=self._by_period,
+            folders=folders,
+            stream_batches=self._manifest.stream_batches | dict([batch] if batch else []),
+        )
         manifest.publish(self._root)
         self._manifest = manifest
 
@@ -194,12 +214,12 @@ def fact_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, FACT_SCHEMA)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read any table that has been written to, with the columns of its last write."""
+def open_table(spark: SparkSession, path: str) -> Table:
+    """Open any table that has been written to, with the columns of its last write."""
     manifest = Manifest.newest(Location(spark, path))
     if manifest.schema is None:
         raise FileNotFoundError(f"no such table: {path}")
-    return Table(spark, path, StructType.fromJson(manifest.schema)).read()
+    return Table(spark, path, StructType.fromJson(manifest.schema), manifest.by_period)
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:

@@ -49,10 +49,10 @@ def read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Save each ``content`` at its ``path`` in the folder, and yield how many were saved.
+    """Save each ``content`` at its ``path`` in the folder, and yield the numbers of files.
 
-    A file is written under a temporary name first, so that neither a reader nor a second attempt
-    at the task ever meets half of it.
+    A file is written under a temporary name first, so that nobody ever meets half of it. One that
+    exists is left as it is, which also lets a second attempt at the task carry on from the first.
     """
     files, root = _open_folder(folder)
     made = {root}
@@ -61,6 +61,8 @@ def write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             path = posixpath.normpath(f"{root}/{name}")
             if not path.startswith(f"{root}/"):
                 raise ValueError(f"the path {name!r} leads out of the folder")
+            if files.get_file_info(path).is_file:
+                continue
             parent = posixpath.dirname(path)
             if parent not in made:
                 files.create_dir(parent)

@@ -21,6 +21,7 @@ from ladderlens.operators.documents import to_facts
 from ladderlens.operators.revisions import REVISION_ORDER, fetches_per_day, newest_revisions
 from ladderlens.operators.usage import usage_totals
 from ladderlens.schemas import FACT_SCHEMA, REVISION_SCHEMA
+from ladderlens.session import default_settings
 from ladderlens.sources.folder import awkward_names, read_named, stream_folder
 from ladderlens.sources.storage import Location
 from ladderlens.sources.table import StreamBatch, Table, fact_table
@@ -31,8 +32,14 @@ REVISED_FACT_SCHEMA = StructType(
     [*FACT_SCHEMA.fields, *(REVISION_SCHEMA[name] for name in REVISION_ORDER)]
 )
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark only grows, so it belongs on disk and not on the executors' heap, and a
+# batch should save only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def watch_folder(
@@ -94,7 +101,7 @@ def keep_usage_totals(
 def keep_move_histories(
     facts: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of every move's weight per period. A batch rewrites only the periods it has."""
+    """Keep a table of every move's weight per period, revising old ones as late facts come."""
     key = ["move", "period"]
     return _keep_aggregate(move_histories(facts), key, table_path, checkpoint, interval)
 
@@ -113,18 +120,10 @@ def _keep_aggregate(
     """Upsert the changed rows of a streaming aggregate after each batch."""
 
     def store_changes(changed: DataFrame, _: int) -> None:
-        Table(changed.sparkSession, table_path, changed.schema).upsert(changed, key)
+        table = Table(changed.sparkSession, table_path, changed.schema, by_period=False)
+        table.upsert(changed, key)
 
-    # State without a watermark only grows, so it belongs on disk, unless the session has chosen a
-    # store itself. A query copies the settings when it starts.
-    settings = totals.sparkSession.conf
-    if settings.get(_STATE_STORE_SETTING, None):
-        return _start(totals, store_changes, checkpoint, interval)
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        return _start(totals, store_changes, checkpoint, interval)
-    finally:
-        settings.unset(_STATE_STORE_SETTING)
+    return _start(totals, store_changes, checkpoint, interval)
 
 
 def _start(
@@ -135,4 +134,6 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", checkpoint).start()
+    # A query keeps the settings that it starts with.
+    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", checkpoint).start()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ladderlens.session import batched_listing, default_settings
 from ladderlens.sources.archive import restore_folder
 from ladderlens.sources.scratch import scratch_folder
 from ladderlens.sources.storage import Location, escape_glob
@@ -53,6 +54,7 @@ def replay_downloads(archive: DataFrame, table_path: str, deliveries: int = DELI
     work = scratch_folder(spark, "replay")
     folder, checkpoint = f"{work}/downloads", f"{work}/checkpoint"
     delivery = F.pmod(F.hash("path"), F.lit(deliveries))
-    for number in range(deliveries):
-        restore_folder(archive.where(delivery == number), folder)
-        watch_folder(spark, folder, table_path, checkpoint).awaitTermination()
+    with default_settings(spark, batched_listing(spark)):
+        for number in range(deliveries):
+            restore_folder(archive.where(delivery == number), folder)
+            watch_folder(spark, folder, table_path, checkpoint).awaitTermination()
