@@ -28,24 +28,30 @@ from ladderlens.operators import (
     trends,
     usage,
 )
-from ladderlens.session import start_session
+from ladderlens.session import batched_listing, default_settings, start_session
 from ladderlens.sources.folder import read_folder
 from ladderlens.sources.snapshots import read_documents
 from ladderlens.sources.table import TableError, read_facts
-from ladderlens.streaming.jobs import watch_folder
+from ladderlens.streaming import feeds
+from ladderlens.streaming import jobs as streams
 
 COMMANDS: dict[str, Callable] = {
     "load": load.load_folder,
     "load-file": load.load_file,
     "load-and-rank": load.load_and_rank,
     "load-and-report": load.load_and_report,
-    "watch": watch_folder,
+    "watch": streams.watch_folder,
+    "keep-newest-revisions": streams.keep_newest_revisions,
+    "keep-usage-totals": streams.keep_usage_totals,
+    "keep-move-histories": streams.keep_move_histories,
+    "keep-fetches-per-day": streams.keep_fetches_per_day,
     "status": load.folder_status,
     "documents": inspection.document_summaries,
     "field-drift": inspection.field_drift,
     "reconcile": inspection.reconcile,
     "merge": maintain.merge_revisions,
     "compact": maintain.compact,
+    "import": maintain.import_table,
     "dedupe": maintain.deduplicate,
     "clean": maintain.clean_names,
     "unused-folders": maintain.unused_folders,
@@ -99,9 +105,11 @@ INPUTS: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
     "facts": ("TABLE", read_facts),
     "links": ("TABLE", lambda spark, path: links.teammate_links(read_facts(spark, path))),
     "graph": ("TABLE", lambda spark, path: links.teammate_graph(read_facts(spark, path))),
-    "files": ("FOLDER", lambda spark, path: read_folder(spark, path, with_zero_bytes=True)),
+    "files": ("FOLDER", read_folder),
     "documents": ("FOLDER", lambda spark, path: read_documents(read_folder(spark, path))),
     "revisions": ("REVISIONS", lambda spark, path: spark.read.parquet(path)),
+    "fact_stream": ("TABLE", feeds.stream_facts),
+    "revision_stream": ("REVISIONS", feeds.stream_revisions),
     "requests": ("REQUESTS", lambda spark, path: spark.read.parquet(path)),
 }
 
@@ -118,7 +126,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             name: INPUTS[name][1](spark, options[name]) if name in INPUTS else options[name]
             for name in inspect.signature(function).parameters
         }
-        return _deliver(function(**arguments), options)
+        with default_settings(spark, batched_listing(spark)):
+            return _deliver(function(**arguments), options)
     except (AnalysisException, OSError, TableError, ValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -155,7 +164,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(parameter.name, **settings)
     else:
         flag = ("-" if len(parameter.name) == 1 else "--") + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **settings)
+        settings |= {"default": parameter.default, "help": "default: %(default)s"}
+        command.add_argument(flag, **settings)
 
 
 def _deliver(result: object, options: dict) -> int:

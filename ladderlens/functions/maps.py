@@ -26,13 +26,13 @@ def n_entries() -> Column:
     return sum(entry_count_or_zero(name) for name in MAP_COLUMNS).alias("n_entries")
 
 
-def sum_of(numbers: Column, data_type: str) -> Column:
-    """The sum of an array's non-null numbers, or null if there is none."""
-    nothing = F.lit(None).cast(data_type)
-    return F.aggregate(numbers, nothing, lambda total, x: F.coalesce(total + x, total, x))
+def all_weights() -> Column:
+    """The weights of all six maps as one array."""
+    return F.concat(*(F.coalesce(F.map_values(name), F.array()) for name in MAP_COLUMNS))
 
 
-def total_weight() -> Column:
-    """The sum of the non-null weights in all six maps, or null if there is none."""
-    weights = F.concat(*(F.coalesce(F.map_values(name), F.array()) for name in MAP_COLUMNS))
-    return sum_of(weights, "double").alias("total_weight")
+def sum_of(numbers: Column, data_type: str) -> Column:
+    """The sum of an array's non-null numbers, or null if there is none."""
+    zero = F.lit(0).cast(data_type)
+    total = F.aggregate(numbers, zero, lambda so_far, number: so_far + F.coalesce(number, zero))
+    return F.when(F.array_max(numbers).isNotNull(), total)

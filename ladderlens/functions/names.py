@@ -8,6 +8,9 @@ STATS_PER_SPREAD = 6
 # A nature, a colon and the points of the six stats, as in "Keen:252/4/0/0/0/252".
 SPREAD_PATTERN = r"\A[^:]*:[0-9]{1,3}(?:/[0-9]{1,3}){5}\z"
 
+# What a name loses on its way to a key: spaces and hyphens.
+DROPPED_FROM_KEYS = " -"
+
 
 def normalize_name(name: Column | str) -> Column:
     """Lower-case a name and drop its spaces and hyphens, which is how moves are keyed.
@@ -16,7 +19,12 @@ def normalize_name(name: Column | str) -> Column:
     lower-casing independent of the cluster's locale.
     """
     lowered = F.lower(F.collate(name, "UNICODE")).cast("string")
-    return F.translate(lowered, " -", "")
+    return F.translate(lowered, DROPPED_FROM_KEYS, "")
+
+
+def move_key(name: str) -> str:
+    """:func:`normalize_name` for the argument of a query."""
+    return name.lower().translate(str.maketrans("", "", DROPPED_FROM_KEYS))
 
 
 def nature_of_spread(spread: Column | str) -> Column:

@@ -35,7 +35,8 @@ def team_archetypes(links: DataFrame, min_gain: float = 0.003) -> DataFrame:
     while gain >= min_gain:
         between = _with_communities(graph, members).groupBy("community", "target").sum("weight")
         merged, gain = _settle(Graph(between.toDF("entity", "teammate", "weight")), min_gain)
-        renamed = graph.look_up(members, merged.toDF("community", "merged"), "community", spread_by="entity")
+        mergers = merged.toDF("community", "merged")
+        renamed = graph.look_up(members, mergers, "community", spread_by="entity")
         members = materialize(renamed.select("entity", F.col("merged").alias("community")))
     return _describe(graph, members)
 
@@ -43,7 +44,8 @@ def team_archetypes(links: DataFrame, min_gain: float = 0.003) -> DataFrame:
 def _undirected(links: DataFrame) -> Graph:
     """The links made symmetric and damped, so that the heaviest few do not decide everything."""
     both_ways = links.union(links.select("teammate", "entity", "weight"))
-    return Graph(both_ways.groupBy("entity", "teammate").agg(F.log1p(F.sum("weight")).alias("weight")))
+    damped = F.log1p(F.sum("weight")).alias("weight")
+    return Graph(both_ways.groupBy("entity", "teammate").agg(damped))
 
 
 def _settle(graph: Graph, min_gain: float) -> tuple[DataFrame, float]:
@@ -70,10 +72,11 @@ def _move(graph: Graph, members: DataFrame, sweep: int) -> tuple[DataFrame, floa
     ties = graph.look_up(graph.links, targets, "teammate", spread_by="entity").drop("teammate")
     home = members.select("entity", F.col("community").alias("target"), F.lit(0.0).alias("weight"))
     options = ties.unionByName(home).groupBy("entity", "target").agg(F.sum("weight").alias("tie"))
-    volumes = members.groupBy(F.col("community").alias("target")).agg(F.sum("outgoing").alias("volume"))
+    volumes = members.groupBy("community").sum("outgoing").toDF("target", "volume")
     options = graph.look_up(options, volumes, "target", spread_by="entity")
     options = graph.look_up(options, members, "entity", spread_by="target")
 
+    # A name's surplus is its tie to a community beyond what the two's sizes would give by chance.
     is_home = F.col("target") == F.col("community")
     part = F.col("outgoing") / graph.total_weight
     surplus = F.col("tie") - part * F.col("volume")

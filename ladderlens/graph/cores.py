@@ -58,7 +58,8 @@ def _triangles(pairs: DataFrame) -> DataFrame:
     ends = F.when(upward, F.array("low", "high")).otherwise(F.array("high", "low"))
     arrows = materialize(pairs.select(ends[0].alias("tail"), ends[1].alias("head"), "weight"))
 
-    paths = salted_join(arrows.toDF("a", "b", "ab"), arrows.toDF("b", "c", "bc"), ["b"], spread_by="a")
+    first, second = arrows.toDF("a", "b", "ab"), arrows.toDF("b", "c", "bc")
+    paths = salted_join(first, second, ["b"], spread_by="a")
     members = F.sort_array(F.array("a", "b", "c"))
     return paths.join(arrows.toDF("a", "c", "ac"), ["a", "c"]).select(
         *(members[index].alias(name) for index, name in enumerate(MEMBERS)),

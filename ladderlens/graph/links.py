@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlens.operators.joins import salted_join
+from ladderlens.operators import joins
 from ladderlens.operators.selection import unnest
 from ladderlens.sources.scratch import materialize, materialize_measured
 
-BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ROW = 64
 
 
@@ -28,9 +27,13 @@ def teammate_links(facts: DataFrame) -> DataFrame:
 
 def mutual_pairs(links: DataFrame) -> DataFrame:
     """The pairs linked both ways, as ``low`` before ``high``, with the lighter link's weight."""
-    ends = F.least("entity", "teammate").alias("low"), F.greatest("entity", "teammate").alias("high")
-    pairs = links.groupBy(*ends).agg(F.min("weight").alias("weight"), F.count("*").alias("n_links"))
-    return pairs.where(F.col("n_links") == 2).drop("n_links")
+    low, high = F.least("entity", "teammate"), F.greatest("entity", "teammate")
+    return (
+        links.groupBy(low.alias("low"), high.alias("high"))
+        .agg(F.min("weight").alias("weight"), F.count("*").alias("n_links"))
+        .where(F.col("n_links") == 2)
+        .drop("n_links")
+    )
 
 
 class Graph:
@@ -38,20 +41,22 @@ class Graph:
 
     def __init__(self, links: DataFrame):
         self.links = materialize(links)
-        starts = self.links.select("entity", F.col("weight").alias("outgoing"))
-        ends = self.links.select(F.col("teammate").alias("entity"), F.col("weight").alias("incoming"))
+        starts = self.links.select("entity", "weight").toDF("entity", "outgoing")
+        ends = self.links.select("teammate", "weight").toDF("entity", "incoming")
         self.names, measured = materialize_measured(
             starts.unionByName(ends, allowMissingColumns=True)
             .groupBy("entity")
             .agg(F.sum("outgoing").alias("outgoing"), F.sum("incoming").alias("incoming")),
             n_names=F.count("*"),
+            n_dead_ends=F.count_if(F.col("outgoing").isNull()),
             longest_name=F.zeroifnull(F.max(F.octet_length("entity"))),
             total_weight=F.zeroifnull(F.sum("outgoing")),
         )
         self.n_names: int = measured["n_names"]
+        self.n_dead_ends: int = measured["n_dead_ends"]
         self.total_weight: float = measured["total_weight"]
         row_bytes = _BYTES_PER_ROW + 2 * measured["longest_name"]
-        self._fits_broadcast = self.n_names * row_bytes <= BROADCAST_BYTES
+        self._fits_broadcast = self.n_names * row_bytes <= joins.BROADCAST_BYTES
 
     def look_up(
         self, rows: DataFrame, per_name: DataFrame, on: str, how: str = "inner", *, spread_by: str
@@ -63,7 +68,7 @@ class Graph:
         """
         if self._fits_broadcast:
             return rows.join(F.broadcast(per_name), on, how)
-        return salted_join(rows, per_name, [on], how, spread_by=spread_by)
+        return joins.salted_join(rows, per_name, [on], how, spread_by=spread_by)
 
     def shares(self) -> DataFrame:
         """The links with ``share``, their part of all the weight that leaves their entity."""
@@ -79,10 +84,13 @@ def teammate_graph(facts: DataFrame) -> Graph:
 
 
 def synergy(graph: Graph) -> DataFrame:
-    """Each link's ``lift``: how many times more weight it has than the teammate's popularity explains."""
-    popularity = graph.names.select(
-        F.col("entity").alias("teammate"), (F.col("incoming") / graph.total_weight).alias("popularity")
-    )
+    """How much more often two entities team up than the teammate's popularity explains.
+
+    ``share`` is the link's part of the entity's links, and ``lift`` that share divided by the
+    teammate's part of all links.
+    """
+    popularity = graph.names.select("entity", F.col("incoming") / graph.total_weight)
+    popularity = popularity.toDF("teammate", "popularity")
     links = graph.look_up(graph.shares(), popularity, "teammate", spread_by="entity")
     lift = F.col("share") / F.col("popularity")
     return links.select("entity", "teammate", "weight", "share", lift.alias("lift"))

@@ -19,7 +19,9 @@ def hops_from(links: DataFrame, start: str) -> DataFrame:
     """
     links = materialize(links)
     reached = links.sparkSession.range(1, numPartitions=1).select(
-        F.lit(start).alias("entity"), F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")
+        F.lit(start).alias("entity"),
+        F.lit(0).alias("hops"),
+        F.lit(None).cast("string").alias("via"),
     )
     heaviest = F.min(F.struct(-F.col("weight"), "entity"))["entity"]
     for hops in itertools.count(1):
@@ -53,7 +55,7 @@ def partner_groups(graph: Graph, favourites: int = 10) -> DataFrame:
 
 
 def _to_stars(graph: Graph, pairs: DataFrame) -> DataFrame:
-    """Rewire pairs of ``low`` and ``high`` until each ``high`` is paired with its component's least name.
+    """Rewire the pairs until the ``low`` of each is the least name of its component.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). The number of steps grows with the logarithm of a chain's length.

@@ -1,7 +1,8 @@
 """Loading snapshot files into a fact table.
 
-A load is one Spark plan for all its files and one write to the table. A bad file adds no rows
-and stops nothing, while a failure of the storage stops the load and leaves the table unchanged.
+A load is one Spark plan for all its files and one append to the table. A bad file adds no rows
+and stops nothing. A failure of the storage stops the load, and leaves every file loaded wholly or
+not at all.
 """
 
 import logging
@@ -17,7 +18,7 @@ from ladderlens.operators.selection import in_periods
 from ladderlens.operators.usage import top_usage_pct
 from ladderlens.sources.folder import read_file, read_folder, read_named
 from ladderlens.sources.snapshots import read_documents
-from ladderlens.sources.table import StreamBatch, Table, fact_table, read_facts
+from ladderlens.sources.table import Table, fact_table, read_facts
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +50,7 @@ def load_folder(
     table = fact_table(spark, table_path)
     files = read_folder(spark, folder)
     if skip_loaded or start is not None or end is not None:
-        names = files.select("source_file", period_from_filename("source_file").alias("period"))
-        names = in_periods(names, start, end)
+        names = in_periods(file_names(files), start, end)
         files = read_named(not_yet_loaded(names, table) if skip_loaded else names, folder)
     return append_files(files, table)
 
@@ -68,7 +68,7 @@ def load_file(spark: SparkSession, path: str, table_path: str) -> FileOutcome:
 
 def folder_status(spark: SparkSession, folder: str) -> DataFrame:
     """The status and number of facts of every snapshot in a folder. Nothing is loaded."""
-    return file_statuses(read_folder(spark, folder, with_zero_bytes=True))
+    return file_statuses(read_folder(spark, folder))
 
 
 def load_and_rank(spark: SparkSession, folder: str, table_path: str, n: int = 20) -> DataFrame:
@@ -83,9 +83,14 @@ def load_and_report(spark: SparkSession, folder: str, table_path: str, entity: s
     return entity_report(read_facts(spark, table_path), entity)
 
 
-def append_files(files: DataFrame, table: Table, batch: StreamBatch | None = None) -> int:
+def append_files(files: DataFrame, table: Table) -> int:
     """Decode rows of ``source_file`` and ``content``, append their facts and count them."""
-    return table.append(to_facts(read_documents(files)), batch)
+    return table.append(to_facts(read_documents(files)))
+
+
+def file_names(files: DataFrame) -> DataFrame:
+    """The ``source_file`` and ``period`` of files, for which none of them is opened."""
+    return files.select("source_file", period_from_filename("source_file").alias("period"))
 
 
 def not_yet_loaded(names: DataFrame, table: Table) -> DataFrame:

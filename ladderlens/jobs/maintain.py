@@ -12,9 +12,10 @@ from ladderlens.operators import quality
 from ladderlens.operators.documents import to_facts
 from ladderlens.operators.revisions import newest_revisions
 from ladderlens.schemas import FACT_SCHEMA
+from ladderlens.sources import swap
 from ladderlens.sources.scratch import materialize
-from ladderlens.sources.storage import Location
-from ladderlens.sources.table import Table, fact_table, open_table, read_facts
+from ladderlens.sources.storage import Location, escape_glob
+from ladderlens.sources.table import Table, fact_table, read_facts
 
 DEDUPLICATED_SCHEMA = StructType([*FACT_SCHEMA.fields, StructField("n_copies", LongType())])
 QUARANTINE_SCHEMA = StructType([*FACT_SCHEMA.fields, StructField("reason", StringType())])
@@ -40,13 +41,26 @@ def compact(spark: SparkSession, source_path: str, target_path: str) -> int:
     return target.replace(facts, expected_rows=facts.count())
 
 
+def import_table(spark: SparkSession, source_path: str, target_path: str) -> int:
+    """Turn a Parquet table that another loader wrote into a fact table, and count its rows.
+
+    The source needs the twelve fact columns in their usual order. Their names do not matter, and
+    32-bit numbers are widened. As with :func:`compact`, a rerun replaces the target's content.
+    """
+    source = spark.read.parquet(escape_glob(source_path))
+    if len(source.columns) != len(FACT_SCHEMA):
+        raise ValueError(f"{source_path} has {len(source.columns)} columns, not {len(FACT_SCHEMA)}")
+    facts = source.toDF(*FACT_SCHEMA.names).to(FACT_SCHEMA)
+    return fact_table(spark, target_path).replace(facts, expected_rows=source.count())
+
+
 def deduplicate(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
     """Write the facts without the exact copies that loading a file twice leaves behind.
 
     Returns the remaining rows with ``n_copies``, the source rows that each stands for, and
     ``n_versions``, which is above 1 where a file was loaded again with other values.
     """
-    target = Table(spark, target_path, DEDUPLICATED_SCHEMA)
+    target = Table(spark, target_path, DEDUPLICATED_SCHEMA).prepare_for_writing()
     target.replace(quality.collapse_copies(read_facts(spark, source_path)))
     return quality.count_versions(target.read()).select(
         "source_file", "period", "entity", "raw_count", "usage_ratio", "n_copies", "n_versions"
@@ -89,9 +103,8 @@ def clean_names(
 
 
 def unused_folders(spark: SparkSession, table_path: str) -> list[str]:
-    """List the folders that a table no longer needs. No job ever removes them itself.
+    """List a table's backups and abandoned rewrites. No job ever removes them itself.
 
-    They can be cleared once no write is under way and every reader that opened the table before
-    its last change has finished.
+    Their names start with the time of the run. They can be cleared whenever no job is writing.
     """
-    return open_table(spark, table_path).unused_folders()
+    return swap.leftovers(Location(spark, table_path))

@@ -38,7 +38,8 @@ def unusual_snapshots(facts: DataFrame, unusual_score: float = UNUSUAL_SCORE) ->
     excess in standard deviations, and ``reason`` the measure that has it.
     """
     listings = materialize(_listings(facts))
-    files = materialize(_damage(listings).join(_unlike_month(listings), ["source_file", "period"], "left"))
+    files = _damage(listings).join(_unlike_month(listings), ["source_file", "period"], "left")
+    files = materialize(files)
     quartiles = files.approxQuantile(list(MEASURES), [0.25, 0.5, 0.75], 0.0001)
     excesses = [
         F.struct(_excess(name, found).alias("score"), F.lit(name).alias("reason"))

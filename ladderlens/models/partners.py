@@ -18,7 +18,7 @@ PRIOR_MEMBERS = 20
 
 
 def recommend_and_check(facts: DataFrame, test_from: str, n: int = 5) -> DataFrame:
-    """Learn from the periods before ``test_from``, and mark the suggestions that came true later."""
+    """Learn from the periods before ``test_from``, and mark the suggestions that came true."""
     is_past = F.col("period") < test_from
     suggestions = recommend_teammates(teammate_graph(facts.where(is_past)), n)
     later = teammate_links(facts.where(~is_past))
@@ -49,8 +49,8 @@ def recommend_teammates(graph: Graph, n: int = 5) -> DataFrame:
     )
     in_circle = number_rows(votes, ["circle"], best_first("votes", "teammate"), "place")
 
-    depth = F.col("n_teammates") + n + 1
-    places = members.select("entity", "circle", F.explode(F.sequence(F.lit(1), depth)).alias("place"))
+    place = F.explode(F.sequence(F.lit(1), F.col("n_teammates") + n + 1))
+    places = members.select("entity", "circle", place.alias("place"))
     candidates = (
         salted_join(places, in_circle, ["circle", "place"], spread_by="entity")
         .unionByName(salted_join(places, overall, ["place"], spread_by="entity"))

@@ -1,6 +1,9 @@
 """Roles: clusters of entities that use similar moves."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +12,7 @@ from pyspark.sql.types import StructType
 from ladderlens.models.movesets import move_weights, unit_vectors
 from ladderlens.operators.joins import salted_join
 from ladderlens.operators.ranking import number_rows
-from ladderlens.sources.scratch import materialize, materialize_measured
+from ladderlens.sources.scratch import cached, materialize, materialize_measured
 
 MAX_ITERATIONS = 100
 
@@ -29,11 +32,20 @@ def moveset_clusters(facts: DataFrame, k: int = 8, attempts: int = 3) -> DataFra
     if measured["n_moves"] is None:
         return _with_distances(vectors.withColumn("cluster", F.lit(0)))
 
-    points = vectors.withColumn("features", _sparse_vector(measured["n_moves"]))
-    learner = KMeans(k=k, maxIter=MAX_ITERATIONS, predictionCol="cluster")
-    models = (learner.setSeed(seed).fit(points) for seed in range(attempts))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return _with_distances(materialize(best.transform(points).drop("features")))
+    with cached(vectors.withColumn("features", _sparse_vector(measured["n_moves"]))) as points:
+        members = materialize(_best_model(points, k, attempts).transform(points).drop("features"))
+    return _with_distances(members)
+
+
+def _best_model(points: DataFrame, k: int, attempts: int) -> KMeansModel:
+    """Fit from several random starts side by side, because each is a chain of short jobs."""
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, maxIter=MAX_ITERATIONS, seed=seed, predictionCol="cluster").fit(points)
+
+    with ThreadPoolExecutor(attempts) as pool:
+        return min(pool.map(fit, range(attempts)), key=lambda model: model.summary.trainingCost)
 
 
 def _sparse_vector(size: int) -> Column:

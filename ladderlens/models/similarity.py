@@ -47,12 +47,13 @@ def similar_movesets(facts: DataFrame, n: int = 5, tile_size: int = TILE_SIZE) -
     candidates = _place(residents, grid, vectors, own="tile_columns", every="tile_rows")
     matches = _best_matches(seekers, candidates, [*_CELL, "tile_rows", "tile_columns"], n)
     distinct = matches.groupBy("entity", "neighbour").agg(F.max("similarity").alias("similarity"))
-    best = top_n_per_group(distinct, ["entity"], best_first(comparable("similarity"), "neighbour"), n)
+    nearest_first = best_first(comparable("similarity"), "neighbour")
+    best = top_n_per_group(distinct, ["entity"], nearest_first, n)
     return best.select("entity", "rank", "neighbour", "similarity")
 
 
 def _similarity_to_reach(vectors: DataFrame, n: int, tile_size: int) -> DataFrame:
-    """A lower bound, ``to_reach``, on the similarity of the ``n``-th neighbour, where one is found."""
+    """A lower bound, ``to_reach``, on the similarity of the ``n``-th neighbour, if found."""
     heaviest = F.array_max(F.arrays_zip("weights", "moves"))["moves"]
     grouped = vectors.withColumn("move", heaviest)
     counts = _count_tiles(grouped, ["move"], tile_size, "tile")
@@ -113,7 +114,9 @@ def _count_tiles(rows: DataFrame, cell: list[str], tile_size: int, name: str) ->
     return rows.groupBy(*cell).agg(F.ceil(F.count("*") / tile_size).alias(name))
 
 
-def _place(members: DataFrame, grid: DataFrame, vectors: DataFrame, own: str, every: str) -> DataFrame:
+def _place(
+    members: DataFrame, grid: DataFrame, vectors: DataFrame, own: str, every: str
+) -> DataFrame:
     """Put each member's vector into one stripe of its cell's tiles."""
     return (
         salted_join(members.select("entity", *_CELL), grid, _CELL, spread_by="entity")

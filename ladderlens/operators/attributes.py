@@ -18,7 +18,14 @@ from ladderlens.functions.names import (
 from ladderlens.functions.periods import period_to_month
 from ladderlens.operators.joins import with_group_total
 from ladderlens.operators.ranking import best_first, top_n, top_n_per_group
-from ladderlens.operators.selection import ATTRIBUTES, for_entity, for_move, unnest, unnest_many
+from ladderlens.operators.selection import (
+    ATTRIBUTES,
+    for_entity,
+    for_move,
+    per_attribute,
+    unnest,
+    unnest_many,
+)
 from ladderlens.sources.scratch import materialize
 
 REPORTED_ATTRIBUTES = ("teammates", "items", "moves", "natures", "spreads")
@@ -30,17 +37,27 @@ def summed_weight() -> Column:
     return F.sum("weight").alias("total_weight")
 
 
+def heaviest_first(name: str = "name") -> list[Column]:
+    """The order of every ranking by ``total_weight``."""
+    return best_first("total_weight", name)
+
+
+def is_choice() -> Column:
+    """Whether an entry stands for something that players chose: it has a name and some weight."""
+    return (F.col("weight") > 0) & (F.col("name") != "")
+
+
 def attribute_totals(facts: DataFrame, entity: str, attribute: str) -> DataFrame:
     """All of one entity's items (or moves, teammates...) by summed weight, heaviest first."""
     entries = unnest(for_entity(facts, entity), attribute)
     name = ATTRIBUTES[attribute]
-    return entries.groupBy(name).agg(summed_weight()).orderBy(*best_first("total_weight", name))
+    return entries.groupBy(name).agg(summed_weight()).orderBy(*heaviest_first(name))
 
 
 def top_attribute(facts: DataFrame, entity: str, attribute: str, n: int = 10) -> DataFrame:
     """The first ``n`` rows of :func:`attribute_totals`, with their rank."""
     totals = attribute_totals(facts, entity, attribute)
-    return top_n(totals, best_first("total_weight", ATTRIBUTES[attribute]), n)
+    return top_n(totals, heaviest_first(ATTRIBUTES[attribute]), n)
 
 
 def entity_report(
@@ -49,7 +66,7 @@ def entity_report(
     """The totals of several attributes of one entity, from one scan."""
     entries = unnest_many(for_entity(facts, entity), attributes, keep=())
     totals = entries.groupBy("attribute", "name").agg(summed_weight())
-    return totals.orderBy("attribute", *best_first("total_weight", "name"))
+    return totals.orderBy("attribute", *heaviest_first())
 
 
 def move_history(facts: DataFrame, move: str) -> DataFrame:
@@ -72,11 +89,19 @@ def move_histories(facts: DataFrame) -> DataFrame:
     return by_move.agg(F.count("*").alias("n_entries"), summed_weight())
 
 
+def totals_per_entity(facts: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """``total_weight`` per ``entity``, ``attribute`` and ``name``."""
+
+    def totals(entries: DataFrame) -> DataFrame:
+        return entries.groupBy("entity", "name").agg(summed_weight())
+
+    return per_attribute(facts, attributes, totals)
+
+
 def top_attributes_per_entity(facts: DataFrame, n: int = 10) -> DataFrame:
     """Every entity's ``n`` heaviest names of every attribute."""
-    entries = unnest_many(facts, list(ATTRIBUTES), keep=["entity"])
-    totals = entries.groupBy("entity", "attribute", "name").agg(summed_weight())
-    leaders = top_n_per_group(totals, ["entity", "attribute"], best_first("total_weight", "name"), n)
+    totals = totals_per_entity(facts, list(ATTRIBUTES))
+    leaders = top_n_per_group(totals, ["entity", "attribute"], heaviest_first(), n)
     return leaders.select("entity", "attribute", "rank", "name", "total_weight")
 
 
@@ -86,20 +111,16 @@ def standard_builds(facts: DataFrame) -> DataFrame:
     Only named choices with a positive weight count. A slot without a choice is null.
     """
     key = ["entity", "period"]
-    totals = (
-        unnest_many(facts, ["abilities", "items", "spreads", "moves"], keep=key)
-        .where((F.col("weight") > 0) & (F.col("name") != ""))
-        .groupBy(*key, "attribute", "name")
-        .agg(summed_weight())
-    )
-    leaders = top_n_per_group(
-        totals, [*key, "attribute"], best_first("total_weight", "name"), MOVES_PER_BUILD
-    )
+
+    def totals(entries: DataFrame) -> DataFrame:
+        return entries.where(is_choice()).groupBy(*key, "name").agg(summed_weight())
 
     def choice(attribute: str, rank: int = 1) -> Column:
         is_slot = (F.col("attribute") == attribute) & (F.col("rank") == rank)
         return F.max(F.when(is_slot, F.col("name")))
 
+    choices = per_attribute(facts, ["abilities", "items", "spreads", "moves"], totals)
+    leaders = top_n_per_group(choices, [*key, "attribute"], heaviest_first(), MOVES_PER_BUILD)
     # The bare keys give a row also to an entity that has no choices at all.
     everyone = leaders.unionByName(facts.select(*key).distinct(), allowMissingColumns=True)
     return everyone.groupBy(*key).agg(
@@ -112,18 +133,17 @@ def standard_builds(facts: DataFrame) -> DataFrame:
 
 def attribute_histories(facts: DataFrame) -> DataFrame:
     """Every move's, item's, ability's and nature's weight, share and users in each period."""
-    key = ["attribute", "name", "period"]
-    totals = (
-        unnest_many(facts, ["moves", "items", "abilities", "natures"], keep=["entity", "period"])
-        .where(F.col("weight") > 0)
-        .groupBy(*key)
-        .agg(summed_weight(), F.count_distinct("entity").alias("n_entities"))
-    )
+
+    def totals(entries: DataFrame) -> DataFrame:
+        by_name = entries.where(F.col("weight") > 0).groupBy("name", "period")
+        return by_name.agg(summed_weight(), F.count_distinct("entity").alias("n_entities"))
+
+    names = materialize(per_attribute(facts, ["moves", "items", "abilities", "natures"], totals))
     shared = with_group_total(
-        materialize(totals), ["attribute", "period"], "total_weight", "of_period", spread_by="name"
+        names, ["attribute", "period"], "total_weight", "of_period", spread_by="name"
     )
-    share = F.col("total_weight") / F.col("of_period")
-    return shared.select(*key, "total_weight", share.alias("share"), "n_entities")
+    share = (F.col("total_weight") / F.col("of_period")).alias("share")
+    return shared.select("attribute", "name", "period", "total_weight", share, "n_entities")
 
 
 def spread_point_profile(facts: DataFrame) -> DataFrame:

@@ -17,14 +17,20 @@ from ladderlens.schemas import ENTITY_FIELDS
 from ladderlens.sources.scratch import materialize
 from ladderlens.sources.snapshots import decode_files, parse_files
 
-STATUSES = ("empty", "corrupt", "no_data", "zero_battles", "bad_period", "partial", "no_header", "ok")
-
 
 def with_status(decoded: DataFrame) -> DataFrame:
     """Add to each decoded file its ``status`` and ``n_rows``, the number of facts it gives.
 
-    The status is the first of :data:`STATUSES` that applies. Files of the last four are loaded in
-    full, ``partial`` ones with nulls in place of their mistyped values.
+    The status is the first of these that applies:
+
+    ``empty``: nothing but white space.
+    ``corrupt``: not one JSON object, or one array of objects.
+    ``no_data``: no document lists an entity.
+    ``zero_battles``: a document has 0 battles, and is left out.
+    ``bad_period``: the name does not start with a month. This and all below load in full.
+    ``partial``: a value has the wrong type, and becomes null.
+    ``no_header``: a document lacks its number of battles, so its ratios are null.
+    ``ok``: none of the above.
     """
     documents = F.col("documents")
     no_entries = F.forall(documents, lambda document: entry_count_or_zero(document["data"]) == 0)

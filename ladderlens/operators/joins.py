@@ -1,15 +1,15 @@
-"""Joins for keys that may hold a large part of all rows.
-
-None of them forces a broadcast. Spark still broadcasts a side that it measures as small.
-"""
+"""Joins for keys that may hold a large part of all rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 64 << 20
 SALTS = 8
 
+_BYTES_PER_FIELD = 16
+
 
 def salted_join(
     rows: DataFrame,
@@ -22,8 +22,9 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to a smaller ``lookup``, splitting each key's rows by the ``spread_by`` column.
 
-    The lookup is repeated once per salt. Adaptive execution splits whatever is still too large,
-    which it does not do in a plain join with a lookup that was just grouped by the join key.
+    The lookup is repeated once per salt. A few salts do at any scale, because adaptive execution
+    splits whatever is still too large. It cannot do that in a plain join with a lookup that was
+    just grouped by the join key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched lookup rows")
@@ -32,9 +33,29 @@ def salted_join(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """Broadcast the lookup if it is measured to be small, and otherwise use :func:`salted_join`.
+
+    This is for ``rows`` that are costly to shuffle. Measuring computes the lookup an extra time,
+    so it should come from stored or cached rows. It must not have nested columns.
+    """
+    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how, spread_by=spread_by)
+
+
 def with_group_total(
     rows: DataFrame, group: Sequence[str], value: str, name: str, *, spread_by: str
 ) -> DataFrame:
     """Give each row its group's sum of ``value``. Unlike a window, this gathers no group."""
     totals = rows.groupBy(*group).agg(F.sum(value).alias(name))
     return salted_join(rows, totals, group, spread_by=spread_by)
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    texts = (name for name, data_type in rows.dtypes if data_type in ("string", "binary"))
+    fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns))
+    row_size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    return rows.agg(F.sum(row_size)).first()[0] or 0

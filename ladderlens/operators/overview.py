@@ -3,6 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderlens.functions.maps import all_weights, entry_counts, n_entries, sum_of
+from ladderlens.schemas import MAP_COLUMNS
+
+MAP_SIZES = [f"n_{name}" for name in MAP_COLUMNS]
+
+
+def condense_maps(facts: DataFrame) -> DataFrame:
+    """Replace the six maps by their sizes, ``n_entries`` in all and their ``total_weight``."""
+    # Summing an array falls outside generated code, so the maps are left behind a step earlier.
+    flat = facts.select("*", *entry_counts(), n_entries(), all_weights().alias("weights"))
+    total = sum_of(F.col("weights"), "double")
+    return flat.withColumn("total_weight", total).drop("weights", *MAP_COLUMNS)
+
 
 def table_profile(facts: DataFrame) -> DataFrame:
     """Each column's name, type and number of non-null rows, from one scan."""

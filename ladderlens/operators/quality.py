@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ladderlens.functions.maps import all_weights, n_entries
 from ladderlens.functions.names import ladder_from_filename, normalize_name
 from ladderlens.functions.periods import is_month, month_label, month_number
 from ladderlens.functions.usage import TEAMS_PER_BATTLE
-from ladderlens.operators.joins import salted_join
+from ladderlens.operators.joins import lookup_join, salted_join
 from ladderlens.operators.ranking import best_first, top_n_per_group
 from ladderlens.operators.selection import in_calendar
 from ladderlens.schemas import FACT_SCHEMA, MAP_COLUMNS
@@ -14,75 +15,72 @@ from ladderlens.schemas import FACT_SCHEMA, MAP_COLUMNS
 
 def audit(facts: DataFrame) -> DataFrame:
     """For each kind of fault, the number of rows and of files that have it, zeros included."""
-    checks = _row_checks()
-    per_key = facts.groupBy("source_file", "entity").agg(
-        F.when(F.count("*") > 1, F.count("*")).alias("repeated_key"),
-        *(F.count_if(fails).alias(name) for name, fails in checks.items()),
-    )
-    names = [*checks, "repeated_key", "unlisted_teammate"]
-    per_file = (
-        per_key.unionByName(_unlisted_teammates(facts), allowMissingColumns=True)
-        .groupBy("source_file")
-        .agg(*(F.sum(name).alias(name) for name in names))
-    )
+    faults = _faults_within_rows(facts)
+    for more in (_repeated_keys(facts), _unlisted_teammates(facts)):
+        faults = faults.unionByName(more, allowMissingColumns=True)
+    checks = faults.drop("source_file").columns
+    per_file = faults.groupBy("source_file").agg(*(F.sum(name).alias(name) for name in checks))
     findings = [
         F.struct(
             F.lit(name).alias("check_name"),
             F.zeroifnull(F.sum(name)).alias("n_rows"),
             F.count_if(F.col(name) > 0).alias("n_files"),
         )
-        for name in names
+        for name in checks
     ]
     return per_file.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def _row_checks() -> dict[str, Column]:
-    """The faults that show within a single row."""
-    keys = F.concat(*(F.coalesce(F.map_keys(name), F.array()) for name in MAP_COLUMNS))
-    weights = F.concat(*(F.coalesce(F.map_values(name), F.array()) for name in MAP_COLUMNS))
+def _faults_within_rows(facts: DataFrame) -> DataFrame:
+    """Each row's file, and a 1 for every fault that shows without a look at other rows."""
     ratio = F.col("usage_ratio")
-    return {
+    # Nulls sort first. Unlike a search with a lambda, sorting stays within generated code.
+    least_weight = F.get(F.sort_array(all_weights()), 0)
+    checks = {
         "bad_period": ~is_month("period"),
         "empty_entity": F.col("entity") == "",
         "null_count": F.col("raw_count").isNull(),
         "bad_ratio": ratio.isNull() | ~ratio.between(0, TEAMS_PER_BATTLE),
-        "empty_key": F.array_contains(keys, ""),
-        "null_weight": F.exists(weights, F.isnull),
-        "negative_weight": F.array_min(weights) < 0,
+        "empty_key": F.greatest(*(F.map_contains_key(name, "") for name in MAP_COLUMNS)),
+        "null_weight": (n_entries() > 0) & least_weight.isNull(),
+        "negative_weight": F.array_min(all_weights()) < 0,
     }
+    return facts.select("source_file", *(checks[name].cast("int").alias(name) for name in checks))
+
+
+def _repeated_keys(facts: DataFrame) -> DataFrame:
+    """Counts, by file, of the rows that share their entity with another row of that file."""
+    counts = facts.groupBy("source_file", "entity").agg(F.count("*").alias("repeated_key"))
+    return counts.where(F.col("repeated_key") > 1).drop("entity")
 
 
 def _unlisted_teammates(facts: DataFrame) -> DataFrame:
     """Counts, by file, of the rows that name a teammate without a row in that file.
 
     Rows have no id. Those of a file that name the same teammates pass or fail together, so they
-    are counted as a group and recognised by a digest of the names.
+    are counted as a group, which is recognised by two hashes of the names with 96 bits in all.
     """
-    groups = facts.groupBy("source_file", F.map_keys("teammates").alias("names")).count()
-    mentions = groups.withColumn("digest", F.unhex(F.sha2(F.to_json("names"), 224))).select(
-        "source_file", "digest", "count", F.explode("names").alias("entity")
+    group = ["source_file", "long_hash", "short_hash", "count"]
+    mentions = (
+        facts.groupBy("source_file", F.map_keys("teammates").alias("names"))
+        .count()
+        .withColumns({"long_hash": F.xxhash64("names"), "short_hash": F.hash("names")})
+        .select(*group, F.explode("names").alias("entity"))
     )
     listed = facts.select("source_file", "entity").distinct()
     unlisted = salted_join(
-        mentions, listed, ["source_file", "entity"], "left_anti", spread_by="digest", salts=2
-    )
-    return (
-        unlisted.select("source_file", "digest", F.col("count").alias("unlisted_teammate"))
-        .distinct()
-        .drop("digest")
+        mentions, listed, ["source_file", "entity"], "left_anti", spread_by="long_hash", salts=2
     )
+    groups = unlisted.select(*group).distinct()
+    return groups.select("source_file", F.col("count").alias("unlisted_teammate"))
 
 
 def ladder_month_gaps(facts: DataFrame) -> DataFrame:
     """Each run of months that a ladder lacks between two months that it has."""
-    months = (
-        in_calendar(facts)
-        .where(F.col("source_file").contains("_"))
-        .select(
-            ladder_from_filename("source_file").alias("ladder"), month_number("period").alias("month")
-        )
-        .distinct()
-    )
+    ladder, month = ladder_from_filename("source_file"), month_number("period")
+    files = in_calendar(facts).select("source_file", "period").distinct()
+    named = files.where(F.col("source_file").contains("_"))
+    months = named.select(ladder.alias("ladder"), month.alias("month")).distinct()
     following = F.lead("month").over(Window.partitionBy("ladder").orderBy("month"))
     gaps = months.select(
         "ladder",
@@ -126,7 +124,7 @@ def rejection_reason() -> Column:
 
 
 def preferred_spellings(facts: DataFrame) -> DataFrame:
-    """Per spelling of an entity: its ``name_key`` and the key's ``preferred``, most common, spelling."""
+    """Each spelling of an entity with its ``name_key`` and the key's most common spelling."""
     spellings = facts.groupBy("entity").count().withColumn("name_key", normalize_name("entity"))
     preferred = top_n_per_group(spellings, ["name_key"], best_first("count", "entity"), 1).select(
         "name_key", F.col("entity").alias("preferred")
@@ -137,5 +135,5 @@ def preferred_spellings(facts: DataFrame) -> DataFrame:
 def respell(facts: DataFrame, spellings: DataFrame) -> DataFrame:
     """Replace each entity by its preferred spelling from :func:`preferred_spellings`."""
     changes = spellings.where(F.col("entity") != F.col("preferred")).select("entity", "preferred")
-    looked_up = salted_join(facts, changes, ["entity"], "left", spread_by="source_file")
+    looked_up = lookup_join(facts, changes, ["entity"], "left", spread_by="source_file")
     return looked_up.withColumn("entity", F.coalesce("preferred", "entity")).select(*facts.columns)

@@ -51,7 +51,8 @@ def running_total(
     """
     ranged = rows.repartitionByRange(*group, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = Window.partitionBy(*group).orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*group, "_slice")
         .agg(F.sum(value).alias("_total"))

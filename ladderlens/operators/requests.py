@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.names import normalize_name
 from ladderlens.functions.periods import period_to_month
-from ladderlens.operators.attributes import REPORTED_ATTRIBUTES, move_histories, summed_weight
+from ladderlens.operators.attributes import (
+    REPORTED_ATTRIBUTES,
+    heaviest_first,
+    move_histories,
+    totals_per_entity,
+)
 from ladderlens.operators.joins import salted_join
 from ladderlens.operators.ranges import usage_in_ranges
-from ladderlens.operators.ranking import Order, best_first, top_n_per_group
-from ladderlens.operators.selection import unnest, unnest_many
+from ladderlens.operators.ranking import Order, top_n_per_group
+from ladderlens.operators.selection import unnest
 from ladderlens.operators.usage import mean_usage_pct, most_used_first
 
 # What a request means where it leaves an argument out.
@@ -29,8 +34,8 @@ DEFAULT_TREND_END = "2025-10"
 def resolve_move_names(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """The stored key that each ``move_history`` request means, and whether any fact has it."""
     known = unnest(facts, "moves").select("move", F.lit(True).alias("is_known")).distinct()
-    looked_up = salted_join(_move_requests(requests), known, ["move"], "left", spread_by="request_id")
-    return looked_up.select(
+    asked = _move_requests(requests)
+    return salted_join(asked, known, ["move"], "left", spread_by="request_id").select(
         "request_id",
         "subject",
         F.col("move").alias("move_key"),
@@ -67,15 +72,14 @@ def answer_usage_trends(requests: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def answer_attribute_rankings(requests: DataFrame, facts: DataFrame) -> DataFrame:
-    """For each request for an entity's teammates, items, moves, natures or spreads, the top names."""
+    """The top names for each request for teammates, items, moves, natures or spreads."""
     question = ["entity", "attribute"]
     asked = _ranking_requests(requests, REPORTED_ATTRIBUTES, DEFAULT_TOP_ATTRIBUTES).select(
         "request_id", "top_n", F.col("subject").alias("entity"), F.col("kind").alias("attribute")
     )
-    entries = unnest_many(facts, REPORTED_ATTRIBUTES, keep=["entity"])
-    totals = entries.groupBy(*question, "name").agg(summed_weight())
+    totals = totals_per_entity(facts, REPORTED_ATTRIBUTES)
     wanted = salted_join(totals, asked.select(*question).distinct(), question, spread_by="name")
-    answers = _hand_out_rankings(asked, wanted, question, best_first("total_weight", "name"))
+    answers = _hand_out_rankings(asked, wanted, question, heaviest_first())
     return answers.select("request_id", "rank", "name", "total_weight")
 
 

@@ -5,6 +5,9 @@ late, twice or out of order. Of two revisions of a file, the later fetch is the
 equal times the one with the greater id.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +27,19 @@ def newest_revisions(revisions: DataFrame) -> DataFrame:
     return top_n_per_group(usable, ["source_file"], newest_first, 1).drop("rank")
 
 
+def newer_than_stored(newest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of one revision per file, those that are newer than the one whose facts are stored."""
+    version = F.struct(*REVISION_ORDER)
+    versions = stored.select("source_file", *REVISION_ORDER).distinct()
+    versions = versions.select("source_file", version.alias("stored"))
+    is_newer = F.col("stored").isNull() | (version > F.col("stored"))
+    return newest.join(versions, "source_file", "left").where(is_newer).drop("stored")
+
+
 def revision_changes(revisions: DataFrame) -> DataFrame:
     """The entities that each usable revision added, removed or recounted since the one before."""
     # The struct tells an entity with a null count from one that is absent.
-    counts = F.transform_values("data", lambda _, stats: F.struct(stats["raw_count"].alias("count")))
+    counts = F.transform_values("data", lambda _, stats: F.struct(stats.raw_count.alias("count")))
     usable = (
         revisions.where(is_usable())
         .select("source_file", *REVISION_ORDER, counts.alias("counts"))
@@ -41,7 +53,9 @@ def revision_changes(revisions: DataFrame) -> DataFrame:
         F.col("counts").alias("previous_counts"),
     )
     paired = F.map_zip_with(
-        "previous_counts", "counts", lambda _, old, new: F.struct(old.alias("old"), new.alias("new"))
+        "previous_counts",
+        "counts",
+        lambda _, old, new: F.struct(old.alias("old"), new.alias("new")),
     )
     carried = ["revision_id", "previous_id", "source_file"]
     return (
@@ -74,7 +88,8 @@ def fetches_per_day(revisions: DataFrame) -> DataFrame:
         (age_in_months >= BACKFILL_MONTHS).alias("is_backfill"),
     )
     return (
-        fetches.dropDuplicates(["revision_id"])
+        _thin_out_copies(fetches)
+        .dropDuplicates(["revision_id"])
         .groupBy("fetch_day")
         .agg(
             F.count("*").alias("n_revisions"),
@@ -85,6 +100,19 @@ def fetches_per_day(revisions: DataFrame) -> DataFrame:
     )
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each task's batches of rows.
+
+    A stream's ``dropDuplicates`` has no such step, and would send every copy to the same task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema) if rows.isStreaming else rows
+
+
 def _kind_of_change(old: Column, new: Column) -> Column:
     return (
         F.when(old.isNull(), "added")

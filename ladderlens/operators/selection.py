@@ -1,11 +1,12 @@
 """Selecting facts and unnesting their maps. The filters are plain enough to reach the scan."""
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderlens.functions.names import nature_of_spread, normalize_name
+from ladderlens.functions.names import move_key, nature_of_spread
 from ladderlens.functions.periods import is_month
 
 # The attributes that can be analysed, and what one of their names is called.
@@ -61,13 +62,30 @@ def unnest_many(facts: DataFrame, attributes: Sequence[str], keep: Sequence[str]
     ]
     maps = facts.select(*keep, F.inline(F.array(*labelled)))
     entries = maps.select(*keep, "attribute", F.explode("entries").alias("name", "weight"))
-    name = F.when(F.col("attribute") == "natures", nature_of_spread("name")).otherwise(F.col("name"))
-    return entries.withColumn("name", name)
+    nature = F.when(F.col("attribute") == "natures", nature_of_spread("name"))
+    return entries.withColumn("name", nature.otherwise(F.col("name")))
+
+
+def per_attribute(
+    facts: DataFrame, attributes: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Summarise each attribute's entries on their own, and stack the results by ``attribute``.
+
+    ``summarise`` gets rows of ``entity``, ``period``, ``name`` and ``weight``. Over a whole table
+    this beats :func:`unnest_many`: each scan reads one map and fills a smaller hash table.
+    """
+
+    def summary(attribute: str) -> DataFrame:
+        entries = unnest(facts, attribute, keep=["entity", "period"])
+        named = entries.withColumnRenamed(_name_of(attribute), "name")
+        return summarise(named).withColumn("attribute", F.lit(attribute))
+
+    return functools.reduce(DataFrame.unionByName, map(summary, attributes))
 
 
 def for_move(facts: DataFrame, move: str) -> DataFrame:
     """The unnested entries of one move, named as a user would type it."""
-    return unnest(facts, "moves").where(F.col("move") == normalize_name(F.lit(move)))
+    return unnest(facts, "moves").where(F.col("move") == move_key(move))
 
 
 def _name_of(attribute: str) -> str:

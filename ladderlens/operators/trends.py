@@ -43,7 +43,7 @@ def monthly_leaderboard(facts: DataFrame, n: int = 20) -> DataFrame:
     leaders = top_n_per_group(with_past, ["month"], most_used_first(), n)
 
     probes = leaders.select((F.col("month") - 1).alias("past_month"), "entity", "past_score")
-    rivals = usage.select(F.col("month").alias("past_month"), F.col("entity").alias("rival"), "score")
+    rivals = usage.select("month", "entity", "score").toDF("past_month", "rival", "score")
     as_good = (F.col("score") > F.col("past_score")) | (
         (F.col("score") == F.col("past_score")) & (F.col("rival") <= F.col("entity"))
     )
@@ -58,7 +58,7 @@ def monthly_leaderboard(facts: DataFrame, n: int = 20) -> DataFrame:
 
 
 def usage_movers(facts: DataFrame, n: int = 10) -> DataFrame:
-    """Each month's ``n`` strongest risers and fallers, in percentage points since the month before."""
+    """Each month's ``n`` strongest risers and fallers, in points since the month before."""
     change = comparable("change")
     moved = (
         monthly_usage(facts)
@@ -66,7 +66,8 @@ def usage_movers(facts: DataFrame, n: int = 10) -> DataFrame:
         .where(change != 0)
         .withColumn("direction", F.when(change > 0, "up").otherwise("down"))
     )
-    strongest = top_n_per_group(moved, ["period", "direction"], best_first(F.abs(change), "entity"), n)
+    strongest_first = best_first(F.abs(change), "entity")
+    strongest = top_n_per_group(moved, ["period", "direction"], strongest_first, n)
     return strongest.select("period", "direction", "rank", "entity", "usage_pct", "change")
 
 

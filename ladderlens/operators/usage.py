@@ -9,7 +9,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderlens.functions.maps import entry_count_or_zero
 from ladderlens.functions.names import ladder_from_filename
 from ladderlens.functions.periods import period_from_filename, period_to_month
 from ladderlens.functions.usage import comparable, usage_pct
@@ -101,7 +100,7 @@ def ladder_leaderboard(facts: DataFrame, n: int = 20) -> DataFrame:
 
 
 def mean_usage_with_absences(facts: DataFrame) -> DataFrame:
-    """Each entity's mean usage, once where it is listed and once over all snapshots since its debut.
+    """Each entity's mean usage where it is listed, and over all snapshots since its debut.
 
     The plain mean flatters an entity that appears rarely but strongly. ``mean_overall`` corrects
     that by counting the snapshots that omit it as 0. A file that was loaded twice counts once.
@@ -138,7 +137,7 @@ def battle_weighted_usage(documents: DataFrame) -> DataFrame:
 
     This reads documents, because facts do not keep the number of battles.
     """
-    entries = documents.where((F.col("info.battles") > 0) & (entry_count_or_zero("data") > 0)).select(
+    entries = documents.where(F.col("info.battles") > 0).select(
         period_from_filename("source_file").alias("period"),
         "info.battles",
         F.posexplode("data").alias("position", "entity", "stats"),

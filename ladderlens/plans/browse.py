@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions import names, periods, usage
-from ladderlens.functions.maps import n_entries, total_weight
 from ladderlens.operators import overview, selection
 from ladderlens.plans import dataset, sql
 from ladderlens.plans.dataset import ENTITY, MOVE, RANGE_END, RANGE_START
@@ -14,7 +13,7 @@ from ladderlens.sources.table import read_facts
 
 def _condensed(facts: DataFrame) -> DataFrame:
     scalars = ["entity", "period", "source_file", "raw_count", "usage_reported", "usage_ratio"]
-    return facts.select(*scalars, n_entries(), total_weight())
+    return overview.condense_maps(facts).select(*scalars, "n_entries", "total_weight")
 
 
 def parquet_scan(spark: SparkSession, sf_dir: str) -> DataFrame:

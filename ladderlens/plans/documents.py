@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions import periods
-from ladderlens.functions.maps import entry_counts, total_weight
+from ladderlens.functions.maps import entry_counts
 from ladderlens.operators import documents, inspection, revisions, usage
+from ladderlens.operators.overview import MAP_SIZES, condense_maps
 from ladderlens.plans import dataset, sql
 from ladderlens.schemas import ENTITY_FIELDS
 from ladderlens.sources.snapshots import read_documents
@@ -52,7 +53,8 @@ BATTLE_TOTALS_SQL = f"WITH {sql.DECODED_SNAPSHOTS} SELECT source_file, entity, b
 def flatten_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The published statistics of every loadable entity, as columns under the library's names."""
     facts = documents.to_facts(read_documents(dataset.snapshots(spark, sf_dir)))
-    return facts.select("entity", "raw_count", "usage_reported", *entry_counts(), total_weight())
+    columns = ["entity", "raw_count", "usage_reported", *MAP_SIZES, "total_weight"]
+    return condense_maps(facts).select(*columns)
 
 
 FLATTEN_STATS_SQL = f"""

@@ -10,7 +10,7 @@ TEST_FROM = "2025-01"
 
 
 def approx_distinct_builds(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """About how many different entities and spreads were in use per period, per year and overall."""
+    """About how many entities and spreads were in use per period, per year and overall."""
     return sketches.approx_distinct_builds(dataset.facts(spark, sf_dir))
 
 

@@ -67,7 +67,8 @@ favourites AS (
     QUALIFY row_number() OVER (PARTITION BY entity ORDER BY weight DESC, teammate) <= 10),
 partners AS (FROM favourites INTERSECT SELECT teammate, entity FROM favourites),
 connected AS (
-    SELECT name AS entity, name AS member FROM (SELECT unnest([entity, teammate]) AS name FROM links)
+    SELECT name AS entity, name AS member
+    FROM (SELECT unnest([entity, teammate]) AS name FROM links)
     UNION
     SELECT connected.entity, teammate FROM connected JOIN partners ON partners.entity = member)
 SELECT entity, min(member) AS group_name, count(*) AS group_size FROM connected GROUP BY ALL

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlens.functions.maps import entry_counts, total_weight
 from ladderlens.jobs import load
 from ladderlens.operators.attributes import REPORTED_ATTRIBUTES
 from ladderlens.operators.documents import to_facts
 from ladderlens.operators.inspection import document_summaries
-from ladderlens.operators.overview import file_summaries
+from ladderlens.operators.overview import MAP_SIZES, condense_maps, file_summaries
 from ladderlens.plans import dataset, sql
 from ladderlens.plans.dataset import ENTITY
 from ladderlens.schemas import STAT_COLUMNS
@@ -24,7 +23,7 @@ FIRST_PART_END = "2019-12"
 
 def _as_loaded(facts: DataFrame) -> DataFrame:
     scalars = ["source_file", "period", "entity", "raw_count", "usage_reported", "usage_ratio"]
-    return facts.select(*scalars, *entry_counts(), total_weight())
+    return condense_maps(facts).select(*scalars, *MAP_SIZES, "total_weight")
 
 
 def snapshot_json_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -112,7 +111,7 @@ INGEST_SNAPSHOT_FOLDER_SQL = BATCH_INGEST_SQL
 def ingest_single_snapshot(
     spark: SparkSession, sf_dir: str, name: str = SINGLE_SNAPSHOT
 ) -> DataFrame:
-    """Load one file into an empty table, and read the table back. It stays empty without the file."""
+    """Load one file, if the folder has it, into an empty table, and read the table back."""
     folder, table = scratch_folder(spark, "downloads"), dataset.empty_table(spark)
     if restore_folder(dataset.archive(spark, sf_dir).where(F.col("path") == name), folder):
         load.load_file(spark, f"{folder}/{name}", table)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlens.functions.maps import n_entries, total_weight
+from ladderlens.functions.maps import n_entries
 from ladderlens.jobs import maintain
 from ladderlens.operators import inspection, overview, quality
 from ladderlens.operators.documents import to_facts
@@ -45,7 +45,7 @@ def compact_fact_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact the stored facts into a new table, and total each of its periods."""
     table = dataset.empty_table(spark)
     maintain.compact(spark, dataset.facts_path(sf_dir), table)
-    by_period = read_facts(spark, table).select("*", n_entries(), total_weight()).groupBy("period")
+    by_period = overview.condense_maps(read_facts(spark, table)).groupBy("period")
     return by_period.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("source_file").alias("n_sources"),

@@ -50,8 +50,8 @@ TOTAL_WEIGHT = f"list_sum({ALL_WEIGHTS})"
 
 RANKED_NAMES = f"""(
     SELECT entity, attribute, name, sum(weight) AS total_weight,
-           row_number() OVER (
-               PARTITION BY entity, attribute ORDER BY sum(weight) DESC NULLS LAST, name)::INT AS rank
+           row_number() OVER (PARTITION BY entity, attribute
+                              ORDER BY sum(weight) DESC NULLS LAST, name)::INT AS rank
     FROM {all_entries(*MAP_COLUMNS)} GROUP BY entity, attribute, name)"""
 
 FILE_SUMMARY = """source_file, count(*) AS n_rows, count(DISTINCT entity) AS n_entities,

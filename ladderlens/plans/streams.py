@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ladderlens.functions.maps import n_entries
 from ladderlens.plans import dataset, sql
-from ladderlens.sources.table import open_table, read_facts
-from ladderlens.streaming import jobs
+from ladderlens.sources.table import read_facts
+from ladderlens.streaming import jobs, tables
 from ladderlens.streaming.replay import StreamingJob, replay_downloads, replay_rows
 
 
-def _table_after(rows: DataFrame, job: StreamingJob) -> DataFrame:
+def _replayed(rows: DataFrame, job: StreamingJob) -> str:
+    """The path of the new table that a job builds from the rows."""
     table = dataset.empty_table(rows.sparkSession)
     replay_rows(rows, job, table)
-    return open_table(rows.sparkSession, table).read()
+    return table
 
 
 def stream_ingest_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -32,8 +33,9 @@ FROM loaded_facts
 
 def stream_merge_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each file's newest facts, after revisions have arrived late, twice and out of order."""
-    newest = _table_after(dataset.revisions(spark, sf_dir), jobs.keep_newest_revisions)
-    return newest.select("source_file", "entity", "revision_id", "period", "raw_count", "usage_ratio")
+    table = _replayed(dataset.revisions(spark, sf_dir), jobs.keep_newest_revisions)
+    columns = ["source_file", "entity", "revision_id", "period", "raw_count", "usage_ratio"]
+    return tables.newest_facts(spark, table).read().select(*columns)
 
 
 STREAM_MERGE_REVISIONS_SQL = f"""
@@ -44,7 +46,7 @@ SELECT source_file, entity, revision_id, period, raw_count, usage_ratio FROM {sq
 def stream_usage_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every entity's total and mean usage, kept up to date as facts are appended."""
     facts = dataset.facts(spark, sf_dir).select("entity", "period", "raw_count", "usage_ratio")
-    return _table_after(facts, jobs.keep_usage_totals)
+    return tables.usage_totals(spark, _replayed(facts, jobs.keep_usage_totals)).read()
 
 
 STREAM_USAGE_TOTALS_SQL = """
@@ -57,7 +59,7 @@ FROM usage_facts GROUP BY ALL
 def stream_move_histories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every move's history, with old months revised as their facts arrive late."""
     facts = dataset.facts(spark, sf_dir).select("period", "moves")
-    return _table_after(facts, jobs.keep_move_histories)
+    return tables.move_histories(spark, _replayed(facts, jobs.keep_move_histories)).read()
 
 
 STREAM_MOVE_HISTORIES_SQL = f"""
@@ -68,7 +70,8 @@ FROM {sql.entries("moves")} GROUP BY ALL
 
 def stream_fetch_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The revision feed by day: fetches, unusable ones and backfills, without repeats."""
-    return _table_after(dataset.revisions(spark, sf_dir), jobs.keep_fetches_per_day)
+    table = _replayed(dataset.revisions(spark, sf_dir), jobs.keep_fetches_per_day)
+    return tables.fetches_per_day(spark, table).read()
 
 
 STREAM_FETCH_WINDOWS_SQL = f"""

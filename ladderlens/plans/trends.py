@@ -51,7 +51,8 @@ def entity_lifespans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 ENTITY_LIFESPANS_SQL = f"""
 WITH months AS (
-    SELECT *, month - row_number() OVER (PARTITION BY entity ORDER BY month) AS run FROM {_MONTHLY}),
+    SELECT *, month - row_number() OVER (PARTITION BY entity ORDER BY month) AS run
+    FROM {_MONTHLY}),
 spans AS (
     SELECT entity, min(first_period) AS first_period, max(last_period) AS last_period,
            sum(n)::INT AS n_months, max(n)::INT AS longest_run

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def start_session(name: str = "ladderlens") -> SparkSession:
-    """A session for the command line. The master, memory and the like come from ``spark-submit``."""
+    """A session for the command line. Its master, memory and the like come from spark-submit."""
     # Recording a Python call site for every column expression would triple the planning time.
     builder = SparkSession.builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     return builder.appName(name).getOrCreate()
@@ -15,7 +15,7 @@ def start_session(name: str = "ladderlens") -> SparkSession:
 
 @contextlib.contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the duration of a block, except those that the session has chosen itself."""
+    """Apply settings during a block, except those that the session has chosen itself."""
     applied = [key for key in settings if spark.conf.get(key, None) is None]
     for key in applied:
         spark.conf.set(key, settings[key])

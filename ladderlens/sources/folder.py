@@ -18,34 +18,31 @@ from ladderlens.sources.storage import Location, escape_glob
 
 SUFFIX = ".json"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_VISIBLE_NAMES = f"[!_.]*{SUFFIX}"
-_AWKWARD_NAMES = "{_*,.*,*:*}"
+# Spark reckons that opening a file costs as much as reading 4 MB, which gives a task to every few
+# dozen snapshots. These figures give one to about a thousand.
+BYTES_PER_TASK = 128 << 20
+BYTES_PER_OPENING = 128 << 10
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_folder(spark: SparkSession, folder: str, *, with_zero_bytes: bool = False) -> DataFrame:
-    """One row per snapshot of the folder.
 
-    Zero-byte files hold no facts and cost a second pass over the listing, so they are only
-    certain to be there when asked for.
-    """
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per snapshot of the folder."""
     root = Location(spark, folder)
-    scan = _scan(spark.read, root)
-    files = _snapshots_of(scan, root)
-    if with_zero_bytes:
-        unread = _listed_names(scan, root).join(files, "source_file", "left_anti")
-        files = files.unionByName(unread.withColumn("content", F.lit("")), allowMissingColumns=True)
-    awkward = awkward_names(spark, folder)
-    return files if awkward is None else files.unionByName(read_named(awkward, folder))
+    files = _scan(spark.read, root)
+    sizes = _snapshot_sizes(root)
+    effort = sum(sizes.values()) + len(sizes) * BYTES_PER_OPENING
+    files = files.coalesce(max(effort // BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
+    missed = [name for name, size in sizes.items() if size == 0 or _is_awkward(name)]
+    return files.unionByName(_read_each(_name_rows(spark, missed), root)) if missed else files
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The snapshots of the folder as they arrive, except for those of :func:`awkward_names`."""
-    root = Location(spark, folder)
+    """The folder's non-empty snapshots as they arrive, except for :func:`awkward_names`."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default the source ignores files that are a week older than the newest it has seen, and
     # a download keeps the date that the publisher gave it.
-    return _snapshots_of(_scan(reader.option("maxFileAge", "36500d"), root), root)
+    return _scan(reader.option("maxFileAge", "36500d"), Location(spark, folder))
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +50,7 @@ def read_file(spark: SparkSession, path: str) -> DataFrame:
     file = Location(spark, path)
     if not file.is_file():
         raise FileNotFoundError(f"no such file: {path}")
-    return read_named(_name_rows(spark, [file.name]), str(file.parent))
+    return _read_each(_name_rows(spark, [file.name]), file.parent)
 
 
 def read_named(names: DataFrame, folder: str) -> DataFrame:
@@ -62,55 +59,55 @@ def read_named(names: DataFrame, folder: str) -> DataFrame:
     The names are dealt out to the tasks before any file is opened, so no content is shuffled.
     """
     spark = names.sparkSession
-    read = functools.partial(task_io.read_files, str(Location(spark, folder)))
-    return (
-        names.select("source_file")
-        .repartition(spark.sparkContext.defaultParallelism, "source_file")
-        .mapInArrow(read, "source_file string, modified_at timestamp, content binary")
-        .withColumn("content", F.col("content").cast("string"))
-    )
+    dealt = names.repartition(spark.sparkContext.defaultParallelism, "source_file")
+    return _read_each(dealt, Location(spark, folder))
 
 
 def awkward_names(spark: SparkSession, folder: str) -> DataFrame | None:
     """The snapshots whose names keep Spark's file source from reading them, or ``None``."""
-    names = Location(spark, folder).names(_AWKWARD_NAMES, files_only=True)
-    snapshots = [name for name in names if name.endswith(SUFFIX)]
-    return _name_rows(spark, snapshots) if snapshots else None
+    names = [name for name in _snapshot_sizes(Location(spark, folder)) if _is_awkward(name)]
+    return _name_rows(spark, names) if names else None
+
+
+def _is_awkward(name: str) -> bool:
+    return name.startswith(("_", ".")) or ":" in name
+
+
+def _snapshot_sizes(root: Location) -> dict[str, int]:
+    sizes = task_io.file_sizes(str(root))
+    return {name: size for name, size in sizes.items() if name.endswith(SUFFIX)}
 
 
 def _name_rows(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"source_file": pa.array(names, pa.string())}))
 
 
+def _read_each(names: DataFrame, root: Location) -> DataFrame:
+    read = functools.partial(task_io.read_files, str(root))
+    return (
+        names.select("source_file")
+        .mapInArrow(read, "source_file string, modified_at timestamp, content binary")
+        .withColumn("content", F.col("content").cast("string"))
+    )
+
+
 def _scan(reader: DataFrameReader | DataStreamReader, root: Location) -> DataFrame:
     # Without the recursive lookup, a subfolder named like "year=2020" would be taken for a
     # partition and hide the files beside it.
-    return (
+    files = (
         reader.format("binaryFile")
         .schema(_BINARY_FILE_SCHEMA)
-        .options(pathGlobFilter=_VISIBLE_NAMES, recursiveFileLookup=True)
+        .options(pathGlobFilter=f"[!_.]*{SUFFIX}", recursiveFileLookup=True)
         .load(escape_glob(str(root)))
     )
-
-
-def _snapshots_of(scan: DataFrame, root: Location) -> DataFrame:
     # A filter on the metadata column prunes the file list, so the other files are never opened.
-    return scan.where(_is_plain_child(F.col("_metadata.file_path"), root)).select(
+    return files.where(_is_plain_child(F.col("_metadata.file_path"), root)).select(
         F.substring_index("path", "/", -1).alias("source_file"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string"),
     )
 
 
-def _listed_names(scan: DataFrame, root: Location) -> DataFrame:
-    """The names in the listing that Spark made for the scan, which has the zero-byte files."""
-    uris = _name_rows(scan.sparkSession, scan.inputFiles()).toDF("uri")
-    name = F.replace(F.substring_index("uri", "/", -1), F.lit("+"), F.lit("%2B"))
-    return uris.where(_is_plain_child(F.col("uri"), root)).select(
-        F.url_decode(name).alias("source_file")
-    )
-
-
 def _is_plain_child(uri: Column, root: Location) -> Column:
     """Whether a file under the root lies directly in it and has no colon in its name."""
     root_depth = len([part for part in str(root).split("/") if part])

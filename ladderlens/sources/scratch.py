@@ -1,6 +1,6 @@
-"""Intermediate results in the cluster's shared checkpoint folder.
+"""Keeping intermediate results so that no lost executor takes them along.
 
-What is written here outlives any executor, and is removed when the application ends.
+Whatever cuts a lineage is written to the cluster's shared checkpoint folder.
 """
 
 import contextlib
@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ladderlens.sources.storage import Location, TemporaryFolder, escape_glob
+from ladderlens.sources.storage import Location, escape_glob, make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -25,17 +25,19 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, empty folder that every executor can reach."""
-    return _new_folder(spark, purpose).path
+    """Make a new folder that every executor can reach. It is removed when the application ends."""
+    return str(make_temporary_folder(Location(spark, shared_root(spark)), f"ladderlens-{purpose}"))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, write them to scratch space and continue from the written table.
+    """Compute rows once, write them as Parquet and continue from the written table.
 
-    This cuts the lineage. It also gives the planner the rows' true size, so that it broadcasts
-    them in later joins only if they are small.
+    This cuts the lineage. Unlike a checkpoint, it lets each reader take only the columns it needs,
+    and tells the planner the rows' true size, so that it broadcasts them only if they are few.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "step"))
+    folder = scratch_folder(rows.sparkSession, "step")
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -47,16 +49,10 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 
 @contextlib.contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but only for a block, as suits an application that never ends."""
-    with _new_folder(rows.sparkSession, "staged") as folder:
-        yield _write_and_read(rows, folder.path)
-
-
-def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
-    return TemporaryFolder(Location(spark, shared_root(spark)), f"ladderlens-{purpose}")
-
-
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for a block. Their lineage stays, so lost ones are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,7 +1,7 @@
-"""Small file operations through the session's Hadoop file systems.
+"""Listing, making and renaming folders through the session's Hadoop file systems.
 
 Going through Hadoop means that a path names the same place here as in ``spark.read``, with the
-same credentials. Only names and small marker files pass through this module, never data.
+same credentials. Only names pass through this module, never data.
 """
 
 import copy
@@ -48,12 +48,12 @@ class Location:
 
     def names(self, pattern: str = "*", *, files_only: bool = False) -> list[str]:
         """The sorted names in this folder that match a glob pattern; none if it is missing."""
-        if not self.exists():
-            return []
-        found = self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern))
-        return sorted(
-            entry.getPath().getName() for entry in found if not files_only or entry.isFile()
-        )
+        entries = (entry for entry in self._list(pattern) if not files_only or entry.isFile())
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def count(self, pattern: str) -> int:
+        """How many names in this folder match a glob pattern, without fetching any of them."""
+        return len(self._list(pattern))
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -65,22 +65,10 @@ class Location:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def read_text(self) -> str:
-        stream = self._fs.open(self._path)
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, text: str) -> None:
-        """Create this file so that it appears whole or not at all. It must not exist yet."""
-        draft = self.parent / f".draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(draft._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        draft.move_to(self)
+    def _list(self, pattern: str) -> list:
+        if not self.exists():
+            return []
+        return self._fs.listStatus(self._path, self._hadoop.GlobFilter(pattern))
 
     def _at(self, path: object) -> "Location":
         other = copy.copy(self)
@@ -88,21 +76,12 @@ class Location:
         return other
 
 
-class TemporaryFolder:
-    """A newly made folder with a name of its own, removed at the latest when the application ends.
+def make_temporary_folder(parent: Location, prefix: str) -> Location:
+    """Make a folder with a new name of its own, which is removed when the application ends.
 
     This is the only way in which the library removes anything.
     """
-
-    def __init__(self, parent: Location, prefix: str):
-        self._made = parent / f"{prefix}-{uuid.uuid4().hex}"
-        self._made.make_folder()
-        self._made._fs.deleteOnExit(self._made._path)
-        self.path = str(self._made)
-
-    def __enter__(self) -> "TemporaryFolder":
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._made._fs.delete(self._made._path, True)
-        self._made._fs.cancelDeleteOnExit(self._made._path)
+    made = parent / f"{prefix}-{uuid.uuid4().hex}"
+    made.make_folder()
+    made._fs.deleteOnExit(made._path)
+    return made

@@ -1,232 +1,203 @@
-"""Parquet tables whose writes appear whole or not at all.
+"""Partitioned Parquet tables that jobs can append to and rewrite, and any tool can read.
 
-Spark's append and overwrite modes can be stopped halfway, leaving part of a file's rows or losing
-those of a whole month. Here every write is an ordinary Spark write into a new folder, and a small
-manifest, created last, lists the folders that now make up the table::
+Facts are partitioned by period and sorted by entity within each file::
 
-    table/write=5f3a.../period_key=2024-01/part-....parquet
-    table/_manifests/0000000007.json
+    table/period_key=2024-01/part-....parquet
+    table/period_key=other/part-....parquet
 
-Nothing is overwritten or deleted, so running readers are never disturbed.
+Periods that are no month come from misnamed files and share the partition ``other``: their number
+has no bound, and their text may be unfit for a folder name. The files always hold the exact period.
 
-Facts are partitioned by period. Periods that are no month come from misnamed files and share one
-partition, ``other``: their number has no bound, and their text may be unfit for a folder name.
-The files always hold the exact period, and are sorted by the table's first column.
+As with any plain Parquet table, only one job at a time may write.
 """
 
-import json
 import logging
-import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+import secrets
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ladderlens.functions.periods import is_month
-from ladderlens.operators.joins import salted_join
+from ladderlens.operators.joins import lookup_join
 from ladderlens.schemas import FACT_SCHEMA
 from ladderlens.session import batched_listing, default_settings
-from ladderlens.sources.scratch import staged
+from ladderlens.sources import swap
+from ladderlens.sources.scratch import cached
 from ladderlens.sources.storage import Location, escape_glob
 
 log = logging.getLogger(__name__)
 
-MANIFESTS = "_manifests"
-WRITE = "write"
 PERIOD_KEY = "period_key"
 OTHER_PERIODS = "other"
+BUCKETS = 16
 
-# A write of few rows to many periods spends its time on opening files, so it is worth many tasks.
+# A write of few rows to many partitions spends its time on opening files, which many tasks share.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
 
 
 class TableError(RuntimeError):
-    """A write was refused, and the table is as it was before."""
+    """A read or write was refused, and the table is as it was before."""
 
 
-class StreamBatch(NamedTuple):
-    """Names a micro-batch, so that appending it a second time can be recognised."""
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are shared out among a bounded number of partitions, and their files."""
 
-    stream_id: str
-    number: int
+    partition_column: str
+    derived_from: str
+    derive: Callable[[Column], Column]
+    sorted_by: str
+    split_by: str
 
+    def partition(self) -> Column:
+        return self.derive(F.col(self.derived_from)).alias(self.partition_column)
 
-@dataclass(frozen=True)
-class Manifest:
-    """One version of a table. Version 0 is the table before its first write."""
 
-    version: int = 0
-    schema: dict | None = None
-    by_period: bool = True
-    folders: list[str] = field(default_factory=list)
-    stream_batches: dict[str, int] = field(default_factory=dict)
+def _period_key(period: Column) -> Column:
+    return F.when(is_month(period), period).otherwise(OTHER_PERIODS)
 
-    @classmethod
-    def newest(cls, root: Location) -> "Manifest":
-        names = (root / MANIFESTS).names("*.json")
-        return cls(**json.loads((root / MANIFESTS / names[-1]).read_text())) if names else cls()
 
-    def publish(self, root: Location) -> None:
-        try:
-            (root / MANIFESTS / f"{self.version:010d}.json").create_text(json.dumps(asdict(self)))
-        except FileExistsError as error:
-            raise TableError(f"another job changed {root}; run this one again") from error
+def _bucket(value: Column) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(BUCKETS)).cast("string")
 
 
-class Table:
-    """A table as of the moment it was opened, plus the writes made through this object.
+BY_PERIOD = Layout(PERIOD_KEY, "period", _period_key, sorted_by="entity", split_by="source_file")
+
+
+def by_hash_of(column: str) -> Layout:
+    """The layout of a table of totals, which is too small for a partition per period."""
+    return Layout("bucket", column, _bucket, sorted_by=column, split_by=column)
 
-    A path that does not exist is an empty table. A write fails if another writer has changed the
-    table in the meantime, because it may rest on rows that are no longer there.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, by_period: bool = True):
+class Table:
+    """A Parquet table at a path. A path that does not exist yet is an empty table."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, layout: Layout = BY_PERIOD
+    ):
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = schema
-        self._by_period = by_period
-        self._partition_by = [PERIOD_KEY] if by_period else []
-        self._manifest = Manifest.newest(self._root)
-
-    def read(self) -> DataFrame:
-        """All rows. Filters on ``period`` prune the partitions."""
-        rows = self._scan(self._manifest.folders)
-        if self._by_period:
+        self._layout = layout
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. A filter on ``period`` prunes partitions too."""
+        if swap.is_swapping(self._root):
+            raise TableError(f"{self._root} is being rewritten; if that job stopped, run it again")
+        rows = self._scan(self._root, partitions)
+        if self._layout is BY_PERIOD and partitions is None:
             is_other = F.col(PERIOD_KEY) == OTHER_PERIODS
             months = rows.where(~is_other).withColumn("period", F.col(PERIOD_KEY))
             rows = months.unionByName(rows.where(is_other))
         return rows.select(*self._schema.names)
 
-    def append(self, rows: DataFrame, batch: StreamBatch | None = None) -> int:
-        """Add rows and count them. A stream batch that the table has already adds nothing."""
-        if batch and batch.number <= self._manifest.stream_batches.get(batch.stream_id, -1):
-            return 0
-        written, n_rows = self._write(rows)
-        self._publish(self._manifest.folders + written, batch)
-        return n_rows
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions in which some rows belong. The layout bounds their number."""
+        values = rows.select(self._layout.partition()).distinct().collect()
+        return {f"{self._layout.partition_column}={value}" for (value,) in values}
+
+    def has_other_layout(self) -> bool:
+        """Whether the path holds anything visible besides this table's partitions."""
+        return self._root.count("[!_.]*") > self._root.count(f"{self._layout.partition_column}=*")
+
+    def prepare_for_writing(self) -> "Table":
+        """Finish a rewrite that an earlier job left halfway, and return the table."""
+        if self.has_other_layout():
+            raise TableError(f"{self._root} holds other files; compact them into a new folder")
+        swap.finish_swap(self._root)
+        return self
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows and count them.
+
+        The facts that a task decodes from one snapshot all go into the same Parquet file. So even
+        a job that stops while it commits its files leaves all of a snapshot's facts or none.
+        """
+        self.prepare_for_writing()
+        return self._write(rows, self._root)
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None) -> int:
         """Make rows the table's whole content, unless the written files miss the expected count."""
-        written, n_rows = self._write(rows)
-        if expected_rows is not None and (found := self._scan(written).count()) != expected_rows:
-            raise TableError(f"wrote {found} rows to {self._root} instead of {expected_rows}")
-        self._publish(written)
+        self.prepare_for_writing()
+        staged = swap.new_staging_folder(self._root)
+        n_rows = self._write(rows, staged)
+        if expected_rows is not None and (found := self._scan(staged).count()) != expected_rows:
+            raise TableError(f"wrote {found} rows for {self._root} instead of {expected_rows}")
+        swap.swap_in(self._root, staged, outdated=self._partitions(self._root))
         return n_rows
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let rows take the place of all stored rows with the same key, which must not be null.
 
-        Only the folders that hold such a stored row are rewritten. Finding them reads the key
-        columns alone, and yields at most as many names as the manifest has.
+        Only the partitions that gain or lose a row are rewritten.
         """
-        if not self._manifest.folders:
-            self.append(rows)
-            return
-        columns = self._schema.names
-        levels = (F.concat(F.lit(f"{level}="), level) for level in (WRITE, *self._partition_by))
-        folder = F.concat_ws("/", *levels).alias("folder")
-        stored_keys = self._scan(self._manifest.folders).select(*key, folder).distinct()
-        with staged(rows.select(*columns)) as new_rows:
+        self.prepare_for_writing()
+        with cached(rows.select(*self._schema.names)) as new_rows:
+            touched = self.partitions_of(new_rows)
+            if not touched:
+                return
             keys = new_rows.select(*key).distinct()
-            hits = stored_keys.join(keys, list(key), "left_semi").select("folder").distinct()
-            outdated = {hit.folder for hit in hits.collect()}
-            neighbours = self._scan(sorted(outdated)).select(*columns)
-            kept = salted_join(neighbours, keys, key, "left_anti", spread_by=columns[0])
-            written, _ = self._write(kept.unionByName(new_rows))
-        self._publish([name for name in self._manifest.folders if name not in outdated] + written)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced rows and of unfinished writes, for a retention job to clear."""
-        root, in_use = str(self._root), set(self._manifest.folders)
-        return [
-            f"{root}/{folder}"
-            for write in self._root.names(f"{WRITE}=*")
-            for folder in self._folders_of(write) or [write]
-            if folder not in in_use
-        ]
-
-    def holds_foreign_files(self) -> bool:
-        """Whether the path has visible content that was not written through this class."""
-        if self._manifest.version:
-            return False
-        return any(not name.startswith((f"{WRITE}=", "_", ".")) for name in self._root.names())
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        levels = [StructField(level, StringType()) for level in (WRITE, *self._partition_by)]
-        reader = self._spark.read.schema(StructType(self._schema.fields + levels))
-        if not folders:
-            return reader.parquet().limit(0)
-        root = str(self._root)
-        paths = [escape_glob(f"{root}/{folder}") for folder in folders]
+            if self._layout.derived_from not in key:
+                stored = self._scan(self._root).select(*key, self._layout.derived_from).distinct()
+                touched |= self.partitions_of(stored.join(keys, list(key), "left_semi"))
+            spread_by = self._layout.sorted_by
+            kept = lookup_join(self.read(touched), keys, key, "left_anti", spread_by=spread_by)
+            staged = swap.new_staging_folder(self._root)
+            self._write(kept.unionByName(new_rows), staged)
+        swap.swap_in(self._root, staged, outdated=touched)
+
+    def _partitions(self, folder: Location) -> list[str]:
+        return folder.names(f"{self._layout.partition_column}=*")
+
+    def _scan(self, folder: Location, partitions: Collection[str] | None = None) -> DataFrame:
+        base = str(folder)
+        if partitions is None:
+            paths = [base] if folder.exists() else []
+        else:
+            paths = [f"{base}/{name}" for name in self._partitions(folder) if name in partitions]
+        partition = StructField(self._layout.partition_column, StringType())
+        reader = self._spark.read.schema(StructType([*self._schema.fields, partition]))
         with default_settings(self._spark, batched_listing(self._spark)):
-            return reader.option("basePath", root).parquet(*paths)
+            return reader.parquet(*map(escape_glob, paths))
 
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
-        """Write rows to a new folder. Returns the folders that have any, and their number."""
-        if self.holds_foreign_files():
-            raise TableError(f"{self._root} holds other files; give a new or empty folder")
-        write = f"{WRITE}={uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, folder: Location) -> int:
+        partition_column = self._layout.partition_column
         counted = Observation()
         arranged = (
-            self._clustered(rows.select(*self._schema.names))
+            self._clustered(rows.select(*self._schema.names, self._layout.partition()))
             .observe(counted, F.count("*").alias("n_rows"))
-            .sortWithinPartitions(*self._partition_by, self._schema.names[0])
+            .sortWithinPartitions(partition_column, self._layout.sorted_by)
         )
-        with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES if self._by_period else {}):
-            arranged.write.parquet(str(self._root / write), partitionBy=self._partition_by)
+        # With an attempt id of its own, this job does not commit what a killed one left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+        writer = arranged.write.options(maxRecordsPerFile=0, **attempt)
+        with default_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            writer.mode("append").partitionBy(partition_column).parquet(str(folder))
         n_rows = counted.get["n_rows"]
-        log.info("wrote %d rows to %s", n_rows, self._root / write)
-        return self._folders_of(write) if n_rows else [], n_rows
+        log.info("wrote %d rows to %s", n_rows, folder)
+        return n_rows
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows so that a small period gets one file and a large one many tasks."""
-        if self._by_period:
-            period_key = F.when(is_month("period"), F.col("period")).otherwise(OTHER_PERIODS)
-            rows = rows.withColumn(PERIOD_KEY, period_key)
+        """Arrange rows so that a small partition gets one file and a large one many tasks."""
+        partition_column = self._layout.partition_column
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-            return rows.hint("rebalance", *self._partition_by)
-        if self._by_period:
-            return rows.repartitionByRange(PERIOD_KEY, self._schema.names[0])
-        return rows
-
-    def _folders_of(self, write: str) -> list[str]:
-        if not self._by_period:
-            return [write]
-        return [f"{write}/{name}" for name in (self._root / write).names(f"{PERIOD_KEY}=*")]
-
-    def _publish(self, folders: list[str], batch: StreamBatch | None = None) -> None:
-        manifest = Manifest(
-            version=self._manifest.version + 1,
-            schema=self._schema.jsonValue(),
-            by_period=self._by_period,
-            folders=folders,
-            stream_batches=self._manifest.stream_batches | dict([batch] if batch else []),
-        )
-        manifest.publish(self._root)
-        self._manifest = manifest
+            return rows.hint("rebalance", partition_column)
+        return rows.repartitionByRange(partition_column, self._layout.split_by)
 
 
 def fact_table(spark: SparkSession, path: str) -> Table:
-    """Open a fact table for reading and writing."""
-    return Table(spark, path, FACT_SCHEMA)
-
-
-def open_table(spark: SparkSession, path: str) -> Table:
-    """Open any table that has been written to, with the columns of its last write."""
-    manifest = Manifest.newest(Location(spark, path))
-    if manifest.schema is None:
-        raise FileNotFoundError(f"no such table: {path}")
-    return Table(spark, path, StructType.fromJson(manifest.schema), manifest.by_period)
+    """Open a fact table for a job that changes it."""
+    return Table(spark, path, FACT_SCHEMA).prepare_for_writing()
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    """Read a fact table, or any plain Parquet file or folder that has the fact columns."""
+    """Read a fact table, or any other Parquet file or folder that has the fact columns."""
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"no such table: {path}")
-    table = fact_table(spark, path)
-    if table.holds_foreign_files():
+    table = Table(spark, path, FACT_SCHEMA)
+    if table.has_other_layout():
         return spark.read.parquet(escape_glob(path)).select(*FACT_SCHEMA.names)
     return table.read()

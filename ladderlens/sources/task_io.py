@@ -1,4 +1,4 @@
-"""Reading and writing files by name inside tasks, which Spark's own sources cannot do.
+"""Listing files, and reading and writing them by name in tasks, which Spark's sources cannot do.
 
 Tasks have no Hadoop client in Python, so they reach the storage through Arrow's file systems.
 This module travels with the task, so the executors need not have the library installed.
@@ -25,10 +25,18 @@ def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     if scheme == "file":
         return arrow_fs.LocalFileSystem(), rest
     authority, _, path = rest.removeprefix("//").partition("/")
-    files, root = arrow_fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    scheme = ARROW_SCHEMES.get(scheme, scheme)
+    files, root = arrow_fs.FileSystem.from_uri(f"{scheme}://{authority}/")
     return files, posixpath.join(root, path)
 
 
+def file_sizes(folder: str) -> dict[str, int]:
+    """The name and size of each file that lies directly in the folder."""
+    files, root = _open_folder(folder)
+    entries = files.get_file_info(arrow_fs.FileSelector(root))
+    return {entry.base_name: entry.size for entry in entries if entry.is_file}
+
+
 def read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``source_file`` into batches of name, modification time and bytes."""
     files, root = _open_folder(folder)

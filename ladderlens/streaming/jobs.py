@@ -7,31 +7,30 @@ has arrived and then ends, which suits a scheduler. Either way it saves its prog
 No job has a watermark. Old months are published years late, and they still have to count.
 """
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from ladderlens.jobs.load import append_files, not_yet_loaded
+from ladderlens.jobs.load import append_files, file_names
 from ladderlens.operators.attributes import move_histories
 from ladderlens.operators.documents import to_facts
-from ladderlens.operators.revisions import REVISION_ORDER, fetches_per_day, newest_revisions
+from ladderlens.operators.revisions import (
+    REVISION_ORDER,
+    fetches_per_day,
+    newer_than_stored,
+    newest_revisions,
+)
 from ladderlens.operators.usage import usage_totals
-from ladderlens.schemas import FACT_SCHEMA, REVISION_SCHEMA
 from ladderlens.session import default_settings
 from ladderlens.sources.folder import awkward_names, read_named, stream_folder
-from ladderlens.sources.storage import Location
-from ladderlens.sources.table import StreamBatch, Table, fact_table
+from ladderlens.sources.scratch import cached
+from ladderlens.sources.table import Table, fact_table
+from ladderlens.streaming import tables
 
 FILES_PER_BATCH = 100_000
 
-REVISED_FACT_SCHEMA = StructType(
-    [*FACT_SCHEMA.fields, *(REVISION_SCHEMA[name] for name in REVISION_ORDER)]
-)
-
 # State without a watermark only grows, so it belongs on disk and not on the executors' heap, and a
 # batch should save only what it changed.
 _STATE_ON_DISK = {
@@ -53,18 +52,18 @@ def watch_folder(
     """Load each snapshot that arrives in the folder into a fact table, exactly once.
 
     A file has to appear whole: download it under another ending, then rename it to ``.json``.
+    Files that the table has already are skipped, so this can take over from a batch load.
     """
+    table = fact_table(spark, table_path)
 
     def load_awkward_files() -> None:
-        """Catch up on the files that the stream cannot see, by asking the table for them."""
+        """Catch up on the files that Spark's stream of files cannot see."""
         if (names := awkward_names(spark, folder)) is not None:
-            table = fact_table(spark, table_path)
-            append_files(read_named(not_yet_loaded(names, table), folder), table)
+            append_files(read_named(_without_loaded(names, table), folder), table)
 
-    def load_batch(files: DataFrame, number: int) -> None:
-        # Batches are numbered per checkpoint, whose id keeps one stream's apart from another's.
-        stream_id = json.loads((Location(spark, checkpoint) / "metadata").read_text())["id"]
-        append_files(files, fact_table(spark, table_path), StreamBatch(stream_id, number))
+    def load_batch(files: DataFrame) -> None:
+        with cached(files):
+            append_files(_without_loaded(files, table), table)
         load_awkward_files()
 
     load_awkward_files()
@@ -72,68 +71,69 @@ def watch_folder(
 
 
 def keep_newest_revisions(
-    revisions: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
+    revision_stream: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a table of the facts of each file's newest usable revision.
 
     The facts carry the id and time of their revision, so the table itself is the state that turns
     away repeated and outdated deliveries.
     """
+    table = tables.newest_facts(revision_stream.sparkSession, table_path).prepare_for_writing()
 
-    def merge_batch(batch: DataFrame, _: int) -> None:
-        table = Table(batch.sparkSession, table_path, REVISED_FACT_SCHEMA)
-        stored = table.read().select("source_file", *REVISION_ORDER).distinct()
-        stored = stored.select("source_file", F.struct(*REVISION_ORDER).alias("stored"))
-        is_newer = F.col("stored").isNull() | (F.struct(*REVISION_ORDER) > F.col("stored"))
-        winners = newest_revisions(batch).join(stored, "source_file", "left").where(is_newer)
-        table.upsert(to_facts(winners, keep=REVISION_ORDER), key=["source_file"])
+    def merge_batch(batch: DataFrame) -> None:
+        with cached(newest_revisions(batch)) as newest:
+            stored = table.read(table.partitions_of(file_names(newest)))
+            facts = to_facts(newer_than_stored(newest, stored), keep=REVISION_ORDER)
+            table.upsert(facts, key=["period", "source_file"])
 
-    return _start(revisions, merge_batch, checkpoint, interval)
+    return _start(revision_stream, merge_batch, checkpoint, interval)
 
 
 def keep_usage_totals(
-    facts: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
+    fact_stream: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a table of every entity's total and mean usage."""
-    return _keep_aggregate(usage_totals(facts), ["entity"], table_path, checkpoint, interval)
+    table = tables.usage_totals(fact_stream.sparkSession, table_path)
+    return _start(usage_totals(fact_stream), _upsert_into(table, "entity"), checkpoint, interval)
 
 
 def keep_move_histories(
-    facts: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
+    fact_stream: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a table of every move's weight per period, revising old ones as late facts come."""
-    key = ["move", "period"]
-    return _keep_aggregate(move_histories(facts), key, table_path, checkpoint, interval)
+    table = tables.move_histories(fact_stream.sparkSession, table_path)
+    store = _upsert_into(table, "move", "period")
+    return _start(move_histories(fact_stream), store, checkpoint, interval)
 
 
 def keep_fetches_per_day(
-    revisions: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
+    revision_stream: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a table that monitors the revision feed by day."""
-    days = fetches_per_day(revisions)
-    return _keep_aggregate(days, ["fetch_day"], table_path, checkpoint, interval)
+    table = tables.fetches_per_day(revision_stream.sparkSession, table_path)
+    store = _upsert_into(table, "fetch_day")
+    return _start(fetches_per_day(revision_stream), store, checkpoint, interval)
 
 
-def _keep_aggregate(
-    totals: DataFrame, key: Sequence[str], table_path: str, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    """Upsert the changed rows of a streaming aggregate after each batch."""
+def _without_loaded(batch: DataFrame, table: Table) -> DataFrame:
+    """Drop the files that the table has facts from, looking only in the files' own periods."""
+    # The size of a batch bounds the names, so they can be broadcast and no content is shuffled.
+    names = file_names(batch)
+    stored = table.read(table.partitions_of(names)).select("source_file")
+    loaded = stored.join(F.broadcast(names), "source_file", "left_semi").distinct()
+    return batch.join(F.broadcast(loaded), "source_file", "left_anti")
 
-    def store_changes(changed: DataFrame, _: int) -> None:
-        table = Table(changed.sparkSession, table_path, changed.schema, by_period=False)
-        table.upsert(changed, key)
 
-    return _start(totals, store_changes, checkpoint, interval)
+def _upsert_into(table: Table, *key: str) -> Callable[[DataFrame], None]:
+    # Spark 4.1 fails to cache a batch that still has the sort order of its aggregate.
+    return lambda changed: table.upsert(changed.repartition(*key), key)
 
 
 def _start(
-    stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    interval: str | None,
+    stream: DataFrame, store: Callable[[DataFrame], None], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
     # A query keeps the settings that it starts with.
     with default_settings(stream.sparkSession, _STATE_ON_DISK):
-        return writer.option("checkpointLocation", checkpoint).start()
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

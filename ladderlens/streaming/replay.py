@@ -1,8 +1,7 @@
-"""Replaying stored history through a streaming job.
+"""Backfilling a streaming job's table from stored history.
 
 The history arrives in several deliveries. After each one the job is started, works off what is
-new and stops, so every delivery but the first resumes from saved progress. This builds a job's
-table from an archive, and shows that restarts and the order of arrival do not change it.
+new and stops, so every delivery but the first resumes from saved progress.
 """
 
 from collections.abc import Callable
@@ -14,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ladderlens.session import batched_listing, default_settings
 from ladderlens.sources.archive import restore_folder
 from ladderlens.sources.scratch import scratch_folder
-from ladderlens.sources.storage import Location, escape_glob
+from ladderlens.sources.storage import Location
+from ladderlens.streaming.feeds import stream_parquet
 from ladderlens.streaming.jobs import watch_folder
 
 DELIVERIES = 3
-BYTES_PER_BATCH = 1 << 40
 
 StreamingJob = Callable[[DataFrame, str, str], StreamingQuery]
 
@@ -29,22 +28,17 @@ def replay_rows(
     """Feed stored rows to ``job(stream, table_path, checkpoint)``.
 
     ``rows`` must be read straight from Parquet. They are dealt out by their position in their
-    file, so neighbours and copies arrive in different deliveries.
+    file, which makes the deliveries even however skewed the rows are.
     """
     spark = rows.sparkSession
     work = Location(spark, scratch_folder(spark, "replay"))
     waiting, arrived = work / "waiting", work / "arrived"
     delivery = F.pmod(F.col("_metadata.row_index"), F.lit(deliveries))
     rows.withColumn("delivery", delivery).write.parquet(str(waiting), partitionBy="delivery")
-    if not waiting.names("delivery=*"):
-        # Without any file the job would run no batch and create no table.
-        rows.limit(0).write.parquet(str(waiting / "delivery=0"))
     arrived.make_folder()
-    reader = spark.readStream.schema(rows.schema)
-    reader = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH)
     for name in waiting.names("delivery=*"):
         (waiting / name).move_to(arrived / name)
-        stream = reader.parquet(escape_glob(str(arrived)))
+        stream = stream_parquet(spark, str(arrived), rows.schema)
         job(stream, table_path, str(work / "checkpoint")).awaitTermination()
 
 

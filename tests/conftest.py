@@ -1,9 +1,12 @@
+import contextlib
+import itertools
 import os
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from ladderlens.sources.storage import Location
 from tests import datasets
 
 pytest.register_assert_rewrite("tests.helpers")
@@ -52,6 +55,27 @@ def empty_data(tmp_path_factory) -> str:
     return datasets.write(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def crash_at_rename(monkeypatch):
+    """A block in which the storage fails after some renames, and which has to die of that."""
+    move_to = Location.move_to
+
+    @contextlib.contextmanager
+    def crashing(successes):
+        renames = itertools.count()
+
+        def move_or_die(source, target):
+            if next(renames) >= successes:
+                raise OSError("lost the connection")
+            move_to(source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the connection"):
+            patch.setattr(Location, "move_to", move_or_die)
+            yield
+
+    return crashing
+
+
 @pytest.fixture
 def configure(spark):
     """Change settings of the session for one test."""

@@ -56,7 +56,11 @@ ENTITIES = [
     *(f"Beast{number}" for number in range(14)),
 ]
 MONTHS = ["2019-12", "2022-01", "2022-02", "2022-05", "2023-12", "2024-12", "2025-01", "2025-10"]
-ODD_PERIODS = ["", "2022-7", "2022-13", "2023-12-15", "final", "007", "2022-01\n", "a=b%20", "x" * 240]
+ODD_PERIODS = [
+    *("", "2022-7", "2022-13", "2023-12-15"),
+    *("final", "007", "2022-01\n", "a=b%20", "x" * 240),
+]
+LADDERS = ["open-0", "a_b", "c.json"]
 CHOICES = ["", "veilstepward", "Veil-Step Ward", "king'sguard", "éclat", "orb", "jab", "hex"]
 SPREADS = [
     *("Keen:252/4/0/0/0/252", "Keen:0/0/252/252/4/0", "Calm:004/0/252/0/252/0", ":1/2/3/4/5/6"),
@@ -74,7 +78,7 @@ DAMAGED_FILES = [
     *(_GOOD.replace("10", value) for value in ("0", "-5", "null", "10.0", '"10"', "10 x")),
     *(_GOOD.replace("4", value) for value in ("2.5", "1e2", '"4"', "true", "[4]", "9" * 20)),
     '{"info": 3, "data": {"Vorrukai": {"Raw Count": 4, "usage": 0.5, "Peaks": [1, {"a": 2}]}}}',
-    '{"data": {"Vorrukai": {"Items": {"orb": 1, "jab": "n/a"}, "Moves": {"hex": 2}}, "Beast1": null}}',
+    '{"data": {"Vorrukai": {"Items": {"orb": 1, "jab": "n/a"}, "Moves": {"hex": 2}}, "B": null}}',
     '{"data": {"Vorrukai": {"Usage": "NaN", "Moves": [1], "Items": {"orb": {"deep": 1}}}}}',
     '{"data": {"Vorrukai": 5, "Beast1": {"Raw count": 2}}, "info": {"number of battles": 4}}',
     '{"data": [{"Vorrukai": {"Raw count": 2}}], "info": {"number of battles": 4}}',
@@ -98,7 +102,7 @@ def write(folder: Path, **tables: list[dict]) -> str:
 def write_awkward(folder: Path, seed: int = 0) -> str:
     """Write a data set that is dense with ties, nulls, copies, odd names and damaged files."""
     rng = random.Random(seed)
-    names = [f"{period}_{ladder}.json" for period in MONTHS for ladder in ("open-0", "a_b", "c.json")]
+    names = [f"{period}_{ladder}.json" for period in MONTHS for ladder in LADDERS]
     stored = rng.sample(names, 17) + [f"{period}_open-0.json" for period in ODD_PERIODS]
     return write(
         folder,
@@ -120,7 +124,8 @@ def _stats(rng: random.Random) -> dict:
 
 
 def _listed(rng: random.Random) -> dict:
-    return {entity: _stats(rng) for entity in ["Vorrukai", *rng.sample(ENTITIES, rng.randrange(20))]}
+    entities = ["Vorrukai", *rng.sample(ENTITIES, rng.randrange(20))]
+    return {entity: _stats(rng) for entity in entities}
 
 
 def _facts(rng: random.Random, files: list[str]) -> list[dict]:
@@ -153,10 +158,11 @@ def _files(rng: random.Random, paths: list[str]) -> list[dict]:
         }
         return {"info": {"number of battles": rng.choice([16, 40, 2**33])}, "data": data}
 
-    contents = {f"2022-05_damaged{index}.json": text for index, text in enumerate(DAMAGED_FILES * 2)}
+    contents = {f"2022-05_damaged{n}.json": text for n, text in enumerate(DAMAGED_FILES * 2)}
     for path in paths:
         value = [document(), document()] if rng.random() < 0.3 else document()
-        contents[path] = json.dumps(value, indent=rng.choice([None, 1]), ensure_ascii=rng.random() < 0.5)
+        indent, escaped = rng.choice([None, 1]), rng.random() < 0.5
+        contents[path] = json.dumps(value, indent=indent, ensure_ascii=escaped)
     return [
         {"path": path, "modified_at": _moment(rng), "content": content}
         for path, content in contents.items()
@@ -170,7 +176,9 @@ def _revisions(rng: random.Random, files: list[str]) -> list[dict]:
             "source_file": rng.choice(files),
             "fetched_at": _moment(rng),
             "info": rng.choice([None, *({"battles": battles} for battles in (None, 0, 8, 8, 50))]),
-            "data": rng.choice([None, {}, _listed(rng), _listed(rng), _listed(rng) | {"Beast1": None}]),
+            "data": rng.choice(
+                [None, {}, _listed(rng), _listed(rng), _listed(rng) | {"Beast1": None}]
+            ),
         }
         for revision_id in rng.sample(range(1000), 45)
     ]
@@ -180,13 +188,14 @@ def _revisions(rng: random.Random, files: list[str]) -> list[dict]:
 def _requests(rng: random.Random) -> list[dict]:
     kinds = [*MAP_COLUMNS, "Items", "", *["top_usage", "move_history", "usage_trend"] * 4]
     moves = ["Veil-Step Ward", "King's Guard", "ÉCLAT", " - ", "J\tab", "İ AΣ", None]
+    names = [*ENTITIES[:8], "Nobody", None]
     bounds = [None, None, None, "2022-01-01", "2000", "zzz", *MONTHS, *ODD_PERIODS[:4]]
     return [
         {
             "request_id": request_id,
             "kind": (kind := rng.choice(kinds)),
-            "subject": rng.choice(moves if kind == "move_history" else [*ENTITIES[:8], "Nobody", None]),
-            "entities": rng.choice([None, [], *[rng.choices([*ENTITIES[:8], "Nobody", None], k=4)] * 4]),
+            "subject": rng.choice(moves if kind == "move_history" else names),
+            "entities": rng.choice([None, [], *[rng.choices(names, k=4)] * 4]),
             "start_period": rng.choice(bounds),
             "end_period": rng.choice(bounds),
             "top_n": rng.choice([None, None, -1, 0, 1, 2, 3, 8, 2**31 - 1]),

@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from ladderlens.functions import maps, names, periods, usage
+from ladderlens.functions import names, periods, usage
+from ladderlens.operators.overview import condense_maps
 from tests.helpers import fact, facts_of, rows_of
 
 NOT_MONTHS = ["2022-7", "2022-13", "2022-00", "2022-07-15", "2022-07\n", " 2022-07", "", "٢٠٢٢-07"]
@@ -48,6 +49,11 @@ def test_text_function(spark, function):
     assert dict(rows_of(texts.select("entity", function("entity")))) == CASES[function]
 
 
+def test_an_argument_is_normalised_like_a_column():
+    for typed, key in CASES[names.normalize_name].items():
+        assert typed is None or names.move_key(typed) == key
+
+
 def test_month_label_undoes_month_number(spark):
     months = ["0999-01", "2021-12", "2022-01"]
     facts = facts_of(spark, *(fact("A", month) for month in months))
@@ -56,7 +62,7 @@ def test_month_label_undoes_month_number(spark):
 
 
 def test_ratio_is_null_without_battles(spark):
-    ratios = [usage.usage_ratio(F.lit(3), F.lit(battles).cast("bigint")) for battles in (2, 0, None)]
+    ratios = [usage.usage_ratio(F.lit(3), F.lit(n).cast("bigint")) for n in (2, 0, None)]
     assert rows_of(spark.range(1).select(*ratios)) == [(1.5, None, None)]
 
 
@@ -67,5 +73,5 @@ def test_map_summaries_tell_null_maps_from_empty_ones(spark):
         fact("B", items={}, moves={"jab": None}),
         fact("C", items={"orb": -1.0, "hat": None}, spreads={"": 3.0}),
     )
-    summaries = facts.select(maps.entry_count("items"), maps.n_entries(), maps.total_weight())
+    summaries = condense_maps(facts).select("n_items", "n_entries", "total_weight")
     assert rows_of(summaries) == [(None, 0, None), (0, 1, None), (2, 3, 2.0)]

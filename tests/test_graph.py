@@ -6,12 +6,12 @@ import random
 import numpy as np
 import pytest
 
-from ladderlens.graph import links as links_module
 from ladderlens.graph.archetypes import team_archetypes
 from ladderlens.graph.cores import strongest_cores
 from ladderlens.graph.influence import influence
 from ladderlens.graph.links import Graph, teammate_links
 from ladderlens.graph.reach import hops_from, partner_groups
+from ladderlens.operators import joins
 from tests.helpers import assert_rows, fact, facts_of, links_of, rows_of
 
 
@@ -19,7 +19,7 @@ from tests.helpers import assert_rows, fact, facts_of, links_of, rows_of
 def both_joins(request, monkeypatch):
     """Run a test also as if the names were too many to broadcast."""
     if request.param == "salted":
-        monkeypatch.setattr(links_module, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
 
 
 def both_ways(pairs, weight=1.0):
@@ -37,14 +37,8 @@ def test_only_positive_weights_between_two_names_make_a_link(spark):
     assert_rows(teammate_links(facts), [("A", "B", 2.0), ("A", "C", 3.0)])
 
 
-@pytest.mark.usefixtures("both_joins")
-def test_influence_is_the_solution_of_the_pagerank_equations(spark):
-    rng = np.random.default_rng(1)
-    n = 24
-    weights = rng.integers(1, 50, (n, n)) * (rng.random((n, n)) < 0.3)
-    weights[:, 0] = 60
-    weights[-4:] = 0
-    np.fill_diagonal(weights, 0)
+def assert_exact_influence(spark, weights):
+    n = len(weights)
     leaving = weights.sum(axis=1, keepdims=True)
     shares = np.where(leaving > 0, weights / np.maximum(leaving, 1), 1 / n)
     exact = np.linalg.solve(np.eye(n) - 0.85 * shares.T, np.full(n, 0.15 / n))
@@ -55,6 +49,22 @@ def test_influence_is_the_solution_of_the_pagerank_equations(spark):
     assert sum(scores.values()) == pytest.approx(1, abs=1e-12)
 
 
+@pytest.mark.usefixtures("both_joins")
+def test_influence_is_the_solution_of_the_pagerank_equations(spark):
+    rng = np.random.default_rng(1)
+    weights = rng.integers(1, 50, (24, 24)) * (rng.random((24, 24)) < 0.3)
+    weights[:, 0] = 60
+    weights[-4:] = 0
+    np.fill_diagonal(weights, 0)
+    assert_exact_influence(spark, weights)
+
+
+@pytest.mark.parametrize("targets", [[1, 0], [1, None], [1, 2, 3, 4, 5, 6, 7, 3, 9, 8]])
+def test_influence_settles_where_scores_run_in_circles(spark, targets):
+    is_link = [[target == other for other in range(len(targets))] for target in targets]
+    assert_exact_influence(spark, np.array(is_link, int))
+
+
 @pytest.mark.usefixtures("both_joins")
 def test_a_long_chain_of_partners_is_one_group(spark):
     chain = [f"E{index:03}" for index in range(70)]
@@ -85,7 +95,8 @@ def test_hops_follow_links_in_their_direction_to_any_depth(spark):
 def test_cores_are_found_below_heavy_pairs_that_form_none(spark, n):
     rng = random.Random(3)
     names = [f"E{index:02}" for index in range(20)]
-    links = {ends: rng.randint(1, 40) for ends in itertools.permutations(names, 2) if rng.random() < 0.7}
+    pairs = itertools.permutations(names, 2)
+    links = {ends: rng.randint(1, 40) for ends in pairs if rng.random() < 0.7}
     links |= both_ways((("Hub", f"Leaf{index}") for index in range(60)), weight=1000)
 
     trios = [

@@ -1,13 +1,15 @@
 """Loading real files. The damaged texts are made up for these tests."""
 
+import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
 from ladderlens.jobs.load import FileOutcome, folder_status, load_file, load_folder
 from ladderlens.sources.archive import restore_folder
-from ladderlens.sources.table import Manifest, read_facts
+from ladderlens.sources.table import read_facts
 from tests.datasets import ODD_PATHS
 from tests.helpers import assert_rows, frame, rows_of, snapshot, write_files
 
@@ -93,22 +95,36 @@ def test_loading_again_doubles_rows_unless_loaded_files_are_skipped(spark, folde
     assert_rows(rows_of(read_facts(spark, table), "raw_count"), [(1,), (1,), (2,)])
 
 
-def test_a_load_that_dies_leaves_no_rows_and_can_be_resumed(spark, folder, table, monkeypatch):
+def test_a_load_that_is_killed_while_committing_can_be_resumed(spark, folder, table, tmp_path):
     path = write_files(folder, {f"2024-0{month}_a.json": GOOD for month in (1, 2, 3)})
     assert load_folder(spark, path, table, end="2024-01") == 2
 
-    def die(*_):
-        raise OSError("lost the connection")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Manifest, "publish", die)
-        load_folder(spark, path, table, skip_loaded=True)
+    # What the killed job leaves behind: a task's finished output that never reached the table.
+    load_folder(spark, path, str(tmp_path / "output"), start="2024-02", end="2024-02")
+    shutil.copytree(tmp_path / "output", Path(table, "_temporary/0/task_20240101_0001_m_000000"))
     assert read_facts(spark, table).count() == 2
 
     assert load_folder(spark, path, table, skip_loaded=True) == 4
     assert read_facts(spark, table).count() == 6
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_no_snapshot_is_split_over_parquet_files(spark, folder, tmp_path, configure, adaptive):
+    configure(
+        {
+            "spark.sql.adaptive.enabled": adaptive,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+            "spark.sql.files.maxRecordsPerFile": "10",
+        }
+    )
+    text = snapshot(**{f"E{index}": index for index in range(200)})
+    path = write_files(folder, {f"2024-01_{ladder}.json": text for ladder in range(12)})
+    load_folder(spark, path, str(tmp_path / "facts"))
+    facts = spark.read.parquet(str(tmp_path / "facts"))
+    assert len(facts.inputFiles()) > 1
+    assert facts.select("source_file", "_metadata.file_path").distinct().count() == 12
+
+
 def test_single_files_report_their_outcome(spark, folder, table):
     write_files(folder, {"2024-01_a [1].json": GOOD, "2024-01_b.json": "", "2024-01_c.json": "{"})
     assert [load_file(spark, str(file), table) for file in sorted(folder.iterdir())] == [
@@ -129,8 +145,8 @@ def test_missing_input_is_an_error(spark, folder, table):
 
 
 def archive_of(spark, contents):
-    saved = datetime(2024, 1, 1)
-    rows = [{"path": path, "modified_at": saved, "content": text} for path, text in contents.items()]
+    saved = {"modified_at": datetime(2024, 1, 1)}
+    rows = [saved | {"path": path, "content": text} for path, text in contents.items()]
     return frame(spark, "snapshot_files", rows)
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from ladderlens.jobs import maintain
-from ladderlens.sources.table import Manifest, fact_table, open_table, read_facts
+from ladderlens.sources.table import fact_table, read_facts
 from tests.helpers import assert_rows, fact, facts_of, frame, rows_of
 
 
@@ -29,7 +29,7 @@ def revision(revision_id, day, data, battles=10, source_file="2024-01_main.json"
     }
 
 
-def test_merge_replaces_whole_files_and_survives_a_crash(spark, target, monkeypatch):
+def test_merge_replaces_whole_files_and_survives_crashes(spark, target, crash_at_rename):
     side = fact("Side", source_file="2024-01_side.json")
     fact_table(spark, target).append(facts_of(spark, fact("Old"), fact("Old"), side, side))
     winner = revision(2, 5, {"New": {"raw_count": 5, "moves": {"jab": 1.0}}})
@@ -43,13 +43,11 @@ def test_merge_replaces_whole_files_and_survives_a_crash(spark, target, monkeypa
     ]
     revisions = frame(spark, "snapshot_revisions", feed)
 
-    def die(*_):
-        raise OSError("lost the connection")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Manifest, "publish", die)
+    with crash_at_rename(0):
         maintain.merge_revisions(revisions, target)
     assert read_facts(spark, target).count() == 4
+    with crash_at_rename(2):
+        maintain.merge_revisions(revisions, target)
 
     for _ in range(2):
         maintain.merge_revisions(revisions, target)
@@ -72,7 +70,18 @@ def test_compaction_in_place_leaves_one_file_per_period(spark, target):
     assert len(read_facts(spark, target).inputFiles()) == 6
     assert maintain.compact(spark, target, target) == 6
     assert len(read_facts(spark, target).inputFiles()) == 2
-    assert len(maintain.unused_folders(spark, target)) == 6
+    (backup,) = maintain.unused_folders(spark, target)
+    assert spark.read.parquet(f"{backup}/old").count() == 6
+
+
+def test_a_table_with_other_names_and_narrow_numbers_can_be_imported(spark, source, target):
+    facts = facts_of(spark, fact("A", raw_count=3, usage_reported=0.5, moves={"jab": 1.5}))
+    narrow = {"raw_count": "int", "usage_reported": "float", "moves": "map<string,float>"}
+    older = facts.withColumns({name: facts[name].cast(kind) for name, kind in narrow.items()})
+    older.toDF(*(f"Old_{name}" for name in facts.columns)).write.parquet(source)
+    assert maintain.import_table(spark, source, target) == 1
+    assert read_facts(spark, target).dtypes == facts.dtypes
+    assert_rows(read_facts(spark, target), rows_of(facts))
 
 
 def test_copies_collapse_whatever_the_order_of_their_maps(spark, source, target):
@@ -94,7 +103,7 @@ def test_cleaning_respells_kept_rows_and_quarantines_the_rest(spark, source, tar
     maintain.clean_names(spark, source, target, quarantine)
     assert_rows(read_facts(spark, target).groupBy("entity").count(), [("A-b", 3), ("B", 2)])
     assert_rows(
-        rows_of(open_table(spark, quarantine).read(), "entity", "reason"),
+        rows_of(spark.read.parquet(quarantine), "entity", "reason"),
         [(" - ", "empty_name"), ("a b", "null_count"), ("a b", "null_count")],
     )
 

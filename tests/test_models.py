@@ -13,7 +13,15 @@ from ladderlens.models.outliers import unusual_snapshots
 from ladderlens.models.roles import moveset_clusters
 from ladderlens.models.similarity import similar_movesets
 from ladderlens.plans import dataset, estimates, sql
-from tests.helpers import assert_matches_sql, assert_rows, fact, facts_of, rows_of, run_sql, tuples_of
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    fact,
+    facts_of,
+    rows_of,
+    run_sql,
+    tuples_of,
+)
 
 
 @pytest.mark.parametrize(("data", "tile_size"), [("awkward_data", 4), ("medium_data", 60)])
@@ -106,7 +114,8 @@ def test_forecast_does_not_look_at_its_own_or_later_months(spark, medium_data):
 
 
 def test_forecast_without_examples_repeats_last_month(spark):
-    facts = facts_of(spark, fact("A", "2024-12", usage_ratio=0.5), fact("A", "2025-01", usage_ratio=1))
+    rows = fact("A", "2024-12", usage_ratio=0.5), fact("A", "2025-01", usage_ratio=1)
+    facts = facts_of(spark, *rows)
     assert_rows(forecast_usage(facts, "2025-01"), [("A", "2025-01", 25.0, 50.0, 25.0)])
 
 

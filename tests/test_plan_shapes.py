@@ -43,6 +43,13 @@ def test_rankings_per_group_are_cut_before_the_shuffle(facts):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan)
 
 
+def test_each_attribute_of_a_whole_table_reads_only_its_own_map(facts):
+    plan = executed_plan(attributes.top_attributes_per_entity(facts))
+    maps = re.findall(r"ReadSchema: struct<entity:string,(\w+):map<string,double>>", plan)
+    assert sorted(maps) == ["abilities", "items", "moves", "spreads", "spreads", "teammates"]
+    assert plan.count("FileScan") == len(maps)
+
+
 def test_files_become_facts_in_one_parse_without_shuffle_or_python(spark, tmp_path):
     files = read_folder(spark, write_files(tmp_path, {"2024-01_a.json": snapshot(A=1)}))
     plan = executed_plan(to_facts(read_documents(files)).where("entity = 'A' AND raw_count > 0"))
@@ -57,7 +64,6 @@ def test_files_become_facts_in_one_parse_without_shuffle_or_python(spark, tmp_pa
         "entity_lifespans",
         "spread_point_profile",
         "table_profile",
-        "top_attributes_per_entity",
         "usage_movers",
         "usage_trend",
     ],

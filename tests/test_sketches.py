@@ -59,9 +59,11 @@ def assert_heavy(found, weights, min_share, max_error):
 @pytest.mark.parametrize("data", DATA_SETS)
 def test_heavy_spreads_keep_their_bounds(spark, request, data):
     folder = request.getfixturevalue(data)
-    statement = f"SELECT name, sum(weight) FROM {sql.entries('spreads')} WHERE weight > 0 GROUP BY 1"
+    statement = f"""SELECT name, sum(weight) FROM {sql.entries("spreads")}
+                    WHERE weight > 0 GROUP BY name"""
     weights = dict(tuples_of(run_sql(folder, statement)))
-    assert_heavy(dict(rows_of(estimates.approx_heavy_spreads(spark, folder))), weights, 0.001, 0.0001)
+    found = dict(rows_of(estimates.approx_heavy_spreads(spark, folder)))
+    assert_heavy(found, weights, 0.001, 0.0001)
 
 
 def test_a_spread_that_is_heavy_only_in_sum_outlasts_a_long_tail(spark, configure):

@@ -6,8 +6,9 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from ladderlens.sources.table import Manifest, open_table, read_facts
-from ladderlens.streaming import jobs
+from ladderlens.jobs.load import load_folder
+from ladderlens.sources.table import Table, read_facts
+from ladderlens.streaming import feeds, jobs
 from tests.helpers import assert_rows, fact, frame, rows_of, snapshot, write_files
 
 
@@ -24,15 +25,18 @@ def checkpoint(tmp_path):
 @pytest.fixture
 def run_with_crash(monkeypatch):
     """Start a query that dies between changing its table and saving its progress, then again."""
-    publish = Manifest.publish
 
-    def publish_and_die(manifest, root):
-        publish(manifest, root)
-        raise OSError("lost the connection")
+    def and_then_die(write):
+        def write_and_die(*arguments, **options):
+            write(*arguments, **options)
+            raise OSError("lost the connection")
+
+        return write_and_die
 
     def run(start):
         with monkeypatch.context() as patch:
-            patch.setattr(Manifest, "publish", publish_and_die)
+            patch.setattr(Table, "append", and_then_die(Table.append))
+            patch.setattr(Table, "upsert", and_then_die(Table.upsert))
             with pytest.raises(StreamingQueryException, match="lost the connection"):
                 start().awaitTermination()
         start().awaitTermination()
@@ -49,7 +53,7 @@ def deliver(spark, tmp_path, table, checkpoint, run_with_crash):
         delivery.write.mode("append").parquet(feed)
         stream = spark.readStream.schema(delivery.schema).parquet(feed)
         run_with_crash(lambda: job(stream, table, checkpoint))
-        return open_table(spark, table).read()
+        return spark.read.parquet(table).drop("bucket")
 
     return run
 
@@ -78,6 +82,17 @@ def test_each_file_loads_once_however_late_it_comes(
     assert_rows(loaded, [(name,) for name in first + late])
 
 
+def test_a_watch_takes_over_from_a_batch_load_and_feeds_the_totals(spark, tmp_path, table):
+    folder, totals = tmp_path / "downloads", str(tmp_path / "totals")
+    load_folder(spark, write_files(folder, {"2024-01_a.json": snapshot(A=1)}), table)
+    for name, count in {"2024-01_b.json": 10, "final_a.json": 100}.items():
+        write_files(folder, {name: snapshot(A=count)})
+        jobs.watch_folder(spark, str(folder), table, str(tmp_path / "watch")).awaitTermination()
+        facts = feeds.stream_facts(spark, table)
+        jobs.keep_usage_totals(facts, totals, str(tmp_path / "keep")).awaitTermination()
+    assert rows_of(spark.read.parquet(totals), "total_count", "last_period") == [(111, "final")]
+
+
 def test_a_running_watch_picks_up_new_files(spark, tmp_path, table, checkpoint):
     folder = write_files(tmp_path / "downloads", {"2024-01_a.part": snapshot(A=1)})
     query = jobs.watch_folder(spark, folder, table, checkpoint, interval="100 milliseconds")
@@ -106,14 +121,16 @@ def test_usage_totals_are_current_after_each_batch(deliver):
     assert deliver(jobs.keep_usage_totals, "usage_facts", *rows).count() == 2
     totals = deliver(jobs.keep_usage_totals, "usage_facts", fact("A", "2015-01", usage_ratio=1.0))
     assert_rows(
-        totals, [("A", 2, 3, 0.75, "2015-01", "2024-01"), ("B", 1, None, None, "2024-01", "2024-01")]
+        totals,
+        [("A", 2, 3, 0.75, "2015-01", "2024-01"), ("B", 1, None, None, "2024-01", "2024-01")],
     )
 
 
 def test_late_facts_revise_old_months(deliver):
     rows = fact("A", "2015-01", moves={"jab": None}), fact("A", "2024-01", moves={"jab": 1.0})
     deliver(jobs.keep_move_histories, "usage_facts", *rows)
-    history = deliver(jobs.keep_move_histories, "usage_facts", fact("B", "2015-01", moves={"jab": 2}))
+    late = fact("B", "2015-01", moves={"jab": 2})
+    history = deliver(jobs.keep_move_histories, "usage_facts", late)
     assert_rows(history, [("jab", "2015-01", 2, 2.0), ("jab", "2024-01", 1, 1.0)])
 
 

@@ -3,10 +3,12 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pytest
 
+from ladderlens.operators import joins
 from ladderlens.sources import scratch
-from ladderlens.sources.table import StreamBatch, TableError, fact_table, open_table, read_facts
+from ladderlens.sources.table import TableError, fact_table, read_facts
 from tests.helpers import assert_rows, fact, facts_of, rows_of
 
 
@@ -16,7 +18,7 @@ def path(tmp_path):
 
 
 def data_files(path):
-    return set(Path(path).rglob("*.parquet"))
+    return set(Path(path).glob("*/*.parquet"))
 
 
 def test_periods_come_back_as_the_same_text(spark, path):
@@ -43,19 +45,41 @@ def test_a_large_period_is_written_by_several_tasks(spark, path, configure):
     assert len(data_files(path)) >= 4
 
 
-def test_upsert_rewrites_only_the_folders_with_outdated_rows(spark, path):
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_upsert_rewrites_only_the_partitions_that_change(spark, path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     table = fact_table(spark, path)
     neighbour = fact("B", "2024-01", source_file="2024-01_side.json")
-    table.append(facts_of(spark, fact("A", "2024-01"), neighbour, fact("C", "2024-02")))
-    before, earlier_reader = data_files(path), table.read()
+    misfiled = fact("M", "2023-01", source_file="2024-01_main.json")
+    table.append(facts_of(spark, fact("A", "2024-01"), neighbour, misfiled, fact("C", "2024-02")))
+    before = data_files(path)
 
-    added = fact("E", "2024-02", source_file="2024-02_side.json")
-    table.upsert(facts_of(spark, fact("D", "2024-01"), added), ["source_file"])
+    table.upsert(facts_of(spark, fact("D", "2024-01"), fact("E", "2024-03")), ["source_file"])
 
     assert_rows(rows_of(table.read(), "entity"), [("B",), ("C",), ("D",), ("E",)])
-    assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == ["2024-01"]
-    assert before < data_files(path)
-    assert_rows(rows_of(earlier_reader, "entity"), [("A",), ("B",), ("C",)])
+    assert [file.parent.name for file in before & data_files(path)] == ["period_key=2024-02"]
+
+
+def test_other_tools_read_the_same_rows_after_a_rewrite(spark, path):
+    table = fact_table(spark, path)
+    table.append(facts_of(spark, fact("A"), fact("B", "final")))
+    table.upsert(facts_of(spark, fact("C")), ["source_file"])
+    expected = [("B", "final"), ("C", "2024-01")]
+    assert_rows(rows_of(spark.read.parquet(path), "entity", "period"), expected)
+    assert_rows(duckdb.sql(f"SELECT entity, period FROM '{path}/*/*.parquet'").fetchall(), expected)
+
+
+@pytest.mark.parametrize("renames", range(7))
+def test_a_rewrite_that_dies_at_any_step_loses_nothing(spark, path, crash_at_rename, renames):
+    old = facts_of(spark, fact("A", "2024-01"), fact("B", "2024-02"))
+    new = facts_of(spark, fact("C", "2024-02"), fact("D", "2024-03"))
+    fact_table(spark, path).append(old)
+    with crash_at_rename(renames):
+        fact_table(spark, path).replace(new)
+    if renames:
+        with pytest.raises(TableError, match="being rewritten"):
+            read_facts(spark, path)
+    assert_rows(fact_table(spark, path).read(), rows_of(new if renames else old))
 
 
 def test_a_replacement_with_the_wrong_count_is_not_published(spark, path):
@@ -66,23 +90,7 @@ def test_a_replacement_with_the_wrong_count_is_not_published(spark, path):
     assert rows_of(read_facts(spark, path), "entity") == [("A",)]
 
 
-def test_of_two_concurrent_writers_the_second_is_refused(spark, path):
-    first, second = fact_table(spark, path), fact_table(spark, path)
-    first.append(facts_of(spark, fact("A")))
-    with pytest.raises(TableError, match="another job"):
-        second.append(facts_of(spark, fact("B")))
-    assert rows_of(read_facts(spark, path), "entity") == [("A",)]
-
-
-def test_a_stream_batch_is_appended_once_even_across_a_rewrite(spark, path):
-    table, rows = fact_table(spark, path), facts_of(spark, fact("A"))
-    assert table.append(rows, StreamBatch("one", 0)) == 1
-    table.replace(table.read())
-    assert open_table(spark, path).append(rows, StreamBatch("one", 0)) == 0
-    assert open_table(spark, path).append(rows, StreamBatch("two", 0)) == 1
-
-
-def test_plain_parquet_can_be_read_but_is_never_written_into(spark, path):
+def test_unpartitioned_parquet_can_be_read_but_is_never_written_into(spark, path):
     facts = facts_of(spark, fact("A"))
     facts.write.parquet(path)
     with pytest.raises(TableError, match="holds other files"):
@@ -90,10 +98,9 @@ def test_plain_parquet_can_be_read_but_is_never_written_into(spark, path):
     assert_rows(read_facts(spark, path), rows_of(facts))
 
 
-@pytest.mark.parametrize("reader", [read_facts, open_table])
-def test_a_mistyped_path_is_not_an_empty_table(spark, path, reader):
+def test_a_mistyped_path_is_not_an_empty_table(spark, path):
     with pytest.raises(FileNotFoundError):
-        reader(spark, path)
+        read_facts(spark, path)
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
@@ -101,12 +108,10 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch.shared_root(spark).removeprefix("file:") in file
 
 
-def test_staged_rows_are_removed_after_their_block(spark):
-    with scratch.staged(spark.range(3, numPartitions=1)) as rows:
-        file = Path(rows.inputFiles()[0].removeprefix("file:"))
-        assert rows.count() == 3
-    assert not file.parent.exists()
-    assert file.parent.parent.exists()
+def test_cached_rows_are_released_after_their_block(spark):
+    with scratch.cached(spark.range(3)) as rows:
+        assert rows.storageLevel.useDisk
+    assert not rows.storageLevel.useDisk
 
 
 def test_a_cluster_has_to_name_a_shared_folder():
