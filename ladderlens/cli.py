@@ -20,11 +20,14 @@ from ladderlens.models import forecast, outliers, partners, roles, similarity
 from ladderlens.operators import (
     attributes,
     inspection,
+    ladders,
+    moves,
     overview,
     quality,
     requests,
     revisions,
     sketches,
+    spelling,
     trends,
     usage,
 )
@@ -57,6 +60,8 @@ COMMANDS: dict[str, Callable] = {
     "unused-folders": maintain.unused_folders,
     "audit": quality.audit,
     "month-gaps": quality.ladder_month_gaps,
+    "reported-gaps": quality.reported_usage_gaps,
+    "revision-impact": revisions.revision_impact,
     "revision-changes": revisions.revision_changes,
     "profile": overview.table_profile,
     "rows-per-period": overview.rows_per_period,
@@ -67,7 +72,9 @@ COMMANDS: dict[str, Callable] = {
     "usage-trend": usage.usage_trend,
     "usage-with-absences": usage.mean_usage_with_absences,
     "battle-weighted-usage": usage.battle_weighted_usage,
-    "ladder-leaderboard": usage.ladder_leaderboard,
+    "ladder-leaderboard": ladders.ladder_leaderboard,
+    "tiers": ladders.usage_tiers,
+    "usage-by-rating": ladders.usage_by_rating,
     "monthly-leaderboard": trends.monthly_leaderboard,
     "movers": trends.usage_movers,
     "lifespans": trends.entity_lifespans,
@@ -80,6 +87,10 @@ COMMANDS: dict[str, Callable] = {
     "standard-builds": attributes.standard_builds,
     "attribute-histories": attributes.attribute_histories,
     "spread-profile": attributes.spread_point_profile,
+    "signature-moves": moves.signature_moves,
+    "moveset-drift": moves.moveset_drift,
+    "resolve-moves": requests.resolve_move_names,
+    "suggest-names": spelling.suggest_entity_names,
     "answer-attribute-rankings": requests.answer_attribute_rankings,
     "answer-usage-rankings": requests.answer_usage_rankings,
     "answer-move-histories": requests.answer_move_histories,

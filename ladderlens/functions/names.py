@@ -8,6 +8,9 @@ STATS_PER_SPREAD = 6
 # A nature, a colon and the points of the six stats, as in "Keen:252/4/0/0/0/252".
 SPREAD_PATTERN = r"\A[^:]*:[0-9]{1,3}(?:/[0-9]{1,3}){5}\z"
 
+# The end of a ladder's name, as in "open-1700".
+CUTOFF_PATTERN = r"-([0-9]{1,9})\z"
+
 # What a name loses on its way to a key: spaces and hyphens.
 DROPPED_FROM_KEYS = " -"
 
@@ -46,3 +49,13 @@ def ladder_from_filename(file_name: Column | str) -> Column:
     """The name after its first ``_`` (all of it without one), less a final ``.json``."""
     after_period = F.substr(file_name, F.instr(file_name, "_") + 1)
     return F.regexp_replace(after_period, r"\.json\z", "")
+
+
+def cutoff_of(ladder: Column | str) -> Column:
+    """The rating cutoff that ends a ladder's name, or null if it has none."""
+    return F.regexp_extract(ladder, CUTOFF_PATTERN, 1).try_cast("int")
+
+
+def competition_of(ladder: Column | str) -> Column:
+    """A ladder's name without its rating cutoff."""
+    return F.regexp_replace(ladder, CUTOFF_PATTERN, "")

@@ -5,7 +5,9 @@ part in calendar arithmetic. The format allows 120,000 months, which bounds ever
 one row per month.
 """
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 MONTH_PATTERN = r"\A[0-9]{4}-(?:0[1-9]|1[0-2])\z"
@@ -36,3 +38,23 @@ def month_number(period: Column | str) -> Column:
 def month_label(number: Column) -> Column:
     """The ``YYYY-MM`` text of a :func:`month_number`."""
     return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
+
+
+def quarter_number(period: Column | str) -> Column:
+    """Quarters since the first of year 0; null if the period is no month."""
+    return F.floor(month_number(period) / 3)
+
+
+def quarter_label(number: Column) -> Column:
+    """The ``YYYY-Qn`` text of a :func:`quarter_number`."""
+    return F.format_string("%04d-Q%d", F.floor(number / 4), number % 4 + 1)
+
+
+def value_one_before(column: str, time: str, series: Sequence[str]) -> Column:
+    """A column's value where ``time`` is 1 less, or null if the series has a gap there.
+
+    ``time`` numbers months, quarters or years. A series must have at most one row for each, which
+    bounds the window however many facts lie behind it.
+    """
+    history = Window.partitionBy(*series).orderBy(time)
+    return F.when(F.lag(time).over(history) == F.col(time) - 1, F.lag(column).over(history))

@@ -12,7 +12,9 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderlens.functions.usage import comparable
 from ladderlens.graph.links import Graph
+from ladderlens.operators.ranking import best_of
 from ladderlens.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -81,7 +83,7 @@ def _move(graph: Graph, members: DataFrame, sweep: int) -> tuple[DataFrame, floa
     part = F.col("outgoing") / graph.total_weight
     surplus = F.col("tie") - part * F.col("volume")
     gain = F.when(is_home, surplus + part * F.col("outgoing")).otherwise(surplus)
-    best = F.min(F.struct(-F.round(gain, 9), ~is_home, "target"))["target"]
+    best = F.min(F.struct(-comparable(gain), ~is_home, "target"))["target"]
     may_move = F.pmod(F.xxhash64("entity", F.lit(sweep)), F.lit(100)) < MOVING_PERCENT
     moved, measured = materialize_measured(
         options.groupBy("entity", "outgoing").agg(
@@ -107,7 +109,7 @@ def _describe(graph: Graph, members: DataFrame) -> DataFrame:
         .agg(inside.alias("inside"), (inside / F.sum("weight")).alias("loyalty"))
     )
     # Weighing by loyalty keeps an entity that fits every team from lending its name to a style.
-    typical = F.min(F.struct(-F.round(F.col("inside") * F.col("loyalty"), 9), "entity"))["entity"]
+    typical = best_of("entity", comparable(F.col("inside") * F.col("loyalty")))
     archetypes = ties.groupBy("community").agg(
         typical.alias("archetype"), F.count("*").alias("archetype_size")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ladderlens.graph.links import Graph, mutual_pairs
 from ladderlens.operators.joins import salted_join
-from ladderlens.operators.ranking import best_first, top_n_per_group
+from ladderlens.operators.ranking import best_first, best_of, top_n_per_group
 from ladderlens.sources.scratch import materialize, materialize_measured
 
 
@@ -23,7 +23,7 @@ def hops_from(links: DataFrame, start: str) -> DataFrame:
         F.lit(0).alias("hops"),
         F.lit(None).cast("string").alias("via"),
     )
-    heaviest = F.min(F.struct(-F.col("weight"), "entity"))["entity"]
+    heaviest = best_of("entity", "weight")
     for hops in itertools.count(1):
         frontier = reached.where(F.col("hops") == hops - 1).select("entity")
         found = (

@@ -3,18 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlens.operators.selection import unnest
-
-
-def move_weights(facts: DataFrame) -> DataFrame:
-    """Per entity and named move, the sum of the positive weights."""
-    return (
-        unnest(facts, "moves", keep=["entity"])
-        .where((F.col("weight") > 0) & (F.col("move") != ""))
-        .groupBy("entity", "move")
-        .agg(F.sum("weight").alias("weight"))
-    )
-
 
 def unit_vectors(weights: DataFrame) -> DataFrame:
     """One row per entity, with its sorted ``moves`` and their ``weights`` scaled to length 1.

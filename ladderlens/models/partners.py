@@ -8,9 +8,10 @@ so the estimate is pulled towards the chance among all entities.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderlens.functions.usage import comparable
 from ladderlens.graph.links import Graph, synergy, teammate_graph, teammate_links
 from ladderlens.operators.joins import salted_join
-from ladderlens.operators.ranking import best_first, number_rows, top_n_per_group
+from ladderlens.operators.ranking import best_first, best_of, number_rows, top_n_per_group
 from ladderlens.sources.scratch import materialize_measured
 
 # The chance among all entities counts as much as this many members of a circle.
@@ -67,12 +68,6 @@ def recommend_teammates(graph: Graph, n: int = 5) -> DataFrame:
 
 def _circles(graph: Graph) -> DataFrame:
     """Each entity's number of teammates and the one that sets it apart most from all entities."""
-    distinction = F.round(F.col("share") * F.log("lift"), 9)
-    return (
-        synergy(graph)
-        .groupBy("entity")
-        .agg(
-            F.min(F.struct(-distinction, "teammate"))["teammate"].alias("circle"),
-            F.count("*").alias("n_teammates"),
-        )
-    )
+    circle = best_of("teammate", comparable(F.col("share") * F.log("lift")))
+    by_entity = synergy(graph).groupBy("entity")
+    return by_entity.agg(circle.alias("circle"), F.count("*").alias("n_teammates"))

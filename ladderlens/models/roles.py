@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ladderlens.models.movesets import move_weights, unit_vectors
+from ladderlens.models.movesets import unit_vectors
 from ladderlens.operators.joins import salted_join
+from ladderlens.operators.moves import move_weights
 from ladderlens.operators.ranking import number_rows
 from ladderlens.sources.scratch import cached, materialize, materialize_measured
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.usage import COMPARED_DECIMALS, comparable
 from ladderlens.models import tiles
-from ladderlens.models.movesets import move_weights, unit_vectors
+from ladderlens.models.movesets import unit_vectors
 from ladderlens.operators.joins import salted_join
+from ladderlens.operators.moves import move_weights
 from ladderlens.operators.ranking import best_first, top_n_per_group
 from ladderlens.sources.scratch import materialize
 

@@ -42,9 +42,9 @@ def heaviest_first(name: str = "name") -> list[Column]:
     return best_first("total_weight", name)
 
 
-def is_choice() -> Column:
+def is_choice(name: str = "name") -> Column:
     """Whether an entry stands for something that players chose: it has a name and some weight."""
-    return (F.col("weight") > 0) & (F.col("name") != "")
+    return (F.col("weight") > 0) & (F.col(name) != "")
 
 
 def attribute_totals(facts: DataFrame, entity: str, attribute: str) -> DataFrame:

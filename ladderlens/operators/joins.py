@@ -29,7 +29,9 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched lookup rows")
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # The planner counts these copies when it weighs a broadcast. It would not count exploded ones.
+    numbers = [F.lit(salt).alias(f"_salt_{salt}") for salt in range(salts)]
+    repeated = lookup.unpivot(lookup.columns, numbers, "_label", "_salt").drop("_label")
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ladderlens.functions.maps import all_weights, n_entries
 from ladderlens.functions.names import ladder_from_filename, normalize_name
 from ladderlens.functions.periods import is_month, month_label, month_number
-from ladderlens.functions.usage import TEAMS_PER_BATTLE
+from ladderlens.functions.usage import TEAMS_PER_BATTLE, comparable, usage_pct
 from ladderlens.operators.joins import lookup_join, salted_join
-from ladderlens.operators.ranking import best_first, top_n_per_group
+from ladderlens.operators.ranking import best_first, best_of, top_n_per_group
 from ladderlens.operators.selection import in_calendar
 from ladderlens.schemas import FACT_SCHEMA, MAP_COLUMNS
 
@@ -91,6 +91,22 @@ def ladder_month_gaps(facts: DataFrame) -> DataFrame:
     return gaps.where(F.col("n_months") > 0)
 
 
+def reported_usage_gaps(facts: DataFrame) -> DataFrame:
+    """Per file, how far the publisher's own shares are from those that the counts give.
+
+    Gaps are in percentage points, reported minus computed, over the rows that have both. A large
+    ``mean_gap`` points to a wrong battle count, and a lone large gap to a wrong entity.
+    """
+    gap = F.col("usage_reported") * 100 - usage_pct(F.col("usage_ratio"))
+    by_file = facts.where(gap.isNotNull()).groupBy("source_file")
+    return by_file.agg(
+        F.count("*").alias("n_compared"),
+        F.avg(gap).alias("mean_gap"),
+        F.max(F.abs(gap)).alias("largest_gap"),
+        best_of("entity", comparable(F.abs(gap))).alias("worst_entity"),
+    )
+
+
 def collapse_copies(facts: DataFrame) -> DataFrame:
     """One row, with ``n_copies``, for each set of rows that are equal in all columns.
 

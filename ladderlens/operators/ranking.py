@@ -15,6 +15,11 @@ def best_first(measure: Column | str, *tie_breakers: str) -> list[Column]:
     return [F.desc_nulls_last(measure), *(F.asc(name) for name in tie_breakers)]
 
 
+def best_of(name: str, measure: Column | str) -> Column:
+    """The aggregate that picks the ``name`` with the highest measure, ties in code point order."""
+    return F.min(F.struct(F.negative(measure), name))[name]
+
+
 def top_n(rows: DataFrame, order: Order, n: int) -> DataFrame:
     """The first ``n`` rows, led by a ``rank`` from 1. Each task passes on its best ``n`` only."""
     rank = F.row_number().over(Window.orderBy(*order))

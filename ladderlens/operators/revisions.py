@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.maps import entry_count_or_zero
 from ladderlens.functions.periods import month_number, period_from_filename
-from ladderlens.operators.documents import is_usable
+from ladderlens.functions.usage import usage_pct
+from ladderlens.operators.documents import is_usable, to_facts
+from ladderlens.operators.joins import salted_join
 from ladderlens.operators.ranking import number_rows, top_n_per_group
+from ladderlens.operators.usage import ratio_sums
+from ladderlens.schemas import MAP_COLUMNS
 
 REVISION_ORDER = ("fetched_at", "revision_id")
 BACKFILL_MONTHS = 2
@@ -72,6 +76,45 @@ def revision_changes(revisions: DataFrame) -> DataFrame:
     )
 
 
+def revision_impact(revisions: DataFrame, facts: DataFrame) -> DataFrame:
+    """What merging the revisions would do to each entity, to be looked at before the merge.
+
+    One row per entity that would lose or gain a fact, with its rows, total count and usage
+    percentage before and after.
+    """
+
+    def sums_per_file(rows: DataFrame) -> DataFrame:
+        sums = [F.count("*").alias("n_rows"), F.sum("raw_count").alias("count"), *ratio_sums()]
+        return rows.groupBy("source_file", "entity").agg(*sums)
+
+    def totals(when: str) -> list[Column]:
+        n_rows, count, ratio_sum, n_ratios = (
+            F.sum(F.when(F.col(when), F.col(name)))
+            for name in ("n_rows", "count", "ratio_sum", "n_ratios")
+        )
+        return [
+            F.zeroifnull(n_rows).alias(f"rows_{when}"),
+            count.alias(f"count_{when}"),
+            usage_pct(F.try_divide(ratio_sum, n_ratios)).alias(f"pct_{when}"),
+        ]
+
+    # Rows are there both before and after the merge unless they are marked otherwise.
+    without_maps = F.transform_values("data", lambda _, stats: stats.dropFields(*MAP_COLUMNS))
+    newest = newest_revisions(revisions.withColumn("data", without_maps))
+    added = sums_per_file(to_facts(newest)).withColumn("before", F.lit(False))
+    revised = newest.select("source_file", F.lit(False).alias("after"))
+    stored = salted_join(sums_per_file(facts), revised, ["source_file"], "left", spread_by="entity")
+    is_touched = ~F.every(F.col("before") & F.col("after"))
+    return (
+        stored.unionByName(added, allowMissingColumns=True)
+        .fillna(True)
+        .groupBy("entity")
+        .agg(*totals("before"), *totals("after"), is_touched.alias("is_touched"))
+        .where("is_touched")
+        .drop("is_touched")
+    )
+
+
 def fetches_per_day(revisions: DataFrame) -> DataFrame:
     """Per day: revisions, their entities, unusable ones and backfills. Also works on a stream.
 

@@ -7,19 +7,18 @@ therefore holds at most one row per calendar month, however popular the entity i
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderlens.functions.periods import month_label, month_number
+from ladderlens.functions.periods import month_label, month_number, value_one_before
 from ladderlens.functions.usage import comparable
 from ladderlens.operators.joins import salted_join
 from ladderlens.operators.ranking import best_first, top_n_per_group
 from ladderlens.operators.selection import in_calendar
-from ladderlens.operators.usage import mean_usage_pct, most_used_first
+from ladderlens.operators.usage import mean_usage_pct, most_used_first, rated_months
 
 
 def monthly_usage(facts: DataFrame) -> DataFrame:
     """``usage_pct`` and the number of ratios behind it, per entity and month that has a ratio."""
     return (
-        in_calendar(facts)
-        .where(F.col("usage_ratio").isNotNull())
+        rated_months(facts)
         .groupBy("entity", "period")
         .agg(mean_usage_pct(), F.count("*").alias("n_ratios"))
         .withColumn("month", month_number("period"))
@@ -28,8 +27,7 @@ def monthly_usage(facts: DataFrame) -> DataFrame:
 
 def in_month_before(column: str) -> Column:
     """The entity's value of a column in the calendar month before, or null if it was absent."""
-    history = Window.partitionBy("entity").orderBy("month")
-    return F.when(F.lag("month").over(history) == F.col("month") - 1, F.lag(column).over(history))
+    return value_one_before(column, "month", ["entity"])
 
 
 def monthly_leaderboard(facts: DataFrame, n: int = 20) -> DataFrame:

@@ -9,11 +9,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ladderlens.functions.names import ladder_from_filename
 from ladderlens.functions.periods import period_from_filename, period_to_month
 from ladderlens.functions.usage import comparable, usage_pct
-from ladderlens.operators.joins import salted_join, with_group_total
-from ladderlens.operators.ranking import best_first, top_n, top_n_per_group
+from ladderlens.operators.joins import with_group_total
+from ladderlens.operators.ranking import best_first, top_n
 from ladderlens.operators.selection import in_calendar, in_periods
 from ladderlens.sources.scratch import materialize
 
@@ -84,19 +83,15 @@ def usage_trend(
     )
 
 
-def ladder_leaderboard(facts: DataFrame, n: int = 20) -> DataFrame:
-    """Each ladder's ``n`` most used entities, beside their usage over all ladders."""
-    sums = (
-        facts.where(F.col("usage_ratio").isNotNull())
-        .groupBy(ladder_from_filename("source_file").alias("ladder"), "entity")
-        .agg(*ratio_sums())
-    )
-    overall = sums.groupBy("entity").agg(pooled_usage_pct().alias("overall_pct"))
-    in_ladder = sums.withColumn("usage_pct", usage_pct(F.col("ratio_sum") / F.col("n_ratios")))
-    leaders = top_n_per_group(in_ladder, ["ladder"], most_used_first(), n)
-    return salted_join(leaders, overall, ["entity"], spread_by="ladder").select(
-        "ladder", "rank", "entity", "usage_pct", "overall_pct"
-    )
+def rated_months(facts: DataFrame) -> DataFrame:
+    """The facts that can stand on a time axis: they have a ratio, and their period is a month."""
+    return in_calendar(facts).where(F.col("usage_ratio").isNotNull())
+
+
+def ratio_per_snapshot(facts: DataFrame) -> DataFrame:
+    """Each entity's one ``ratio`` per snapshot of a month, however often the file was loaded."""
+    by_listing = rated_months(facts).groupBy("entity", "period", "source_file")
+    return by_listing.agg(F.avg("usage_ratio").alias("ratio"))
 
 
 def mean_usage_with_absences(facts: DataFrame) -> DataFrame:
@@ -105,20 +100,16 @@ def mean_usage_with_absences(facts: DataFrame) -> DataFrame:
     The plain mean flatters an entity that appears rarely but strongly. ``mean_overall`` corrects
     that by counting the snapshots that omit it as 0. A file that was loaded twice counts once.
     """
-    rated = in_calendar(facts).where(F.col("usage_ratio").isNotNull())
-    entities = (
-        rated.groupBy("entity", "period", "source_file")
-        .agg(F.avg("usage_ratio").alias("value"))
-        .groupBy("entity")
-        .agg(
-            F.min("period").alias("first_period"),
-            F.count("*").alias("n_present"),
-            F.sum("value").alias("value_sum"),
-        )
+    by_entity = ratio_per_snapshot(facts).groupBy("entity")
+    entities = by_entity.agg(
+        F.min("period").alias("first_period"),
+        F.count("*").alias("n_present"),
+        F.sum("ratio").alias("ratio_sum"),
     )
     # With one row per month, this is small enough for a global window and a broadcast.
     snapshots_since = (
-        rated.groupBy(F.col("period").alias("first_period"))
+        rated_months(facts)
+        .groupBy(F.col("period").alias("first_period"))
         .agg(F.count_distinct("source_file").alias("in_month"))
         .withColumn("n_snapshots", F.sum("in_month").over(Window.orderBy(F.desc("first_period"))))
     )
@@ -127,8 +118,8 @@ def mean_usage_with_absences(facts: DataFrame) -> DataFrame:
         "first_period",
         "n_present",
         "n_snapshots",
-        (F.col("value_sum") / F.col("n_present")).alias("mean_present"),
-        (F.col("value_sum") / F.col("n_snapshots")).alias("mean_overall"),
+        (F.col("ratio_sum") / F.col("n_present")).alias("mean_present"),
+        (F.col("ratio_sum") / F.col("n_snapshots")).alias("mean_overall"),
     )
 
 

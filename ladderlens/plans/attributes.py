@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlens.operators import attributes
+from ladderlens.operators import attributes, moves
 from ladderlens.operators.selection import ATTRIBUTES
 from ladderlens.plans import dataset, sql
 from ladderlens.plans.dataset import ENTITY, MOVE
@@ -171,3 +171,45 @@ FROM (SELECT *, string_split(split_part(name, ':', 2), '/') AS points FROM {sql.
 WHERE weight > 0 AND regexp_full_match(name, '[^:]*:([0-9]{{1,3}}/){{5}}[0-9]{{1,3}}')
 GROUP BY ALL
 """
+
+
+def signature_moves(spark: SparkSession, sf_dir: str, n: int = 3) -> DataFrame:
+    """The moves that set each entity apart from the others."""
+    return moves.signature_moves(dataset.facts(spark, sf_dir), n)
+
+
+SIGNATURE_MOVES_SQL = f"""
+WITH weights AS (
+    SELECT entity, name AS move, sum(weight) AS weight
+    FROM {sql.entries("moves")} WHERE weight > 0 AND name <> '' GROUP BY ALL),
+shares AS (
+    SELECT entity, move, weight / sum(weight) OVER (PARTITION BY entity) AS share,
+           share / (sum(weight) OVER (PARTITION BY move) / sum(weight) OVER ()) AS lift
+    FROM weights)
+SELECT entity,
+       row_number() OVER (
+           PARTITION BY entity ORDER BY round(share * ln(lift), 9) DESC, move)::INT AS rank,
+       move, share, lift
+FROM shares WHERE round(lift, 9) > 1 QUALIFY rank <= 3
+"""
+
+
+def yearly_moveset_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each entity's mix of moves changes from year to year, and which move rises most."""
+    return moves.moveset_drift(dataset.facts(spark, sf_dir))
+
+
+YEARLY_MOVESET_DRIFT_SQL = f"""
+WITH shares AS (
+    SELECT entity, period[1:4]::INT AS year, name AS move,
+           sum(weight) / sum(sum(weight)) OVER (PARTITION BY entity, year) AS share
+    FROM {sql.entries("moves")} WHERE weight > 0 AND name <> '' AND {sql.is_month()}
+    GROUP BY entity, year, name),
+changes AS (
+    SELECT *, coalesce(share, 0) - coalesce(past_share, 0) AS change
+    FROM shares FULL JOIN (SELECT entity, year + 1 AS year, move, share AS past_share FROM shares)
+        USING (entity, year, move))
+SELECT entity, year, count(share) AS n_moves, sum(abs(change)) / 2 AS drift,
+       first(move ORDER BY round(change, 9) DESC, move) FILTER (round(change, 9) > 0) AS rising_move
+FROM changes GROUP BY ALL HAVING count(share) > 0 AND count(past_share) > 0
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.maps import n_entries
 from ladderlens.jobs import maintain
-from ladderlens.operators import inspection, overview, quality
+from ladderlens.operators import inspection, overview, quality, revisions
 from ladderlens.operators.documents import to_facts
 from ladderlens.plans import dataset, sql
 from ladderlens.schemas import MAP_COLUMNS
@@ -41,6 +41,29 @@ FROM (FROM usage_facts ANTI JOIN revised USING (source_file) UNION ALL BY NAME F
 """
 
 
+def revision_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A dry run of the merge: the totals before and after for each entity that it would touch."""
+    return revisions.revision_impact(dataset.revisions(spark, sf_dir), dataset.facts(spark, sf_dir))
+
+
+REVISION_IMPACT_SQL = f"""
+WITH revised AS {sql.NEWEST_FACTS},
+touched AS (
+    SELECT entity FROM revised
+    UNION SELECT entity FROM usage_facts SEMI JOIN revised USING (source_file)),
+stored AS (
+    SELECT entity, count(*) AS n, sum(raw_count)::BIGINT AS uses, {sql.MEAN_PCT} AS pct
+    FROM usage_facts GROUP BY ALL),
+merged AS (
+    SELECT entity, count(*) AS n, sum(raw_count)::BIGINT AS uses, {sql.MEAN_PCT} AS pct
+    FROM ({MERGE_SNAPSHOT_REVISIONS_SQL}) GROUP BY ALL)
+SELECT entity,
+       coalesce(stored.n, 0) AS rows_before, stored.uses AS count_before, stored.pct AS pct_before,
+       coalesce(merged.n, 0) AS rows_after, merged.uses AS count_after, merged.pct AS pct_after
+FROM touched LEFT JOIN stored USING (entity) LEFT JOIN merged USING (entity)
+"""
+
+
 def compact_fact_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compact the stored facts into a new table, and total each of its periods."""
     table = dataset.empty_table(spark)
@@ -125,6 +148,19 @@ GROUP BY ALL
 """
 
 
+def reported_usage_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per file, how far the publisher's own shares are from those that the counts give."""
+    return quality.reported_usage_gaps(dataset.facts(spark, sf_dir))
+
+
+REPORTED_USAGE_GAPS_SQL = """
+SELECT source_file, count(*) AS n_compared, avg(gap) AS mean_gap, max(abs(gap)) AS largest_gap,
+       first(entity ORDER BY round(abs(gap), 9) DESC, entity) AS worst_entity
+FROM (SELECT *, usage_reported * 100 - usage_ratio / 2 * 100 AS gap FROM usage_facts)
+WHERE gap IS NOT NULL GROUP BY ALL
+"""
+
+
 def reconcile_folder_and_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which files are still to be loaded, and which downloads are copies of each other."""
     return inspection.reconcile(dataset.snapshots(spark, sf_dir), dataset.facts(spark, sf_dir))

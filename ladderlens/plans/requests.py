@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlens.operators import requests
+from ladderlens.operators import requests, spelling
 from ladderlens.plans import dataset, sql
 
 
@@ -77,3 +77,8 @@ SELECT request_id,
        entity, usage_pct
 FROM means QUALIFY rank <= coalesce(top_n, 20)
 """
+
+
+def suggest_entity_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The requested names that no fact has, each with the entity that was most likely meant."""
+    return spelling.suggest_entity_names(*_inputs(spark, sf_dir))

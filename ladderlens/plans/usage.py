@@ -4,13 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlens.operators import ranking, usage
+from ladderlens.operators import ladders, ranking, usage
 from ladderlens.operators.requests import DEFAULT_TREND_END, DEFAULT_TREND_START
 from ladderlens.plans import dataset, sql
 from ladderlens.plans.dataset import RANGE_END, RANGE_START
 
 COMPARED_ENTITIES = ("Vorrukai", "Quillomar", "Tessavel-Dusk", "Nobody")
 
+_LISTINGS = f"""listings AS (
+    SELECT entity, period, source_file, {sql.LADDER} AS ladder, avg(usage_ratio) AS ratio
+    FROM usage_facts WHERE usage_ratio IS NOT NULL AND {sql.is_month()} GROUP BY ALL)"""
+
 
 def mean_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All entities by their mean uses per battle."""
@@ -111,7 +115,7 @@ GROUP BY ALL ORDER BY entity, month NULLS LAST, period
 
 def ladder_usage_leaderboard(spark: SparkSession, sf_dir: str, n: int = 20) -> DataFrame:
     """Each ladder's most used entities, beside their usage overall."""
-    return usage.ladder_leaderboard(dataset.facts(spark, sf_dir), n)
+    return ladders.ladder_leaderboard(dataset.facts(spark, sf_dir), n)
 
 
 LADDER_USAGE_LEADERBOARD_SQL = f"""
@@ -132,9 +136,7 @@ def mean_usage_with_absences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 MEAN_USAGE_WITH_ABSENCES_SQL = f"""
-WITH listings AS (
-    SELECT entity, period, source_file, avg(usage_ratio) AS ratio
-    FROM usage_facts WHERE usage_ratio IS NOT NULL AND {sql.is_month()} GROUP BY ALL),
+WITH {_LISTINGS},
 snapshots AS (SELECT DISTINCT period, source_file FROM listings),
 entities AS (
     SELECT entity, min(period) AS first_period, count(*) AS n_present, sum(ratio) AS ratio_sum
@@ -144,3 +146,52 @@ SELECT entity, first_period, n_present, count(*) AS n_snapshots,
 FROM entities JOIN snapshots ON period >= first_period
 GROUP BY entity, first_period, n_present, ratio_sum
 """
+
+
+def quarterly_usage_tiers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each ladder's tier list for each quarter, with every entity's tier in the quarter before."""
+    return ladders.usage_tiers(dataset.facts(spark, sf_dir))
+
+
+QUARTERLY_USAGE_TIERS_SQL = f"""
+WITH {_LISTINGS},
+dated AS (SELECT *, date_trunc('quarter', {sql.MONTH}) AS opening FROM listings),
+seasons AS (
+    SELECT ladder, opening, count(DISTINCT (period, source_file)) AS n FROM dated GROUP BY ALL),
+tiered AS (
+    SELECT ladder, opening, entity, sum(ratio) / n / 2 * 100 AS usage_pct,
+           CASE WHEN round(usage_pct, 9) >= 20 THEN 'staple'
+                WHEN round(usage_pct, 9) >= 5 THEN 'common'
+                WHEN round(usage_pct, 9) >= 1 THEN 'niche' ELSE 'rare' END AS tier
+    FROM dated JOIN seasons USING (ladder, opening) GROUP BY ladder, opening, entity, n)
+SELECT now.ladder, strftime(now.opening, '%Y-Q') || quarter(now.opening) AS quarter, now.entity,
+       now.usage_pct, now.tier, past.tier AS previous_tier
+FROM tiered now LEFT JOIN tiered past
+    ON past.ladder = now.ladder AND past.entity = now.entity
+   AND past.opening = now.opening - INTERVAL 3 MONTH
+"""
+
+
+def usage_by_rating(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each entity's usage among the strongest players, beside that in the field as a whole."""
+    return ladders.usage_by_rating(dataset.facts(spark, sf_dir))
+
+
+USAGE_BY_RATING_SQL = f"""
+WITH {_LISTINGS},
+named AS (
+    SELECT *, regexp_extract(ladder, '(?s)^(.*)-([0-9]{{1,9}})$', ['name', 'cutoff']) AS part
+    FROM listings),
+means AS (
+    SELECT part.name AS competition, part.cutoff::INT AS cutoff, period, entity,
+           avg(ratio) / 2 * 100 AS pct
+    FROM named WHERE part.cutoff <> '' GROUP BY ALL),
+sides AS (
+    SELECT *, min(cutoff) OVER month AS lowest, max(cutoff) OVER month AS highest
+    FROM means WINDOW month AS (PARTITION BY competition, period) QUALIFY lowest < highest)
+SELECT entity, count(*) AS n_comparisons, avg(coalesce(field.pct, 0)) AS field_pct,
+       avg(coalesce(top.pct, 0)) AS top_pct, top_pct - field_pct AS difference
+FROM (FROM sides WHERE cutoff = lowest) field
+    FULL JOIN (FROM sides WHERE cutoff = highest) top USING (competition, period, entity)
+GROUP BY entity
+"""

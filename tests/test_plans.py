@@ -40,6 +40,7 @@ WITHOUT_SQL = {
     "approx_heavy_spreads",
     "approx_usage_quantiles",
     "moveset_clusters",
+    "suggest_entity_names",
     "team_archetypes",
     "teammate_influence",
     "teammate_recommendations",
