@@ -70,24 +70,23 @@ def _settle(graph: Graph, min_gain: float) -> tuple[DataFrame, float]:
 
 def _move(graph: Graph, members: DataFrame, sweep: int) -> tuple[DataFrame, float]:
     """Move some names to their best community. Also returns the modularity before the move."""
-    targets = members.select(F.col("entity").alias("teammate"), F.col("community").alias("target"))
-    ties = graph.look_up(graph.links, targets, "teammate", spread_by="entity").drop("teammate")
-    home = members.select("entity", F.col("community").alias("target"), F.lit(0.0).alias("weight"))
-    options = ties.unionByName(home).groupBy("entity", "target").agg(F.sum("weight").alias("tie"))
-    volumes = members.groupBy("community").sum("outgoing").toDF("target", "volume")
-    options = graph.look_up(options, volumes, "target", spread_by="entity")
-    options = graph.look_up(options, members, "entity", spread_by="target")
-
     # A name's surplus is its tie to a community beyond what the two's sizes would give by chance.
+    # Its own size and its tie to itself go wherever it goes, so they are no reason to stay.
     is_home = F.col("target") == F.col("community")
-    part = F.col("outgoing") / graph.total_weight
-    surplus = F.col("tie") - part * F.col("volume")
-    gain = F.when(is_home, surplus + part * F.col("outgoing")).otherwise(surplus)
-    best = F.min(F.struct(-comparable(gain), ~is_home, "target"))["target"]
+    size, volume = F.col("outgoing"), F.col("volume")
+    surplus = F.col("tie") - size * volume / graph.total_weight
+    own_surplus = F.col("own_tie") - size * size / graph.total_weight
+    gain = comparable(F.when(is_home, surplus - own_surplus).otherwise(surplus))
+
+    # Of two lone names that suit each other, only the smaller moves, or they would change places.
+    option = F.struct(-gain, ~is_home, "target")
+    is_alone = F.some(is_home & (volume == size))
+    best = F.when(is_alone, F.min(F.when(volume >= size, option))).otherwise(F.min(option))
     may_move = F.pmod(F.xxhash64("entity", F.lit(sweep)), F.lit(100)) < MOVING_PERCENT
+    by_name = _options(graph, members).groupBy("entity", "outgoing")
     moved, measured = materialize_measured(
-        options.groupBy("entity", "outgoing").agg(
-            F.when(may_move, best).otherwise(F.first("community")).alias("community"),
+        by_name.agg(
+            F.when(may_move, best["target"]).otherwise(F.first("community")).alias("community"),
             F.sum(F.when(is_home, surplus)).alias("surplus"),
         ),
         surplus=F.sum("surplus"),
@@ -95,6 +94,26 @@ def _move(graph: Graph, members: DataFrame, sweep: int) -> tuple[DataFrame, floa
     return moved.drop("surplus"), measured["surplus"] / graph.total_weight
 
 
+def _options(graph: Graph, members: DataFrame) -> DataFrame:
+    """Each member beside its own and every neighbouring community, the ``target``.
+
+    ``tie`` is the weight of its links there, ``own_tie`` the part of that which leads back to the
+    name itself, and ``volume`` the weight of all the target's links.
+    """
+    targets = members.select("entity", "community").toDF("teammate", "target")
+    ties = graph.look_up(graph.links, targets, "teammate", spread_by="entity")
+    to_itself = F.when(F.col("entity") == F.col("teammate"), F.col("weight"))
+    options = (
+        ties.unionByName(targets.toDF("entity", "target"), allowMissingColumns=True)
+        .groupBy("entity", "target")
+        .agg(F.sum("weight").alias("tie"), F.sum(to_itself).alias("own_tie"))
+        .fillna(0.0)
+    )
+    volumes = members.groupBy("community").sum("outgoing").toDF("target", "volume")
+    options = graph.look_up(options, volumes, "target", spread_by="entity")
+    return graph.look_up(options, members, "entity", spread_by="target")
+
+
 def _with_communities(graph: Graph, members: DataFrame) -> DataFrame:
     """The links with the ``community`` of their entity and that of their teammate, ``target``."""
     links = graph.look_up(graph.links, members, "entity", spread_by="teammate")

@@ -1,12 +1,18 @@
-"""Scoring stored files by how little they look like the other snapshots of their month."""
+"""Scoring stored files by how misnamed or damaged they seem.
 
-from pyspark.sql import Column, DataFrame
+Entities come into fashion and go out of it, so the ones that a file lists tell its age. The model
+is how much more often than usual each entity is listed around each month. Other measures look for
+the traces of a broken download or load.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlens.functions.maps import n_entries
-from ladderlens.functions.periods import is_month
-from ladderlens.functions.usage import TEAMS_PER_BATTLE
+from ladderlens.functions.periods import is_month, month_number
+from ladderlens.functions.usage import TEAMS_PER_BATTLE, comparable
 from ladderlens.operators.joins import salted_join
+from ladderlens.operators.selection import in_calendar
 from ladderlens.sources.scratch import materialize
 
 UNUSUAL_SCORE = 4.0
@@ -14,7 +20,7 @@ UNUSUAL_SCORE = 4.0
 # The measures of a file, where higher is odder, each with the least spread that it is assumed to
 # have among sound files. Most are exactly 0 in nearly all files, so their own spread is no guide.
 MEASURES = {
-    "unlike_month": 0.01,
+    "unlike_month": 1.0,
     "bad_period": 0.1,
     "missing_values": 0.1,
     "impossible_ratios": 0.02,
@@ -22,6 +28,14 @@ MEASURES = {
     "mixed_battles": 0.02,
 }
 
+# A month is judged together with this many on either side.
+NEARBY_MONTHS = 3
+# Added to every count of listings, so that a rare entity says little.
+PSEUDO_LISTINGS = 0.3
+# The part of a sound file's entities that are taken to be there regardless of fashion.
+TIMELESS_PART = 0.05
+
+_FILE = ["source_file", "period"]
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
 
@@ -29,26 +43,25 @@ _NORMAL_QUARTILE_RANGE = 1.349
 def unusual_snapshots(facts: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataFrame:
     """One row per stored file and period, with the measures of the file and how odd they are.
 
-    ``unlike_month`` is the cosine distance between the file's usage and that of the month's other
-    files, which is large for a file saved under the wrong month. ``missing_values``,
-    ``impossible_ratios`` and ``repeated_rows`` are shares of its rows, and ``mixed_battles`` is
-    above 0 if the rows disagree on the number of battles.
+    ``unlike_month`` is the log odds that the file's entities come from a month at random rather
+    than from its own, and negative for a file that fits. ``missing_values``, ``impossible_ratios``
+    and ``repeated_rows`` are shares of its rows, and ``mixed_battles`` is above 0 if the rows
+    disagree on the number of battles.
 
     Each measure is compared with its median and spread over all files. ``score`` is the largest
     excess in standard deviations, and ``reason`` the measure that has it.
     """
     listings = materialize(_listings(facts))
-    files = _damage(listings).join(_unlike_month(listings), ["source_file", "period"], "left")
-    files = materialize(files)
-    quartiles = files.approxQuantile(list(MEASURES), [0.25, 0.5, 0.75], 0.0001)
+    files = materialize(_damage(listings).join(_unlike_month(listings), _FILE, "left"))
+    oddities = files.select(*(F.greatest(name, F.lit(0.0)).alias(name) for name in MEASURES))
+    quartiles = oddities.approxQuantile(list(MEASURES), [0.25, 0.5, 0.75], 0.0001)
     excesses = [
         F.struct(_excess(name, found).alias("score"), F.lit(name).alias("reason"))
         for name, found in zip(MEASURES, quartiles)
     ]
     worst = F.greatest(*excesses)
     return files.select(
-        "source_file",
-        "period",
+        *_FILE,
         "n_rows",
         worst["score"].alias("score"),
         (worst["score"] >= unusual_score).alias("is_unusual"),
@@ -66,51 +79,59 @@ def _excess(measure: str, quartiles: list[float]) -> Column:
 def _listings(facts: DataFrame) -> DataFrame:
     """One narrow row per file and entity, with all that the measures need."""
     ratio = F.col("usage_ratio")
-    is_possible = ratio.between(0, TEAMS_PER_BATTLE)
     battles = F.try_divide("raw_count", ratio)
-    return facts.groupBy("source_file", "period", "entity").agg(
+    return facts.groupBy(*_FILE, "entity").agg(
         F.count("*").alias("n_rows"),
         F.count_if(ratio.isNull() | (n_entries() == 0)).alias("n_missing"),
-        F.count_if(~is_possible).alias("n_impossible"),
+        F.count_if(~ratio.between(0, TEAMS_PER_BATTLE)).alias("n_impossible"),
         F.min(battles).alias("least_battles"),
         F.max(battles).alias("most_battles"),
-        F.avg(F.when(is_possible, ratio)).alias("ratio"),
     )
 
 
 def _damage(listings: DataFrame) -> DataFrame:
     n_rows = F.sum("n_rows")
     mixed = 1 - F.try_divide(F.min("least_battles"), F.max("most_battles"))
-    return listings.groupBy("source_file", "period").agg(
+    return listings.groupBy(*_FILE).agg(
         n_rows.alias("n_rows"),
         (~is_month("period")).cast("double").alias("bad_period"),
         (F.sum("n_missing") / n_rows).alias("missing_values"),
         (F.sum("n_impossible") / n_rows).alias("impossible_ratios"),
         (1 - F.count("*") / n_rows).alias("repeated_rows"),
-        F.zeroifnull(F.round(mixed, 9)).alias("mixed_battles"),
+        F.zeroifnull(comparable(mixed)).alias("mixed_battles"),
     )
 
 
 def _unlike_month(listings: DataFrame) -> DataFrame:
-    """Compare each file with the sum of its month's other files; null if there are none.
+    """Add up each file's surprises. A file whose period is no month gets no row."""
+    surprises = _surprises(listings)
+    judged = salted_join(listings, surprises, ["entity", "period"], spread_by="source_file")
+    return judged.groupBy(*_FILE).agg(F.sum("surprise").alias("unlike_month"))
+
+
+def _surprises(listings: DataFrame) -> DataFrame:
+    """How much it speaks against a period that a file lists an entity.
 
-    Square roots of the ratios keep the few entities that lead every month from hiding the rest.
+    That is the log of how much more rarely the entity is listed around then than if time did not
+    matter. All counts leave one file out, so that none is judged by itself.
     """
-    own, month = F.col("own"), F.col("month")
-    vectors = listings.where(F.col("ratio") > 0).withColumn("own", F.sqrt("ratio"))
-    months = vectors.groupBy("period", "entity").agg(F.sum(own).alias("month"))
-    lengths = months.groupBy("period").agg(F.sum(month**2).alias("month_squared"))
-    files = (
-        salted_join(vectors, months, ["period", "entity"], spread_by="source_file")
-        .groupBy("source_file", "period")
-        .agg(
-            F.sum(own * (month - own)).alias("product"),
-            F.sum(own**2).alias("own_squared"),
+
+    def other_files(counts: DataFrame, prefix: str, *series: str) -> DataFrame:
+        ever = Window.partitionBy(*series)
+        nearby = ever.orderBy(month_number("period")).rangeBetween(-NEARBY_MONTHS, NEARBY_MONTHS)
+        return counts.select(
+            *series,
+            "period",
+            (F.sum("count").over(nearby) - 1).alias(f"{prefix}_nearby"),
+            (F.sum("count").over(ever) - 1).alias(f"{prefix}_ever"),
         )
-    )
-    others_squared = F.col("month_squared") - F.col("own_squared") - 2 * F.col("product")
-    has_others = others_squared > 1e-9 * F.col("month_squared")
-    cosine = F.col("product") / F.sqrt(F.col("own_squared") * others_squared)
-    return salted_join(files, lengths, ["period"], spread_by="source_file").select(
-        "source_file", "period", F.when(has_others, 1 - cosine).alias("unlike_month")
-    )
+
+    dated = in_calendar(listings)
+    entities = other_files(dated.groupBy("entity", "period").count(), "listed", "entity")
+    # With one row per month, this is small enough for a global window and a broadcast.
+    months = other_files(dated.select(*_FILE).distinct().groupBy("period").count(), "files")
+    expected = F.col("listed_ever") * F.zeroifnull(F.try_divide("files_nearby", "files_ever"))
+    fashion = (F.col("listed_nearby") + PSEUDO_LISTINGS) / (expected + PSEUDO_LISTINGS)
+    surprise = -F.log(TIMELESS_PART + (1 - TIMELESS_PART) * fashion)
+    judged = entities.join(F.broadcast(months), "period")
+    return judged.select("entity", "period", surprise.alias("surprise"))

@@ -1,7 +1,9 @@
 """Graph analyses against brute force, on shapes that the sample data lacks."""
 
 import itertools
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from ladderlens.graph.influence import influence
 from ladderlens.graph.links import Graph, teammate_links
 from ladderlens.graph.reach import hops_from, partner_groups
 from ladderlens.operators import joins
+from ladderlens.plans import dataset
 from tests.helpers import assert_rows, fact, facts_of, links_of, rows_of
 
 
@@ -132,3 +135,20 @@ def test_archetypes_recover_planted_styles_despite_a_hub(spark):
         assert archetype in found[archetype] - {"Hub"}
         assert size == len(found[archetype])
         assert (loyalty < 0.3) == (entity == "Hub")
+
+
+def test_no_two_archetypes_of_the_sample_are_worth_merging(spark, medium_data):
+    links = teammate_links(dataset.facts(spark, medium_data))
+    archetype = dict(rows_of(team_archetypes(links), "entity", "archetype"))
+    undirected, between, volume = Counter(), Counter(), Counter()
+    for a, b, weight in rows_of(links):
+        undirected.update({(a, b): weight, (b, a): weight})
+    for (a, b), weight in undirected.items():
+        between[archetype[a], archetype[b]] += math.log1p(weight)
+        volume[archetype[a]] += math.log1p(weight)
+
+    def surplus(a, b):
+        return (between[a, b] - volume[a] * volume[b] / volume.total()) / volume.total()
+
+    assert sum(surplus(a, a) for a in volume) > 0.315
+    assert max(2 * surplus(a, b) for a, b in itertools.combinations(volume, 2)) < 0.003

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ladderlens.functions.periods import month_label, month_number
 from ladderlens.models import partners
 from ladderlens.models.forecast import forecast_usage
-from ladderlens.models.outliers import unusual_snapshots
+from ladderlens.models.outliers import UNUSUAL_SCORE, unusual_snapshots
 from ladderlens.models.roles import moveset_clusters
 from ladderlens.models.similarity import similar_movesets
+from ladderlens.operators.selection import in_calendar
 from ladderlens.plans import dataset, estimates, sql
 from tests.helpers import (
     assert_matches_sql,
@@ -211,6 +213,21 @@ def test_planted_faults_are_the_unusual_snapshots(spark):
     assert_rows(unusual, [(name, name) for name in faults])
 
 
+def test_sample_files_that_are_moved_by_years_fit_their_month_worst(spark, medium_data):
+    facts = in_calendar(dataset.facts(spark, medium_data))
+    first, last = facts.agg(F.min(month_number("period")), F.max(month_number("period"))).first()
+    span = last - first + 1
+    is_moved = F.pmod(F.hash("source_file"), F.lit(20)) == 0
+    shift = 24 + F.pmod(F.xxhash64("source_file"), F.lit(span - 48))
+    elsewhere = month_label(first + (month_number("period") - first + shift) % span)
+    misnamed = facts.withColumn("period", F.when(is_moved, elsewhere).otherwise(F.col("period")))
+
+    scores = unusual_snapshots(misnamed).withColumn("is_moved", is_moved).toPandas()
+    sound, moved = (group.to_numpy() for _, group in scores.groupby("is_moved")["unlike_month"])
+    assert (moved[:, None] > sound).mean() >= 0.9
+    assert (sound >= UNUSUAL_SCORE).mean() <= 0.02
+
+
 def test_every_stored_file_gets_a_finite_score(spark, awkward_data):
     scores = estimates.unusual_snapshot_scores(spark, awkward_data)
     statement = "SELECT source_file, period, count(*) AS n_rows FROM usage_facts GROUP BY ALL"
