@@ -34,13 +34,14 @@ from ladderlens.operators import (
 from ladderlens.session import batched_listing, default_settings, start_session
 from ladderlens.sources.folder import read_folder
 from ladderlens.sources.snapshots import read_documents
-from ladderlens.sources.table import TableError, read_facts
+from ladderlens.sources.table import TableError, read_facts, read_parquet
 from ladderlens.streaming import feeds
 from ladderlens.streaming import jobs as streams
 
 COMMANDS: dict[str, Callable] = {
     "load": load.load_folder,
     "load-file": load.load_file,
+    "load-archive": load.load_archive,
     "load-and-rank": load.load_and_rank,
     "load-and-report": load.load_and_report,
     "watch": streams.watch_folder,
@@ -118,10 +119,11 @@ INPUTS: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
     "graph": ("TABLE", lambda spark, path: links.teammate_graph(read_facts(spark, path))),
     "files": ("FOLDER", read_folder),
     "documents": ("FOLDER", lambda spark, path: read_documents(read_folder(spark, path))),
-    "revisions": ("REVISIONS", lambda spark, path: spark.read.parquet(path)),
+    "archive": ("ARCHIVE", read_parquet),
+    "revisions": ("REVISIONS", read_parquet),
     "fact_stream": ("TABLE", feeds.stream_facts),
     "revision_stream": ("REVISIONS", feeds.stream_revisions),
-    "requests": ("REQUESTS", lambda spark, path: spark.read.parquet(path)),
+    "requests": ("REQUESTS", read_parquet),
 }
 
 

@@ -16,7 +16,8 @@ from ladderlens.operators.documents import to_facts
 from ladderlens.operators.inspection import file_statuses
 from ladderlens.operators.selection import in_periods
 from ladderlens.operators.usage import top_usage_pct
-from ladderlens.sources.folder import read_file, read_folder, read_named
+from ladderlens.sources.archive import archived_snapshots
+from ladderlens.sources.folder import read_file, read_folder, read_named, snapshot_names
 from ladderlens.sources.snapshots import read_documents
 from ladderlens.sources.table import Table, fact_table, read_facts
 
@@ -48,11 +49,22 @@ def load_folder(
     ``start`` and ``end`` confine the load to some periods, to work off a backlog in parts.
     """
     table = fact_table(spark, table_path)
-    files = read_folder(spark, folder)
-    if skip_loaded or start is not None or end is not None:
-        names = in_periods(file_names(files), start, end)
-        files = read_named(not_yet_loaded(names, table) if skip_loaded else names, folder)
-    return append_files(files, table)
+    if not skip_loaded and start is None and end is None:
+        return append_files(read_folder(spark, folder), table)
+    names = in_periods(file_names(snapshot_names(spark, folder)), start, end)
+    wanted = not_yet_loaded(names, table) if skip_loaded else names
+    return append_files(read_named(wanted, folder), table)
+
+
+def load_archive(archive: DataFrame, table_path: str, *, skip_loaded: bool = False) -> int:
+    """Append the facts of an archived download folder to the table, and count them.
+
+    The archive is a table with the ``path``, ``modified_at`` and ``content`` of each file. This is
+    the way to load more files than one machine can list.
+    """
+    table = fact_table(archive.sparkSession, table_path)
+    files = archived_snapshots(archive)
+    return append_files(not_yet_loaded(files, table) if skip_loaded else files, table)
 
 
 def load_file(spark: SparkSession, path: str, table_path: str) -> FileOutcome:
@@ -89,7 +101,7 @@ def append_files(files: DataFrame, table: Table) -> int:
 
 
 def file_names(files: DataFrame) -> DataFrame:
-    """The ``source_file`` and ``period`` of files, for which none of them is opened."""
+    """The ``source_file`` and ``period`` of some files."""
     return files.select("source_file", period_from_filename("source_file").alias("period"))
 
 

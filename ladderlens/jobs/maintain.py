@@ -14,20 +14,21 @@ from ladderlens.operators.revisions import newest_revisions
 from ladderlens.schemas import FACT_SCHEMA
 from ladderlens.sources import swap
 from ladderlens.sources.scratch import materialize
-from ladderlens.sources.storage import Location, escape_glob
-from ladderlens.sources.table import Table, fact_table, read_facts
+from ladderlens.sources.storage import Location
+from ladderlens.sources.table import Table, fact_table, read_facts, read_parquet
 
 DEDUPLICATED_SCHEMA = StructType([*FACT_SCHEMA.fields, StructField("n_copies", LongType())])
 QUARANTINE_SCHEMA = StructType([*FACT_SCHEMA.fields, StructField("reason", StringType())])
 
 
-def merge_revisions(revisions: DataFrame, table_path: str) -> None:
+def merge_revisions(revisions: DataFrame, table_path: str) -> int:
     """Replace each revised file's facts by those of its newest usable revision.
 
     Files that the table lacks are added, and the other files of a revised month stay as they are.
+    Returns the number of rows in the rewritten periods.
     """
     table = fact_table(revisions.sparkSession, table_path)
-    table.upsert(to_facts(newest_revisions(revisions)), key=["source_file"])
+    return table.upsert(to_facts(newest_revisions(revisions)), key=["source_file"])
 
 
 def compact(spark: SparkSession, source_path: str, target_path: str) -> int:
@@ -47,7 +48,7 @@ def import_table(spark: SparkSession, source_path: str, target_path: str) -> int
     The source needs the twelve fact columns in their usual order. Their names do not matter, and
     32-bit numbers are widened. As with :func:`compact`, a rerun replaces the target's content.
     """
-    source = spark.read.parquet(escape_glob(source_path))
+    source = read_parquet(spark, source_path)
     if len(source.columns) != len(FACT_SCHEMA):
         raise ValueError(f"{source_path} has {len(source.columns)} columns, not {len(FACT_SCHEMA)}")
     facts = source.toDF(*FACT_SCHEMA.names).to(FACT_SCHEMA)

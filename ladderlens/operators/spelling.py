@@ -12,7 +12,7 @@ from ladderlens.functions.names import normalize_name
 from ladderlens.operators.attributes import REPORTED_ATTRIBUTES
 from ladderlens.operators.joins import salted_join
 from ladderlens.operators.ranking import best_first, top_n_per_group
-from ladderlens.sources.scratch import materialize
+from ladderlens.sources.scratch import materialize, materialize_measured
 
 # The place of the gap in a name that has lost no character.
 _WHOLE = 0
@@ -24,19 +24,19 @@ def suggest_entity_names(requests: DataFrame, facts: DataFrame) -> DataFrame:
     Case, spaces and hyphens are ignored, and ``edits`` counts the other characters that have to be
     added, dropped or changed, at most one. Of equally near entities, the one with most facts wins.
     """
-    known = materialize(facts.groupBy("entity").count())
-    unknown = _requested_names(requests).join(known, F.col("typed") == F.col("entity"), "left_anti")
+    known, measured = materialize_measured(
+        facts.groupBy("entity").count().withColumn("key", normalize_name("entity")),
+        longest=F.zeroifnull(F.max(F.length("key"))),
+    )
     most_common_first = best_first("count", "entity")
-    offers = _with_gaps(known, "entity").select("entity", "count", "gap", "rest")
-    offers = materialize(top_n_per_group(offers, ["gap", "rest"], most_common_first, 1))
-
-    gap, rest = F.col("gap"), F.col("rest")
-    one_wrong = _reading(gap, rest, edits=F.when(gap == _WHOLE, 0).otherwise(1))
-    one_extra = _reading(F.lit(_WHOLE), rest, edits=F.lit(1))
-    one_missing = _reading(gap + 1, F.col("key"), edits=F.lit(1))
-    readings = F.inline(F.array(one_wrong, one_extra, one_missing))
-    searches = materialize(_with_gaps(unknown, "typed").select("typed", readings))
-    matches = salted_join(searches, offers, ["gap", "rest"], spread_by="typed")
+    offers = top_n_per_group(_with_gaps(known).drop("key"), ["gap", "rest"], most_common_first, 1)
+
+    unknown = _requested_names(requests).join(known, F.col("typed") == F.col("entity"), "left_anti")
+    keyed = unknown.withColumn("key", normalize_name("typed"))
+    searches = _searches(keyed.where(F.length("key") <= measured["longest"] + 1))
+    matches = salted_join(
+        materialize(searches), materialize(offers), ["gap", "rest"], spread_by="typed"
+    )
     best = top_n_per_group(matches, ["typed"], ["edits", *most_common_first], 1)
     return unknown.join(best, "typed", "left").select(
         "typed", "n_requests", F.col("entity").alias("suggestion"), "edits"
@@ -51,17 +51,24 @@ def _requested_names(requests: DataFrame) -> DataFrame:
     return typed.groupBy("typed").agg(F.count("*").alias("n_requests"))
 
 
-def _with_gaps(names: DataFrame, column: str) -> DataFrame:
-    """Each name's ``key``, and the ``rest`` of that key without the character at each ``gap``."""
+def _with_gaps(names: DataFrame) -> DataFrame:
+    """A row for each ``gap`` in a name's ``key``, with the ``rest`` that it leaves."""
     key, gap = F.col("key"), F.col("gap")
     return (
-        names.withColumn("key", normalize_name(column))
-        .where(key != "")
+        names.where(key != "")
         .withColumn("gap", F.explode(F.sequence(F.lit(_WHOLE), F.length(key))))
         .withColumn("rest", F.concat(F.left(key, gap - 1), F.substr(key, gap + 1)))
     )
 
 
-def _reading(gap: Column, rest: Column, edits: Column) -> Column:
-    """The gap and rest that the intended name would have, given one kind of slip."""
-    return F.struct(gap.alias("gap"), rest.alias("rest"), edits.alias("edits"))
+def _searches(names: DataFrame) -> DataFrame:
+    """For each slip that may be in a typed name, the gap and rest that the right name has."""
+
+    def search(gap: Column, rest: str, edits: Column) -> Column:
+        return F.struct(gap.alias("gap"), F.col(rest).alias("rest"), edits.alias("edits"))
+
+    gap = F.col("gap")
+    one_wrong = search(gap, "rest", edits=F.when(gap == _WHOLE, 0).otherwise(1))
+    one_extra = search(F.lit(_WHOLE), "rest", edits=F.lit(1))
+    one_missing = search(gap + 1, "key", edits=F.lit(1))
+    return _with_gaps(names).select("typed", F.inline(F.array(one_wrong, one_extra, one_missing)))

@@ -2,7 +2,8 @@
 
 A snapshot is a file directly in the folder whose name ends in ``.json``. Spark's file source
 reads nearly all of them. It passes over zero-byte files and names that start with ``_`` or ``.``,
-and cannot open names with a colon, so these are fetched by name and added.
+cannot open names with a colon, and sees names beyond ASCII only under a UTF-8 locale. These files
+are fetched by name and added.
 """
 
 import functools
@@ -24,6 +25,8 @@ BYTES_PER_TASK = 128 << 20
 BYTES_PER_OPENING = 128 << 10
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# In a URI, such a character stands either as it is or as escaped bytes.
+_COLON_OR_NOT_ASCII = r":|\P{ASCII}|%[89A-F]"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +66,11 @@ def read_named(names: DataFrame, folder: str) -> DataFrame:
     return _read_each(dealt, Location(spark, folder))
 
 
+def snapshot_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``source_file`` of every snapshot of the folder. None of them is opened."""
+    return _name_rows(spark, list(_snapshot_sizes(Location(spark, folder))))
+
+
 def awkward_names(spark: SparkSession, folder: str) -> DataFrame | None:
     """The snapshots whose names keep Spark's file source from reading them, or ``None``."""
     names = [name for name in _snapshot_sizes(Location(spark, folder)) if _is_awkward(name)]
@@ -70,7 +78,7 @@ def awkward_names(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def _is_awkward(name: str) -> bool:
-    return name.startswith(("_", ".")) or ":" in name
+    return name.startswith(("_", ".")) or ":" in name or not name.isascii()
 
 
 def _snapshot_sizes(root: Location) -> dict[str, int]:
@@ -109,7 +117,7 @@ def _scan(reader: DataFrameReader | DataStreamReader, root: Location) -> DataFra
 
 
 def _is_plain_child(uri: Column, root: Location) -> Column:
-    """Whether a file under the root lies directly in it and has no colon in its name."""
+    """Whether a file under the root lies directly in it, and Spark can be relied on for it."""
     root_depth = len([part for part in str(root).split("/") if part])
     is_child = F.regexp_count(uri, F.lit("[^/]+")) == root_depth + 1
-    return is_child & ~F.substring_index(uri, "/", -1).contains(":")
+    return is_child & ~F.substring_index(uri, "/", -1).rlike(_COLON_OR_NOT_ASCII)

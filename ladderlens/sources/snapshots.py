@@ -45,7 +45,7 @@ def parse_files(files: DataFrame, document: StructType) -> DataFrame:
     envelope = StructType().add("values", ArrayType(ArrayType(document)))
     envelope = envelope.add("ended", "boolean").add("fault", "string")
     text = F.col("text")
-    trimmed = F.ltrim("content", F.lit(_WHITE_SPACE_AND_BYTE_ORDER_MARK))
+    trimmed = F.btrim("content", F.lit(_WHITE_SPACE_AND_BYTE_ORDER_MARK))
     # Filters are not pushed through a generator, so they cannot cause a second parse.
     parsed = files.select("source_file", trimmed.alias("text")).select(
         "*", F.inline(F.array(F.from_json(_enveloped(text), envelope, _STRICT_JSON)))

@@ -129,16 +129,16 @@ class Table:
         swap.swap_in(self._root, staged, outdated=self._partitions(self._root))
         return n_rows
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
         """Let rows take the place of all stored rows with the same key, which must not be null.
 
-        Only the partitions that gain or lose a row are rewritten.
+        Only the partitions that gain or lose a row are rewritten. Returns the rows written.
         """
         self.prepare_for_writing()
         with cached(rows.select(*self._schema.names)) as new_rows:
             touched = self.partitions_of(new_rows)
             if not touched:
-                return
+                return 0
             keys = new_rows.select(*key).distinct()
             if self._layout.derived_from not in key:
                 stored = self._scan(self._root).select(*key, self._layout.derived_from).distinct()
@@ -146,8 +146,9 @@ class Table:
             spread_by = self._layout.sorted_by
             kept = lookup_join(self.read(touched), keys, key, "left_anti", spread_by=spread_by)
             staged = swap.new_staging_folder(self._root)
-            self._write(kept.unionByName(new_rows), staged)
+            n_rows = self._write(kept.unionByName(new_rows), staged)
         swap.swap_in(self._root, staged, outdated=touched)
+        return n_rows
 
     def _partitions(self, folder: Location) -> list[str]:
         return folder.names(f"{self._layout.partition_column}=*")
@@ -193,11 +194,16 @@ def fact_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, FACT_SCHEMA).prepare_for_writing()
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read any Parquet file or folder, taking the path literally."""
+    return spark.read.parquet(escape_glob(path))
+
+
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """Read a fact table, or any other Parquet file or folder that has the fact columns."""
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"no such table: {path}")
     table = Table(spark, path, FACT_SCHEMA)
     if table.has_other_layout():
-        return spark.read.parquet(escape_glob(path)).select(*FACT_SCHEMA.names)
+        return read_parquet(spark, path).select(*FACT_SCHEMA.names)
     return table.read()

@@ -31,6 +31,8 @@ from ladderlens.streaming import tables
 
 FILES_PER_BATCH = 100_000
 
+BatchWriter = Callable[[DataFrame], object]
+
 # State without a watermark only grows, so it belongs on disk and not on the executors' heap, and a
 # batch should save only what it changed.
 _STATE_ON_DISK = {
@@ -61,8 +63,8 @@ def watch_folder(
         if (names := awkward_names(spark, folder)) is not None:
             append_files(read_named(_without_loaded(names, table), folder), table)
 
-    def load_batch(files: DataFrame) -> None:
-        with cached(files):
+    def load_batch(batch: DataFrame) -> None:
+        with cached(batch.coalesce(spark.sparkContext.defaultParallelism)) as files:
             append_files(_without_loaded(files, table), table)
         load_awkward_files()
 
@@ -124,13 +126,13 @@ def _without_loaded(batch: DataFrame, table: Table) -> DataFrame:
     return batch.join(F.broadcast(loaded), "source_file", "left_anti")
 
 
-def _upsert_into(table: Table, *key: str) -> Callable[[DataFrame], None]:
+def _upsert_into(table: Table, *key: str) -> BatchWriter:
     # Spark 4.1 fails to cache a batch that still has the sort order of its aggregate.
     return lambda changed: table.upsert(changed.repartition(*key), key)
 
 
 def _start(
-    stream: DataFrame, store: Callable[[DataFrame], None], checkpoint: str, interval: str | None
+    stream: DataFrame, store: BatchWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))

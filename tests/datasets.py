@@ -86,6 +86,7 @@ DAMAGED_FILES = [
 ODD_PATHS = [
     *("2025-10_open-0.json", "stats.json", "2022-7_a.json", "2022-01_a [1] (2) {3}.json"),
     *("2022-01_50%+x#?*.json", "_under.json", ".dotted.json", "2022-02_12:30.json"),
+    *("2022-02_é～\U0001f600.json", "2022-02_\N{NO-BREAK SPACE}.json", "2022-02_a\\b,c%C2.json"),
     *("notes.txt", "2022-01_a.JSON", "2022-01_a.json.tmp", "older/2022-01_a.json"),
     *("year=2020/2020-01_a.json", "folder.json/2022-01_a.json"),
 ]

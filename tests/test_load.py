@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
-from ladderlens.jobs.load import FileOutcome, folder_status, load_file, load_folder
+from ladderlens.jobs.load import FileOutcome, folder_status, load_archive, load_file, load_folder
 from ladderlens.sources.archive import restore_folder
 from ladderlens.sources.table import read_facts
 from tests.datasets import ODD_PATHS
@@ -150,6 +150,14 @@ def archive_of(spark, contents):
     return frame(spark, "snapshot_files", rows)
 
 
+def test_an_archive_loads_like_its_folder(spark, folder, table, tmp_path):
+    contents = {name: text for name, (text, _, _) in OUTCOMES.items()} | {"older/a.json": GOOD}
+    n_rows = load_folder(spark, write_files(folder, contents), table)
+    archive, other = archive_of(spark, contents), str(tmp_path / "from archive")
+    assert [load_archive(archive, other, skip_loaded=True) for _ in range(2)] == [n_rows, 0]
+    assert_rows(read_facts(spark, other), rows_of(read_facts(spark, table)))
+
+
 def test_restoring_an_archive_gives_back_every_byte(spark, folder):
     contents = {path: f"é\r\n{path}" for path in ODD_PATHS} | {"none.json": "", "packed.gz": "x"}
     assert restore_folder(archive_of(spark, contents), str(folder)) == len(contents)
