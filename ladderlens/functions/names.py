@@ -25,6 +25,11 @@ def normalize_name(name: Column | str) -> Column:
     return F.translate(lowered, DROPPED_FROM_KEYS, "")
 
 
+def is_blank_name(name: Column | str) -> Column:
+    """Whether :func:`normalize_name` would leave nothing of a name."""
+    return F.btrim(name, F.lit(DROPPED_FROM_KEYS)) == ""
+
+
 def move_key(name: str) -> str:
     """:func:`normalize_name` for the argument of a query."""
     return name.lower().translate(str.maketrans("", "", DROPPED_FROM_KEYS))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlens.graph.links import Graph
-from ladderlens.sources.scratch import materialize, materialize_measured
+from ladderlens.sources.scratch import cached, materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +33,13 @@ def influence(graph: Graph, damping: float = 0.85, tolerance: float = 2e-8) -> D
         raise ValueError("damping must lie from 0 to below 1, and tolerance be at least 1e-12")
     if not graph.n_names:
         return graph.names.select("entity", F.lit(0.0).alias("score"))
+    shares = graph.arranged(graph.shares().drop("weight"), "entity", spread_by="teammate")
+    with cached(shares):
+        return _iterate(graph, shares, damping, tolerance)
 
-    shares = materialize(graph.shares().drop("weight"))
+
+def _iterate(graph: Graph, shares: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Step until the scores settle. ``stranded`` is their part with names that have no links."""
     nothing = F.array().cast("array<double>")
     names = graph.names.withColumns({"results": nothing, "changes": nothing})
     start, stranded = F.lit(1 / graph.n_names), graph.n_dead_ends / graph.n_names

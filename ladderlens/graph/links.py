@@ -70,6 +70,10 @@ class Graph:
             return rows.join(F.broadcast(per_name), on, how)
         return joins.salted_join(rows, per_name, [on], how, spread_by=spread_by)
 
+    def arranged(self, rows: DataFrame, on: str, *, spread_by: str) -> DataFrame:
+        """Rows in the form to cache them in, if many calls of :meth:`look_up` are to join them."""
+        return rows if self._fits_broadcast else joins.presalted(rows, [on], spread_by=spread_by)
+
     def shares(self) -> DataFrame:
         """The links with ``share``, their part of all the weight that leaves their entity."""
         outgoing = self.names.select("entity", "outgoing")

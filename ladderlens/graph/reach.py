@@ -18,11 +18,12 @@ def hops_from(links: DataFrame, start: str) -> DataFrame:
     heaviest link to it.
     """
     links = materialize(links)
-    reached = links.sparkSession.range(1, numPartitions=1).select(
+    origin = links.sparkSession.range(1, numPartitions=1).select(
         F.lit(start).alias("entity"),
         F.lit(0).alias("hops"),
         F.lit(None).cast("string").alias("via"),
     )
+    reached = materialize(origin)
     heaviest = best_of("entity", "weight")
     for hops in itertools.count(1):
         frontier = reached.where(F.col("hops") == hops - 1).select("entity")

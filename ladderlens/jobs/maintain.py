@@ -61,7 +61,8 @@ def deduplicate(spark: SparkSession, source_path: str, target_path: str) -> Data
     Returns the remaining rows with ``n_copies``, the source rows that each stands for, and
     ``n_versions``, which is above 1 where a file was loaded again with other values.
     """
-    target = Table(spark, target_path, DEDUPLICATED_SCHEMA).prepare_for_writing()
+    _require_different(spark, source_path, target_path)
+    target = Table(spark, target_path, DEDUPLICATED_SCHEMA)
     target.replace(quality.collapse_copies(read_facts(spark, source_path)))
     return quality.count_versions(target.read()).select(
         "source_file", "period", "entity", "raw_count", "usage_ratio", "n_copies", "n_versions"
@@ -76,10 +77,7 @@ def clean_names(
     Spellings that differ only in case, spaces and hyphens become the most common of them. Returns
     a summary of the clean table with one row per entity.
     """
-    if str(Location(spark, quarantine_path)) in {
-        str(Location(spark, path)) for path in (source_path, target_path)
-    }:
-        raise ValueError("the quarantine needs a path of its own")
+    _require_different(spark, source_path, target_path, quarantine_path)
     target = fact_table(spark, target_path)
     quarantine = Table(spark, quarantine_path, QUARANTINE_SCHEMA)
     facts = read_facts(spark, source_path).select("*", quality.rejection_reason())
@@ -109,3 +107,9 @@ def unused_folders(spark: SparkSession, table_path: str) -> list[str]:
     Their names start with the time of the run. They can be cleared whenever no job is writing.
     """
     return swap.leftovers(Location(spark, table_path))
+
+
+def _require_different(spark: SparkSession, *paths: str) -> None:
+    """Keep a job from replacing its own input, after which a rerun would give another result."""
+    if len({str(Location(spark, path)) for path in paths}) < len(paths):
+        raise ValueError(f"each table needs a path of its own: {', '.join(paths)}")

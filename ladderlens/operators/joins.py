@@ -28,13 +28,19 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}: it would repeat unmatched lookup rows")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    salted = rows if "_salt" in rows.columns else _with_salt(rows, spread_by, salts)
     # The planner counts these copies when it weighs a broadcast. It would not count exploded ones.
     numbers = [F.lit(salt).alias(f"_salt_{salt}") for salt in range(salts)]
     repeated = lookup.unpivot(lookup.columns, numbers, "_label", "_salt").drop("_label")
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def presalted(rows: DataFrame, on: Sequence[str], *, spread_by: str) -> DataFrame:
+    """Arrange rows for :func:`salted_join`. Once cached, they join any lookup without a shuffle."""
+    key = [*on, "_salt"]
+    return _with_salt(rows, spread_by, SALTS).repartition(*key).sortWithinPartitions(*key)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
 ) -> DataFrame:
@@ -56,6 +62,10 @@ def with_group_total(
     return salted_join(rows, totals, group, spread_by=spread_by)
 
 
+def _with_salt(rows: DataFrame, spread_by: str, salts: int) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+
+
 def _size_in_bytes(rows: DataFrame) -> int:
     texts = (name for name, data_type in rows.dtypes if data_type in ("string", "binary"))
     fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns))

@@ -13,11 +13,10 @@ from ladderlens.functions.usage import comparable, usage_pct
 from ladderlens.operators.joins import salted_join
 from ladderlens.operators.ranking import top_n_per_group
 from ladderlens.operators.usage import (
+    mean_usage_pct,
     most_used_first,
-    pooled_usage_pct,
     rated_months,
     ratio_per_snapshot,
-    ratio_sums,
 )
 
 # The least percentage of teams for each tier, from the top. Whatever lies below is "rare".
@@ -26,13 +25,10 @@ TIERS = {"staple": 20.0, "common": 5.0, "niche": 1.0}
 
 def ladder_leaderboard(facts: DataFrame, n: int = 20) -> DataFrame:
     """Each ladder's ``n`` most used entities, beside their usage over all ladders."""
-    sums = (
-        facts.where(F.col("usage_ratio").isNotNull())
-        .groupBy(ladder_from_filename("source_file").alias("ladder"), "entity")
-        .agg(*ratio_sums())
-    )
-    overall = sums.groupBy("entity").agg(pooled_usage_pct().alias("overall_pct"))
-    in_ladder = sums.withColumn("usage_pct", usage_pct(F.col("ratio_sum") / F.col("n_ratios")))
+    rated = facts.where(F.col("usage_ratio").isNotNull())
+    overall = rated.groupBy("entity").agg(mean_usage_pct()).toDF("entity", "overall_pct")
+    ladder = ladder_from_filename("source_file").alias("ladder")
+    in_ladder = rated.groupBy(ladder, "entity").agg(mean_usage_pct())
     leaders = top_n_per_group(in_ladder, ["ladder"], most_used_first(), n)
     return salted_join(leaders, overall, ["entity"], spread_by="ladder").select(
         "ladder", "rank", "entity", "usage_pct", "overall_pct"

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlens.functions.maps import all_weights, n_entries
-from ladderlens.functions.names import ladder_from_filename, normalize_name
+from ladderlens.functions.names import is_blank_name, ladder_from_filename, normalize_name
 from ladderlens.functions.periods import is_month, month_label, month_number
 from ladderlens.functions.usage import TEAMS_PER_BATTLE, comparable, usage_pct
 from ladderlens.operators.joins import lookup_join, salted_join
 from ladderlens.operators.ranking import best_first, best_of, top_n_per_group
 from ladderlens.operators.selection import in_calendar
 from ladderlens.schemas import FACT_SCHEMA, MAP_COLUMNS
+from ladderlens.sources.scratch import materialize
 
 
 def audit(facts: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def count_versions(facts: DataFrame) -> DataFrame:
 def rejection_reason() -> Column:
     """Why a fact is unfit for analysis, or null if it is fit."""
     return (
-        F.when(normalize_name("entity") == "", "empty_name")
+        F.when(is_blank_name("entity"), "empty_name")
         .when(F.col("raw_count").isNull(), "null_count")
         .alias("reason")
     )
@@ -141,7 +142,8 @@ def rejection_reason() -> Column:
 
 def preferred_spellings(facts: DataFrame) -> DataFrame:
     """Each spelling of an entity with its ``name_key`` and the key's most common spelling."""
-    spellings = facts.groupBy("entity").count().withColumn("name_key", normalize_name("entity"))
+    counts = facts.groupBy("entity").count()
+    spellings = materialize(counts.withColumn("name_key", normalize_name("entity")))
     preferred = top_n_per_group(spellings, ["name_key"], best_first("count", "entity"), 1).select(
         "name_key", F.col("entity").alias("preferred")
     )

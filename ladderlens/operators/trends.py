@@ -12,7 +12,8 @@ from ladderlens.functions.usage import comparable
 from ladderlens.operators.joins import salted_join
 from ladderlens.operators.ranking import best_first, top_n_per_group
 from ladderlens.operators.selection import in_calendar
-from ladderlens.operators.usage import mean_usage_pct, most_used_first, rated_months
+from ladderlens.operators.usage import mean_usage_pct, rated_months
+from ladderlens.sources.scratch import materialize
 
 
 def monthly_usage(facts: DataFrame) -> DataFrame:
@@ -36,9 +37,9 @@ def monthly_leaderboard(facts: DataFrame, n: int = 20) -> DataFrame:
     An earlier rank is the number of entities that did at least as well then. Counting them for
     the few leaders spares sorting whole months.
     """
-    usage = monthly_usage(facts).withColumn("score", comparable("usage_pct"))
+    usage = materialize(monthly_usage(facts).withColumn("score", comparable("usage_pct")))
     with_past = usage.withColumn("past_score", in_month_before("score"))
-    leaders = top_n_per_group(with_past, ["month"], most_used_first(), n)
+    leaders = top_n_per_group(with_past, ["month"], best_first("score", "entity"), n)
 
     probes = leaders.select((F.col("month") - 1).alias("past_month"), "entity", "past_score")
     rivals = usage.select("month", "entity", "score").toDF("past_month", "rival", "score")
@@ -100,7 +101,7 @@ def diversity_and_shift(facts: DataFrame, n: int = 20) -> DataFrame:
     An entity's share is its part of the month's uses. ``effective_entities`` is the inverse
     Simpson index of the shares, and ``shift`` the total variation distance between two months.
     """
-    uses = (
+    uses = materialize(
         in_calendar(facts)
         .where(F.col("raw_count") > 0)
         .groupBy("entity", "period")
@@ -111,7 +112,7 @@ def diversity_and_shift(facts: DataFrame, n: int = 20) -> DataFrame:
     months = (
         uses.groupBy("month")
         .agg(F.sum(F.col("uses").cast("double")).alias("all_uses"))
-        .withColumn("has_past", F.lag("month").over(Window.orderBy("month")) == F.col("month") - 1)
+        .withColumn("has_past", value_one_before("all_uses", "month", []).isNotNull())
     )
     share = F.col("share")
     shares = uses.join(F.broadcast(months), "month").withColumn(

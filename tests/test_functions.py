@@ -24,6 +24,7 @@ CASES = {
         " - ": "",
         None: None,
     },
+    names.is_blank_name: {"": True, " -- ": True, "-a-": False, "\t": False},
     names.nature_of_spread: {"Keen:1/2": "Keen", "a:b:c": "a", " Plain": " Plain", ":1": ""},
     names.is_well_formed_spread: {
         "Keen:252/4/0/0/0/252": True,

@@ -111,3 +111,10 @@ def test_cleaning_respells_kept_rows_and_quarantines_the_rest(spark, source, tar
 def test_the_quarantine_cannot_take_the_place_of_the_facts(spark, source, target):
     with pytest.raises(ValueError, match="path of its own"):
         maintain.clean_names(spark, source, target, source + "/")
+
+
+def test_jobs_that_drop_rows_do_not_replace_their_source(spark, source, target):
+    with pytest.raises(ValueError, match="path of its own"):
+        maintain.clean_names(spark, source, source, target)
+    with pytest.raises(ValueError, match="path of its own"):
+        maintain.deduplicate(spark, source, source)

@@ -6,10 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ladderlens.operators.joins import salted_join
+from ladderlens.operators.joins import lookup_join, presalted, salted_join
 from ladderlens.operators.ranking import best_first, running_total, top_n_per_group
 from ladderlens.operators.requests import answer_usage_rankings
-from tests.helpers import assert_rows, fact, facts_of, frame, rows_of
+from ladderlens.sources.scratch import cached
+from tests.helpers import assert_rows, executed_plan, fact, facts_of, frame, rows_of
 
 # One period holds most rows, and the counts tie a lot.
 ROWS = [
@@ -66,6 +67,39 @@ def test_salting_spreads_a_hot_key_over_tasks(rows, configure):
     assert max(n for (n,) in rows_of(per_task, "n")) < len(ROWS) / 2
 
 
+def test_adaptive_execution_splits_what_the_salts_leave_too_large(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "200",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB",
+        }
+    )
+    key = F.when(F.col("id") % 100 == 0, F.col("id")).otherwise(-1)
+    rows = spark.range(100_000, numPartitions=8).withColumn("key", key)
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], spread_by="id")
+    assert "skew=true" in executed_plan(joined.agg(F.sum(F.col("id") * F.col("count"))))
+
+
+def test_presalted_rows_are_joined_where_they_lie(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(100).withColumn("key", F.col("id") % 3)
+    with cached(presalted(rows, ["key"], spread_by="id")) as arranged:
+        joined = salted_join(arranged, spark.range(2).toDF("key"), ["key"], spread_by="id")
+        assert joined.count() == 67
+        assert joined._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQ") == 1
+
+
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(100, False), (10_000, True)])
+def test_only_a_small_lookup_is_broadcast(rows, configure, monkeypatch, limit, is_broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("ladderlens.operators.joins.BROADCAST_BYTES", limit)
+    joined = lookup_join(rows, rows.groupBy("period").count(), ["period"], spread_by="entity")
+    assert ("Broadcast" in executed_plan(joined)) == is_broadcast
+    assert joined.count() == len(ROWS)
+
+
 @pytest.mark.parametrize("n_periods", [1, 8, 11])
 def test_every_possible_range_of_periods_is_answered_exactly(spark, n_periods):
     ratios = {f"2024-{month:02}": 2.0**-month for month in range(1, n_periods + 1)}
