@@ -52,13 +52,13 @@ def _undirected(links: DataFrame) -> Graph:
 
 def _settle(graph: Graph, min_gain: float) -> tuple[DataFrame, float]:
     """Start with each name on its own and let them move. Returns the result and its gain."""
-    members = graph.names.select("entity", "outgoing", F.col("entity").alias("community"))
+    members = graph.names.withColumns({"community": F.col("entity"), "lot": F.xxhash64("entity")})
     if not graph.n_names:
-        return members.drop("outgoing"), 0.0
-    proposed, first = _move(graph, members, 0)
+        return members.select("entity", "community"), 0.0
+    proposed, first = _move(graph, members)
     best = first
     for sweep in itertools.count(1):
-        following, modularity = _move(graph, proposed, sweep)
+        following, modularity = _move(graph, proposed)
         log.info("modularity %.4f after sweep %d over %d names", modularity, sweep, graph.n_names)
         gain = modularity - best
         if gain > 0:
@@ -68,8 +68,8 @@ def _settle(graph: Graph, min_gain: float) -> tuple[DataFrame, float]:
         proposed = following
 
 
-def _move(graph: Graph, members: DataFrame, sweep: int) -> tuple[DataFrame, float]:
-    """Move some names to their best community. Also returns the modularity before the move."""
+def _move(graph: Graph, members: DataFrame) -> tuple[DataFrame, float]:
+    """Move names, drawn by lot, to their best community. Also returns the modularity before."""
     # A name's surplus is its tie to a community beyond what the two's sizes would give by chance.
     # Its own size and its tie to itself go wherever it goes, so they are no reason to stay.
     is_home = F.col("target") == F.col("community")
@@ -82,8 +82,8 @@ def _move(graph: Graph, members: DataFrame, sweep: int) -> tuple[DataFrame, floa
     option = F.struct(-gain, ~is_home, "target")
     is_alone = F.some(is_home & (volume == size))
     best = F.when(is_alone, F.min(F.when(volume >= size, option))).otherwise(F.min(option))
-    may_move = F.pmod(F.xxhash64("entity", F.lit(sweep)), F.lit(100)) < MOVING_PERCENT
-    by_name = _options(graph, members).groupBy("entity", "outgoing")
+    may_move = F.pmod("lot", F.lit(100)) < MOVING_PERCENT
+    by_name = _options(graph, members).groupBy("entity", "outgoing", "lot")
     moved, measured = materialize_measured(
         by_name.agg(
             F.when(may_move, best["target"]).otherwise(F.first("community")).alias("community"),
@@ -91,7 +91,8 @@ def _move(graph: Graph, members: DataFrame, sweep: int) -> tuple[DataFrame, floa
         ),
         surplus=F.sum("surplus"),
     )
-    return moved.drop("surplus"), measured["surplus"] / graph.total_weight
+    redrawn = moved.drop("surplus").withColumn("lot", F.xxhash64("lot"))
+    return redrawn, measured["surplus"] / graph.total_weight
 
 
 def _options(graph: Graph, members: DataFrame) -> DataFrame:

@@ -64,18 +64,17 @@ def _step(
 
     The new score and its relative change go to the front of ``results`` and ``changes``.
     """
-    score = base + damping * F.zeroifnull("inflow")
-    sources, passed = names.select("entity", "start"), F.col("start")
+    # Numbers that change with every step stay out of the passes, which are then compiled only once.
+    score = F.col("score")
+    given = names.select("entity", F.lit(base).alias("score"))
+    scores = names.select("entity", F.col("start").alias("score"))
     for _ in range(PASSES_PER_STEP):
-        sources = (
-            graph.look_up(shares, sources, "entity", "left", spread_by="teammate")
-            .groupBy(F.col("teammate").alias("entity"))
-            .agg(F.sum(F.col("share") * passed).alias("inflow"))
-        )
-        passed = score
+        links = graph.look_up(shares, scores, "entity", spread_by="teammate")
+        received = given.union(links.select("teammate", damping * F.col("share") * score))
+        scores = received.groupBy("entity").agg(F.sum(score).alias("score"))
     least_score = (1 - damping) / graph.n_names
     change = (score - F.col("start")) / F.greatest(score, F.lit(least_score))
-    return names.join(sources, "entity", "left").select(
+    return graph.look_up(names, scores, "entity", spread_by="entity").select(
         "entity",
         "outgoing",
         F.slice(F.array_prepend("results", score), 1, RESULTS_BLENDED).alias("results"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ladderlens.models.movesets import unit_vectors
-from ladderlens.operators.joins import salted_join
+from ladderlens.operators.joins import lookup_join, salted_join
 from ladderlens.operators.moves import move_weights
 from ladderlens.operators.ranking import number_rows
 from ladderlens.sources.scratch import cached, materialize, materialize_measured
@@ -25,7 +25,7 @@ def moveset_clusters(facts: DataFrame, k: int = 8, attempts: int = 3) -> DataFra
     """
     weights = materialize(move_weights(facts))
     numbers = number_rows(weights.select("move").distinct(), [], ["move"], "number")
-    numbered = salted_join(weights, numbers, ["move"], spread_by="entity")
+    numbered = lookup_join(weights, numbers, ["move"], spread_by="entity")
     vectors, measured = materialize_measured(
         unit_vectors(numbered.withColumn("move", (F.col("number") - 1).cast("int"))),
         n_moves=F.max(F.array_max("moves")) + 1,

@@ -47,13 +47,21 @@ def lookup_join(
     """Broadcast the lookup if it is measured to be small, and otherwise use :func:`salted_join`.
 
     This is for ``rows`` that are costly to shuffle. Measuring computes the lookup an extra time,
-    so it should come from stored or cached rows. It must not have nested columns.
+    so it should come from stored or cached rows.
     """
-    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how, spread_by=spread_by)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether rows without nested columns are small enough to send to every executor."""
+    texts = (name for name, data_type in rows.dtypes if data_type in ("string", "binary"))
+    fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns))
+    row_size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    return (rows.agg(F.sum(row_size)).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def with_group_total(
     rows: DataFrame, group: Sequence[str], value: str, name: str, *, spread_by: str
 ) -> DataFrame:
@@ -64,10 +72,3 @@ def with_group_total(
 
 def _with_salt(rows: DataFrame, spread_by: str, salts: int) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    texts = (name for name, data_type in rows.dtypes if data_type in ("string", "binary"))
-    fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns))
-    row_size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
-    return rows.agg(F.sum(row_size)).first()[0] or 0

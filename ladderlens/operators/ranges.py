@@ -8,7 +8,7 @@ blocks. Unlike differences of running totals, adding up blocks loses no precisio
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlens.operators.joins import salted_join
+from ladderlens.operators.joins import lookup_join, salted_join
 from ladderlens.operators.ranking import running_total
 from ladderlens.operators.usage import pooled_usage_pct, ratio_sums
 from ladderlens.sources.scratch import materialize, materialize_measured
@@ -32,15 +32,20 @@ def usage_in_ranges(facts: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     numbers = labels.where(F.col("role") == _PERIOD).select(
         F.col("label").alias("period"), (F.col("counted") - 1).alias("number")
     )
+    # An entity has one row per period. With those in one task and the pieces broadcast, its many
+    # blocks and intervals are summed without another shuffle.
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = (
         salted_join(sums, numbers, ["period"], spread_by="entity")
+        .repartition(tasks, "entity")
+        .sortWithinPartitions("entity")
         .withColumn("level", levels)
         .groupBy("entity", "level", F.expr("shiftright(number, level)").alias("block"))
         .agg(F.sum("ratio_sum").alias("ratio_sum"), F.sum("n_ratios").alias("n_ratios"))
     )
     pieces = _cover(located.select("low", "high").distinct().withColumn("level", levels))
     usage = (
-        salted_join(blocks, pieces, ["level", "block"], spread_by="entity", salts=64)
+        lookup_join(blocks, pieces, ["level", "block"], spread_by="entity")
         .groupBy("low", "high", "entity")
         .agg(pooled_usage_pct().alias("usage_pct"))
     )

@@ -18,7 +18,7 @@ from ladderlens.operators.attributes import (
     move_histories,
     totals_per_entity,
 )
-from ladderlens.operators.joins import salted_join
+from ladderlens.operators.joins import fits_broadcast, salted_join
 from ladderlens.operators.ranges import usage_in_ranges
 from ladderlens.operators.ranking import Order, top_n_per_group
 from ladderlens.operators.selection import unnest
@@ -77,6 +77,9 @@ def answer_attribute_rankings(requests: DataFrame, facts: DataFrame) -> DataFram
     asked = _ranking_requests(requests, REPORTED_ATTRIBUTES, DEFAULT_TOP_ATTRIBUTES).select(
         "request_id", "top_n", F.col("subject").alias("entity"), F.col("kind").alias("attribute")
     )
+    subjects = asked.select("entity").distinct()
+    if fits_broadcast(subjects):
+        facts = facts.join(F.broadcast(subjects), "entity", "left_semi")
     totals = totals_per_entity(facts, REPORTED_ATTRIBUTES)
     wanted = salted_join(totals, asked.select(*question).distinct(), question, spread_by="name")
     answers = _hand_out_rankings(asked, wanted, question, heaviest_first())
