@@ -5,7 +5,6 @@ Procedures for Nonlinear Integral Equations" (1965). A step does not start from
 but from the blend of the last few in which their changes cancel best. This halves the passes.
 """
 
-import itertools
 import logging
 
 import numpy as np
@@ -21,6 +20,7 @@ PASSES_PER_STEP = 2
 RESULTS_BLENDED = 6
 # Only plain steps are certain to converge, so the blending ends after this many.
 BLENDED_STEPS = 40
+MAX_STEPS = 1000
 
 
 def influence(graph: Graph, damping: float = 0.85, tolerance: float = 2e-8) -> DataFrame:
@@ -43,7 +43,7 @@ def _iterate(graph: Graph, shares: DataFrame, damping: float, tolerance: float)
     nothing = F.array().cast("array<double>")
     names = graph.names.withColumns({"results": nothing, "changes": nothing})
     start, stranded = F.lit(1 / graph.n_names), graph.n_dead_ends / graph.n_names
-    for step in itertools.count(1):
+    for step in range(1, MAX_STEPS + 1):
         base = (1 - damping + damping * stranded) / graph.n_names
         stepped = _step(graph, shares, names.withColumn("start", start), base, damping)
         kept = min(step, RESULTS_BLENDED) if step <= BLENDED_STEPS else 1
@@ -55,6 +55,7 @@ def _iterate(graph: Graph, shares: DataFrame, damping: float, tolerance: float)
         weights = _blend(np.reshape(measured["products"], (kept, kept)), measured["totals"])
         start = sum(weight * F.get("results", age) for age, weight in enumerate(weights))
         stranded = float(np.dot(weights, measured["stranded"]))
+    raise RuntimeError(f"the scores did not settle within {MAX_STEPS} steps")
 
 
 def _step(
@@ -74,7 +75,7 @@ def _step(
         scores = received.groupBy("entity").agg(F.sum(score).alias("score"))
     least_score = (1 - damping) / graph.n_names
     change = (score - F.col("start")) / F.greatest(score, F.lit(least_score))
-    return graph.look_up(names, scores, "entity", spread_by="entity").select(
+    return names.join(scores, "entity").select(
         "entity",
         "outgoing",
         F.slice(F.array_prepend("results", score), 1, RESULTS_BLENDED).alias("results"),

@@ -28,7 +28,7 @@ MEASURES = {
     "mixed_battles": 0.02,
 }
 
-# A month is judged together with this many on either side.
+# A month is counted together with this many on either side.
 NEARBY_MONTHS = 3
 # Added to every count of listings, so that a rare entity says little.
 PSEUDO_LISTINGS = 0.3
@@ -105,15 +105,15 @@ def _damage(listings: DataFrame) -> DataFrame:
 def _unlike_month(listings: DataFrame) -> DataFrame:
     """Add up each file's surprises. A file whose period is no month gets no row."""
     surprises = _surprises(listings)
-    judged = salted_join(listings, surprises, ["entity", "period"], spread_by="source_file")
-    return judged.groupBy(*_FILE).agg(F.sum("surprise").alias("unlike_month"))
+    scored = salted_join(listings, surprises, ["entity", "period"], spread_by="source_file")
+    return scored.groupBy(*_FILE).agg(F.sum("surprise").alias("unlike_month"))
 
 
 def _surprises(listings: DataFrame) -> DataFrame:
     """How much it speaks against a period that a file lists an entity.
 
     That is the log of how much more rarely the entity is listed around then than if time did not
-    matter. All counts leave one file out, so that none is judged by itself.
+    matter. All counts leave one file out, so that none vouches for itself.
     """
 
     def other_files(counts: DataFrame, prefix: str, *series: str) -> DataFrame:
@@ -133,5 +133,5 @@ def _surprises(listings: DataFrame) -> DataFrame:
     expected = F.col("listed_ever") * F.zeroifnull(F.try_divide("files_nearby", "files_ever"))
     fashion = (F.col("listed_nearby") + PSEUDO_LISTINGS) / (expected + PSEUDO_LISTINGS)
     surprise = -F.log(TIMELESS_PART + (1 - TIMELESS_PART) * fashion)
-    judged = entities.join(F.broadcast(months), "period")
-    return judged.select("entity", "period", surprise.alias("surprise"))
+    scored = entities.join(F.broadcast(months), "period")
+    return scored.select("entity", "period", surprise.alias("surprise"))

@@ -7,7 +7,7 @@ from ladderlens.functions.maps import all_weights, n_entries
 from ladderlens.functions.names import is_blank_name, ladder_from_filename, normalize_name
 from ladderlens.functions.periods import is_month, month_label, month_number
 from ladderlens.functions.usage import TEAMS_PER_BATTLE, comparable, usage_pct
-from ladderlens.operators.joins import lookup_join, salted_join
+from ladderlens.operators.joins import fits_broadcast, lookup_join, salted_join
 from ladderlens.operators.ranking import best_first, best_of, top_n_per_group
 from ladderlens.operators.selection import in_calendar
 from ladderlens.schemas import FACT_SCHEMA, MAP_COLUMNS
@@ -111,8 +111,18 @@ def reported_usage_gaps(facts: DataFrame) -> DataFrame:
 def collapse_copies(facts: DataFrame) -> DataFrame:
     """One row, with ``n_copies``, for each set of rows that are equal in all columns.
 
-    Maps are compared by their entries, in whatever order they are stored.
+    Maps are compared by their entries, in whatever order they are stored. That is costly, and only
+    a file that repeats an entity can hold copies. So while those files are few, the others pass by.
     """
+    suspects = materialize(_repeated_keys(facts).select("source_file").distinct())
+    if not fits_broadcast(suspects):
+        return _count_copies(facts)
+    single = facts.join(F.broadcast(suspects), "source_file", "left_anti")
+    repeated = facts.join(F.broadcast(suspects), "source_file", "left_semi")
+    return _count_copies(repeated).unionByName(single.withColumn("n_copies", F.lit(1)))
+
+
+def _count_copies(facts: DataFrame) -> DataFrame:
     as_entries = {name: F.sort_array(F.map_entries(name)) for name in MAP_COLUMNS}
     return (
         facts.withColumns(as_entries)

@@ -38,7 +38,6 @@ def usage_in_ranges(facts: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     blocks = (
         salted_join(sums, numbers, ["period"], spread_by="entity")
         .repartition(tasks, "entity")
-        .sortWithinPartitions("entity")
         .withColumn("level", levels)
         .groupBy("entity", "level", F.expr("shiftright(number, level)").alias("block"))
         .agg(F.sum("ratio_sum").alias("ratio_sum"), F.sum("n_ratios").alias("n_ratios"))

@@ -66,6 +66,23 @@ def test_query_matches_its_sql(spark, request, data, name):
     assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name], name in ORDERED)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_fact_names",
+        "dedupe_fact_table",
+        "merge_snapshot_revisions",
+        "requested_attribute_rankings",
+        "requested_usage_rankings",
+        "stream_move_histories",
+        "teammate_synergy",
+    ],
+)
+def test_query_matches_its_sql_when_no_lookup_is_small(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr("ladderlens.operators.joins.BROADCAST_BYTES", 0)
+    assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, STATEMENTS[name])
+
+
 @pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"approx_distinct_builds"}))
 def test_estimates_of_nothing_are_empty(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).collect() == []
