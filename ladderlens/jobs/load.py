@@ -9,6 +9,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ladderlens.functions.periods import period_from_filename
 from ladderlens.operators.attributes import entity_report
@@ -41,19 +42,25 @@ def load_folder(
     skip_loaded: bool = False,
     start: str | None = None,
     end: str | None = None,
+    report_path: str | None = None,
 ) -> int:
     """Append the facts of a folder's snapshots to the table, and count them.
 
     Loading a file again doubles its rows, unless ``skip_loaded`` is set. Then the files that the
     table names are not even opened, so a stopped or repeated load can simply be run again.
     ``start`` and ``end`` confine the load to some periods, to work off a backlog in parts.
+    With a ``report_path``, the outcome of each file in the load is appended there as Parquet.
     """
     table = fact_table(spark, table_path)
-    if not skip_loaded and start is None and end is None:
-        return append_files(read_folder(spark, folder), table)
-    names = in_periods(file_names(snapshot_names(spark, folder)), start, end)
-    wanted = not_yet_loaded(names, table) if skip_loaded else names
-    return append_files(read_named(wanted, folder), table)
+    if skip_loaded or start is not None or end is not None:
+        names = in_periods(file_names(snapshot_names(spark, folder)), start, end)
+        files = read_named(not_yet_loaded(names, table) if skip_loaded else names, folder)
+    else:
+        files = read_folder(spark, folder)
+    if report_path:
+        outcomes = file_statuses(files).withColumn("checked_at", F.current_timestamp())
+        outcomes.write.mode("append").parquet(report_path)
+    return append_files(files, table)
 
 
 def load_archive(archive: DataFrame, table_path: str, *, skip_loaded: bool = False) -> int:

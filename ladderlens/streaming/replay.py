@@ -36,10 +36,13 @@ def replay_rows(
     delivery = F.pmod(F.col("_metadata.row_index"), F.lit(deliveries))
     rows.withColumn("delivery", delivery).write.parquet(str(waiting), partitionBy="delivery")
     arrived.make_folder()
-    for name in waiting.names("delivery=*"):
-        (waiting / name).move_to(arrived / name)
-        stream = stream_parquet(spark, str(arrived), rows.schema)
-        job(stream, table_path, str(work / "checkpoint")).awaitTermination()
+    # Every shuffle partition of a stream has a state store, which each restart has to open.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, one_per_core):
+        for name in waiting.names("delivery=*"):
+            (waiting / name).move_to(arrived / name)
+            stream = stream_parquet(spark, str(arrived), rows.schema)
+            job(stream, table_path, str(work / "checkpoint")).awaitTermination()
 
 
 def replay_downloads(archive: DataFrame, table_path: str, deliveries: int = DELIVERIES) -> None:

@@ -95,6 +95,15 @@ def test_loading_again_doubles_rows_unless_loaded_files_are_skipped(spark, folde
     assert_rows(rows_of(read_facts(spark, table), "raw_count"), [(1,), (1,), (2,)])
 
 
+def test_a_load_reports_on_the_files_that_it_did_not_skip(spark, folder, table, tmp_path):
+    load_folder(spark, write_files(folder, {"2024-01_a.json": GOOD}), table)
+    path = write_files(folder, {"2024-01_b.json": GOOD, "2024-01_c.json": ""})
+    report = str(tmp_path / "report")
+    assert load_folder(spark, path, table, skip_loaded=True, report_path=report) == 2
+    outcomes = spark.read.parquet(report).drop("checked_at")
+    assert_rows(outcomes, [("2024-01_b.json", "ok", 2), ("2024-01_c.json", "empty", 0)])
+
+
 def test_a_load_that_is_killed_while_committing_can_be_resumed(spark, folder, table, tmp_path):
     path = write_files(folder, {f"2024-0{month}_a.json": GOOD for month in (1, 2, 3)})
     assert load_folder(spark, path, table, end="2024-01") == 2
