@@ -112,13 +112,18 @@ COMMANDS: dict[str, Callable] = {
     "unusual-snapshots": outliers.unusual_snapshots,
 }
 
+
+def _read_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_documents(read_folder(spark, folder), ["raw_count"])
+
+
 # For each parameter that is given as a path: what the path is, and how it is opened.
 INPUTS: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
     "facts": ("TABLE", read_facts),
     "links": ("TABLE", lambda spark, path: links.teammate_links(read_facts(spark, path))),
     "graph": ("TABLE", lambda spark, path: links.teammate_graph(read_facts(spark, path))),
     "files": ("FOLDER", read_folder),
-    "documents": ("FOLDER", lambda spark, path: read_documents(read_folder(spark, path))),
+    "documents": ("FOLDER", _read_counts),
     "archive": ("ARCHIVE", read_parquet),
     "revisions": ("REVISIONS", read_parquet),
     "fact_stream": ("TABLE", feeds.stream_facts),

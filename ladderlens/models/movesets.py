@@ -8,13 +8,18 @@ def unit_vectors(weights: DataFrame) -> DataFrame:
     """One row per entity, with its sorted ``moves`` and their ``weights`` scaled to length 1.
 
     A vector has one entry per distinct move, so it does not grow with the entity's number of facts.
+    The weights are taken relative to the heaviest before they are squared, so none can overflow.
     """
     gathered = weights.groupBy("entity").agg(
         F.sort_array(F.collect_list(F.struct("move", "weight"))).alias("entries"),
-        F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"),
+        F.max("weight").alias("heaviest"),
     )
-    return gathered.select(
+    relative = F.transform("entries.weight", lambda weight: weight / F.col("heaviest"))
+    length = F.sqrt(F.aggregate("relative", F.lit(0.0), lambda total, part: total + part * part))
+    scaled = gathered.withColumn("relative", relative)
+    # The generator keeps the optimizer from computing the length anew for every weight.
+    return scaled.withColumn("length", F.explode(F.array(length))).select(
         "entity",
         F.col("entries.move").alias("moves"),
-        F.transform("entries.weight", lambda weight: weight / F.col("length")).alias("weights"),
+        F.transform("relative", lambda part: part / F.col("length")).alias("weights"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ladderlens.operators.joins import lookup_join, salted_join
 from ladderlens.operators.ranking import running_total
 from ladderlens.operators.usage import pooled_usage_pct, ratio_sums
+from ladderlens.session import parallelism
 from ladderlens.sources.scratch import materialize, materialize_measured
 
 # How labels with equal text are ordered, so that both bounds include a period of that text.
@@ -34,10 +35,9 @@ def usage_in_ranges(facts: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     )
     # An entity has one row per period. With those in one task and the pieces broadcast, its many
     # blocks and intervals are summed without another shuffle.
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = (
         salted_join(sums, numbers, ["period"], spread_by="entity")
-        .repartition(tasks, "entity")
+        .repartition(parallelism(facts.sparkSession), "entity")
         .withColumn("level", levels)
         .groupBy("entity", "level", F.expr("shiftright(number, level)").alias("block"))
         .agg(F.sum("ratio_sum").alias("ratio_sum"), F.sum("n_ratios").alias("n_ratios"))

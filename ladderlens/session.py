@@ -26,7 +26,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks suit work whose input does not show its size.
+
+    The cores alone would be too few while a cluster is still allocating executors.
+    """
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+
+
 def batched_listing(spark: SparkSession) -> dict[str, str]:
     """The setting that keeps Spark from starting one task for every path it has to list."""
-    cores = spark.sparkContext.defaultParallelism
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ladderlens.session import parallelism
 from ladderlens.sources import task_io
 from ladderlens.sources.storage import Location, escape_glob
 
@@ -62,7 +63,7 @@ def read_named(names: DataFrame, folder: str) -> DataFrame:
     The names are dealt out to the tasks before any file is opened, so no content is shuffled.
     """
     spark = names.sparkSession
-    dealt = names.repartition(spark.sparkContext.defaultParallelism, "source_file")
+    dealt = names.repartition(parallelism(spark), "source_file")
     return _read_each(dealt, Location(spark, folder))
 
 

@@ -44,7 +44,11 @@ class TableError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are shared out among a bounded number of partitions, and their files."""
+    """How a table's rows are shared out among a bounded number of partitions, and their files.
+
+    ``derive`` turns the column ``derived_from`` into the partition's value. Without adaptive
+    execution, a large partition is cut into files at changes of ``split_by``.
+    """
 
     partition_column: str
     derived_from: str
@@ -53,6 +57,7 @@ class Layout:
     split_by: str
 
     def partition(self) -> Column:
+        """The value of a row's partition."""
         return self.derive(F.col(self.derived_from)).alias(self.partition_column)
 
 
@@ -89,6 +94,7 @@ class Table:
             raise TableError(f"{self._root} is being rewritten; if that job stopped, run it again")
         rows = self._scan(self._root, partitions)
         if self._layout is BY_PERIOD and partitions is None:
+            # Taking a month from its folder's name turns a filter on it into one on partitions.
             is_other = F.col(PERIOD_KEY) == OTHER_PERIODS
             months = rows.where(~is_other).withColumn("period", F.col(PERIOD_KEY))
             rows = months.unionByName(rows.where(is_other))

@@ -23,7 +23,7 @@ from ladderlens.operators.revisions import (
     newest_revisions,
 )
 from ladderlens.operators.usage import usage_totals
-from ladderlens.session import default_settings
+from ladderlens.session import default_settings, parallelism
 from ladderlens.sources.folder import awkward_names, read_named, stream_folder
 from ladderlens.sources.scratch import cached
 from ladderlens.sources.table import Table, fact_table
@@ -64,7 +64,7 @@ def watch_folder(
             append_files(read_named(_without_loaded(names, table), folder), table)
 
     def load_batch(batch: DataFrame) -> None:
-        with cached(batch.coalesce(spark.sparkContext.defaultParallelism)) as files:
+        with cached(batch.coalesce(parallelism(spark))) as files:
             append_files(_without_loaded(files, table), table)
         load_awkward_files()
 

@@ -52,6 +52,13 @@ def test_neighbours_share_a_move_and_tie_by_name(spark):
     )
 
 
+def test_the_scale_of_an_entitys_weights_does_not_matter(spark):
+    scales = {"Huge": 1e200, "Tiny": 1e-200}
+    rows = [fact(name, moves={"a": 3 * scale, "b": 4 * scale}) for name, scale in scales.items()]
+    neighbours = similar_movesets(facts_of(spark, *rows))
+    assert_rows(neighbours, [("Huge", 1, "Tiny", 1.0), ("Tiny", 1, "Huge", 1.0)])
+
+
 @pytest.mark.parametrize("data", ["awkward_data", "medium_data"])
 def test_roles_are_tight_and_stable_clusters(spark, request, data):
     folder = request.getfixturevalue(data)

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from ladderlens.operators import joins
@@ -31,11 +32,14 @@ def test_periods_come_back_as_the_same_text(spark, path):
 
 
 @pytest.mark.parametrize("adaptive", ["true", "false"])
-def test_scattered_rows_are_gathered_into_few_files(spark, path, configure, adaptive):
+def test_scattered_rows_are_gathered_into_few_sorted_files(spark, path, configure, adaptive):
     configure({"spark.sql.adaptive.enabled": adaptive})
     rows = [fact(f"E{index}", f"2024-0{index % 3 + 1}") for index in range(300)]
     fact_table(spark, path).append(facts_of(spark, *rows).repartition(20))
     assert len(data_files(path)) <= 10
+    for file in data_files(path):
+        entities = pq.read_table(file)["entity"].to_pylist()
+        assert entities == sorted(entities)
 
 
 def test_a_large_period_is_written_by_several_tasks(spark, path, configure):
