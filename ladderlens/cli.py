@@ -19,6 +19,7 @@ from ladderlens.jobs import load, maintain
 from ladderlens.models import forecast, outliers, partners, roles, similarity
 from ladderlens.operators import (
     attributes,
+    consistency,
     inspection,
     ladders,
     moves,
@@ -61,7 +62,9 @@ COMMANDS: dict[str, Callable] = {
     "unused-folders": maintain.unused_folders,
     "audit": quality.audit,
     "month-gaps": quality.ladder_month_gaps,
-    "reported-gaps": quality.reported_usage_gaps,
+    "reported-gaps": consistency.reported_usage_gaps,
+    "stray-keys": consistency.stray_keys,
+    "nature-gaps": consistency.nature_map_gaps,
     "revision-impact": revisions.revision_impact,
     "revision-changes": revisions.revision_changes,
     "profile": overview.table_profile,
@@ -74,6 +77,7 @@ COMMANDS: dict[str, Callable] = {
     "usage-with-absences": usage.mean_usage_with_absences,
     "battle-weighted-usage": usage.battle_weighted_usage,
     "ladder-leaderboard": ladders.ladder_leaderboard,
+    "ladder-activity": ladders.ladder_activity,
     "tiers": ladders.usage_tiers,
     "usage-by-rating": ladders.usage_by_rating,
     "monthly-leaderboard": trends.monthly_leaderboard,

@@ -40,6 +40,11 @@ def month_label(number: Column) -> Column:
     return F.format_string("%04d-%02d", F.floor(number / 12), number % 12 + 1)
 
 
+def year_of(period: Column | str) -> Column:
+    """The period's year, or null if the period is no month."""
+    return F.when(is_month(period), F.substring(period, 1, 4).try_cast("int"))
+
+
 def quarter_number(period: Column | str) -> Column:
     """Quarters since the first of year 0; null if the period is no month."""
     return F.floor(month_number(period) / 3)

@@ -12,6 +12,11 @@ def usage_ratio(raw_count: Column | str, battles: Column | str) -> Column:
     return F.try_divide(raw_count, battles)
 
 
+def implied_battles() -> Column:
+    """The battles of a fact's snapshot, worked back from its ratio. Null if that is null or 0."""
+    return F.try_divide("raw_count", "usage_ratio")
+
+
 def usage_pct(ratio: Column) -> Column:
     """Turn uses per battle into the percentage of teams."""
     return ratio / TEAMS_PER_BATTLE * 100

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.maps import n_entries
 from ladderlens.functions.periods import is_month, month_number
-from ladderlens.functions.usage import TEAMS_PER_BATTLE, comparable
+from ladderlens.functions.usage import TEAMS_PER_BATTLE, comparable, implied_battles
 from ladderlens.operators.joins import salted_join
 from ladderlens.operators.selection import in_calendar
 from ladderlens.sources.scratch import materialize
@@ -78,8 +78,7 @@ def _excess(measure: str, quartiles: list[float]) -> Column:
 
 def _listings(facts: DataFrame) -> DataFrame:
     """One narrow row per file and entity, with all that the measures need."""
-    ratio = F.col("usage_ratio")
-    battles = F.try_divide("raw_count", ratio)
+    ratio, battles = F.col("usage_ratio"), implied_battles()
     return facts.groupBy(*_FILE, "entity").agg(
         F.count("*").alias("n_rows"),
         F.count_if(ratio.isNull() | (n_entries() == 0)).alias("n_missing"),

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlens.functions.names import competition_of, cutoff_of, ladder_from_filename
-from ladderlens.functions.periods import quarter_label, quarter_number, value_one_before
-from ladderlens.functions.usage import comparable, usage_pct
+from ladderlens.functions.periods import quarter_label, quarter_number, value_one_before, year_of
+from ladderlens.functions.usage import comparable, implied_battles, usage_pct
 from ladderlens.operators.joins import salted_join
 from ladderlens.operators.ranking import top_n_per_group
+from ladderlens.operators.selection import in_calendar
 from ladderlens.operators.usage import (
     mean_usage_pct,
     most_used_first,
@@ -35,6 +36,25 @@ def ladder_leaderboard(facts: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
+def ladder_activity(facts: DataFrame) -> DataFrame:
+    """How much was played per ladder and year. A null ladder or year stands for all of them.
+
+    Facts do not keep the number of battles, so each snapshot counts with the most that its ratios
+    imply. ``n_counted`` says how many of the snapshots have such a ratio.
+    """
+    snapshots = (
+        in_calendar(facts)
+        .groupBy("source_file", "period")
+        .agg(F.round(F.max(implied_battles())).try_cast("bigint").alias("battles"))
+        .withColumns({"ladder": ladder_from_filename("source_file"), "year": year_of("period")})
+    )
+    return snapshots.cube("ladder", "year").agg(
+        F.count("*").alias("n_snapshots"),
+        F.count("battles").alias("n_counted"),
+        F.sum("battles").alias("n_battles"),
+    )
+
+
 def usage_tiers(facts: DataFrame) -> DataFrame:
     """Sort each ladder's entities into tiers by their usage in each quarter.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlens.functions.periods import value_one_before
+from ladderlens.functions.periods import value_one_before, year_of
 from ladderlens.functions.usage import comparable
 from ladderlens.operators.attributes import is_choice
 from ladderlens.operators.joins import salted_join, with_group_total
@@ -47,7 +47,7 @@ def moveset_drift(facts: DataFrame) -> DataFrame:
     ``drift`` is the part of the weight that went to other moves. ``rising_move`` is the move whose
     share grew most, and null if none grew. Years that follow on one without moves are left out.
     """
-    dated = in_calendar(facts).withColumn("year", F.substring("period", 1, 4).try_cast("int"))
+    dated = in_calendar(facts).withColumn("year", year_of("period"))
     weights = materialize(move_weights(dated, by=["entity", "year"]))
     years = (
         weights.groupBy("entity", "year")

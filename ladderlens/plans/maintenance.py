@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.maps import n_entries
 from ladderlens.jobs import maintain
-from ladderlens.operators import inspection, overview, quality, revisions
+from ladderlens.operators import consistency, inspection, overview, quality, revisions
 from ladderlens.operators.documents import to_facts
 from ladderlens.plans import dataset, sql
 from ladderlens.schemas import MAP_COLUMNS
@@ -150,7 +150,7 @@ GROUP BY ALL
 
 def reported_usage_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per file, how far the publisher's own shares are from those that the counts give."""
-    return quality.reported_usage_gaps(dataset.facts(spark, sf_dir))
+    return consistency.reported_usage_gaps(dataset.facts(spark, sf_dir))
 
 
 REPORTED_USAGE_GAPS_SQL = """
@@ -161,6 +161,45 @@ WHERE gap IS NOT NULL GROUP BY ALL
 """
 
 
+def stray_attribute_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The oddly spelled ability, item and move keys, whose weight the other analyses split off."""
+    return consistency.stray_keys(dataset.facts(spark, sf_dir))
+
+
+STRAY_ATTRIBUTE_KEYS_SQL = f"""
+SELECT *, n_entries / sum(n_entries) OVER (PARTITION BY attribute, normal_key) AS share
+FROM (SELECT attribute, name, {sql.normalized("name")} AS normal_key, count(*) AS n_entries,
+             sum(weight) AS total_weight
+      FROM {sql.all_entries("abilities", "items", "moves")} GROUP BY attribute, name)
+QUALIFY name <> normal_key
+"""
+
+
+def nature_map_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per entity, how far the published natures are from those that its spreads imply."""
+    return consistency.nature_map_gaps(dataset.facts(spark, sf_dir))
+
+
+NATURE_MAP_GAPS_SQL = f"""
+WITH compared AS (FROM usage_facts WHERE cardinality(natures) > 0 AND cardinality(spreads) > 0),
+published AS (
+    SELECT entity, key AS name, sum(value) AS weight
+    FROM (SELECT entity, unnest(map_entries(natures), recursive := true) FROM compared)
+    WHERE value > 0 AND key <> '' GROUP BY ALL),
+implied AS (
+    SELECT entity, name, sum(weight) AS weight FROM {sql.entries("natures", "compared")}
+    WHERE weight > 0 AND name <> '' GROUP BY ALL),
+natures AS (
+    SELECT entity, sum(published.weight) OVER whole AS published_weight,
+           sum(implied.weight) OVER whole AS implied_weight,
+           coalesce(published.weight, 0) / published_weight
+               - coalesce(implied.weight, 0) / implied_weight AS difference
+    FROM published FULL JOIN implied USING (entity, name) WINDOW whole AS (PARTITION BY entity))
+SELECT entity, published_weight, implied_weight, sum(abs(difference)) / 2 AS gap
+FROM natures WHERE difference IS NOT NULL GROUP BY ALL
+"""
+
+
 def reconcile_folder_and_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which files are still to be loaded, and which downloads are copies of each other."""
     return inspection.reconcile(dataset.snapshots(spark, sf_dir), dataset.facts(spark, sf_dir))

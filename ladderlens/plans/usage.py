@@ -195,3 +195,18 @@ FROM (FROM sides WHERE cutoff = lowest) field
     FULL JOIN (FROM sides WHERE cutoff = highest) top USING (competition, period, entity)
 GROUP BY entity
 """
+
+
+def ladder_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The snapshots and battles of each ladder and year, with totals over both."""
+    return ladders.ladder_activity(dataset.facts(spark, sf_dir))
+
+
+LADDER_ACTIVITY_SQL = f"""
+SELECT ladder, year, count(*) AS n_snapshots, count(battles) AS n_counted,
+       sum(battles)::BIGINT AS n_battles
+FROM (SELECT {sql.LADDER} AS ladder, period[1:4]::INT AS year,
+             try_cast(round(max(raw_count / nullif(usage_ratio, 0))) AS BIGINT) AS battles
+      FROM usage_facts WHERE {sql.is_month()} GROUP BY source_file, period)
+GROUP BY CUBE (ladder, year) HAVING count(*) > 0
+"""
