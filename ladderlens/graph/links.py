@@ -56,7 +56,7 @@ class Graph:
         self.n_dead_ends: int = measured["n_dead_ends"]
         self.total_weight: float = measured["total_weight"]
         row_bytes = _BYTES_PER_ROW + 2 * measured["longest_name"]
-        self._fits_broadcast = self.n_names * row_bytes <= joins.BROADCAST_BYTES
+        self._fits_broadcast = self.n_names * row_bytes <= joins.broadcast_limit(links.sparkSession)
 
     def look_up(
         self, rows: DataFrame, per_name: DataFrame, on: str, how: str = "inner", *, spread_by: str

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 64 << 20
@@ -54,12 +54,19 @@ def lookup_join(
     return salted_join(rows, lookup, on, how, spread_by=spread_by)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of measured rows to broadcast; 0 if the session has turned broadcasts off."""
+    is_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return 0 if is_off else BROADCAST_BYTES
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows without nested columns are small enough to send to every executor."""
     texts = (name for name, data_type in rows.dtypes if data_type in ("string", "binary"))
     fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns))
     row_size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
-    return (rows.agg(F.sum(row_size)).first()[0] or 0) <= BROADCAST_BYTES
+    limit = broadcast_limit(rows.sparkSession)
+    return limit > 0 and (rows.agg(F.sum(row_size)).first()[0] or 0) <= limit
 
 
 def with_group_total(

@@ -91,9 +91,14 @@ def test_presalted_rows_are_joined_where_they_lie(spark, configure):
         assert joined._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQ") == 1
 
 
-@pytest.mark.parametrize(("limit", "is_broadcast"), [(100, False), (10_000, True)])
-def test_only_a_small_lookup_is_broadcast(rows, configure, monkeypatch, limit, is_broadcast):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.parametrize(
+    ("threshold", "limit", "is_broadcast"),
+    [("1", 100, False), ("1", 10_000, True), ("-1", 10_000, False)],
+)
+def test_only_a_small_lookup_is_broadcast_and_only_if_the_session_allows_it(
+    rows, configure, monkeypatch, threshold, limit, is_broadcast
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
     monkeypatch.setattr("ladderlens.operators.joins.BROADCAST_BYTES", limit)
     joined = lookup_join(rows, rows.groupBy("period").count(), ["period"], spread_by="entity")
     assert ("Broadcast" in executed_plan(joined)) == is_broadcast
