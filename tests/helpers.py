@@ -55,7 +55,8 @@ def executed_plan(result: DataFrame) -> str:
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data set."""
-    with duckdb.connect() as connection:
+    # By default DuckDB would spill into the working directory.
+    with duckdb.connect(config={"temp_directory": ""}) as connection:
         for table in SCHEMAS:
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(statement).to_arrow_table()
