@@ -5,6 +5,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ladderlens.graph.components import connected_components
 from ladderlens.graph.links import Graph, mutual_pairs
 from ladderlens.operators.joins import salted_join
 from ladderlens.operators.ranking import best_first, best_of, top_n_per_group
@@ -46,40 +47,10 @@ def partner_groups(graph: Graph, favourites: int = 10) -> DataFrame:
     first member, and a name without partners is a group of one.
     """
     liked = top_n_per_group(graph.links, ["entity"], best_first("weight", "teammate"), favourites)
-    roots = _to_stars(graph, mutual_pairs(liked).drop("weight"))
-    members = graph.names.join(roots, F.col("entity") == F.col("high"), "left").select(
-        "entity", F.coalesce("low", "entity").alias("group_name")
+    roots = connected_components(mutual_pairs(liked))
+    members = graph.names.join(roots, F.col("entity") == F.col("node"), "left").select(
+        "entity", F.coalesce("component", "entity").alias("group_name")
     )
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
     sized = graph.look_up(members, sizes, "group_name", spread_by="entity")
     return sized.select("entity", "group_name", "group_size")
-
-
-def _to_stars(graph: Graph, pairs: DataFrame) -> DataFrame:
-    """Rewire the pairs until the ``low`` of each is the least name of its component.
-
-    This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). The number of steps grows with the logarithm of a chain's length.
-    """
-
-    def pair_with_least(edges: DataFrame) -> DataFrame:
-        """Give each edge the least name among its centre and the centre's neighbours."""
-        least = edges.groupBy("centre").agg(F.least("centre", F.min("other")).alias("low"))
-        return graph.look_up(edges, least, "centre", spread_by="other")
-
-    fingerprint = {"n_pairs": F.count("*"), "digest": F.bit_xor(F.xxhash64("low", "high"))}
-    pairs, state = materialize_measured(pairs, **fingerprint)
-    while True:
-        both_ways = pairs.select("low", "high").union(pairs.select("high", "low"))
-        large_star = pair_with_least(both_ways.toDF("centre", "other")).where("other > centre")
-        downward = materialize(large_star.select("other", "low").toDF("centre", "other"))
-        small_star = (
-            pair_with_least(downward)
-            .select("low", F.explode(F.array("centre", "other")).alias("high"))
-            .where("low < high")
-            .distinct()
-        )
-        previous = state
-        pairs, state = materialize_measured(small_star, **fingerprint)
-        if state == previous:
-            return pairs

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ladderlens.sources.scratch import materialize_measured
+
 BROADCAST_BYTES = 64 << 20
 SALTS = 8
 
@@ -54,6 +56,39 @@ def lookup_join(
     return salted_join(rows, lookup, on, how, spread_by=spread_by)
 
 
+def sized_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    n_bytes: int,
+    spread_by: str,
+) -> DataFrame:
+    """Like :func:`lookup_join`, for a lookup that is already known to take at most ``n_bytes``."""
+    if n_bytes < broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how, spread_by=spread_by)
+
+
+class Lookup:
+    """Stored ``rows`` that were measured while they were written, to be joined to larger tables.
+
+    ``nested_bytes`` is the size of a row's arrays and maps, if it has any.
+    """
+
+    def __init__(self, rows: DataFrame, nested_bytes: Column | int = 0):
+        size = F.zeroifnull(F.sum(row_bytes(rows) + nested_bytes))
+        self.rows, measured = materialize_measured(rows, n_rows=F.count("*"), n_bytes=size)
+        self.n_rows: int = measured["n_rows"]
+        self.n_bytes: int = measured["n_bytes"]
+
+    def join_to(
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
+    ) -> DataFrame:
+        return sized_join(rows, self.rows, on, how, n_bytes=self.n_bytes, spread_by=spread_by)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of measured rows to broadcast; 0 if the session has turned broadcasts off."""
     is_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
@@ -62,11 +97,15 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether rows without nested columns are small enough to send to every executor."""
+    limit = broadcast_limit(rows.sparkSession)
+    return limit > 0 and (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= limit
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About the memory that a row takes, without the contents of nested columns."""
     texts = (name for name, data_type in rows.dtypes if data_type in ("string", "binary"))
     fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns))
-    row_size = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
-    limit = broadcast_limit(rows.sparkSession)
-    return limit > 0 and (rows.agg(F.sum(row_size)).first()[0] or 0) <= limit
+    return sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
 
 
 def with_group_total(

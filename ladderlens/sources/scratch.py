@@ -5,11 +5,13 @@ Whatever cuts a lineage is written to the cluster's shared checkpoint folder.
 
 import contextlib
 import tempfile
+import warnings
+from collections import deque
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from ladderlens.sources.storage import Location, escape_glob, make_temporary_folder
+from ladderlens.sources.storage import Location, TemporaryFolder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -17,16 +19,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on a single machine can do without one."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    master = spark.sparkContext.master.partition("[")[0]
     if configured:
+        if configured.startswith("file:") and not master.startswith("local"):
+            warnings.warn(f"{configured} has to be one mount that all machines share", stacklevel=2)
         return configured
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if master == "local":
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
-    return str(make_temporary_folder(Location(spark, shared_root(spark)), f"ladderlens-{purpose}"))
+    return str(_new_folder(spark, purpose))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,17 +40,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage. Unlike a checkpoint, it lets each reader take only the columns it needs,
     and tells the planner the rows' true size, so that it broadcasts them only if they are few.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+    return Steps().store(rows)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and evaluate the named aggregates in the same pass."""
-    observation = Observation()
-    named = (measure.alias(name) for name, measure in measures.items())
-    stored = materialize(rows.observe(observation, *named))
-    return stored, observation.get
+    return Steps().store_measured(rows, **measures)
+
+
+class Steps:
+    """Materializes the steps of an iteration, and frees all but the latest ``keep`` of them."""
+
+    def __init__(self, keep: int = 1):
+        self._keep = keep
+        self._folders: deque[TemporaryFolder] = deque()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = _new_folder(rows.sparkSession, "step")
+        rows.write.mode("append").parquet(str(folder))
+        self._folders.append(folder)
+        if len(self._folders) > self._keep:
+            self._folders.popleft().remove()
+        return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(str(folder)))
+
+    def store_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        observation = Observation()
+        named = (measure.alias(name) for name, measure in measures.items())
+        stored = self.store(rows.observe(observation, *named))
+        return stored, observation.get
 
 
 @contextlib.contextmanager
@@ -56,3 +78,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(Location(spark, shared_root(spark)), f"ladderlens-{purpose}")

@@ -76,12 +76,20 @@ class Location:
         return other
 
 
-def make_temporary_folder(parent: Location, prefix: str) -> Location:
-    """Make a folder with a new name of its own, which is removed when the application ends.
+class TemporaryFolder:
+    """A new folder with a name of its own, which goes at the latest when the application ends.
 
     This is the only way in which the library removes anything.
     """
-    made = parent / f"{prefix}-{uuid.uuid4().hex}"
-    made.make_folder()
-    made._fs.deleteOnExit(made._path)
-    return made
+
+    def __init__(self, parent: Location, prefix: str):
+        self._made = parent / f"{prefix}-{uuid.uuid4().hex}"
+        self._made.make_folder()
+        self._made._fs.deleteOnExit(self._made._path)
+
+    def __str__(self) -> str:
+        return str(self._made)
+
+    def remove(self) -> None:
+        self._made._fs.delete(self._made._path, True)
+        self._made._fs.cancelDeleteOnExit(self._made._path)

@@ -19,7 +19,7 @@ BATCH_BYTES = 32 << 20
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
+def open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system and path for a folder that is given with its scheme."""
     scheme, _, rest = folder.partition(":")
     if scheme == "file":
@@ -32,14 +32,14 @@ def _open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
 
 def file_sizes(folder: str) -> dict[str, int]:
     """The name and size of each file that lies directly in the folder."""
-    files, root = _open_folder(folder)
+    files, root = open_folder(folder)
     entries = files.get_file_info(arrow_fs.FileSelector(root))
     return {entry.base_name: entry.size for entry in entries if entry.is_file}
 
 
 def read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``source_file`` into batches of name, modification time and bytes."""
-    files, root = _open_folder(folder)
+    files, root = open_folder(folder)
     rows, size = [], 0
     for batch in batches:
         for name in batch["source_file"].to_pylist():
@@ -62,7 +62,7 @@ def write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     A file is written under a temporary name first, so that nobody ever meets half of it. One that
     exists is left as it is, which also lets a second attempt at the task carry on from the first.
     """
-    files, root = _open_folder(folder)
+    files, root = open_folder(folder)
     made = {root}
     for batch in batches:
         for name, content in zip(batch["path"].to_pylist(), batch["content"]):
