@@ -13,10 +13,9 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from ladderlens.llm.chat_template import INSTRUCT, Template, Turn
-from ladderlens.llm.tasks import batches_of, rows_of
+from ladderlens.llm.tasks import map_rows
 from ladderlens.llm.words import whole_text
 from ladderlens.operators.joins import Lookup
 
@@ -68,19 +67,19 @@ def format_conversations(
     ).withColumn("conv_key", F.concat_ws("", "conv_id"))
     spread = rows.groupBy("conv_key").agg((F.min("section") < F.max("section")).alias("is_spread"))
     rows = Lookup(spread.where("is_spread")).join_to(rows, ["conv_key"], "left", spread_by="turn")
-    render = functools.partial(_records, template, frozenset(loss_roles), part_chars)
-    return (
+    in_order = (
         rows.drop("conv_key")
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
-        .mapInArrow(lambda batches: batches_of(render(batches), _RECORD), from_arrow_schema(_RECORD))
     )
+    render = functools.partial(_records, template, frozenset(loss_roles), part_chars)
+    return map_rows(in_order, render, _RECORD)
 
 
 def _records(
-    template: Template, loss_roles: frozenset, part_chars: int, batches: Iterator[pa.RecordBatch]
+    template: Template, loss_roles: frozenset, part_chars: int, in_order: Iterator[dict]
 ) -> Iterator[dict]:
-    sections = itertools.groupby(rows_of(batches), itemgetter("conv_id", "section", "is_spread"))
+    sections = itertools.groupby(in_order, itemgetter("conv_id", "section", "is_spread"))
     for (conv_id, section, is_spread), rows in sections:
         parts = _parts(map(itemgetter("role", "text"), rows), part_chars)
         for part, (turns, is_last) in enumerate(parts):

@@ -7,10 +7,10 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ladderlens.llm.chat_template import INSTRUCT, Template
-from ladderlens.llm.tasks import batches_of, rows_of
+from ladderlens.llm.tasks import map_rows
 
 _DIGEST = pa.schema(
     {
@@ -36,23 +36,21 @@ def digest_conversations(records: DataFrame, template: Template = INSTRUCT) -> D
     records = records.select("conv_id", "section", "part", "is_whole", "text", "loss_spans")
     halfway = to_arrow_schema(records.schema).append(pa.field("digest", pa.struct(_DIGEST)))
 
-    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for row in rows_of(batches):
+    def digest_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        for row in rows:
             if row["is_whole"]:
-                row = {"conv_id": row["conv_id"], "digest": _digest(template, row["conv_id"], [row])}
-            yield row
+                digest = _digest(template, row["conv_id"], [row])
+                yield {"conv_id": row["conv_id"], "digest": digest}
+            else:
+                yield row
 
-    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        conversations = itertools.groupby(rows_of(batches), itemgetter("conv_id", "digest"))
-        for (conv_id, digest), parts in conversations:
+    def digest_rest(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, digest), parts in itertools.groupby(rows, itemgetter("conv_id", "digest")):
             yield digest or _digest(template, conv_id, parts)
 
-    return (
-        records.mapInArrow(lambda b: batches_of(digest_whole(b), halfway), from_arrow_schema(halfway))
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "section", "part")
-        .mapInArrow(lambda b: batches_of(digest_rest(b), _DIGEST), from_arrow_schema(_DIGEST))
-    )
+    together = map_rows(records, digest_whole, halfway).repartition("conv_id")
+    in_order = together.sortWithinPartitions("conv_id", "section", "part")
+    return map_rows(in_order, digest_rest, _DIGEST)
 
 
 def _digest(template: Template, conv_id: int | None, records: Iterable[dict]) -> dict:

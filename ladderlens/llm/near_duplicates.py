@@ -92,7 +92,7 @@ def _judge(
 
     rows = _with_component(rows.drop("digest", "buckets"), components, spread_by="row")
     least = F.min(F.struct("doc_id", "variant")).alias("least")
-    groups = rows.dropna(subset="component").groupBy("component").agg(least, F.count("*").alias("n"))
+    groups = rows.groupBy("component").agg(least, F.count("component").alias("n"))
     groups = groups.where("n > 1").select("component", "least.*")
     groups = Lookup(groups.toDF("component", "least_id", "least_variant"))
     is_first = (F.col("doc_id") == F.col("least_id")) & (F.col("variant") == F.col("least_variant"))

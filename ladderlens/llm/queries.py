@@ -7,6 +7,7 @@ long outputs, so that runs are cheap to compare. Where SQL can state a result, i
 """
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +51,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance in a mixture of half the tokens, and whether it was drawn."""
     mixed = mix_documents(table(spark, sf_dir, "documents"))
-    probability, sampled = F.col("rate").alias("probability"), F.col("n_copies") > 0
-    return mixed.select("doc_id", *MIXING_TARGETS, "n_tokens", probability, sampled.alias("sampled"))
+    draw = F.col("rate").alias("probability"), (F.col("n_copies") > 0).alias("sampled")
+    return mixed.select("doc_id", *MIXING_TARGETS, "n_tokens", *draw)
 
 
 def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -137,7 +138,7 @@ def _tokenizer(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-_FOLDED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_FOLDED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 _SPACED = r"'[^\x20\x09-\x0D]+'"
 _PLAIN_WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 

@@ -114,7 +114,9 @@ def remove_repeated_passages(
     return with_fields(marked, remainder)
 
 
-def _plan_routing(texts: DataFrame, width: int, minimiser_width: int, bucket_bytes: int) -> _Routing:
+def _plan_routing(
+    texts: DataFrame, width: int, minimiser_width: int, bucket_bytes: int
+) -> _Routing:
     """Choose the number of buckets, and find the crowded ones by routing a sample."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_buckets = max(math.ceil(n_bytes / bucket_bytes), 4 * parallelism(texts.sparkSession))

@@ -34,23 +34,23 @@ def text_slices(
         yield from slices_of(batch, sizes, slice_bytes)
 
 
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of batches with a ``text``, converted a slice at a time."""
-    for part in text_slices(batches):
-        yield from part.to_pylist()
-
-
-def batches_of(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Gather rows into batches, which are the shorter the longer their ``text`` is."""
-    gathered, size = [], 0
-    for row in rows:
-        gathered.append(row)
-        size += _ROW_BYTES + len(row.get("text", ""))
-        if size >= SLICE_BYTES:
+def map_rows(
+    rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each partition through a generator, holding few rows at once if ``text`` is long."""
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, size = [], 0
+        for row in convert(row for part in text_slices(batches) for row in part.to_pylist()):
+            gathered.append(row)
+            size += _ROW_BYTES + len(row.get("text", ""))
+            if size >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(gathered, schema)
+                gathered, size = [], 0
+        if gathered:
             yield pa.RecordBatch.from_pylist(gathered, schema)
-            gathered, size = [], 0
-    if gathered:
-        yield pa.RecordBatch.from_pylist(gathered, schema)
+
+    return rows.mapInArrow(in_batches, from_arrow_schema(schema))
 
 
 def computed(

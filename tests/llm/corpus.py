@@ -38,7 +38,8 @@ def rows_with(spark: SparkSession, rows: Iterable[tuple], **types: pa.DataType)
 
 def with_clashes(rows: DataFrame, *results: str) -> DataFrame:
     """Add map columns with names of working columns, and of the given result columns."""
-    return rows.withColumns({name: F.create_map(F.lit(name), F.lit(1)) for name in (*CLASHING, *results)})
+    names = (*CLASHING, *results)
+    return rows.withColumns({name: F.create_map(F.lit(name), F.lit(1)) for name in names})
 
 
 def assert_clashes_survive(result: DataFrame) -> None:

@@ -43,7 +43,9 @@ def test_an_escaped_text_holds_no_control_string(text):
     assert not any(control in INSTRUCT.escape(text) for control in ("<s>", "</s>", "[INST]"))
 
 
-@pytest.mark.parametrize("text", ["x", "[INST]a", "[INST]a</s>", "[INST]a[/INST]b", "[ROLE]a[/ROLE]"])
+@pytest.mark.parametrize(
+    "text", ["x", "[INST]a", "[INST]a</s>", "[INST]a[/INST]b", "[ROLE]a[/ROLE]"]
+)
 def test_the_parser_refuses_what_the_template_cannot_have_written(text):
     assert INSTRUCT.parse(text) is None
 
@@ -68,7 +70,7 @@ def test_a_user_cannot_forge_a_reply(spark):
 
 
 def test_nulls_ties_repeats_and_extra_columns(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
     rows += [(1, -5, None, None), (None, 1, "assistant", "y"), (None, 0, "user", "x")]
     rows += [(2, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
     records = format_conversations(with_clashes(turns_of(spark, rows), "section", "part"))

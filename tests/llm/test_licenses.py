@@ -47,7 +47,8 @@ def test_the_index_loses_no_match_whichever_words_are_rare(spark, seed):
     templates = [LicenseTemplate(phrase, f"{{{phrase}}}") for phrase in phrases]
     rows = [(i, " ".join(generator.choices("abc", k=i))) for i in range(40)]
     idf = {word: generator.random() for word in "abc"}
-    found = scan_licenses(documents(spark, rows), templates, idf).selectExpr("doc_id", "inline(matches)")
+    found = scan_licenses(documents(spark, rows), templates, idf)
+    found = found.selectExpr("doc_id", "inline(matches)")
     expected = [
         (doc_id, start, phrase)
         for doc_id, text in rows

@@ -63,8 +63,9 @@ def test_the_draw_ignores_partitioning_and_treats_repeated_rows_alike(spark):
 
 
 def test_raking_that_has_not_settled_says_so(spark):
+    docs = sized(spark, [("a", "en", 1), ("b", "en", 9)])
     with pytest.warns(UserWarning, match="still moved"):
-        mix_to_targets(sized(spark, [("a", "en", 1), ("b", "en", 9)]), {"source": 0.0}, max_sweeps=1)
+        mix_to_targets(docs, {"source": 0.0}, max_sweeps=1)
 
 
 def test_odd_texts_extra_columns_and_no_rows(spark):
@@ -72,7 +73,8 @@ def test_odd_texts_extra_columns_and_no_rows(spark):
     docs = docs.withColumns({"source": F.lit("a"), "lang": F.lit(None).cast("string")})
     mixed = queries.mix_documents(corpus.with_clashes(docs, "rate", "topic"))
     corpus.assert_clashes_survive(mixed)
-    assert [row.rate > 0 for row in mixed.orderBy("doc_id").collect()] == [1, 0, 0, 0, 1, 1, 1, 1, 1]
+    has_chance = [row.rate > 0 for row in mixed.orderBy("doc_id").collect()]
+    assert has_chance == [1, 0, 0, 0, 1, 1, 1, 1, 1]
     assert mix_to_targets(sized(spark, []), {"source": 0.5}).collect() == []
 
 

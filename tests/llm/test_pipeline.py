@@ -72,7 +72,8 @@ def test_a_run_survives_lost_executors(spark, planted, outputs, monkeypatch, tmp
         write(*arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", lose_and_write)
-    assert_rows(corpus_pipeline.run(spark, planted, str(tmp_path)), rows_of(outputs["token_output"]))
+    result = corpus_pipeline.run(spark, planted, str(tmp_path))
+    assert_rows(result, rows_of(outputs["token_output"]))
     assert read_token_store(spark, str(tmp_path)).count() == outputs["mixing"].count()
 
 

@@ -73,6 +73,6 @@ def test_the_report_agrees_with_sql_and_with_the_labels(spark, medium_data):
     corpus.assert_agrees_with_sql(result, medium_data, queries.QUALITY_VERDICTS_SQL)
     assert "Exchange" not in executed_plan(result)
     labelled = result.join(queries.table(spark, medium_data, "labels"), "doc_id")
-    kept = labelled.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
-    kept = dict(kept.collect())
+    by_label = labelled.where("NOT base_failed").groupBy("quality")
+    kept = dict(by_label.agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.98 and kept[0] < 0.1

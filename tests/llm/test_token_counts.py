@@ -73,4 +73,5 @@ def test_no_rows(spark, model):
 def test_the_report_has_the_counts_of_the_library(spark, medium_data, library):
     rows = corpus.read_rows(medium_data, "documents", "doc_id", "text")
     sizes = [(doc_id, len(text.encode()), len(library.encode(text))) for doc_id, text in rows]
-    assert_rows(queries.token_counts(spark, medium_data), [(*size, size[2] > 4096) for size in sizes])
+    expected = [(*size, size[2] > 4096) for size in sizes]
+    assert_rows(queries.token_counts(spark, medium_data), expected)

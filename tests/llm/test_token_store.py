@@ -13,7 +13,8 @@ from ladderlens.llm.token_files import TokenFile, read_token_store, tokens_at, w
 from tests.helpers import assert_rows, rows_of
 from tests.llm import corpus
 
-FRAGMENTS = [" ", "\n", "\x0b", "\x1c", "\u00a0", "\u0301", "e", "Σ", "İ", "'s", "<|endoftext|>", "1."]
+FRAGMENTS = [" ", "\n", "\x0b", "\x1c", "\u00a0", "\u0301", "e", "Σ", "İ", "'s", "'", "S", "1"]
+FRAGMENTS += [".", ",", "…", "<|endoftext|>", "<|EndOfText|>"]
 
 
 @pytest.fixture(scope="module")

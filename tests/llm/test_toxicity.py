@@ -55,7 +55,8 @@ def test_the_end_of_a_long_text_counts_but_not_the_next_text(spark, model):
 
 def test_odd_texts_repeated_rows_and_extra_columns(spark, model):
     docs = documents(spark, [(None, text) for text in corpus.ODD_TEXTS * 2])
-    corpus.assert_clashes_survive(scored := score_toxicity(corpus.with_clashes(docs, "score"), model))
+    scored = score_toxicity(corpus.with_clashes(docs, "score"), model)
+    corpus.assert_clashes_survive(scored)
     assert_rows(scored.select("score"), [(1 / (1 + math.exp(-model.bias)),)] * docs.count())
 
 

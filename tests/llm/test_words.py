@@ -44,6 +44,6 @@ def test_windows_are_grouped_exactly_even_if_their_hashes_collide(monkeypatch):
 
 
 def test_slices_keep_every_row_whole():
-    texts = ["aaaa", None, "bb", "c" * 30, "", "d"]
-    slices = [part["text"].to_pylist() for part in text_slices([pa.record_batch({"text": texts})], 5)]
+    batch = pa.record_batch({"text": ["aaaa", None, "bb", "c" * 30, "", "d"]})
+    slices = [part["text"].to_pylist() for part in text_slices([batch], 5)]
     assert slices == [["aaaa", None, "bb"], ["c" * 30], ["", "d"]]
