@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ladderlens.functions.usage import comparable
 from ladderlens.graph.links import Graph
 from ladderlens.operators.ranking import best_of
-from ladderlens.sources.scratch import materialize, materialize_measured
+from ladderlens.sources.scratch import Steps, materialize
 
 log = logging.getLogger(__name__)
 
@@ -55,10 +55,12 @@ def _settle(graph: Graph, min_gain: float) -> tuple[DataFrame, float]:
     members = graph.names.withColumns({"community": F.col("entity"), "lot": F.xxhash64("entity")})
     if not graph.n_names:
         return members.select("entity", "community"), 0.0
-    proposed, first = _move(graph, members)
+    # The best members so far are at most two steps behind the latest.
+    steps = Steps(keep=3)
+    proposed, first = _move(graph, members, steps)
     best = first
     for sweep in itertools.count(1):
-        following, modularity = _move(graph, proposed)
+        following, modularity = _move(graph, proposed, steps)
         log.info("modularity %.4f after sweep %d over %d names", modularity, sweep, graph.n_names)
         gain = modularity - best
         if gain > 0:
@@ -68,7 +70,7 @@ def _settle(graph: Graph, min_gain: float) -> tuple[DataFrame, float]:
         proposed = following
 
 
-def _move(graph: Graph, members: DataFrame) -> tuple[DataFrame, float]:
+def _move(graph: Graph, members: DataFrame, steps: Steps) -> tuple[DataFrame, float]:
     """Move names, drawn by lot, to their best community. Also returns the modularity before."""
     # A name's surplus is its tie to a community beyond what the two's sizes would give by chance.
     # Its own size and its tie to itself go wherever it goes, so they are no reason to stay.
@@ -84,7 +86,7 @@ def _move(graph: Graph, members: DataFrame) -> tuple[DataFrame, float]:
     best = F.when(is_alone, F.min(F.when(volume >= size, option))).otherwise(F.min(option))
     may_move = F.pmod("lot", F.lit(100)) < MOVING_PERCENT
     by_name = _options(graph, members).groupBy("entity", "outgoing", "lot")
-    moved, measured = materialize_measured(
+    moved, measured = steps.store_measured(
         by_name.agg(
             F.when(may_move, best["target"]).otherwise(F.first("community")).alias("community"),
             F.sum(F.when(is_home, surplus)).alias("surplus"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ladderlens.graph.links import Graph
-from ladderlens.sources.scratch import cached, materialize_measured
+from ladderlens.sources.scratch import Steps, cached
 
 log = logging.getLogger(__name__)
 
@@ -43,11 +43,12 @@ def _iterate(graph: Graph, shares: DataFrame, damping: float, tolerance: float)
     nothing = F.array().cast("array<double>")
     names = graph.names.withColumns({"results": nothing, "changes": nothing})
     start, stranded = F.lit(1 / graph.n_names), graph.n_dead_ends / graph.n_names
+    steps = Steps()
     for step in range(1, MAX_STEPS + 1):
         base = (1 - damping + damping * stranded) / graph.n_names
         stepped = _step(graph, shares, names.withColumn("start", start), base, damping)
         kept = min(step, RESULTS_BLENDED) if step <= BLENDED_STEPS else 1
-        names, measured = materialize_measured(stepped, **_measures(kept))
+        names, measured = steps.store_measured(stepped, **_measures(kept))
         log.info("step %d changed scores by up to %.1e of themselves", step, measured["change"])
         if measured["change"] <= tolerance:
             score = F.get("results", 0) / measured["totals"][0]

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ladderlens.graph.components import connected_components
 from ladderlens.graph.links import Graph, mutual_pairs
-from ladderlens.operators.joins import salted_join
+from ladderlens.operators.joins import presalted, salted_join
 from ladderlens.operators.ranking import best_first, best_of, top_n_per_group
-from ladderlens.sources.scratch import materialize, materialize_measured
+from ladderlens.sources.scratch import Pile, cached
 
 
 def hops_from(links: DataFrame, start: str) -> DataFrame:
@@ -18,26 +18,25 @@ def hops_from(links: DataFrame, start: str) -> DataFrame:
     ``hops`` is the least number of links, and ``via`` the name one hop nearer that has the
     heaviest link to it.
     """
-    links = materialize(links)
     origin = links.sparkSession.range(1, numPartitions=1).select(
         F.lit(start).alias("entity"),
         F.lit(0).alias("hops"),
         F.lit(None).cast("string").alias("via"),
     )
-    reached = materialize(origin)
+    reached = Pile(origin)
     heaviest = best_of("entity", "weight")
-    for hops in itertools.count(1):
-        frontier = reached.where(F.col("hops") == hops - 1).select("entity")
-        found = (
-            salted_join(links, frontier, ["entity"], spread_by="teammate")
-            .groupBy("teammate")
-            .agg(F.lit(hops).alias("hops"), heaviest.alias("via"))
-            .withColumnRenamed("teammate", "entity")
-            .join(reached, "entity", "left_anti")
-        )
-        reached, measured = materialize_measured(reached.unionByName(found), deepest=F.max("hops"))
-        if measured["deepest"] < hops:
-            return reached
+    with cached(presalted(links, ["entity"], spread_by="teammate")) as arranged:
+        for hops in itertools.count(1):
+            frontier = reached.rows.where(F.col("hops") == hops - 1).select("entity")
+            found = (
+                salted_join(arranged, frontier, ["entity"], spread_by="teammate")
+                .groupBy("teammate")
+                .agg(F.lit(hops).alias("hops"), heaviest.alias("via"))
+                .withColumnRenamed("teammate", "entity")
+                .join(reached.rows, "entity", "left_anti")
+            )
+            if not reached.add(found):
+                return reached.rows
 
 
 def partner_groups(graph: Graph, favourites: int = 10) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import deque
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ladderlens.sources.storage import Location, TemporaryFolder, escape_glob
 
@@ -70,6 +71,21 @@ class Steps:
         return stored, observation.get
 
 
+class Pile:
+    """Stored ``rows`` that an iteration adds to, without writing the earlier ones again."""
+
+    def __init__(self, first: DataFrame):
+        self._folder = scratch_folder(first.sparkSession, "pile")
+        self.add(first)
+
+    def add(self, rows: DataFrame) -> int:
+        """Store more rows and count them."""
+        counted = Observation()
+        rows.observe(counted, F.count("*").alias("n")).write.mode("append").parquet(self._folder)
+        self.rows = rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(self._folder))
+        return counted.get["n"]
+
+
 @contextlib.contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for a block. Their lineage stays, so lost ones are recomputed."""
