@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 TEAMS_PER_BATTLE = 2
 COMPARED_DECIMALS = 9
+LEAST_MAGNITUDE, GREATEST_MAGNITUDE = -32, 8
 
 
 def usage_ratio(raw_count: Column | str, battles: Column | str) -> Column:
@@ -29,3 +30,13 @@ def comparable(measure: Column | str) -> Column:
     lets equal values tie, so that a ranking is the same on every run.
     """
     return F.round(measure, COMPARED_DECIMALS)
+
+
+def magnitude(measure: Column) -> Column:
+    """A measure's power of two, held within fixed limits. Null and 0 have the least.
+
+    Joining on it, for all magnitudes from a bound up, finds the rows above the bound without
+    meeting the many far below.
+    """
+    power = F.greatest(F.floor(F.log2(measure)), F.lit(LEAST_MAGNITUDE))
+    return F.least(power, F.lit(GREATEST_MAGNITUDE)).cast("int")

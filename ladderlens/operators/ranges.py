@@ -1,29 +1,36 @@
-"""Every entity's usage within each of many ranges of periods, by equality joins alone.
+"""The most used entities within each of many ranges of periods, by equality joins alone.
 
 The periods are numbered in text order, which turns a range into an interval of numbers. Usage is
 summed for aligned blocks of 1, 2, 4... periods, and any interval is the union of a few such
 blocks. Unlike differences of running totals, adding up blocks loses no precision.
+
+An interval's usage is not worked out for every entity. The leaders of its blocks show what usage
+its ranking reaches at least. A mean never exceeds the best of its parts, so only entities that
+reach this floor in some block can be in the ranking.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ladderlens.operators.joins import lookup_join, salted_join
-from ladderlens.operators.ranking import running_total
-from ladderlens.operators.usage import pooled_usage_pct, ratio_sums
+from ladderlens.functions.usage import GREATEST_MAGNITUDE, magnitude
+from ladderlens.operators.joins import Lookup, salted_join
+from ladderlens.operators.questions import first_rows, rank_to_depth
+from ladderlens.operators.ranking import early_cut_limit, running_total, top_n_per_group
+from ladderlens.operators.usage import most_used_first, pooled_usage_pct, ratio_sums
 from ladderlens.session import parallelism
 from ladderlens.sources.scratch import materialize, materialize_measured
 
 # How labels with equal text are ordered, so that both bounds include a period of that text.
 _START, _PERIOD, _END = 0, 1, 2
 
+_INTERVAL = ["low", "high"]
+_BLOCK = ["level", "block"]
+# Lowers every floor by far more than rounding and ties can raise it.
+_MARGIN = 1e-6
 
-def usage_in_ranges(facts: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Resolve the requests' ``start_period`` and ``end_period``, of which null ones are open.
 
-    Returns the requests that cover any period, with their interval from ``low`` up to but not
-    including ``high``, and the ``usage_pct`` per distinct interval and entity that has facts there.
-    """
+def rank_in_ranges(facts: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request's ``top_n`` entities from ``start_period`` to ``end_period``, open if null."""
     sums = materialize(facts.groupBy("entity", "period").agg(*ratio_sums()))
     labels, size = materialize_measured(_count_periods(sums, requests), periods=F.max("counted"))
     n_periods = size["periods"] or 0
@@ -33,22 +40,59 @@ def usage_in_ranges(facts: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     numbers = labels.where(F.col("role") == _PERIOD).select(
         F.col("label").alias("period"), (F.col("counted") - 1).alias("number")
     )
-    # An entity has one row per period. With those in one task and the pieces broadcast, its many
-    # blocks and intervals are summed without another shuffle.
-    blocks = (
+    # An entity has one row per period. With those in one task, its blocks need no other shuffle.
+    blocks = materialize(
         salted_join(sums, numbers, ["period"], spread_by="entity")
         .repartition(parallelism(facts.sparkSession), "entity")
         .withColumn("level", levels)
         .groupBy("entity", "level", F.expr("shiftright(number, level)").alias("block"))
-        .agg(F.sum("ratio_sum").alias("ratio_sum"), F.sum("n_ratios").alias("n_ratios"))
-    )
-    pieces = _cover(located.select("low", "high").distinct().withColumn("level", levels))
-    usage = (
-        lookup_join(blocks, pieces, ["level", "block"], spread_by="entity")
-        .groupBy("low", "high", "entity")
-        .agg(pooled_usage_pct().alias("usage_pct"))
+        .agg(
+            F.sum("ratio_sum").alias("ratio_sum"),
+            F.sum("n_ratios").alias("n_ratios"),
+            pooled_usage_pct().alias("usage_pct"),
+        )
     )
-    return located, usage
+    intervals = located.groupBy(*_INTERVAL).agg(F.max("top_n").alias("depth"))
+
+    def cover(rows: DataFrame) -> DataFrame:
+        return _cover(rows.withColumn("level", levels))
+
+    def usage_of(chosen: DataFrame) -> DataFrame:
+        key = [*_INTERVAL, "depth", "entity"]
+        parts = cover(chosen.select(*key).distinct()).join(blocks, [*_BLOCK, "entity"])
+        return parts.groupBy(*key).agg(pooled_usage_pct().alias("usage_pct"))
+
+    floors = _floors(usage_of(_block_leaders(blocks, cover(intervals))))
+    contenders = _contenders(blocks, cover(intervals.join(floors, _INTERVAL, "left")))
+    ranked = rank_to_depth(usage_of(contenders), _INTERVAL, most_used_first())
+    return first_rows(located, ranked, _INTERVAL)
+
+
+def _block_leaders(blocks: DataFrame, pieces: DataFrame) -> DataFrame:
+    """As many leaders of each block as its interval's ranking is deep, unless that is very deep."""
+    deepest = early_cut_limit(blocks.sparkSession)
+    leaders = top_n_per_group(blocks, _BLOCK, most_used_first(), deepest)
+    as_requests = {"top_n": F.col("depth"), "request_id": F.xxhash64(*_INTERVAL)}
+    asking = pieces.where(F.col("depth") <= deepest).withColumns(as_requests)
+    return first_rows(asking, leaders, _BLOCK)
+
+
+def _floors(usage: DataFrame) -> DataFrame:
+    """Just below the usage of the last entity that each ranking would take of these."""
+    deepest = early_cut_limit(usage.sparkSession)
+    last = top_n_per_group(usage, _INTERVAL, most_used_first(), deepest).where("rank = depth")
+    floor = F.col("usage_pct") - _MARGIN * (1 + F.abs("usage_pct"))
+    return last.select(*_INTERVAL, floor.alias("floor"))
+
+
+def _contenders(blocks: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The entities that reach an interval's floor in one of its blocks, or all if it has none."""
+    floor, usage = F.col("floor"), F.col("usage_pct")
+    from_floor_up = F.explode(F.sequence(magnitude(floor), F.lit(GREATEST_MAGNITUDE)))
+    searches = Lookup(pieces.withColumn("magnitude", from_floor_up))
+    blocks = blocks.withColumn("magnitude", magnitude(usage))
+    met = searches.join_to(blocks, [*_BLOCK, "magnitude"], spread_by="entity")
+    return met.where(floor.isNull() | (usage >= floor))
 
 
 def _count_periods(sums: DataFrame, requests: DataFrame) -> DataFrame:

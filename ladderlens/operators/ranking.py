@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ladderlens.sources.scratch import materialize
@@ -32,14 +32,18 @@ def top_n_per_group(rows: DataFrame, group: Sequence[str], order: Order, n: int)
     Up to a configured ``n``, Spark cuts every group to ``n`` rows in each task before it shuffles.
     Beyond that it would send whole groups to single tasks, so they are numbered in slices.
     """
-    cut_early = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if n <= cut_early:
+    if n <= early_cut_limit(rows.sparkSession):
         window = Window.partitionBy(*group).orderBy(*order)
         return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= n)
     leading = number_rows(rows, group, order, "rank").where(F.col("rank") <= n)
     return leading.withColumn("rank", F.col("rank").cast("int"))
 
 
+def early_cut_limit(spark: SparkSession) -> int:
+    """The most rows per group to which Spark cuts a ranking before it shuffles."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1, however large the group."""
     return running_total(rows, group, order, F.lit(1), name)

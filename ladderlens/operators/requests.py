@@ -7,7 +7,7 @@ handed out to the requests through a salted join.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ladderlens.functions.names import normalize_name
@@ -15,14 +15,14 @@ from ladderlens.functions.periods import period_to_month
 from ladderlens.operators.attributes import (
     REPORTED_ATTRIBUTES,
     heaviest_first,
-    move_histories,
+    summed_weight,
     totals_per_entity,
 )
 from ladderlens.operators.joins import fits_broadcast, salted_join
-from ladderlens.operators.ranges import usage_in_ranges
-from ladderlens.operators.ranking import Order, top_n_per_group
+from ladderlens.operators.questions import first_rows, rank_to_depth
+from ladderlens.operators.ranges import rank_in_ranges
 from ladderlens.operators.selection import unnest
-from ladderlens.operators.usage import mean_usage_pct, most_used_first
+from ladderlens.operators.usage import mean_usage_pct
 
 # What a request means where it leaves an argument out.
 DEFAULT_TOP_ATTRIBUTES = 10
@@ -45,10 +45,10 @@ def resolve_move_names(requests: DataFrame, facts: DataFrame) -> DataFrame:
 
 def answer_move_histories(requests: DataFrame, facts: DataFrame) -> DataFrame:
     """For each ``move_history`` request, the move's weight in every period that has it."""
-    answers = salted_join(
-        _move_requests(requests), move_histories(facts), ["move"], spread_by="request_id"
-    )
-    return answers.select("request_id", "period", "total_weight")
+    asked = _move_requests(requests)
+    entries = _asked_for(asked, unnest(facts, "moves"), "move")
+    histories = entries.groupBy("move", "period").agg(summed_weight())
+    return _hand_out(asked, histories, "move").select("request_id", "period", "total_weight")
 
 
 def answer_usage_trends(requests: DataFrame, facts: DataFrame) -> DataFrame:
@@ -60,12 +60,13 @@ def answer_usage_trends(requests: DataFrame, facts: DataFrame) -> DataFrame:
         F.explode(F.array_distinct("entities")).alias("entity"),
     )
     usage = (
-        facts.groupBy("entity", "period")
+        _asked_for(asked, facts, "entity")
+        .groupBy("entity", "period")
         .agg(mean_usage_pct())
         .withColumn("month", period_to_month("period"))
     )
     return (
-        salted_join(asked, usage, ["entity"], spread_by="request_id")
+        _hand_out(asked, usage, "entity")
         .where(F.col("period").between(F.col("start"), F.col("end")))
         .select("request_id", "entity", "period", "month", "usage_pct")
     )
@@ -77,12 +78,10 @@ def answer_attribute_rankings(requests: DataFrame, facts: DataFrame) -> DataFram
     asked = _ranking_requests(requests, REPORTED_ATTRIBUTES, DEFAULT_TOP_ATTRIBUTES).select(
         "request_id", "top_n", F.col("subject").alias("entity"), F.col("kind").alias("attribute")
     )
-    subjects = asked.select("entity").distinct()
-    if fits_broadcast(subjects):
-        facts = facts.join(F.broadcast(subjects), "entity", "left_semi")
-    totals = totals_per_entity(facts, REPORTED_ATTRIBUTES)
-    wanted = salted_join(totals, asked.select(*question).distinct(), question, spread_by="name")
-    answers = _hand_out_rankings(asked, wanted, question, heaviest_first())
+    totals = totals_per_entity(_asked_for(asked, facts, "entity"), REPORTED_ATTRIBUTES)
+    depths = asked.groupBy(*question).agg(F.max("top_n").alias("depth"))
+    wanted = salted_join(totals, depths, question, spread_by="name")
+    answers = first_rows(asked, rank_to_depth(wanted, question, heaviest_first()), question)
     return answers.select("request_id", "rank", "name", "total_weight")
 
 
@@ -91,9 +90,7 @@ def answer_usage_rankings(requests: DataFrame, facts: DataFrame) -> DataFrame:
     asked = _ranking_requests(requests, ["top_usage"], DEFAULT_TOP_ENTITIES).select(
         "request_id", "top_n", "start_period", "end_period"
     )
-    located, usage = usage_in_ranges(facts, asked)
-    answers = _hand_out_rankings(located, usage, ["low", "high"], most_used_first())
-    return answers.select("request_id", "rank", "entity", "usage_pct")
+    return rank_in_ranges(facts, asked).select("request_id", "rank", "entity", "usage_pct")
 
 
 def _move_requests(requests: DataFrame) -> DataFrame:
@@ -106,21 +103,13 @@ def _ranking_requests(requests: DataFrame, kinds: Sequence[str], default_n: int)
     return asked.where(F.col("top_n") > 0)
 
 
-def _hand_out_rankings(
-    asked: DataFrame, candidates: DataFrame, question: Sequence[str], order: Order
-) -> DataFrame:
-    """Rank each question's candidates once, and give every request its first ``top_n``.
-
-    Ranks are joined in pages that double in size. A request therefore meets at most twice the
-    rows it wants, even if another one wants the same ranking a million rows deep.
-    """
-    deepest = asked.agg(F.max("top_n")).first()[0] or 1
-    ranked = top_n_per_group(candidates, question, order, deepest)
-    pages = asked.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of("top_n"))))
-    paged = ranked.withColumn("page", _page_of("rank"))
-    answers = salted_join(pages, paged, [*question, "page"], spread_by="request_id")
-    return answers.where(F.col("rank") <= F.col("top_n"))
+def _asked_for(asked: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose key nobody asks for while they are scanned, if the keys are that few."""
+    keys = asked.select(key).distinct()
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
 
 
-def _page_of(rank: str) -> Column:
-    return F.floor(F.log2(rank)).cast("int")
+def _hand_out(asked: DataFrame, answers: DataFrame, key: str) -> DataFrame:
+    """Give every request the rows of its key. Only those that are asked for get repeated."""
+    wanted = salted_join(answers, asked.select(key).distinct(), [key], spread_by="period")
+    return salted_join(asked, wanted, [key], spread_by="request_id")

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ladderlens.operators import questions
 from ladderlens.operators.joins import lookup_join, presalted, salted_join
 from ladderlens.operators.ranking import best_first, running_total, top_n_per_group
 from ladderlens.operators.requests import answer_usage_rankings
@@ -121,3 +122,38 @@ def test_every_possible_range_of_periods_is_answered_exactly(spark, n_periods):
         inside = [ratio for period, ratio in ratios.items() if start <= period <= end]
         expected.append((index, 1, "A", sum(inside) / len(inside) * 50))
     assert_rows(answer_usage_rankings(frame(spark, "report_requests", requests), facts), expected)
+
+
+def usage_requests(spark, *wishes):
+    rows = [
+        {"request_id": index, "kind": "top_usage", "start_period": start, "top_n": n}
+        for index, (start, n) in enumerate(wishes)
+    ]
+    return frame(spark, "report_requests", rows)
+
+
+def test_a_request_for_everything_costs_the_others_nothing(spark, monkeypatch):
+    ranked = {}
+
+    def count_and_rank(rows, group, order, n):
+        ranked[n] = rows.count()
+        return top_n_per_group(rows, group, order, n)
+
+    monkeypatch.setattr(questions, "top_n_per_group", count_and_rank)
+    periods = ["2024-01", "2024-02", "2024-03"]
+    rows = [fact(f"E{i}", period, usage_ratio=i / 1000) for i in range(1500) for period in periods]
+    requests = usage_requests(spark, (None, 3), ("2024-02", 2**31 - 1))
+    answers = answer_usage_rankings(requests, facts_of(spark, *rows))
+    assert_rows(answers.groupBy("request_id").count(), [(0, 3), (1, 1500)])
+    assert ranked == {questions.SHALLOW: 3, questions.BOTTOMLESS: 1500}
+
+
+def test_an_entity_that_leads_no_block_can_still_lead_the_range(spark):
+    ratios = {"Early": [0.9, 0.9, 0.0], "Late": [0.0, 0.0, 0.9], "Steady": [0.7, 0.7, 0.7]}
+    rows = [
+        fact(entity, f"2024-0{month}", usage_ratio=ratio)
+        for entity, own in ratios.items()
+        for month, ratio in enumerate(own, 1)
+    ]
+    answers = answer_usage_rankings(usage_requests(spark, (None, 1)), facts_of(spark, *rows))
+    assert_rows(answers, [(0, 1, "Steady", 35.0)])
