@@ -16,9 +16,9 @@ from ladderlens.sources.scratch import materialize
 
 def audit(facts: DataFrame) -> DataFrame:
     """For each kind of fault, the number of rows and of files that have it, zeros included."""
-    faults = _faults_within_rows(facts)
-    for more in (_repeated_keys(facts), _unlisted_teammates(facts)):
-        faults = faults.unionByName(more, allowMissingColumns=True)
+    listed = materialize(_faults_per_listing(facts))
+    unlisted = _unlisted_teammates(facts, listed.select("source_file", "entity"))
+    faults = listed.drop("entity").unionByName(unlisted, allowMissingColumns=True)
     checks = faults.drop("source_file").columns
     per_file = faults.groupBy("source_file").agg(*(F.sum(name).alias(name) for name in checks))
     findings = [
@@ -32,48 +32,36 @@ def audit(facts: DataFrame) -> DataFrame:
     return per_file.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
-def _faults_within_rows(facts: DataFrame) -> DataFrame:
-    """Each row's file, and a 1 for every fault that shows without a look at other rows."""
+def _faults_per_listing(facts: DataFrame) -> DataFrame:
+    """Per file and entity, the rows with each fault that shows without a look at other entities."""
     ratio = F.col("usage_ratio")
-    # Nulls sort first. Unlike a search with a lambda, sorting stays within generated code.
-    least_weight = F.get(F.sort_array(all_weights()), 0)
     checks = {
         "bad_period": ~is_month("period"),
         "empty_entity": F.col("entity") == "",
         "null_count": F.col("raw_count").isNull(),
         "bad_ratio": ratio.isNull() | ~ratio.between(0, TEAMS_PER_BATTLE),
         "empty_key": F.greatest(*(F.map_contains_key(name, "") for name in MAP_COLUMNS)),
-        "null_weight": (n_entries() > 0) & least_weight.isNull(),
+        "null_weight": F.size(F.array_compact(all_weights())) < n_entries(),
         "negative_weight": F.array_min(all_weights()) < 0,
     }
-    return facts.select("source_file", *(checks[name].cast("int").alias(name) for name in checks))
-
-
-def _repeated_keys(facts: DataFrame) -> DataFrame:
-    """Counts, by file, of the rows that share their entity with another row of that file."""
-    counts = facts.groupBy("source_file", "entity").agg(F.count("*").alias("repeated_key"))
-    return counts.where(F.col("repeated_key") > 1).drop("entity")
+    return facts.groupBy("source_file", "entity").agg(
+        *(F.count_if(fails).alias(name) for name, fails in checks.items()),
+        F.when(F.count("*") > 1, F.count("*")).alias("repeated_key"),
+    )
 
 
-def _unlisted_teammates(facts: DataFrame) -> DataFrame:
+def _unlisted_teammates(facts: DataFrame, listed: DataFrame) -> DataFrame:
     """Counts, by file, of the rows that name a teammate without a row in that file.
 
     Rows have no id. Those of a file that name the same teammates pass or fail together, so they
-    are counted as a group, which is recognised by two hashes of the names with 96 bits in all.
+    are recognised by two hashes of the names with 96 bits in all, and counted by any one name.
     """
-    group = ["source_file", "long_hash", "short_hash", "count"]
-    mentions = (
-        facts.groupBy("source_file", F.map_keys("teammates").alias("names"))
-        .count()
-        .withColumns({"long_hash": F.xxhash64("names"), "short_hash": F.hash("names")})
-        .select(*group, F.explode("names").alias("entity"))
-    )
-    listed = facts.select("source_file", "entity").distinct()
-    unlisted = salted_join(
-        mentions, listed, ["source_file", "entity"], "left_anti", spread_by="long_hash", salts=2
-    )
-    groups = unlisted.select(*group).distinct()
-    return groups.select("source_file", F.col("count").alias("unlisted_teammate"))
+    names, group = F.map_keys("teammates"), ["source_file", "long_hash", "short_hash"]
+    hashed = facts.withColumns({"long_hash": F.xxhash64(names), "short_hash": F.hash(names)})
+    mentions = hashed.select(*group, F.explode(names).alias("entity"))
+    unlisted = mentions.join(listed, ["source_file", "entity"], "left_anti")
+    per_name = unlisted.groupBy(*group, "entity").count()
+    return per_name.groupBy(*group).agg(F.max("count").alias("unlisted_teammate")).drop(*group[1:])
 
 
 def ladder_month_gaps(facts: DataFrame) -> DataFrame:
@@ -98,7 +86,8 @@ def collapse_copies(facts: DataFrame) -> DataFrame:
     Maps are compared by their entries, in whatever order they are stored. That is costly, and only
     a file that repeats an entity can hold copies. So while those files are few, the others pass by.
     """
-    suspects = materialize(_repeated_keys(facts).select("source_file").distinct())
+    repeats = facts.groupBy("source_file", "entity").count().where("count > 1")
+    suspects = materialize(repeats.select("source_file").distinct())
     if not fits_broadcast(suspects):
         return _count_copies(facts)
     single = facts.join(F.broadcast(suspects), "source_file", "left_anti")

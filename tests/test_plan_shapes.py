@@ -90,3 +90,14 @@ def test_joins_are_on_equal_keys_and_force_no_broadcast(spark, small_data, confi
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = executed_plan(QUERIES[name](spark, small_data))
     assert not re.search("Broadcast|Cartesian|BatchEvalPython", plan)
+
+
+@pytest.mark.parametrize("name", ["requested_move_histories", "requested_usage_trends"])
+def test_only_requested_keys_are_aggregated(spark, small_data, name):
+    plan = executed_plan(QUERIES[name](spark, small_data))
+    assert re.search(r"partial_(sum|avg).*\n(.*Project.*\n)?.*BroadcastHashJoin.*LeftSemi", plan)
+
+
+def test_the_audit_groups_by_file_and_entity_once(spark, small_data):
+    result = QUERIES["fact_quality_audit"](spark, small_data)
+    assert not re.search(r"keys=\[source_file#\d+, entity#\d+\]", executed_plan(result))
