@@ -10,60 +10,58 @@ from pyspark.sql import functions as F
 from ladderlens.operators.trends import in_month_before, monthly_usage
 from ladderlens.sources.scratch import materialize_measured
 
-MONTHS_REMEMBERED = 24
 FAST_DECAY = 0.5
 SLOW_DECAY = 0.9
-MIN_EXAMPLES = 30
-# A percentage above this comes from a damaged file and would dominate the fit.
-MAX_PLAUSIBLE_PCT = 100.0
 
 
-def forecast_usage(facts: DataFrame, test_from: str) -> DataFrame:
+def forecast_usage(facts: DataFrame, test_from: str, robust_from: float = 100.0) -> DataFrame:
     """Learn from the months before ``test_from`` and predict each later month from its past.
 
     A month's mean is noisy, the more so the fewer snapshots lie behind it. A linear model learns
     how far to move from last month's value towards a short and a long average, and how to discount
-    thin evidence. With too few examples to learn from, the forecast is last month's value.
+    thin evidence. Without any example to learn from, the forecast is last month's value.
+
+    Every example counts. If its percentages exceed ``robust_from``, as those of a damaged file may,
+    its error is measured relative to them, so that it weighs no more than a large sound one.
 
     Returns ``previous_pct``, ``actual_pct`` and ``predicted_pct`` per entity and tested period.
     """
     features = _features()
     is_past = F.col("period") < test_from
-    is_example = is_past & (F.greatest("usage_pct", "previous_pct") <= MAX_PLAUSIBLE_PCT)
     rows, measured = materialize_measured(
         _with_history(monthly_usage(facts)).withColumns(features).drop("history"),
-        n_examples=F.count_if(is_example),
+        n_examples=F.count_if(is_past),
     )
     rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
     tested = rows.where(~is_past)
-    if measured["n_examples"] >= MIN_EXAMPLES:
-        examples = rows.where(is_example).withColumn("label", F.col("usage_pct") - F.col("level"))
-        model = LinearRegression(solver="normal", regParam=1e-3, predictionCol="step").fit(examples)
-        tested = model.transform(tested)
+    if measured["n_examples"]:
+        size = F.greatest(F.lit(robust_from), *map(F.abs, ["usage_pct", *features]))
+        examples = rows.where(is_past).withColumns(
+            {"label": F.col("usage_pct") - F.col("level"), "weight": (robust_from / size) ** 2}
+        )
+        learner = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
+        tested = learner.fit(examples).transform(tested)
     else:
-        tested = tested.withColumn("step", F.lit(0.0))
+        tested = tested.withColumn("prediction", F.lit(0.0))
     return tested.select(
         "entity",
         "period",
         "previous_pct",
         F.col("usage_pct").alias("actual_pct"),
-        _plausible(F.col("level") + F.col("step")).alias("predicted_pct"),
+        F.greatest(F.col("level") + F.col("prediction"), F.lit(0.0)).alias("predicted_pct"),
     )
 
 
-def _plausible(pct: Column) -> Column:
-    return F.greatest(F.lit(0.0), F.least(pct, F.lit(MAX_PLAUSIBLE_PCT)))
-
-
 def _with_history(usage: DataFrame) -> DataFrame:
-    """The months that follow on another, each with the entity's recent months before it."""
-    recent = Window.partitionBy("entity").orderBy("month").rangeBetween(-MONTHS_REMEMBERED, -1)
-    month = F.struct("month", "n_ratios", _plausible(F.col("usage_pct")).alias("pct"))
+    """The months that follow on another, each with all the entity's months before it."""
+    by_month = Window.partitionBy("entity").orderBy("month")
+    month = F.struct("month", "n_ratios", F.col("usage_pct").alias("pct"))
+    history = F.collect_list(month).over(by_month.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        usage.withColumn("history", F.collect_list(month).over(recent))
+        usage.withColumn("history", history)
         .withColumn("previous_pct", in_month_before("usage_pct"))
         .where(F.col("previous_pct").isNotNull())
-        .withColumn("level", _plausible(F.col("previous_pct")))
+        .withColumn("level", F.col("previous_pct"))
     )
 
 

@@ -15,13 +15,14 @@ from ladderlens.operators.moves import move_weights
 from ladderlens.operators.ranking import number_rows
 from ladderlens.sources.scratch import cached, materialize, materialize_measured
 
-MAX_ITERATIONS = 100
 
-
-def moveset_clusters(facts: DataFrame, k: int = 8, attempts: int = 3) -> DataFrame:
+def moveset_clusters(
+    facts: DataFrame, k: int = 8, attempts: int = 3, max_iterations: int = 1000
+) -> DataFrame:
     """Cluster the entities' move vectors by k-means, keeping the best of several ``attempts``.
 
     Returns each entity's ``n_moves``, its ``cluster`` and its ``distance`` to the cluster's mean.
+    Fails if the best attempt has not settled before ``max_iterations``.
     """
     weights = materialize(move_weights(facts))
     numbers = number_rows(weights.select("move").distinct(), [], ["move"], "number")
@@ -34,16 +35,19 @@ def moveset_clusters(facts: DataFrame, k: int = 8, attempts: int = 3) -> DataFra
         return _with_distances(vectors.withColumn("cluster", F.lit(0)))
 
     with cached(vectors.withColumn("features", _sparse_vector(measured["n_moves"]))) as points:
-        members = materialize(_best_model(points, k, attempts).transform(points).drop("features"))
+        model = _best_model(points, k, attempts, max_iterations)
+        if model.summary.numIter >= max_iterations:
+            raise RuntimeError(f"the clusters did not settle within {max_iterations} iterations")
+        members = materialize(model.transform(points).drop("features"))
     return _with_distances(members)
 
 
-def _best_model(points: DataFrame, k: int, attempts: int) -> KMeansModel:
+def _best_model(points: DataFrame, k: int, attempts: int, max_iterations: int) -> KMeansModel:
     """Fit from several random starts side by side, because each is a chain of short jobs."""
 
     @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, maxIter=MAX_ITERATIONS, seed=seed, predictionCol="cluster").fit(points)
+        return KMeans(k=k, maxIter=max_iterations, seed=seed, predictionCol="cluster").fit(points)
 
     with ThreadPoolExecutor(attempts) as pool:
         return min(pool.map(fit, range(attempts)), key=lambda model: model.summary.trainingCost)

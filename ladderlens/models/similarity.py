@@ -1,16 +1,16 @@
 """Each entity's exact nearest neighbours by the cosine of their move vectors.
 
 Nearly all entities share the most popular move, so joining on moves would pair everyone with
-everyone. The search instead runs twice over *cells*, each of which holds the entities that give
-one move about the same weight:
+everyone. Instead:
 
-1. An entity is compared with a limited number of those that have the same heaviest move. The last
-   of its best matches there is a similarity that its true neighbours must reach.
-2. That similarity proves that a neighbour has to weigh one of the entity's heaviest moves highly
-   (see :func:`_cells_to_search`). Only those cells are searched.
+1. Of equal vectors, only as many are kept as can be somebody's neighbours.
+2. The vectors are sorted by their heaviest moves and cut into *blocks*. The last of an entity's
+   best matches in the blocks around it is a similarity that its true neighbours must reach.
+3. Blocks are gathered into ever larger nodes, each of which knows its greatest weight per move. An
+   entity descends only into the nodes that could hold a vector as similar as that.
+4. It is compared with the *tiles* that remain, which are a block's vectors of one heaviest move.
 
-A cell is cut into tiles of bounded size, however popular its move. A task multiplies one tile's
-vectors as matrices and passes on only each entity's best matches.
+No two entities are compared twice, and a task passes on only each entity's best matches.
 """
 
 import pyarrow as pa
@@ -22,109 +22,123 @@ from ladderlens.models import tiles
 from ladderlens.models.movesets import unit_vectors
 from ladderlens.operators.joins import salted_join
 from ladderlens.operators.moves import move_weights
-from ladderlens.operators.ranking import best_first, top_n_per_group
-from ladderlens.sources.scratch import materialize
+from ladderlens.operators.ranking import best_first, number_rows, top_n_per_group
+from ladderlens.sources.scratch import materialize, materialize_measured
 
-TILE_SIZE = 2048
-WEIGHT_BANDS = 5
+TILE_SIZE = 64
+BRANCHES = 32
+SEEKERS_AT_ONCE = 4096
 
+_SORTED_BY_MOVES = 4
 # Widens every bound by far more than rounding can narrow it.
 _MARGIN = 1e-6
-_CELL = ["move", "band"]
 
 
 def similar_movesets(facts: DataFrame, n: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
     """For every entity, the ``n`` most similar others among those that share a move with it."""
-    vectors = materialize(unit_vectors(move_weights(facts)))
-    searches = materialize(_cells_to_search(vectors, _similarity_to_reach(vectors, n, tile_size)))
-    residents = _entries(vectors).withColumn("band", _band(F.col("weight")))
-    # Counting leaves the vectors out, and only the cells that someone searches are kept.
-    grid = materialize(
-        _count_tiles(searches, _CELL, tile_size, "tile_rows").join(
-            _count_tiles(residents, _CELL, tile_size, "tile_columns"), _CELL
-        )
-    )
-    seekers = _place(searches, grid, vectors, own="tile_rows", every="tile_columns")
-    candidates = _place(residents, grid, vectors, own="tile_columns", every="tile_rows")
-    matches = _best_matches(seekers, candidates, [*_CELL, "tile_rows", "tile_columns"], n)
-    distinct = matches.groupBy("entity", "neighbour").agg(F.max("similarity").alias("similarity"))
-    nearest_first = best_first(comparable("similarity"), "neighbour")
-    best = top_n_per_group(distinct, ["entity"], nearest_first, n)
-    return best.select("entity", "rank", "neighbour", "similarity")
-
-
-def _similarity_to_reach(vectors: DataFrame, n: int, tile_size: int) -> DataFrame:
-    """A lower bound, ``to_reach``, on the similarity of the ``n``-th neighbour, if found."""
-    heaviest = F.array_max(F.arrays_zip("weights", "moves"))["moves"]
-    grouped = vectors.withColumn("move", heaviest)
-    counts = _count_tiles(grouped, ["move"], tile_size, "tile")
-    tiled = salted_join(grouped, counts, ["move"], spread_by="entity").withColumn(
-        "tile", F.pmod(F.xxhash64("entity"), F.col("tile"))
-    )
+    shape = F.unhex(F.sha2(F.to_json(F.struct("moves", "weights")), 256))
+    vectors = materialize(unit_vectors(move_weights(facts)).withColumn("shape", shape))
+    kept = top_n_per_group(vectors, ["shape"], ["entity"], n + 1).withColumnRenamed("rank", "twin")
+    placed, measured = materialize_measured(_in_blocks(kept, tile_size, n), last=F.max("block"))
+
+    at_home = placed.withColumn("block", F.explode("homes"))
+    near = materialize(_nearest(_best_matches(at_home, placed, ["block"], n), n))
+    visits = _tiles_to_search(placed, _heads(placed, near, n), measured["last"] or 0)
+    best = _nearest(near.drop("rank").union(_search(materialize(visits), placed, n)), n)
+
+    # A twin that was left out has the neighbours of the last one kept, since ties go by name.
+    last_kept = placed.where(F.col("twin") > n).select("shape", F.col("entity").alias("last"))
+    models = salted_join(vectors, last_kept, ["shape"], "left", spread_by="entity")
+    models = models.select("entity", F.least("entity", "last").alias("model"))
+    best = best.withColumnRenamed("entity", "model")
+    handed_out = salted_join(models, best, ["model"], spread_by="entity")
+    return handed_out.select("entity", "rank", "neighbour", "similarity")
+
+
+def _in_blocks(vectors: DataFrame, size: int, n: int) -> DataFrame:
+    """Add the ``lead`` move, the ``block``, and as ``homes`` the blocks within ``n`` places."""
+    heaviest_first = F.sort_array(F.arrays_zip("weights", "moves"), asc=False)["moves"]
+    keyed = vectors.withColumn("leads", F.slice(heaviest_first, 1, _SORTED_BY_MOVES))
+    numbered = number_rows(keyed, [], ["leads", F.array_max("weights"), "entity"], "number")
+    before, block, after = (F.floor((F.col("number") - 1 + step) / size) for step in (-n, 0, n))
+    place = {"lead": F.get("leads", 0), "block": block, "homes": F.sequence(before, after)}
+    return numbered.withColumns(place).drop("leads", "number")
+
+
+def _heads(placed: DataFrame, near: DataFrame, n: int) -> DataFrame:
+    """Each entity's heaviest entries, so many that a neighbour has to share one of their moves.
+
+    A unit vector as similar as s lies at a squared distance of 2 - 2s. So that is the most by which
+    a neighbour's squared shortfalls on these moves can add up, out of all their squared weights.
+    What remains of those is ``to_cover``.
+    """
+    bounds = near.where(F.col("rank") == n).select("entity", F.col("similarity").alias("reach"))
+    to_reach = F.zeroifnull("reach") - _MARGIN
+    square, entity = F.col("weight") ** 2, Window.partitionBy("entity")
+    rest = F.sqrt(F.sum(square).over(entity.orderBy("weight", "move")))
     return (
-        _best_matches(tiled, tiled, ["move", "tile"], n)
-        .groupBy("entity")
-        .agg(F.when(F.count("*") == n, F.min("similarity")).alias("to_reach"))
+        _entries(placed.join(bounds, "entity", "left"), "entity", "reach")
+        .withColumn("rest", rest)
+        # A rest below the whole similarity would do. A longer head gives tighter bounds.
+        .where(F.col("rest") >= to_reach / 4)
+        .withColumn("to_cover", F.sum(square).over(entity) - (2 - 2 * to_reach))
+        .select("entity", "move", "weight", "to_cover")
     )
 
 
-def _cells_to_search(vectors: DataFrame, bounds: DataFrame) -> DataFrame:
-    """For each entity, cells that together hold every vector as similar as ``to_reach``.
-
-    Let h be the entity's vector x with all but its heaviest moves set to 0. The angle between x
-    and h is acos(|h|), and a neighbour y lies within acos(to_reach) of x. So the product of h and
-    y is at least |h| times the cosine of the two angles' sum, and y gives one of h's moves at
-    least that product divided by the sum of h's weights. That is the ``floor``.
+def _tiles_to_search(placed: DataFrame, heads: DataFrame, last_block: int) -> DataFrame:
+    """For each entity, tiles of ``block`` and ``lead`` that together hold all its neighbours."""
+    entries, weight = _entries(placed, "block", "lead"), F.col("weight")
+    covered = F.sum(weight**2 - F.greatest(weight - F.col("greatest"), F.lit(0.0)) ** 2)
+
+    def node(blocks: int) -> Column:
+        return F.floor(F.col("block") / blocks)
+
+    def descend(arrived: DataFrame, blocks: int, **child: Column) -> DataFrame:
+        """From the ``node`` of so many blocks to those of its children that are worth a visit."""
+        keys = (column.alias(name) for name, column in {"node": node(blocks), **child}.items())
+        limits = entries.groupBy(*keys, "move").agg(F.max("weight").alias("greatest"))
+        return (
+            salted_join(arrived, limits, ["node", "move"], spread_by="entity")
+            .groupBy("entity", *child)
+            .agg((covered >= F.min("to_cover")).alias("is_promising"))
+            .where("is_promising")
+            .drop("is_promising")
+        )
 
-    The entity searches the fewest moves whose floor lies above the lowest band, which is by far
-    the fullest. If there are none, it searches the fewest with a positive floor, or else all.
-    """
-    heaviest_first = Window.partitionBy("entity").orderBy(F.desc("weight"), "move")
-    length = F.least(F.sqrt(F.sum(F.col("weight") ** 2).over(heaviest_first)), F.lit(1.0))
-    angle = F.acos(length) + F.acos(F.zeroifnull("to_reach") - _MARGIN)
-    heads = _entries(vectors.join(bounds, "entity", "left"), "to_reach").withColumns(
-        {
-            "size": F.row_number().over(heaviest_first),
-            "floor": length * F.cos(angle) / F.sum("weight").over(heaviest_first) - _MARGIN,
-        }
+    blocks = BRANCHES
+    while blocks <= last_block:
+        blocks *= BRANCHES
+    arrived = heads.withColumn("node", F.lit(0))
+    while blocks > BRANCHES:
+        children = descend(arrived, blocks, child=node(blocks // BRANCHES))
+        arrived = children.withColumnRenamed("child", "node").join(heads, "entity")
+        blocks //= BRANCHES
+    return descend(arrived, blocks, block=F.col("block"), lead=F.col("lead"))
+
+
+def _search(visits: DataFrame, placed: DataFrame, n: int) -> DataFrame:
+    """The best matches outside an entity's homes. A tile's visitors come in bounded shifts."""
+    tile = ["block", "lead"]
+    shifts = visits.groupBy(*tile).agg(F.ceil(F.count("*") / SEEKERS_AT_ONCE).alias("n_shifts"))
+    seekers = (
+        salted_join(visits, shifts, tile, spread_by="entity")
+        .join(placed.drop(*tile), "entity")
+        .where(~F.array_contains("homes", F.col("block")))
+        .withColumn("shift", F.pmod(F.xxhash64("entity"), "n_shifts"))
     )
-    floor, size = F.col("floor"), F.col("size")
-    head = F.struct(size, _band(floor).alias("lowest_band"))
-    entity = Window.partitionBy("entity")
-    chosen = F.coalesce(
-        F.min(F.when(_band(floor) > 0, head)).over(entity),
-        F.min(F.when(floor > 0, head)).over(entity),
-        F.max(head).over(entity),
-    )
-    bands = F.sequence("chosen.lowest_band", F.lit(WEIGHT_BANDS - 1))
-    searched = heads.withColumn("chosen", chosen).where(size <= F.col("chosen.size"))
-    return searched.select("entity", "move", F.explode(bands).alias("band"))
-
-
-def _entries(vectors: DataFrame, *keep: str) -> DataFrame:
-    entries = F.inline(F.arrays_zip("moves", "weights")).alias("move", "weight")
-    return vectors.select("entity", *keep, entries)
-
+    every_shift = F.explode(F.sequence(F.lit(0), F.col("n_shifts") - 1))
+    candidates = placed.join(shifts, tile).withColumn("shift", every_shift)
+    return _best_matches(seekers, candidates, [*tile, "shift"], n)
 
-def _band(weight: Column) -> Column:
-    band = F.floor(weight * WEIGHT_BANDS).cast("int")
-    return F.greatest(F.lit(0), F.least(band, F.lit(WEIGHT_BANDS - 1)))
 
-
-def _count_tiles(rows: DataFrame, cell: list[str], tile_size: int, name: str) -> DataFrame:
-    return rows.groupBy(*cell).agg(F.ceil(F.count("*") / tile_size).alias(name))
+def _nearest(matches: DataFrame, n: int) -> DataFrame:
+    nearest_first = best_first(comparable("similarity"), "neighbour")
+    return top_n_per_group(matches, ["entity"], nearest_first, n)
 
 
-def _place(
-    members: DataFrame, grid: DataFrame, vectors: DataFrame, own: str, every: str
-) -> DataFrame:
-    """Put each member's vector into one stripe of its cell's tiles."""
-    return (
-        salted_join(members.select("entity", *_CELL), grid, _CELL, spread_by="entity")
-        .join(vectors, "entity")
-        .withColumn(own, F.pmod(F.xxhash64("entity"), F.col(own)))
-        .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
-    )
+def _entries(vectors: DataFrame, *keep: str) -> DataFrame:
+    return vectors.select(*keep, F.inline(F.arrays_zip("moves", "weights")).alias("move", "weight"))
 
 
 def _best_matches(seekers: DataFrame, candidates: DataFrame, tile: list[str], n: int) -> DataFrame:

@@ -27,7 +27,9 @@ def best_matches(seekers: pa.Table, candidates: pa.Table, n: int, decimals: int)
 
     itself = _positions(seekers["entity"], candidates["entity"].combine_chunks())
     similarity[itself >= 0, itself[itself >= 0]] = 0
-    best = np.argsort(-similarity.round(decimals), axis=1, kind="stable")[:, :n]
+    # Itself, and whoever shares no move, must not tie with a candidate that rounds to 0.
+    compared = np.where(similarity > 0, similarity.round(decimals), -1)
+    best = np.argsort(-compared, axis=1, kind="stable")[:, :n]
     rows, places = np.nonzero(np.take_along_axis(similarity, best, axis=1))
     columns = best[rows, places]
     return pa.table(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ladderlens.functions.periods import month_label, month_number
-from ladderlens.models import partners
+from ladderlens.models import partners, similarity
 from ladderlens.models.forecast import forecast_usage
 from ladderlens.models.outliers import UNUSUAL_SCORE, unusual_snapshots
 from ladderlens.models.roles import moveset_clusters
@@ -27,7 +27,9 @@ from tests.helpers import (
 
 
 @pytest.mark.parametrize(("data", "tile_size"), [("awkward_data", 4), ("medium_data", 60)])
-def test_neighbours_are_exact_when_cells_span_many_tiles(spark, request, data, tile_size):
+def test_neighbours_are_exact_over_many_levels(spark, request, monkeypatch, data, tile_size):
+    monkeypatch.setattr(similarity, "BRANCHES", 3)
+    monkeypatch.setattr(similarity, "SEEKERS_AT_ONCE", 50)
     folder = request.getfixturevalue(data)
     neighbours = similar_movesets(dataset.facts(spark, folder), tile_size=tile_size)
     assert_matches_sql(neighbours, folder, estimates.SIMILAR_MOVESETS_SQL)
@@ -52,6 +54,32 @@ def test_neighbours_share_a_move_and_tie_by_name(spark):
     )
 
 
+def test_neighbours_whose_similarity_rounds_to_zero_still_count(spark):
+    rows = [fact(f"E{i}", moves={"shared": 1, f"own{i}": 1e5}) for i in range(7)]
+    neighbours = similar_movesets(facts_of(spark, *rows, fact("Apart", moves={"own": 1})))
+    expected = [(f"E{i}", f"E{j}") for i in range(7) for j in [*range(i), *range(i + 1, 7)][:5]]
+    assert_rows(neighbours.select("entity", "neighbour"), expected)
+
+
+@pytest.mark.parametrize("blur", [0, 0.1])
+def test_comparisons_grow_with_the_entities_and_not_with_their_square(spark, monkeypatch, blur):
+    compared, best_matches = Counter(), similarity._best_matches
+
+    def count_and_match(seekers, candidates, tile, n):
+        compared[size] += seekers.select(*tile).join(candidates.select(*tile), tile).count()
+        return best_matches(seekers, candidates, tile, n)
+
+    monkeypatch.setattr(similarity, "_best_matches", count_and_match)
+    rng = np.random.default_rng(0)
+    for size in (500, 2000):
+        # All weigh one move alike. Without blur they are all equal, and with it 25 share a style.
+        styles = [index % (size // 25) if blur else 0 for index in range(size)]
+        moves = [{"all": 1.2, f"a{s}": 1 + blur * rng.random(), f"b{s}": 0.9} for s in styles]
+        facts = facts_of(spark, *(fact(f"E{i}", moves=own) for i, own in enumerate(moves)))
+        assert similar_movesets(facts).count() == 5 * size
+    assert compared[2000] <= 4.5 * compared[500]
+
+
 def test_the_scale_of_an_entitys_weights_does_not_matter(spark):
     scales = {"Huge": 1e200, "Tiny": 1e-200}
     rows = [fact(name, moves={"a": 3 * scale, "b": 4 * scale}) for name, scale in scales.items()]
@@ -87,6 +115,11 @@ def test_roles_of_fewer_movesets_than_clusters(spark, names):
     assert_rows(result, [(name, 1, 0, 0.0) for name in names])
 
 
+def test_roles_that_have_not_settled_are_an_error(spark, small_data):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        moveset_clusters(dataset.facts(spark, small_data), attempts=1, max_iterations=1)
+
+
 def test_forecast_beats_last_months_value_on_held_out_months(spark, medium_data):
     result = estimates.usage_forecast(spark, medium_data).toPandas()
     errors = result[["predicted_pct", "previous_pct"]].sub(result["actual_pct"], axis=0)
@@ -128,6 +161,31 @@ def test_forecast_without_examples_repeats_last_month(spark):
     assert_rows(forecast_usage(facts, "2025-01"), [("A", "2025-01", 25.0, 50.0, 25.0)])
 
 
+def series(entity, *percentages):
+    """Facts of the months that end with 2025-01."""
+    months = [f"{year}-{month:02}" for year in range(2015, 2025) for month in range(1, 13)]
+    periods = [*months, "2025-01"][-len(percentages) :]
+    return [fact(entity, period, usage_ratio=pct / 50) for period, pct in zip(periods, percentages)]
+
+
+def test_forecast_learns_from_a_single_example_and_has_no_ceiling(spark):
+    forecast = forecast_usage(facts_of(spark, *series("A", 200, 230, 260)), "2025-01")
+    assert_rows(forecast, [("A", "2025-01", 230.0, 260.0, 260.0)])
+
+
+def test_forecast_remembers_all_months_and_bears_a_damaged_one(spark, small_data):
+    def forecasts(*rows):
+        facts = dataset.facts(spark, small_data).union(facts_of(spark, *rows))
+        first_month = forecast_usage(facts, "2025-01").where("period = '2025-01'")
+        return dict(rows_of(first_month, "entity", "predicted_pct"))
+
+    twins = series("Steady", *[10] * 30) + series("Fallen", 90, *[10] * 29)
+    sound = forecasts(*twins)
+    assert sound["Steady"] != pytest.approx(sound["Fallen"])
+    damaged = forecasts(*twins, *series("Damaged", 10, 10, 1e9, 10, 10, 10))
+    assert damaged["Steady"] == pytest.approx(sound["Steady"], rel=0.2)
+
+
 def links_by_era(folder):
     """The weights of the links before 2025 by entity, and the pairs from then on."""
     statement = f"""
