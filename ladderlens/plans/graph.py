@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ladderlens.graph import archetypes, cores, influence, links, reach
+from ladderlens.graph import archetypes, cores, influence, links, reach, teams
 from ladderlens.plans import dataset, sql
 
 START_ENTITY = "Tessavel-Dusk"
@@ -96,3 +96,25 @@ FROM reached
 def team_archetypes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The communities of the teammate graph, which stand for styles of team."""
     return archetypes.team_archetypes(_links(spark, sf_dir))
+
+
+def build_full_teams(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A team of six around every entity, each member the best fit for those before it."""
+    return teams.build_teams(links.Graph(_links(spark, sf_dir)))
+
+
+BUILD_FULL_TEAMS_SQL = f"""
+WITH RECURSIVE {_LINKS},
+shares AS (SELECT *, weight / sum(weight) OVER (PARTITION BY entity) AS share FROM links),
+teams(leader, members, fit) AS (
+    SELECT DISTINCT entity, [entity], NULL::DOUBLE FROM links
+    UNION ALL
+    SELECT leader, list_append(members, teammate), fit
+    FROM (SELECT leader, members, teammate, sum(share) / len(members) AS fit
+          FROM (SELECT leader, members, unnest(members) AS entity FROM teams)
+              JOIN shares USING (entity)
+          WHERE len(members) < 6 AND NOT list_contains(members, teammate)
+          GROUP BY leader, members, teammate)
+    QUALIFY row_number() OVER (PARTITION BY leader ORDER BY round(fit, 9) DESC, teammate) = 1)
+SELECT leader, len(members)::INT AS slot, members[-1] AS member, fit FROM teams
+"""
