@@ -14,8 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ladderlens.graph import archetypes, cores, influence, links, reach
-from ladderlens.jobs import load, maintain
+from ladderlens.graph import archetypes, cores, influence, links, reach, teams
+from ladderlens.jobs import load, maintain, refresh, report
 from ladderlens.models import forecast, outliers, partners, roles, similarity
 from ladderlens.operators import (
     attributes,
@@ -36,7 +36,6 @@ from ladderlens.session import batched_listing, default_settings, start_session
 from ladderlens.sources.folder import read_folder
 from ladderlens.sources.snapshots import read_documents
 from ladderlens.sources.table import TableError, read_facts, read_parquet
-from ladderlens.streaming import feeds
 from ladderlens.streaming import jobs as streams
 
 COMMANDS: dict[str, Callable] = {
@@ -56,6 +55,10 @@ COMMANDS: dict[str, Callable] = {
     "reconcile": inspection.reconcile,
     "merge": maintain.merge_revisions,
     "compact": maintain.compact,
+    "compact-fragments": maintain.compact_fragments,
+    "refresh": refresh.refresh,
+    "update-totals": refresh.update_totals,
+    "report-archive": report.report_archive,
     "import": maintain.import_table,
     "dedupe": maintain.deduplicate,
     "clean": maintain.clean_names,
@@ -105,6 +108,7 @@ COMMANDS: dict[str, Callable] = {
     "influence": influence.influence,
     "partner-groups": reach.partner_groups,
     "hops": reach.hops_from,
+    "teams": teams.build_teams,
     "archetypes": archetypes.team_archetypes,
     "distinct-builds": sketches.approx_distinct_builds,
     "usage-quantiles": sketches.approx_usage_quantiles,
@@ -130,8 +134,6 @@ INPUTS: dict[str, tuple[str, Callable[[SparkSession, str], object]]] = {
     "documents": ("FOLDER", _read_counts),
     "archive": ("ARCHIVE", read_parquet),
     "revisions": ("REVISIONS", read_parquet),
-    "fact_stream": ("TABLE", feeds.stream_facts),
-    "revision_stream": ("REVISIONS", feeds.stream_revisions),
     "requests": ("REQUESTS", read_parquet),
 }
 

@@ -18,7 +18,7 @@ from ladderlens.operators.inspection import file_statuses
 from ladderlens.operators.selection import in_periods
 from ladderlens.operators.usage import top_usage_pct
 from ladderlens.sources.archive import archived_snapshots
-from ladderlens.sources.folder import read_file, read_folder, read_named, snapshot_names
+from ladderlens.sources.folder import read_file, read_folder
 from ladderlens.sources.snapshots import read_documents
 from ladderlens.sources.table import Table, fact_table, read_facts
 
@@ -47,16 +47,19 @@ def load_folder(
     """Append the facts of a folder's snapshots to the table, and count them.
 
     Loading a file again doubles its rows, unless ``skip_loaded`` is set. Then the files that the
-    table names are not even opened, so a stopped or repeated load can simply be run again.
+    table names are passed over unread, so a stopped or repeated load can simply be run again.
     ``start`` and ``end`` confine the load to some periods, to work off a backlog in parts.
     With a ``report_path``, the outcome of each file in the load is appended there as Parquet.
     """
     table = fact_table(spark, table_path)
-    if skip_loaded or start is not None or end is not None:
-        names = in_periods(file_names(snapshot_names(spark, folder)), start, end)
-        files = read_named(not_yet_loaded(names, table) if skip_loaded else names, folder)
-    else:
-        files = read_folder(spark, folder)
+
+    def choose(names: DataFrame) -> DataFrame:
+        dated = names.withColumn("period", period_from_filename("source_file"))
+        chosen = in_periods(dated, start, end)
+        return not_yet_loaded(chosen, table) if skip_loaded else chosen
+
+    is_choosy = skip_loaded or start is not None or end is not None
+    files = read_folder(spark, folder, choose if is_choosy else None)
     if report_path:
         outcomes = file_statuses(files).withColumn("checked_at", F.current_timestamp())
         outcomes.write.mode("append").parquet(report_path)

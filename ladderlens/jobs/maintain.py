@@ -10,25 +10,42 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ladderlens.operators import quality
 from ladderlens.operators.documents import to_facts
-from ladderlens.operators.revisions import newest_revisions
-from ladderlens.schemas import FACT_SCHEMA
+from ladderlens.operators.revisions import (
+    REVISION_ORDER,
+    newer_than_stored,
+    newest_revisions,
+    newest_versions,
+)
+from ladderlens.schemas import FACT_SCHEMA, REVISION_SCHEMA
 from ladderlens.sources import swap
-from ladderlens.sources.scratch import materialize
+from ladderlens.sources.scratch import cached, materialize
 from ladderlens.sources.storage import Location
-from ladderlens.sources.table import Table, fact_table, read_facts, read_parquet
+from ladderlens.sources.table import (
+    Table,
+    fact_table,
+    read_facts,
+    read_parquet,
+    require_different_paths,
+)
 
 DEDUPLICATED_SCHEMA = StructType([*FACT_SCHEMA.fields, StructField("n_copies", LongType())])
 QUARANTINE_SCHEMA = StructType([*FACT_SCHEMA.fields, StructField("reason", StringType())])
 
+# A fact table's notes list the revisions that have been merged into it.
+MERGED_SCHEMA = StructType([REVISION_SCHEMA[name] for name in ("source_file", *REVISION_ORDER)])
+
 
 def merge_revisions(revisions: DataFrame, table_path: str) -> int:
     """Replace each revised file's facts by those of its newest usable revision.
 
     Files that the table lacks are added, and the other files of a revised month stay as they are.
-    Returns the number of rows in the rewritten periods.
+    The table remembers what it has merged, so an older revision never wins by coming later.
+    Returns the number of rows in the rewritten Parquet files.
     """
     table = fact_table(revisions.sparkSession, table_path)
-    return table.upsert(to_facts(newest_revisions(revisions)), key=["source_file"])
+    newer = newer_than_stored(newest_revisions(revisions), table.notes(MERGED_SCHEMA))
+    with cached(newer):
+        return table.upsert(to_facts(newer), ["source_file"], newer.select(*MERGED_SCHEMA.names))
 
 
 def compact(spark: SparkSession, source_path: str, target_path: str) -> int:
@@ -39,7 +56,18 @@ def compact(spark: SparkSession, source_path: str, target_path: str) -> int:
     """
     target = fact_table(spark, target_path)
     facts = read_facts(spark, source_path)
-    return target.replace(facts, expected_rows=facts.count())
+    return target.replace(facts, facts.count(), notes=_merged(spark, source_path))
+
+
+def compact_fragments(spark: SparkSession, table_path: str, small_bytes: int = 8 << 20) -> int:
+    """Compact just the periods with several files below ``small_bytes``, and count the rows."""
+    table = fact_table(spark, table_path)
+    small = table.files().where(F.col("n_bytes") < small_bytes).groupBy("partition").count()
+    fragmented = [partition for partition, _ in small.where("count > 1").collect()]
+    if not fragmented:
+        return 0
+    facts, merged = table.read(fragmented), _merged(spark, table_path)
+    return table.replace(facts, facts.count(), partitions=fragmented, notes=merged)
 
 
 def import_table(spark: SparkSession, source_path: str, target_path: str) -> int:
@@ -52,7 +80,9 @@ def import_table(spark: SparkSession, source_path: str, target_path: str) -> int
     if len(source.columns) != len(FACT_SCHEMA):
         raise ValueError(f"{source_path} has {len(source.columns)} columns, not {len(FACT_SCHEMA)}")
     facts = source.toDF(*FACT_SCHEMA.names).to(FACT_SCHEMA)
-    return fact_table(spark, target_path).replace(facts, expected_rows=source.count())
+    return fact_table(spark, target_path).replace(
+        facts, source.count(), notes=_merged(spark, source_path)
+    )
 
 
 def deduplicate(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
@@ -61,7 +91,7 @@ def deduplicate(spark: SparkSession, source_path: str, target_path: str) -> Data
     Returns the remaining rows with ``n_copies``, the source rows that each stands for, and
     ``n_versions``, which is above 1 where a file was loaded again with other values.
     """
-    _require_different(spark, source_path, target_path)
+    require_different_paths(spark, source_path, target_path)
     target = Table(spark, target_path, DEDUPLICATED_SCHEMA)
     target.replace(quality.collapse_copies(read_facts(spark, source_path)))
     return quality.count_versions(target.read()).select(
@@ -77,7 +107,7 @@ def clean_names(
     Spellings that differ only in case, spaces and hyphens become the most common of them. Returns
     a summary of the clean table with one row per entity.
     """
-    _require_different(spark, source_path, target_path, quarantine_path)
+    require_different_paths(spark, source_path, target_path, quarantine_path)
     target = fact_table(spark, target_path)
     quarantine = Table(spark, quarantine_path, QUARANTINE_SCHEMA)
     facts = read_facts(spark, source_path).select("*", quality.rejection_reason())
@@ -85,7 +115,8 @@ def clean_names(
 
     n_rejected = quarantine.replace(facts.where(F.col("reason").isNotNull()))
     spellings = materialize(quality.preferred_spellings(kept))
-    target.replace(quality.respell(kept, spellings), expected_rows=facts.count() - n_rejected)
+    respelled, merged = quality.respell(kept, spellings), _merged(spark, source_path)
+    target.replace(respelled, facts.count() - n_rejected, notes=merged)
 
     names = spellings.groupBy("name_key", F.col("preferred").alias("entity")).agg(
         F.count("*").alias("n_spellings")
@@ -109,7 +140,6 @@ def unused_folders(spark: SparkSession, table_path: str) -> list[str]:
     return swap.leftovers(Location(spark, table_path))
 
 
-def _require_different(spark: SparkSession, *paths: str) -> None:
-    """Keep a job from replacing its own input, after which a rerun would give another result."""
-    if len({str(Location(spark, path)) for path in paths}) < len(paths):
-        raise ValueError(f"each table needs a path of its own: {', '.join(paths)}")
+def _merged(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest revision of each file that a table has merged, to go along with its facts."""
+    return newest_versions(Table(spark, table_path, FACT_SCHEMA).notes(MERGED_SCHEMA))

@@ -36,8 +36,12 @@ def to_facts(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Without a battle count the facts are kept, with a null ratio. ``keep`` names further columns
     to carry along: ``battles``, or any column of the documents.
     """
-    played = documents.where(~has_zero_battles(F.col("info")))
-    return explode_entities(played).select(
+    return flatten(documents.where(~has_zero_battles(F.col("info"))), keep)
+
+
+def flatten(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`to_facts` of all documents. Zero battles give a null ratio."""
+    return explode_entities(documents).select(
         "entity",
         "stats.*",
         usage_ratio("stats.raw_count", "battles").alias("usage_ratio"),

@@ -15,7 +15,7 @@ from ladderlens.operators.documents import has_zero_battles
 from ladderlens.operators.joins import salted_join
 from ladderlens.schemas import ENTITY_FIELDS
 from ladderlens.sources.scratch import materialize
-from ladderlens.sources.snapshots import decode_files, parse_files
+from ladderlens.sources.snapshots import decode_files, parse_files, with_objects_only
 
 
 def with_status(decoded: DataFrame) -> DataFrame:
@@ -54,8 +54,11 @@ def file_statuses(files: DataFrame) -> DataFrame:
 
 
 def document_summaries(files: DataFrame) -> DataFrame:
-    """Battles, entities and totals per document. A file that is not JSON gives one row of nulls."""
-    decoded = decode_files(files, ["raw_count", "usage_reported"])
+    """Battles, entities and totals per document.
+
+    A file that is not JSON gives one row of nulls, as does an array's element that is no object.
+    """
+    decoded = decode_files(with_objects_only(files), ["raw_count", "usage_reported"])
     has_content = ~F.col("is_blank") & ~entry_count("documents").eqNullSafe(0)
     documents = decoded.where(has_content).select("source_file", F.inline_outer("documents"))
     stats = F.map_values("data")

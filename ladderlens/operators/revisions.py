@@ -24,17 +24,21 @@ REVISION_ORDER = ("fetched_at", "revision_id")
 BACKFILL_MONTHS = 2
 
 
+def newest_versions(rows: DataFrame) -> DataFrame:
+    """Of rows that name a file and a revision, one of the newest per file."""
+    newest_first = [F.desc(column) for column in REVISION_ORDER]
+    return top_n_per_group(rows, ["source_file"], newest_first, 1).drop("rank")
+
+
 def newest_revisions(revisions: DataFrame) -> DataFrame:
     """Each file's newest usable revision, once."""
-    newest_first = [F.desc(column) for column in REVISION_ORDER]
-    usable = revisions.where(is_usable())
-    return top_n_per_group(usable, ["source_file"], newest_first, 1).drop("rank")
+    return newest_versions(revisions.where(is_usable()))
 
 
 def newer_than_stored(newest: DataFrame, stored: DataFrame) -> DataFrame:
-    """Of one revision per file, those that are newer than the one whose facts are stored."""
+    """Of one revision per file, those that are newer than all that the ``stored`` rows name."""
     version = F.struct(*REVISION_ORDER)
-    versions = stored.select("source_file", *REVISION_ORDER).distinct()
+    versions = newest_versions(stored.select("source_file", *REVISION_ORDER))
     versions = versions.select("source_file", version.alias("stored"))
     is_newer = F.col("stored").isNull() | (version > F.col("stored"))
     return newest.join(versions, "source_file", "left").where(is_newer).drop("stored")

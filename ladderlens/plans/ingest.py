@@ -1,9 +1,9 @@
-"""Loading the download folder. Each query restores the folder and reads real files from it."""
+"""Loading snapshots, from the archive or from the real files of the restored download folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ladderlens.jobs import load
+from ladderlens.jobs import load, report
 from ladderlens.operators.attributes import REPORTED_ATTRIBUTES
 from ladderlens.operators.documents import to_facts
 from ladderlens.operators.inspection import document_summaries
@@ -32,7 +32,7 @@ def snapshot_json_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 SNAPSHOT_JSON_SCAN_SQL = f"""
-WITH {sql.DECODED_SNAPSHOTS}
+WITH {sql.decoded_snapshots(array_test="true")}
 SELECT source_file, battles, cardinality(data)::INT AS n_entities, {sql.DOCUMENT_TOTALS}
 FROM decoded
 UNION ALL BY NAME
@@ -108,6 +108,16 @@ def ingest_snapshot_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
 INGEST_SNAPSHOT_FOLDER_SQL = BATCH_INGEST_SQL
 
 
+def ingest_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the archive itself, with no folder to list, into an empty table and read that back."""
+    table = dataset.empty_table(spark)
+    load.load_archive(dataset.archive(spark, sf_dir), table)
+    return _as_loaded(read_facts(spark, table))
+
+
+INGEST_ARCHIVE_SQL = BATCH_INGEST_SQL
+
+
 def ingest_single_snapshot(
     spark: SparkSession, sf_dir: str, name: str = SINGLE_SNAPSHOT
 ) -> DataFrame:
@@ -183,3 +193,35 @@ SELECT attribute, name, sum(weight) AS total_weight
 FROM {sql.all_entries(*REPORTED_ATTRIBUTES, facts="all_facts")}
 WHERE entity = '{ENTITY}' GROUP BY ALL
 """
+
+
+def archive_to_monthly_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From the archive through cleaned facts to a stored report on each entity and period."""
+    facts, quarantine, monthly = (dataset.empty_table(spark) for _ in range(3))
+    return report.report_archive(dataset.archive(spark, sf_dir), facts, quarantine, monthly)
+
+
+ARCHIVE_TO_MONTHLY_REPORT_SQL = f"""
+WITH {sql.DECODED_SNAPSHOTS},
+kept AS (
+    FROM (SELECT * REPLACE ({sql.normalized("entity")} AS entity) FROM loaded_facts)
+    WHERE entity <> '' AND raw_count IS NOT NULL AND battles > 0),
+choices AS (
+    SELECT period, entity, attribute, {sql.normalized("name")} AS choice, sum(weight) AS total
+    FROM {sql.all_entries("teammates", "items", "moves", facts="kept")}
+    WHERE weight > 0 AND choice <> '' AND (attribute <> 'teammates' OR choice <> entity)
+    GROUP BY ALL),
+leaders AS (
+    SELECT period, entity, attribute, first(choice ORDER BY total DESC, choice) AS leader,
+           max(total) / sum(total) AS share
+    FROM choices GROUP BY ALL)
+SELECT period, entity AS name_key, total_count, usage_pct,
+       max(leader) FILTER (attribute = 'teammates') AS top_teammate,
+       max(share) FILTER (attribute = 'teammates') AS teammate_share,
+       max(leader) FILTER (attribute = 'items') AS top_item,
+       max(leader) FILTER (attribute = 'moves') AS top_move
+FROM (SELECT period, entity, sum(raw_count)::BIGINT AS total_count, {sql.MEAN_PCT} AS usage_pct
+      FROM kept GROUP BY ALL)
+    LEFT JOIN leaders USING (period, entity)
+GROUP BY ALL
+"""

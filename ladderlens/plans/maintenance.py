@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ladderlens.functions.maps import n_entries
-from ladderlens.jobs import maintain
+from ladderlens.jobs import maintain, refresh
 from ladderlens.operators import consistency, inspection, overview, quality, revisions
 from ladderlens.operators.documents import to_facts
 from ladderlens.plans import dataset, sql
@@ -41,6 +41,26 @@ FROM (FROM usage_facts ANTI JOIN revised USING (source_file) UNION ALL BY NAME F
 """
 
 
+def refresh_table_and_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load, merge in two runs and compact a copy of the stored facts, keeping its totals right."""
+    table, totals = dataset.working_copy(spark, sf_dir), dataset.empty_table(spark)
+    refresh.update_totals(spark, table, totals)
+    folder, feed = dataset.download_folder(spark, sf_dir), dataset.revisions(spark, sf_dir)
+    return refresh.refresh(spark, folder, feed, table, totals, merge_runs=2)
+
+
+REFRESH_TABLE_AND_TOTALS_SQL = f"""
+WITH {sql.DECODED_SNAPSHOTS},
+revised AS {sql.NEWEST_FACTS},
+loaded AS (
+    FROM usage_facts UNION ALL BY NAME FROM loaded_facts ANTI JOIN usage_facts USING (source_file))
+SELECT period, entity, count(*) AS n_rows, sum(raw_count)::BIGINT AS total_count,
+       avg(usage_ratio) AS mean_usage
+FROM (FROM loaded ANTI JOIN revised USING (source_file) UNION ALL BY NAME FROM revised)
+GROUP BY ALL
+"""
+
+
 def revision_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A dry run of the merge: the totals before and after for each entity that it would touch."""
     return revisions.revision_impact(dataset.revisions(spark, sf_dir), dataset.facts(spark, sf_dir))

@@ -110,8 +110,10 @@ _WEIGHT_MAPS = ", ".join(
     for m in MAP_COLUMNS
 )
 
-# Common table expressions that decode the archived snapshots, from `files` to `loaded_facts`.
-DECODED_SNAPSHOTS = f"""
+
+def decoded_snapshots(array_test: str) -> str:
+    """Common table expressions that decode the archive, from `files` to `loaded_facts`."""
+    return f"""
 files AS (
     SELECT path AS source_file, modified_at, content,
            CASE WHEN json_valid(content) THEN content::JSON END AS parsed
@@ -120,8 +122,7 @@ valid_files AS (
     SELECT source_file,
            CASE WHEN json_type(parsed) = 'OBJECT' THEN [parsed] ELSE parsed -> '$[*]' END AS items
     FROM files
-    WHERE json_type(parsed) = 'OBJECT'
-       OR json_type(parsed) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(parsed, '$[*]'))),
+    WHERE json_type(parsed) = 'OBJECT' OR json_type(parsed) = 'ARRAY' AND {array_test}),
 decoded AS (
     SELECT source_file, document, {_whole_number(BATTLES_JSON)} AS battles,
            {_object_of("(document -> '$.data')", "'OBJECT'", "JSON")} AS data
@@ -137,6 +138,9 @@ loaded_facts AS (
     SELECT * EXCLUDE (stats), raw_count / battles AS usage_ratio
     FROM listed WHERE battles IS DISTINCT FROM 0)"""
 
+
+DECODED_SNAPSHOTS = decoded_snapshots("list_has_all(['OBJECT'], json_type(parsed, '$[*]'))")
+
 DOCUMENT_TOTALS = f"""
     list_sum([{_whole_number(stat_json("raw_count"))} FOR stats IN map_values(data)])::BIGINT
         AS total_count,

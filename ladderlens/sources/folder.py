@@ -7,15 +7,16 @@ are fetched by name and added.
 """
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from ladderlens.operators.joins import row_bytes, sized_join
 from ladderlens.session import parallelism
 from ladderlens.sources import task_io
+from ladderlens.sources.scratch import materialize_measured
 from ladderlens.sources.storage import Location, escape_glob
 
 SUFFIX = ".json"
@@ -25,20 +26,42 @@ SUFFIX = ".json"
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_OPENING = 128 << 10
 
+_SLOTS_PER_NAME = 64
+_MOST_SLOTS = 1 << 20
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # In a URI, such a character stands either as it is or as escaped bytes.
 _COLON_OR_NOT_ASCII = r":|\P{ASCII}|%[89A-F]"
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per snapshot of the folder."""
+def read_folder(
+    spark: SparkSession, folder: str, choose: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """One row per snapshot of the folder, or per snapshot that ``choose`` keeps of their names.
+
+    Nearly none of the other files is opened.
+    """
     root = Location(spark, folder)
-    files = _scan(spark.read, root)
-    sizes = _snapshot_sizes(root)
-    effort = sum(sizes.values()) + len(sizes) * BYTES_PER_OPENING
-    files = files.coalesce(max(effort // BYTES_PER_TASK, spark.sparkContext.defaultParallelism))
-    missed = [name for name, size in sizes.items() if size == 0 or _is_awkward(name)]
-    return files.unionByName(_read_each(_name_rows(spark, missed), root)) if missed else files
+    scanned = _scan(spark.read, root)
+    names = _snapshot_names(spark, root)
+    is_missed = (F.col("size") == 0) | _is_awkward(F.col("source_file"))
+    names, measured = materialize_measured(
+        choose(names) if choose else names,
+        n_names=F.count("*"),
+        n_missed=F.count_if(is_missed),
+        n_bytes=F.zeroifnull(F.sum(row_bytes(names))),
+        effort=F.zeroifnull(F.sum(F.col("size") + BYTES_PER_OPENING)),
+    )
+    n_tasks = max(measured["effort"] // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    if choose:
+        scanned = scanned.where(_may_be_among(names, measured["n_names"]))
+    files = _as_files(scanned).coalesce(n_tasks)
+    if choose:
+        key, n_bytes = "source_file", measured["n_bytes"]
+        files = sized_join(files, names, [key], "left_semi", n_bytes=n_bytes, spread_by=key)
+    if measured["n_missed"]:
+        files = files.unionByName(read_named(names.where(is_missed), folder))
+    return files
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -46,7 +69,7 @@ def stream_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # By default the source ignores files that are a week older than the newest it has seen, and
     # a download keeps the date that the publisher gave it.
-    return _scan(reader.option("maxFileAge", "36500d"), Location(spark, folder))
+    return _as_files(_scan(reader.option("maxFileAge", "36500d"), Location(spark, folder)))
 
 
 def read_file(spark: SparkSession, path: str) -> DataFrame:
@@ -54,11 +77,12 @@ def read_file(spark: SparkSession, path: str) -> DataFrame:
     file = Location(spark, path)
     if not file.is_file():
         raise FileNotFoundError(f"no such file: {path}")
-    return _read_each(_name_rows(spark, [file.name]), file.parent)
+    name = spark.range(1, numPartitions=1).select(F.lit(file.name).alias("source_file"))
+    return _read_each(name, file.parent)
 
 
 def read_named(names: DataFrame, folder: str) -> DataFrame:
-    """Read just the files of the folder that a ``source_file`` column names.
+    """Fetch the files of the folder that a ``source_file`` column names, one by one.
 
     The names are dealt out to the tasks before any file is opened, so no content is shuffled.
     """
@@ -67,28 +91,37 @@ def read_named(names: DataFrame, folder: str) -> DataFrame:
     return _read_each(dealt, Location(spark, folder))
 
 
-def snapshot_names(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``source_file`` of every snapshot of the folder. None of them is opened."""
-    return _name_rows(spark, list(_snapshot_sizes(Location(spark, folder))))
+def awkward_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshots whose names keep Spark's file source from reading them."""
+    return _snapshot_names(spark, Location(spark, folder)).where(_is_awkward(F.col("source_file")))
 
 
-def awkward_names(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The snapshots whose names keep Spark's file source from reading them, or ``None``."""
-    names = [name for name in _snapshot_sizes(Location(spark, folder)) if _is_awkward(name)]
-    return _name_rows(spark, names) if names else None
+def _snapshot_names(spark: SparkSession, root: Location) -> DataFrame:
+    """The ``source_file`` and ``size`` of every snapshot, listed by a task."""
+    list_files = functools.partial(task_io.list_files, str(root))
+    names = spark.range(1, numPartitions=1).mapInArrow(list_files, "source_file string, size long")
+    return names.where(F.col("source_file").endswith(SUFFIX))
 
 
-def _is_awkward(name: str) -> bool:
-    return name.startswith(("_", ".")) or ":" in name or not name.isascii()
+def _is_awkward(name: Column) -> Column:
+    return name.rlike(r"\A[_.]|:|\P{ASCII}")
 
 
-def _snapshot_sizes(root: Location) -> dict[str, int]:
-    sizes = task_io.file_sizes(str(root))
-    return {name: size for name, size in sizes.items() if name.endswith(SUFFIX)}
+def _may_be_among(names: DataFrame, n_names: int) -> Column:
+    """A filter of bounded size on a scanned file's path, which passes all names and few others.
 
+    Unlike a join, it prunes Spark's list of files before any is opened.
+    """
+    marks = bytearray(min(_SLOTS_PER_NAME * (n_names + 1), _MOST_SLOTS))
+
+    def slot(name: Column) -> Column:
+        return F.pmod(F.hash(name), F.lit(len(marks)))
 
-def _name_rows(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"source_file": pa.array(names, pa.string())}))
+    for (taken,) in names.select(slot(F.col("source_file"))).distinct().toLocalIterator():
+        marks[taken] = 1
+    escaped = F.substring_index("_metadata.file_path", "/", -1)
+    name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.substr(F.lit(bytes(marks)), slot(name) + 1, F.lit(1)) == F.lit(b"\x01")
 
 
 def _read_each(names: DataFrame, root: Location) -> DataFrame:
@@ -110,7 +143,11 @@ def _scan(reader: DataFrameReader | DataStreamReader, root: Location) -> DataFra
         .load(escape_glob(str(root)))
     )
     # A filter on the metadata column prunes the file list, so the other files are never opened.
-    return files.where(_is_plain_child(F.col("_metadata.file_path"), root)).select(
+    return files.where(_is_plain_child(F.col("_metadata.file_path"), root))
+
+
+def _as_files(scanned: DataFrame) -> DataFrame:
+    return scanned.select(
         F.substring_index("path", "/", -1).alias("source_file"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string"),

@@ -7,15 +7,17 @@ A field that is missing, miscased or of the wrong type becomes null, and one mis
 its map. Text that is not exactly one JSON object, or one array of objects, gives no documents.
 """
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 from ladderlens.schemas import STAT_COLUMNS, document_schema
 
-_WHITE_SPACE_AND_BYTE_ORDER_MARK = " \t\r\n\N{ZERO WIDTH NO-BREAK SPACE}"
+_WHITE_SPACE = " \t\r\n"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -23,17 +25,44 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "fault",
 }
 
+# The keys of the envelope. No file can know them, so none can imitate it.
+_VALUES, _TEXT, _AFTER_TEXT, _ENDED = (
+    f"{name}_{secrets.token_hex(8)}" for name in ("values", "text", "after", "ended")
+)
+
 
 def _enveloped(text: Column) -> Column:
     """Wrap a file's text so that objects and arrays decode alike and the end is marked.
 
-    Spark's parser stops after the first JSON value and ignores what follows. It only reaches the
-    ``ended`` mark if the whole text was JSON.
+    Spark's parser stops after the first JSON value and ignores what follows. So the text becomes
+    the first of two entries of a map. If it is anything but one value, the map has other keys.
     """
     is_array = text.startswith("[")
-    opening = F.when(is_array, '{"values":[').otherwise('{"values":[[')
-    closing = F.when(is_array, '],"ended":true}').otherwise(']],"ended":true}')
-    return F.concat(opening, text, closing)
+    opening = f'{{"{_VALUES}":{{"{_TEXT}":'
+    closing = f',"{_AFTER_TEXT}":[]}},"{_ENDED}":true}}'
+    before = F.when(is_array, opening).otherwise(f"{opening}[")
+    return F.concat(before, text, F.when(is_array, closing).otherwise(f"]{closing}"))
+
+
+def _parsed(text: Column, element: DataType) -> Column:
+    envelope = StructType().add(_VALUES, MapType(StringType(), ArrayType(element)))
+    return F.from_json(_enveloped(text), envelope.add("fault", "string"), _STRICT_JSON)
+
+
+def _elements(values: Column) -> Column:
+    """What the text in an envelope holds, or null if it has broken out of its place."""
+    return F.when(F.map_keys(values) == F.lit([_TEXT, _AFTER_TEXT]), values[_TEXT])
+
+
+def _is_json(text: Column) -> Column:
+    return F.from_json(_enveloped(text), f"{_ENDED} boolean", _STRICT_JSON)[_ENDED]
+
+
+def _json_text(content: Column) -> Column:
+    """The content without one byte order mark at its start, and without outer white space."""
+    is_marked = content.startswith(_BYTE_ORDER_MARK)
+    unmarked = F.when(is_marked, F.substr(content, F.lit(2))).otherwise(content)
+    return F.btrim(unmarked, F.lit(_WHITE_SPACE))
 
 
 def parse_files(files: DataFrame, document: StructType) -> DataFrame:
@@ -42,31 +71,41 @@ def parse_files(files: DataFrame, document: StructType) -> DataFrame:
     Returns one row per file: ``source_file``, ``documents`` (null unless the file is valid),
     ``is_blank``, and ``has_fault`` for a file in which something did not fit the schema.
     """
-    envelope = StructType().add("values", ArrayType(ArrayType(document)))
-    envelope = envelope.add("ended", "boolean").add("fault", "string")
-    text = F.col("text")
-    trimmed = F.btrim("content", F.lit(_WHITE_SPACE_AND_BYTE_ORDER_MARK))
+    content, text = F.col("content"), F.col("text")
+    is_marked = content.startswith(_BYTE_ORDER_MARK).alias("is_marked")
     # Filters are not pushed through a generator, so they cannot cause a second parse.
-    parsed = files.select("source_file", trimmed.alias("text")).select(
-        "*", F.inline(F.array(F.from_json(_enveloped(text), envelope, _STRICT_JSON)))
+    parsed = files.select("source_file", is_marked, _json_text(content).alias("text")).select(
+        "*", F.inline(F.array(_parsed(text, document)))
     )
 
     # The parser recovers from some syntax errors as it does from wrong types. The few files with
     # a fault are therefore read once more, for their syntax alone.
     has_fault = F.col("fault").isNotNull()
-    syntax_only = F.from_json(_enveloped(text), "ended boolean", _STRICT_JSON)
-    is_json = F.when(has_fault, syntax_only["ended"]).otherwise(F.col("ended"))
-    documents = F.get("values", 0)
-    is_one_value = (F.size("values") == 1) & (text.startswith("[") | (F.size(documents) == 1))
-    is_valid = is_json & is_one_value & F.forall(documents, F.isnotnull)
+    documents = _elements(F.col(_VALUES))
+    is_one_value = text.startswith("[") | (F.size(documents) == 1)
+    is_valid = (~has_fault | _is_json(text)) & is_one_value & F.forall(documents, F.isnotnull)
     return parsed.select(
         "source_file",
         F.when(is_valid, documents).alias("documents"),
-        (text == "").alias("is_blank"),
+        ((text == "") & ~F.col("is_marked")).alias("is_blank"),
         has_fault.alias("has_fault"),
     )
 
 
+def with_objects_only(files: DataFrame) -> DataFrame:
+    """In each file that is a JSON array, put ``{}`` in place of the elements that are no object."""
+
+    def as_object(source: Column, value: Column) -> Column:
+        return F.when(value.try_cast("map<string,variant>").isNotNull(), source).otherwise("{}")
+
+    text = _json_text(F.col("content"))
+    sources, values = (_elements(_parsed(text, t)[_VALUES]) for t in (StringType(), VariantType()))
+    objects = F.array_join(F.zip_with(sources, values, as_object), ",")
+    is_array = text.startswith("[") & _is_json(text)
+    mended = F.when(is_array, F.concat(F.lit("["), objects, F.lit("]")))
+    return files.withColumn("content", F.explode(F.array(F.coalesce(mended, "content"))))
+
+
 def decode_files(files: DataFrame, stats: Sequence[str] = STAT_COLUMNS) -> DataFrame:
     """:func:`parse_files` with the snapshot schema, renamed to the library's column names.
 

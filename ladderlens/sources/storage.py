@@ -4,9 +4,11 @@ Going through Hadoop means that a path names the same place here as in ``spark.r
 same credentials. Only names pass through this module, never data.
 """
 
+import contextlib
 import copy
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -46,9 +48,9 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def names(self, pattern: str = "*", *, files_only: bool = False) -> list[str]:
+    def names(self, pattern: str = "*", *, folders_only: bool = False) -> list[str]:
         """The sorted names in this folder that match a glob pattern; none if it is missing."""
-        entries = (entry for entry in self._list(pattern) if not files_only or entry.isFile())
+        entries = (entry for entry in self._list(pattern) if not (folders_only and entry.isFile()))
         return sorted(entry.getPath().getName() for entry in entries)
 
     def count(self, pattern: str) -> int:
@@ -58,6 +60,15 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def write_lines(self, names: Iterable[str]) -> None:
+        """Make a new file that lists some names."""
+        with contextlib.closing(self._fs.create(self._path, False)) as stream:
+            stream.write("".join(f"{name}\n" for name in names).encode())
+
+    def read_lines(self) -> list[str]:
+        with contextlib.closing(self._fs.open(self._path)) as stream:
+            return stream.readAllBytes().decode().splitlines()
+
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder, refusing to replace anything."""
         if target.exists():

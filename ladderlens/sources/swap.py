@@ -1,12 +1,13 @@
-"""Exchanging partitions of a Parquet table for rewritten ones, safely across a crash.
+"""Exchanging files of a Parquet table for rewritten ones, safely across a crash.
 
 Spark's overwrite modes delete a partition before its successor is in place, so a job that stops
-in between loses a whole month. Here the new partitions are written beside the table first and
-then renamed into it. Readers of Parquet ignore the three folders that this uses::
+in between loses a whole month. Here the new files are written beside the table first and then
+renamed into it. Readers of Parquet ignore the folders that this uses::
 
     _staging/<run>/new     being written; abandoned if the job stops
     _swapping              complete and being moved in; the next job finishes it if this one stops
-    _replaced/<run>/old    the partitions that made way, kept as a backup
+    _replaced/<run>/old    the files that made way, kept as a backup
+    _generation/<run>      names the latest rewrite, for readers that follow the table's files
 """
 
 import logging
@@ -21,6 +22,9 @@ log = logging.getLogger(__name__)
 STAGING = "_staging"
 SWAPPING = "_swapping"
 REPLACED = "_replaced"
+GENERATION = "_generation"
+
+_OUTDATED = "outdated.txt"
 
 
 def new_staging_folder(table: Location) -> Location:
@@ -29,34 +33,44 @@ def new_staging_folder(table: Location) -> Location:
 
 
 def swap_in(table: Location, staged: Location, outdated: Iterable[str]) -> None:
-    """Move the staged partitions into the table, and empty the other ``outdated`` ones."""
-    staged.make_folder()
-    for name in set(outdated).difference(staged.names()):
-        (staged / name).make_folder()
+    """Add the staged files to the table, and take the ``outdated`` files or folders out of it."""
+    (staged / GENERATION / staged.parent.name).make_folder()
+    (staged.parent / _OUTDATED).write_lines([*table.names(GENERATION), *outdated])
     staged.parent.move_to(table / SWAPPING)
     finish_swap(table)
 
 
 def is_swapping(table: Location) -> bool:
-    """Whether the table is midway through a swap, and so may lack a partition."""
+    """Whether the table is midway through a swap, and so may lack a file."""
     return (table / SWAPPING).exists()
 
 
+def generation(table: Location) -> str:
+    """A name that changes whenever a rewrite takes files out of the table. Appends leave it."""
+    return "".join((table / GENERATION).names()) or "original"
+
+
 def finish_swap(table: Location) -> None:
     """Complete the table's swap from wherever it stands. Without one, this does nothing."""
     if not is_swapping(table):
         return
     new, old = table / SWAPPING / "new", table / SWAPPING / "old"
-    old.make_folder()
-    names = new.names("*=*")
-    for name in names:
-        live = table / name
+    outdated = (table / SWAPPING / _OUTDATED).read_lines()
+    for name in outdated:
+        backup = old / name
+        if not backup.exists():
+            backup.parent.make_folder()
+            (table / name).move_to(backup)
+    for name in new.names(folders_only=True):
+        staged, live = new / name, table / name
         if live.exists():
-            live.move_to(old / name)
-        (new / name).move_to(live)
+            for file in staged.names():
+                (staged / file).move_to(live / file)
+        else:
+            staged.move_to(live)
     (table / REPLACED).make_folder()
     (table / SWAPPING).move_to(table / REPLACED / _run_name())
-    log.info("swapped %d partitions into %s", len(names), table)
+    log.info("replaced %d files or partitions of %s", len(outdated), table)
 
 
 def leftovers(table: Location) -> list[str]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ladderlens.functions.periods import is_month
-from ladderlens.operators.joins import lookup_join
+from ladderlens.operators.joins import Lookup
 from ladderlens.schemas import FACT_SCHEMA
 from ladderlens.session import batched_listing, default_settings
 from ladderlens.sources import swap
@@ -33,6 +33,7 @@ log = logging.getLogger(__name__)
 PERIOD_KEY = "period_key"
 OTHER_PERIODS = "other"
 BUCKETS = 16
+NOTES = "_notes"
 
 # A write of few rows to many partitions spends its time on opening files, which many tasks share.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
@@ -90,20 +91,38 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A filter on ``period`` prunes partitions too."""
-        if swap.is_swapping(self._root):
-            raise TableError(f"{self._root} is being rewritten; if that job stopped, run it again")
-        rows = self._scan(self._root, partitions)
-        if self._layout is BY_PERIOD and partitions is None:
+        self._require_settled()
+        rows = self._scan(self._root, self._existing(partitions))
+        if self._layout.partition_column == PERIOD_KEY and partitions is None:
             # Taking a month from its folder's name turns a filter on it into one on partitions.
             is_other = F.col(PERIOD_KEY) == OTHER_PERIODS
             months = rows.where(~is_other).withColumn("period", F.col(PERIOD_KEY))
             rows = months.unionByName(rows.where(is_other))
         return rows.select(*self._schema.names)
 
+    def files(self) -> DataFrame:
+        """The ``partition``, ``file`` name and ``n_bytes`` of each file that has rows."""
+        stored = self._scan(self._root).select(*self._place(), "_metadata.file_size")
+        return stored.distinct().toDF("partition", "file", "n_bytes")
+
+    def notes(self, schema: StructType) -> DataFrame:
+        """The rows that jobs have stored along with their changes, to remember what they did."""
+        folder = self._root / NOTES
+        paths = [escape_glob(str(folder / name)) for name in folder.names(folders_only=True)]
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def generation(self) -> str:
+        """A name that every rewrite changes, and no append."""
+        self._require_settled()
+        return swap.generation(self._root)
+
+    def partition_name(self) -> Column:
+        """The name of the partition in which a row belongs."""
+        return F.concat(F.lit(f"{self._layout.partition_column}="), self._layout.partition())
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions in which some rows belong. The layout bounds their number."""
-        values = rows.select(self._layout.partition()).distinct().collect()
-        return {f"{self._layout.partition_column}={value}" for (value,) in values}
+        return {name for (name,) in rows.select(self.partition_name()).distinct().collect()}
 
     def has_other_layout(self) -> bool:
         """Whether the path holds anything visible besides this table's partitions."""
@@ -123,61 +142,93 @@ class Table:
         a job that stops while it commits its files leaves all of a snapshot's facts or none.
         """
         self.prepare_for_writing()
-        return self._write(rows, self._root)
-
-    def replace(self, rows: DataFrame, expected_rows: int | None = None) -> int:
-        """Make rows the table's whole content, unless the written files miss the expected count."""
+        return self._write(self._clustered(rows), self._root)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        expected_rows: int | None = None,
+        *,
+        partitions: Collection[str] | None = None,
+        notes: DataFrame | None = None,
+    ) -> int:
+        """Make rows the content of the table, or of just the ``partitions`` that they lie in.
+
+        Nothing changes if the written files miss the expected count. ``notes`` replace the table's.
+        """
         self.prepare_for_writing()
         staged = swap.new_staging_folder(self._root)
-        n_rows = self._write(rows, staged)
+        n_rows = self._write(self._clustered(rows), staged)
         if expected_rows is not None and (found := self._scan(staged).count()) != expected_rows:
             raise TableError(f"wrote {found} rows for {self._root} instead of {expected_rows}")
-        swap.swap_in(self._root, staged, outdated=self._partitions(self._root))
+        outdated = self._partitions() if partitions is None else self._existing(partitions)
+        self._commit(staged, outdated + ([] if notes is None else self._root.names(NOTES)), notes)
         return n_rows
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> int:
+    def upsert(self, rows: DataFrame, key: Sequence[str], notes: DataFrame | None = None) -> int:
         """Let rows take the place of all stored rows with the same key, which must not be null.
 
-        Only the partitions that gain or lose a row are rewritten. Returns the rows written.
+        Only the files that hold such a key are rewritten. While the keys can be broadcast, the
+        other rows of those files go straight from reader to writer. ``notes`` are added to the
+        table's in the same step. Returns the rows written.
         """
         self.prepare_for_writing()
         with cached(rows.select(*self._schema.names)) as new_rows:
-            touched = self.partitions_of(new_rows)
-            if not touched:
+            keys = Lookup(new_rows.select(*key).distinct())
+            if not keys.n_rows:
                 return 0
-            keys = new_rows.select(*key).distinct()
-            if self._layout.derived_from not in key:
-                stored = self._scan(self._root).select(*key, self._layout.derived_from).distinct()
-                touched |= self.partitions_of(stored.join(keys, list(key), "left_semi"))
             spread_by = self._layout.sorted_by
-            kept = lookup_join(self.read(touched), keys, key, "left_anti", spread_by=spread_by)
+            searched = self.partitions_of(keys.rows) if self._layout.derived_from in key else None
+            stored = self._scan(self._root, self._existing(searched))
+            stored = stored.select(*key, F.concat_ws("/", *self._place()).alias("_file"))
+            hit = keys.join_to(stored, key, "left_semi", spread_by="_file").select("_file")
+            outdated = [file for (file,) in hit.distinct().collect()]
+            affected = self._partitioned(self._scan(self._root, outdated))
+            kept = keys.join_to(affected, key, "left_anti", spread_by=spread_by)
             staged = swap.new_staging_folder(self._root)
-            n_rows = self._write(kept.unionByName(new_rows), staged)
-        swap.swap_in(self._root, staged, outdated=touched)
+            n_rows = self._write(self._clustered(new_rows).unionByName(kept), staged)
+            self._commit(staged, outdated, notes)
         return n_rows
 
-    def _partitions(self, folder: Location) -> list[str]:
-        return folder.names(f"{self._layout.partition_column}=*")
+    def _commit(self, staged: Location, outdated: list[str], notes: DataFrame | None) -> None:
+        if notes is not None:
+            notes.write.parquet(str(staged / NOTES / staged.parent.name))
+        swap.swap_in(self._root, staged, outdated)
+
+    def _require_settled(self) -> None:
+        if swap.is_swapping(self._root):
+            raise TableError(f"{self._root} is being rewritten; if that job stopped, run it again")
+
+    def _partitions(self) -> list[str]:
+        return self._root.names(f"{self._layout.partition_column}=*")
+
+    def _existing(self, partitions: Collection[str] | None) -> list[str] | None:
+        return None if partitions is None else sorted(set(self._partitions()) & set(partitions))
+
+    def _place(self) -> tuple[Column, Column]:
+        """The names of the partition and of the file that a scanned row lies in."""
+        column = self._layout.partition_column
+        return F.concat(F.lit(f"{column}="), column), F.col("_metadata.file_name")
 
-    def _scan(self, folder: Location, partitions: Collection[str] | None = None) -> DataFrame:
+    def _scan(self, folder: Location, parts: Collection[str] | None = None) -> DataFrame:
+        """A whole folder, or some partitions or files in it, with the partition column."""
         base = str(folder)
-        if partitions is None:
+        if parts is None:
             paths = [base] if folder.exists() else []
         else:
-            paths = [f"{base}/{name}" for name in self._partitions(folder) if name in partitions]
+            paths = [f"{base}/{name}" for name in parts]
         partition = StructField(self._layout.partition_column, StringType())
         reader = self._spark.read.schema(StructType([*self._schema.fields, partition]))
+        if parts:
+            reader = reader.option("basePath", base)
         with default_settings(self._spark, batched_listing(self._spark)):
             return reader.parquet(*map(escape_glob, paths))
 
     def _write(self, rows: DataFrame, folder: Location) -> int:
         partition_column = self._layout.partition_column
         counted = Observation()
-        arranged = (
-            self._clustered(rows.select(*self._schema.names, self._layout.partition()))
-            .observe(counted, F.count("*").alias("n_rows"))
-            .sortWithinPartitions(partition_column, self._layout.sorted_by)
-        )
+        observed = rows.observe(counted, F.count("*").alias("n_rows"))
+        arranged = observed.sortWithinPartitions(partition_column, self._layout.sorted_by)
         # With an attempt id of its own, this job does not commit what a killed one left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
         writer = arranged.write.options(maxRecordsPerFile=0, **attempt)
@@ -187,14 +238,23 @@ class Table:
         log.info("wrote %d rows to %s", n_rows, folder)
         return n_rows
 
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._schema.names, self._layout.partition())
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange rows so that a small partition gets one file and a large one many tasks."""
-        partition_column = self._layout.partition_column
+        rows, partition_column = self._partitioned(rows), self._layout.partition_column
         if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
             return rows.hint("rebalance", partition_column)
         return rows.repartitionByRange(partition_column, self._layout.split_by)
 
 
+def require_different_paths(spark: SparkSession, *paths: str) -> None:
+    """Keep a job from replacing its own input, after which a rerun would give another result."""
+    if len({str(Location(spark, path)) for path in paths}) < len(paths):
+        raise ValueError(f"each table needs a path of its own: {', '.join(paths)}")
+
+
 def fact_table(spark: SparkSession, path: str) -> Table:
     """Open a fact table for a job that changes it."""
     return Table(spark, path, FACT_SCHEMA).prepare_for_writing()

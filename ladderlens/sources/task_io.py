@@ -4,6 +4,7 @@ Tasks have no Hadoop client in Python, so they reach the storage through Arrow's
 This module travels with the task, so the executors need not have the library installed.
 """
 
+import itertools
 import posixpath
 import sys
 import uuid
@@ -14,6 +15,7 @@ from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 
 BATCH_BYTES = 32 << 20
+NAMES_PER_BATCH = 10_000
 
 # Hadoop's URI schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -30,11 +32,13 @@ def open_folder(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     return files, posixpath.join(root, path)
 
 
-def file_sizes(folder: str) -> dict[str, int]:
-    """The name and size of each file that lies directly in the folder."""
+def list_files(folder: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``source_file`` and ``size`` of each file that lies directly in the folder."""
     files, root = open_folder(folder)
-    entries = files.get_file_info(arrow_fs.FileSelector(root))
-    return {entry.base_name: entry.size for entry in entries if entry.is_file}
+    entries = (entry for entry in files.get_file_info(arrow_fs.FileSelector(root)) if entry.is_file)
+    for some in itertools.batched(entries, NAMES_PER_BATCH):
+        rows = [{"source_file": entry.base_name, "size": entry.size} for entry in some]
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ladderlens.schemas import FACT_SCHEMA, REVISION_SCHEMA
 from ladderlens.sources.storage import escape_glob
 
 # A backlog is worked off in batches of this size, so that a restart repeats no more than that.
@@ -16,13 +15,3 @@ def stream_parquet(spark: SparkSession, folder: str, schema: StructType) -> Data
         recursiveFileLookup=True, maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d"
     )
     return reader.parquet(escape_glob(folder))
-
-
-def stream_facts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The rows of a fact table as they are appended. A rewrite would deliver them once more."""
-    return stream_parquet(spark, table_path, FACT_SCHEMA)
-
-
-def stream_revisions(spark: SparkSession, folder: str) -> DataFrame:
-    """The deliveries of the revision feed as they arrive."""
-    return stream_parquet(spark, folder, REVISION_SCHEMA)

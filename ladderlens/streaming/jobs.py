@@ -7,7 +7,8 @@ has arrived and then ends, which suits a scheduler. Either way it saves its prog
 No job has a watermark. Old months are published years late, and they still have to count.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +24,18 @@ from ladderlens.operators.revisions import (
     newest_revisions,
 )
 from ladderlens.operators.usage import usage_totals
+from ladderlens.schemas import FACT_SCHEMA, REVISION_SCHEMA
 from ladderlens.session import default_settings, parallelism
 from ladderlens.sources.folder import awkward_names, read_named, stream_folder
 from ladderlens.sources.scratch import cached
-from ladderlens.sources.table import Table, fact_table
+from ladderlens.sources.table import Table, TableError, fact_table
 from ladderlens.streaming import tables
+from ladderlens.streaming.feeds import stream_parquet
+from ladderlens.streaming.idle import REPORT_IDLE_TRIGGERS, when_idle
 
 FILES_PER_BATCH = 100_000
 
-BatchWriter = Callable[[DataFrame], object]
+BatchWriter = Callable[[DataFrame, int], None]
 
 # State without a watermark only grows, so it belongs on disk and not on the executors' heap, and a
 # batch should save only what it changed.
@@ -56,65 +60,103 @@ def watch_folder(
     A file has to appear whole: download it under another ending, then rename it to ``.json``.
     Files that the table has already are skipped, so this can take over from a batch load.
     """
-    table = fact_table(spark, table_path)
+    table, writing = fact_table(spark, table_path), threading.Lock()
 
     def load_awkward_files() -> None:
         """Catch up on the files that Spark's stream of files cannot see."""
-        if (names := awkward_names(spark, folder)) is not None:
-            append_files(read_named(_without_loaded(names, table), folder), table)
+        with writing, cached(awkward_names(spark, folder)) as names:
+            if not names.isEmpty() and not (pending := _without_loaded(names, table)).isEmpty():
+                append_files(read_named(pending, folder), table)
 
-    def load_batch(batch: DataFrame) -> None:
-        with cached(batch.coalesce(parallelism(spark))) as files:
+    def load_batch(batch: DataFrame, _: int) -> None:
+        with writing, cached(batch.coalesce(parallelism(spark))) as files:
             append_files(_without_loaded(files, table), table)
         load_awkward_files()
 
+    arriving = stream_folder(spark, folder, files_per_batch)
     load_awkward_files()
-    return _start(stream_folder(spark, folder, files_per_batch), load_batch, checkpoint, interval)
+    with default_settings(spark, REPORT_IDLE_TRIGGERS):
+        query = _start(arriving, load_batch, checkpoint, interval)
+    if interval:
+        when_idle(spark, query, load_awkward_files)
+    return query
 
 
 def keep_newest_revisions(
-    revision_stream: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession, feed: str, table_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of the facts of each file's newest usable revision.
+    """Keep a table of the facts of each file's newest usable revision in the ``feed`` folder.
 
     The facts carry the id and time of their revision, so the table itself is the state that turns
     away repeated and outdated deliveries.
     """
-    table = tables.newest_facts(revision_stream.sparkSession, table_path).prepare_for_writing()
+    table = tables.newest_facts(spark, table_path).prepare_for_writing()
 
-    def merge_batch(batch: DataFrame) -> None:
+    def merge_batch(batch: DataFrame, _: int) -> None:
         with cached(newest_revisions(batch)) as newest:
             stored = table.read(table.partitions_of(file_names(newest)))
             facts = to_facts(newer_than_stored(newest, stored), keep=REVISION_ORDER)
             table.upsert(facts, key=["period", "source_file"])
 
-    return _start(revision_stream, merge_batch, checkpoint, interval)
+    return _start(stream_parquet(spark, feed, REVISION_SCHEMA), merge_batch, checkpoint, interval)
 
 
 def keep_usage_totals(
-    fact_stream: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of every entity's total and mean usage."""
-    table = tables.usage_totals(fact_stream.sparkSession, table_path)
-    return _start(usage_totals(fact_stream), _upsert_into(table, "entity"), checkpoint, interval)
+    """Keep a table of every entity's total and mean usage in the fact table ``source``.
+
+    After the facts have been merged or compacted, the next start counts them afresh.
+    """
+    totals = tables.usage_totals(spark, table_path)
+    return _follow_facts(spark, source, usage_totals, totals, ["entity"], checkpoint, interval)
 
 
 def keep_move_histories(
-    fact_stream: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession, source: str, table_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table of every move's weight per period, revising old ones as late facts come."""
-    table = tables.move_histories(fact_stream.sparkSession, table_path)
-    store = _upsert_into(table, "move", "period")
-    return _start(move_histories(fact_stream), store, checkpoint, interval)
+    """Keep a table of every move's weight per period in the fact table ``source``.
+
+    Late facts revise old periods. After a merge or a compaction, the next start counts afresh.
+    """
+    histories, key = tables.move_histories(spark, table_path), ["move", "period"]
+    return _follow_facts(spark, source, move_histories, histories, key, checkpoint, interval)
 
 
 def keep_fetches_per_day(
-    revision_stream: DataFrame, table_path: str, checkpoint: str, interval: str | None = None
+    spark: SparkSession, feed: str, table_path: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a table that monitors the revision feed by day."""
-    table = tables.fetches_per_day(revision_stream.sparkSession, table_path)
-    store = _upsert_into(table, "fetch_day")
-    return _start(fetches_per_day(revision_stream), store, checkpoint, interval)
+    """Keep a table that monitors the revisions in the ``feed`` folder by day."""
+    days = fetches_per_day(stream_parquet(spark, feed, REVISION_SCHEMA))
+    store = _store_totals(tables.fetches_per_day(spark, table_path), ["fetch_day"])
+    return _start(days, store, checkpoint, interval)
+
+
+def _follow_facts(
+    spark: SparkSession,
+    source: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    totals: Table,
+    key: Sequence[str],
+    checkpoint: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Sum a fact table's files as they are appended.
+
+    A rewrite brings old rows back in new files and takes others away, which no running sum can
+    follow. So every generation of the table has a checkpoint of its own, and a query that meets a
+    rewrite while it runs fails before it stores anything.
+    """
+    facts = Table(spark, source, FACT_SCHEMA)
+    generation, store = facts.generation(), _store_totals(totals, key)
+
+    def store_unless_rewritten(changed: DataFrame, number: int) -> None:
+        if facts.generation() != generation:
+            raise TableError(f"{source} has been rewritten; start this job again to count afresh")
+        store(changed, number)
+
+    stream = summarise(stream_parquet(spark, source, FACT_SCHEMA))
+    return _start(stream, store_unless_rewritten, f"{checkpoint}/{generation}", interval)
 
 
 def _without_loaded(batch: DataFrame, table: Table) -> DataFrame:
@@ -126,16 +168,24 @@ def _without_loaded(batch: DataFrame, table: Table) -> DataFrame:
     return batch.join(F.broadcast(loaded), "source_file", "left_anti")
 
 
-def _upsert_into(table: Table, *key: str) -> BatchWriter:
-    # Spark 4.1 fails to cache a batch that still has the sort order of its aggregate.
-    return lambda changed: table.upsert(changed.repartition(*key), key)
+def _store_totals(table: Table, key: Sequence[str]) -> BatchWriter:
+    """The first batch of a checkpoint holds all totals so far, and later ones those that change."""
+
+    def store(changed: DataFrame, number: int) -> None:
+        if number == 0:
+            table.replace(changed)
+        else:
+            # Spark 4.1 fails to cache a batch that still has the sort order of its aggregate.
+            table.upsert(changed.repartition(*key), key)
+
+    return store
 
 
 def _start(
     stream: DataFrame, store: BatchWriter, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch))
+    writer = stream.writeStream.outputMode("update").foreachBatch(store)
     # A query keeps the settings that it starts with.
     with default_settings(stream.sparkSession, _STATE_ON_DISK):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

@@ -6,7 +6,7 @@ new and stops, so every delivery but the first resumes from saved progress.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,18 +14,17 @@ from ladderlens.session import batched_listing, default_settings
 from ladderlens.sources.archive import restore_folder
 from ladderlens.sources.scratch import scratch_folder
 from ladderlens.sources.storage import Location
-from ladderlens.streaming.feeds import stream_parquet
 from ladderlens.streaming.jobs import watch_folder
 
 DELIVERIES = 3
 
-StreamingJob = Callable[[DataFrame, str, str], StreamingQuery]
+StreamingJob = Callable[[SparkSession, str, str, str], StreamingQuery]
 
 
 def replay_rows(
     rows: DataFrame, job: StreamingJob, table_path: str, deliveries: int = DELIVERIES
 ) -> None:
-    """Feed stored rows to ``job(stream, table_path, checkpoint)``.
+    """Feed stored rows to ``job(spark, folder, table_path, checkpoint)``.
 
     ``rows`` must be read straight from Parquet. They are dealt out by their position in their
     file, which makes the deliveries even however skewed the rows are.
@@ -41,8 +40,7 @@ def replay_rows(
     with default_settings(spark, one_per_core):
         for name in waiting.names("delivery=*"):
             (waiting / name).move_to(arrived / name)
-            stream = stream_parquet(spark, str(arrived), rows.schema)
-            job(stream, table_path, str(work / "checkpoint")).awaitTermination()
+            job(spark, str(arrived), table_path, str(work / "checkpoint")).awaitTermination()
 
 
 def replay_downloads(archive: DataFrame, table_path: str, deliveries: int = DELIVERIES) -> None:

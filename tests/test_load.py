@@ -1,5 +1,6 @@
 """Loading real files. The damaged texts are made up for these tests."""
 
+import json
 import shutil
 from datetime import datetime
 from pathlib import Path
@@ -8,10 +9,12 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 
 from ladderlens.jobs.load import FileOutcome, folder_status, load_archive, load_file, load_folder
+from ladderlens.operators.inspection import document_summaries
 from ladderlens.sources.archive import restore_folder
+from ladderlens.sources.folder import read_folder
 from ladderlens.sources.table import read_facts
 from tests.datasets import ODD_PATHS
-from tests.helpers import assert_rows, frame, rows_of, snapshot, write_files
+from tests.helpers import assert_rows, executed_plan, frame, rows_of, snapshot, write_files
 
 GOOD = snapshot(A=4, B=2)
 
@@ -27,6 +30,13 @@ OUTCOMES = {
     "2024-01_twice.json": (GOOD + GOOD, "corrupt", 0),
     "2024-01_stray.json": (GOOD.replace("4", "4 x"), "corrupt", 0),
     "2024-01_mixed.json": (f"[{GOOD}, null]", "corrupt", 0),
+    "2024-01_reopened.json": (GOOD + ']],"x":[[1', "corrupt", 0),
+    "2024-01_closed.json": (GOOD + ']],"ended":true} junk', "corrupt", 0),
+    "2024-01_entry.json": (GOOD + '],"x":[', "corrupt", 0),
+    "2024-01_field.json": (GOOD + ']},"x":{"y":[', "corrupt", 0),
+    "2024-01_early.json": (GOOD + "]}} junk", "corrupt", 0),
+    "2024-01_late mark.json": (GOOD + "\N{ZERO WIDTH NO-BREAK SPACE}", "corrupt", 0),
+    "2024-01_only mark.json": ("\N{ZERO WIDTH NO-BREAK SPACE}", "corrupt", 0),
     "2024-01_object.json": ("{}", "no_data", 0),
     "2024-01_list.json": ("[]", "no_data", 0),
     "2024-01_nobody.json": (snapshot(0), "no_data", 0),
@@ -60,6 +70,25 @@ def test_every_file_gets_its_status_and_the_load_agrees(spark, folder, table):
     assert_rows(loaded, [(name, n_rows) for name, _, n_rows in expected if n_rows])
 
 
+def test_every_element_of_an_array_is_summarised(spark, folder):
+    strays = ["null", "5", "[{}]", json.dumps(GOOD)]
+    texts = {f"{number}.json": f"[{GOOD}, {stray}]" for number, stray in enumerate(strays)}
+    path = write_files(folder, texts | {"cut.json": f"[{GOOD}, 5", "none.json": "[]"})
+    expected = [(name, 10, 2, 6, None) for name in texts]
+    expected += [(name, None, None, None, None) for name in (*texts, "cut.json")]
+    assert_rows(document_summaries(read_folder(spark, path)), expected)
+
+
+def test_chosen_files_are_read_without_python_and_the_others_not_at_all(spark, folder):
+    chosen = "2024-01_a+b %20.json"
+    path = write_files(folder, dict.fromkeys([chosen, "2024-01_b.json", "_odd.json"], GOOD))
+    files = read_folder(spark, path, lambda names: names.where(names.source_file == chosen))
+    # Any task that tried to open the other file would now fail.
+    (folder / "2024-01_b.json").unlink()
+    assert rows_of(files, "source_file", "content") == [(chosen, GOOD)]
+    assert "Arrow" not in executed_plan(files)
+
+
 @pytest.mark.parametrize("skip_loaded", [False, True])
 def test_only_json_files_of_the_folder_itself_load(spark, folder, table, skip_loaded):
     path = write_files(folder, dict.fromkeys(ODD_PATHS, snapshot(A=1)))

@@ -1,12 +1,13 @@
 """What the maintenance jobs write, and that running them again changes nothing."""
 
+import json
 from datetime import datetime
 
 import pytest
 
-from ladderlens.jobs import maintain
+from ladderlens.jobs import maintain, refresh, report
 from ladderlens.sources.table import fact_table, read_facts
-from tests.helpers import assert_rows, fact, facts_of, frame, rows_of
+from tests.helpers import assert_rows, fact, facts_of, frame, rows_of, snapshot, write_files
 
 
 @pytest.fixture
@@ -57,6 +58,65 @@ def test_merge_replaces_whole_files_and_survives_crashes(spark, target, crash_at
         )
 
 
+def test_an_older_revision_loses_in_a_later_merge_even_after_compaction(spark, source, target):
+    def merge(table, *feed):
+        maintain.merge_revisions(frame(spark, "snapshot_revisions", list(feed)), table)
+        return rows_of(read_facts(spark, table), "entity")
+
+    assert merge(source, revision(1, 9, {"Newer": None})) == [("Newer",)]
+    assert merge(source, revision(2, 1, {"Older": None})) == [("Newer",)]
+    maintain.compact(spark, source, target)
+    maintain.compact(spark, target, target)
+    assert merge(target, revision(2, 1, {"Older": None})) == [("Newer",)]
+    assert merge(target, revision(3, 9, {"GreaterId": None})) == [("GreaterId",)]
+
+
+def test_a_refresh_that_stops_twice_ends_with_right_totals(
+    spark, source, target, tmp_path, crash_at_rename
+):
+    settled = fact("Z", "2020-01", raw_count=7)
+    misfiled = fact("Old", "2023-01", source_file="2024-01_main.json")
+    fact_table(spark, source).append(facts_of(spark, settled, settled, misfiled))
+    refresh.update_totals(spark, source, target)
+    untouched = set(tmp_path.glob("*/period_key=2020-01/*.parquet"))
+    files = {"2024-01_side.json": snapshot(A=4), "2020-01_main.json": snapshot(Z=1), "x.json": "{"}
+    folder = write_files(tmp_path / "downloads", files)
+    feed = [revision(day, day, {"A": {"raw_count": day}}) for day in range(1, 7)]
+
+    def run():
+        revisions = frame(spark, "snapshot_revisions", feed)
+        return refresh.refresh(spark, folder, revisions, source, target, merge_runs=2)
+
+    for renames in (2, 6):
+        with crash_at_rename(renames):
+            run()
+    for _ in range(2):
+        assert_rows(run(), [("2020-01", "Z", 2, 14, None), ("2024-01", "A", 2, 10, 0.5)])
+    assert len(read_facts(spark, source).inputFiles()) == 2
+    assert len(untouched) == 2 and all(file.exists() for file in untouched)
+
+
+def test_an_archive_becomes_a_report_and_a_rerun_replaces_it(spark, tmp_path):
+    mates = {"Ab": 9, "C-d": 1, "cd": 1, "B": 2, " ": 9, "E": -9}
+    first = {"A-b": {"Raw count": 4, "Teammates": mates, "Items": {"orb": 1, "x": "?"}}}
+    texts = {
+        "2024-01_a.json": json.dumps({"info": {"number of battles": 10}, "data": first}),
+        "2024-01_b.json": snapshot(**{"a B": 8, "-": 1, "Uncounted": None}),
+        "2024-01_c.json": snapshot(0, Ab=1),
+        "2024-01_d.json": "{",
+    }
+    archive = frame(spark, "snapshot_files", [{"path": k, "content": v} for k, v in texts.items()])
+    facts, quarantine, monthly = (str(tmp_path / name) for name in ("kept", "rejected", "report"))
+    for _ in range(2):
+        result = report.report_archive(archive, facts, quarantine, monthly)
+    assert_rows(result, [("2024-01", "ab", 12, 30.0, "b", 0.5, None, None)])
+    assert_rows(read_facts(spark, facts).select("entity"), [("A-b",), ("a B",)])
+    assert_rows(
+        spark.read.parquet(quarantine).select("entity", "reason"),
+        [("-", "empty_name"), ("Uncounted", "null_count"), ("Ab", "no_battles")],
+    )
+
+
 def test_compaction_keeps_every_row_and_a_rerun_replaces_the_output(spark, awkward_data, target):
     source = f"{awkward_data}/usage_facts.parquet"
     for _ in range(2):

@@ -1,15 +1,17 @@
 """Streaming jobs under late data, restarts and crashes."""
 
 import os
+import time
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ladderlens.jobs import maintain
 from ladderlens.jobs.load import load_folder
-from ladderlens.sources.table import Table, read_facts
-from ladderlens.streaming import feeds, jobs
-from tests.helpers import assert_rows, fact, frame, rows_of, snapshot, write_files
+from ladderlens.sources.table import Table, fact_table, read_facts
+from ladderlens.streaming import jobs
+from tests.helpers import assert_rows, fact, facts_of, frame, rows_of, snapshot, write_files
 
 
 @pytest.fixture
@@ -36,6 +38,7 @@ def run_with_crash(monkeypatch):
     def run(start):
         with monkeypatch.context() as patch:
             patch.setattr(Table, "append", and_then_die(Table.append))
+            patch.setattr(Table, "replace", and_then_die(Table.replace))
             patch.setattr(Table, "upsert", and_then_die(Table.upsert))
             with pytest.raises(StreamingQueryException, match="lost the connection"):
                 start().awaitTermination()
@@ -51,8 +54,7 @@ def deliver(spark, tmp_path, table, checkpoint, run_with_crash):
     def run(job, kind, *rows):
         delivery, feed = frame(spark, kind, list(rows)), str(tmp_path / "feed")
         delivery.write.mode("append").parquet(feed)
-        stream = spark.readStream.schema(delivery.schema).parquet(feed)
-        run_with_crash(lambda: job(stream, table, checkpoint))
+        run_with_crash(lambda: job(spark, feed, table, checkpoint))
         return spark.read.parquet(table).drop("bucket")
 
     return run
@@ -88,8 +90,7 @@ def test_a_watch_takes_over_from_a_batch_load_and_feeds_the_totals(spark, tmp_pa
     for name, count in {"2024-01_b.json": 10, "final_a.json": 100}.items():
         write_files(folder, {name: snapshot(A=count)})
         jobs.watch_folder(spark, str(folder), table, str(tmp_path / "watch")).awaitTermination()
-        facts = feeds.stream_facts(spark, table)
-        jobs.keep_usage_totals(facts, totals, str(tmp_path / "keep")).awaitTermination()
+        jobs.keep_usage_totals(spark, table, totals, str(tmp_path / "keep")).awaitTermination()
     assert rows_of(spark.read.parquet(totals), "total_count", "last_period") == [(111, "final")]
 
 
@@ -106,6 +107,55 @@ def test_a_running_watch_picks_up_new_files(spark, tmp_path, table, checkpoint):
     assert read_facts(spark, table).count() == 1
 
 
+def test_a_running_watch_loads_a_lone_hidden_file(spark, tmp_path, table, checkpoint):
+    folder = write_files(tmp_path / "downloads", {"late.part": snapshot(A=1)})
+    query = jobs.watch_folder(spark, folder, table, checkpoint, interval="200 milliseconds")
+    try:
+        os.rename(f"{folder}/late.part", f"{folder}/_late.json")
+        deadline = time.monotonic() + 120
+        while not os.path.exists(f"{table}/_SUCCESS") and time.monotonic() < deadline:
+            time.sleep(0.2)
+    finally:
+        query.stop()
+    assert rows_of(read_facts(spark, table), "source_file") == [("_late.json",)]
+
+
+@pytest.mark.parametrize(
+    ("job", "columns", "compacted", "merged"),
+    [
+        (jobs.keep_usage_totals, ("entity", "n_rows"), ("A", 1), ("B", 1)),
+        (jobs.keep_move_histories, ("move", "total_weight"), ("kick", 5.0), ("jab", 1.0)),
+    ],
+)
+def test_totals_stay_right_when_the_facts_are_rewritten(
+    spark, tmp_path, table, checkpoint, job, columns, compacted, merged
+):
+    def totals():
+        job(spark, table, str(tmp_path / "totals"), checkpoint).awaitTermination()
+        return rows_of(spark.read.parquet(str(tmp_path / "totals")), *columns)
+
+    fact_table(spark, table).append(facts_of(spark, fact("A", moves={"kick": 5.0})))
+    assert totals() == [compacted]
+    maintain.compact(spark, table, table)
+    assert totals() == [compacted]
+    maintain.merge_revisions(frame(spark, "snapshot_revisions", [revision(1, 1, "B")]), table)
+    assert totals() == [merged]
+
+
+def test_running_totals_stop_at_a_rewrite_instead_of_doubling(spark, tmp_path, table, checkpoint):
+    fact_table(spark, table).append(facts_of(spark, fact("A", raw_count=5)))
+    totals = str(tmp_path / "totals")
+    query = jobs.keep_usage_totals(spark, table, totals, checkpoint, interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        maintain.compact(spark, table, table)
+        with pytest.raises(StreamingQueryException, match="rewritten"):
+            query.awaitTermination(120)
+    finally:
+        query.stop()
+    assert rows_of(spark.read.parquet(totals), "total_count") == [(5,)]
+
+
 def test_an_older_revision_never_overwrites_a_newer_one(deliver):
     def entities_after(*revisions):
         newest = deliver(jobs.keep_newest_revisions, "snapshot_revisions", *revisions)

@@ -1,5 +1,6 @@
 """Tables and scratch space."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ import pytest
 
 from ladderlens.operators import joins
 from ladderlens.sources import scratch
-from ladderlens.sources.table import TableError, fact_table, read_facts
+from ladderlens.sources.table import Table, TableError, fact_table, read_facts
 from tests.helpers import assert_rows, fact, facts_of, rows_of
 
 
@@ -64,6 +65,37 @@ def test_upsert_rewrites_only_the_partitions_that_change(spark, path, monkeypatc
     assert [file.parent.name for file in before & data_files(path)] == ["period_key=2024-02"]
 
 
+def test_upsert_spares_other_files_and_shuffles_no_kept_row(spark, path, monkeypatch):
+    table = fact_table(spark, path)
+    for ladder in "abc":
+        table.append(facts_of(spark, *(fact("Old", source_file=f"{ladder}{i}") for i in (1, 2))))
+    before, plans, write = data_files(path), [], Table._write
+
+    def explain_and_write(self, rows, folder):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(self, rows, folder)
+
+    monkeypatch.setattr(Table, "_write", explain_and_write)
+    assert table.upsert(facts_of(spark, fact("New", source_file="b1")), ["source_file"]) == 2
+    assert len(before & data_files(path)) == 2
+    assert rows_of(table.read().where("entity = 'New'"), "source_file") == [("b1",)]
+    assert table.read().count() == 6
+    assert re.findall(r"- Exchange .*, ([A-Z_]+),", plans[0]) == ["REBALANCE_PARTITIONS_BY_COL"]
+
+
+@pytest.mark.parametrize("renames", range(7))
+def test_an_upsert_that_dies_at_any_step_changes_rows_and_notes_or_neither(
+    spark, path, crash_at_rename, renames
+):
+    kept, note = fact("Kept", source_file="other"), spark.range(1)
+    fact_table(spark, path).append(facts_of(spark, fact("Old"), kept))
+    with crash_at_rename(renames):
+        fact_table(spark, path).upsert(facts_of(spark, fact("New")), ["source_file"], note)
+    table = fact_table(spark, path)
+    assert_rows(table.read().select("entity"), [("Kept",), ("New" if renames else "Old",)])
+    assert table.notes(note.schema).count() == bool(renames)
+
+
 def test_other_tools_read_the_same_rows_after_a_rewrite(spark, path):
     table = fact_table(spark, path)
     table.append(facts_of(spark, fact("A"), fact("B", "final")))
@@ -112,6 +144,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch.shared_root(spark).removeprefix("file:") in file
 
 
+def test_an_iteration_frees_the_steps_that_it_no_longer_reads(spark):
+    steps, rows, files = scratch.Steps(keep=2), spark.range(3, numPartitions=1), []
+    for _ in range(4):
+        rows = steps.store(rows)
+        files += rows.inputFiles()
+    assert [Path(file.removeprefix("file:")).exists() for file in files] == [0, 0, 1, 1]
+
+
 def test_cached_rows_are_released_after_their_block(spark):
     with scratch.cached(spark.range(3)) as rows:
         assert rows.storageLevel.useDisk
@@ -122,3 +162,11 @@ def test_a_cluster_has_to_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_cluster_is_warned_of_a_folder_that_may_be_local():
+    session = SimpleNamespace(
+        conf={"spark.checkpoint.dir": "file:/mnt/work"}, sparkContext=SimpleNamespace(master="yarn")
+    )
+    with pytest.warns(UserWarning, match="all machines share"):
+        scratch.shared_root(session)
