@@ -61,6 +61,11 @@ def is_shouted(line: Column) -> Column:
     return ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}{2}\p{Punct}*+\s++\p{Lu}{2}")
 
 
+def is_stuttered(line: Column) -> Column:
+    """The line says a word four times, and straight away a word four times again."""
+    return line.rlike(r"(?<!\S)(\S++)(?: \1){3} (\S++)(?: \2){3}(?!\S)")
+
+
 def is_navigation(line: Column) -> Column:
     """The line is a row of short items, like a menu or a trail of breadcrumbs."""
     separators = F.regexp_count(line, F.lit(_MENU_SEPARATOR))
@@ -78,6 +83,7 @@ LINE_RULES: Mapping[str, LineRule] = {
     "unpunctuated": is_unpunctuated,
     "overpunctuated": is_overpunctuated,
     "shouted": is_shouted,
+    "stuttered": is_stuttered,
 }
 
 

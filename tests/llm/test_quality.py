@@ -15,6 +15,7 @@ JUNK = {
     "unpunctuated": "cheap shoes best shoes",
     "overpunctuated": "win*** big$$$ now.",
     "shouted": "READ THIS RIGHT NOW.",
+    "stuttered": "Buy buy buy buy buy now. now. now. now.",
 }
 
 
