@@ -5,6 +5,8 @@ All stages but the last return the columns that they were given. Null and empty
 first stage. Repeated rows are one document from the second stage on. No rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from ladderlens.llm.decontamination import remove_contaminated
 from ladderlens.llm.near_duplicates import remove_near_duplicates
 from ladderlens.llm.quality import assess_quality
 from ladderlens.llm.tasks import packed, unpacked
+from ladderlens.session import start_session
 from ladderlens.sources.scratch import Steps
 
 
@@ -62,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
         options = {"folder": folder} if stage is tokenize else {}
         docs = steps.store(stage(spark, docs, sf_dir, **options))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_set", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("store", help="a new folder for the token store")
+    options = parser.parse_args()
+    stored = run(start_session("corpus pipeline"), options.data_set, options.store)
+    n_docs, n_tokens = stored.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    print(f"{n_docs} documents with {n_tokens} tokens stored")
+
+
+if __name__ == "__main__":
+    main()
