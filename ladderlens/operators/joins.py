@@ -63,11 +63,17 @@ def sized_join(
     how: str = "inner",
     *,
     n_bytes: int,
-    spread_by: str,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """Like :func:`lookup_join`, for a lookup that is already known to take at most ``n_bytes``."""
+    """Like :func:`lookup_join`, for a lookup that is already known to take at most ``n_bytes``.
+
+    Leave ``spread_by`` out for keys that are meant to be unique. Adaptive execution still splits
+    the odd one that is not.
+    """
     if n_bytes < broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(on), how)
+    if spread_by is None:
+        return rows.join(lookup, list(on), how)
     return salted_join(rows, lookup, on, how, spread_by=spread_by)
 
 
@@ -84,7 +90,7 @@ class Lookup:
         self.n_bytes: int = measured["n_bytes"]
 
     def join_to(
-        self, rows: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: str
+        self, rows: DataFrame, on: Sequence[str], how: str = "inner", spread_by: str | None = None
     ) -> DataFrame:
         return sized_join(rows, self.rows, on, how, n_bytes=self.n_bytes, spread_by=spread_by)
 

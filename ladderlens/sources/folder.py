@@ -57,8 +57,7 @@ def read_folder(
         scanned = scanned.where(_may_be_among(names, measured["n_names"]))
     files = _as_files(scanned).coalesce(n_tasks)
     if choose:
-        key, n_bytes = "source_file", measured["n_bytes"]
-        files = sized_join(files, names, [key], "left_semi", n_bytes=n_bytes, spread_by=key)
+        files = sized_join(files, names, ["source_file"], "left_semi", n_bytes=measured["n_bytes"])
     if measured["n_missed"]:
         files = files.unionByName(read_named(names.where(is_missed), folder))
     return files

@@ -7,7 +7,8 @@ import contextlib
 import tempfile
 import warnings
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from ladderlens.sources.storage import Location, TemporaryFolder, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_taken: ContextVar[list[TemporaryFolder]] = ContextVar("taken")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on a single machine can do without one."""
@@ -49,6 +52,20 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return Steps().store_measured(rows, **measures)
 
 
+def materialize_outcome(work: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that some work gives, and free all scratch that it took on the way."""
+    taken: list[TemporaryFolder] = []
+    outer = _taken.set(taken)
+    try:
+        rows = work()
+    finally:
+        _taken.reset(outer)
+    stored = materialize(rows)
+    for folder in taken:
+        folder.remove()
+    return stored
+
+
 class Steps:
     """Materializes the steps of an iteration, and frees all but the latest ``keep`` of them."""
 
@@ -97,4 +114,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
-    return TemporaryFolder(Location(spark, shared_root(spark)), f"ladderlens-{purpose}")
+    folder = TemporaryFolder(Location(spark, shared_root(spark)), f"ladderlens-{purpose}")
+    _taken.get([]).append(folder)
+    return folder

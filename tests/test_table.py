@@ -152,6 +152,18 @@ def test_an_iteration_frees_the_steps_that_it_no_longer_reads(spark):
     assert [Path(file.removeprefix("file:")).exists() for file in files] == [0, 0, 1, 1]
 
 
+def test_finished_work_leaves_only_its_outcome(spark):
+    earlier, files = scratch.materialize(spark.range(3, numPartitions=1)), []
+
+    def work():
+        halfway = scratch.materialize(earlier)
+        files.extend(halfway.inputFiles())
+        return halfway
+
+    assert scratch.materialize_outcome(work).count() == earlier.count() == 3
+    assert [Path(file.removeprefix("file:")).exists() for file in files] == [False]
+
+
 def test_cached_rows_are_released_after_their_block(spark):
     with scratch.cached(spark.range(3)) as rows:
         assert rows.storageLevel.useDisk
