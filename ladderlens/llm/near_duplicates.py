@@ -28,7 +28,7 @@ from ladderlens.llm.set_links import confirmed_links, with_foreign_shingles
 from ladderlens.llm.tasks import computed, packed, with_fields
 from ladderlens.llm.words import whole_text
 from ladderlens.operators.joins import Lookup
-from ladderlens.sources.scratch import materialize
+from ladderlens.sources.scratch import materialize, materialize_outcome
 
 _SIGNED = pa.schema({"size": pa.int64(), "digest": pa.binary(), "buckets": pa.list_(pa.int64())})
 _SET = pa.schema({"shingles": pa.binary()})
@@ -49,7 +49,7 @@ def find_near_duplicates(
     repeated rows get the same result. Other columns are ignored.
     """
     kept = F.col("component_id").eqNullSafe(F.col("doc_id"))
-    return _judge(docs, shingle_words, threshold, miss).select(
+    return materialize_outcome(lambda: _judge(docs, shingle_words, threshold, miss)).select(
         "doc_id", F.col("size").alias("n_shingles"), "component_id", kept.alias("kept")
     )
 
@@ -60,11 +60,12 @@ def remove_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     That is the row with the least id, or any one of several with that id.
     """
     key = ["doc_id", "variant"]
-    judged = _judge(docs, **options).where("component IS NOT NULL").groupBy(*key)
+    judged = materialize_outcome(lambda: _judge(docs, **options))
+    judged = judged.where("component IS NOT NULL").groupBy(*key)
     judged = judged.agg(F.max("is_first").alias("is_first"), F.count("*").alias("n"))
     surplus = Lookup(judged.where("NOT is_first OR n > 1").drop("n"))
     rows = packed(docs, doc_id=F.col("doc_id").cast("long"), variant=F.xxhash64(whole_text()))
-    kept = surplus.join_to(rows, key, "left_anti", spread_by="doc_id").select("row")
+    kept = surplus.join_to(rows, key, "left_anti").select("row")
     repeated = surplus.rows.where("is_first")
     if not repeated.isEmpty():
         kept = kept.union(rows.join(repeated, key, "left_semi").dropDuplicates(key).select("row"))
@@ -139,7 +140,7 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
         shingles, bounds = shingle_sets(batch["text"], width)
         return {"shingles": [shingles[a:b].tobytes() for a, b in itertools.pairwise(bounds)]}
 
-    chosen = Lookup(wanted).join_to(texts, ["doc_id", "variant"], spread_by="doc_id")
+    chosen = Lookup(wanted).join_to(texts, ["doc_id", "variant"])
     chosen = chosen.select("node", "text").distinct()
     return materialize(with_fields(chosen, computed(shingle, _SET, "text")).drop("text"))
 
