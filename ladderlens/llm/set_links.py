@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 
 from ladderlens.llm.tasks import slices_of
 from ladderlens.llm.words import bytes_of
-from ladderlens.operators.joins import Lookup, salted_join, with_group_total
-from ladderlens.sources.scratch import materialize
+from ladderlens.operators.joins import Lookup, sized_join, with_group_total
 
 TILE_SHINGLES = 1 << 17
 
 # What a node adds to its tile besides its shingles. This bounds the nodes of a tile too.
-_NODE_WEIGHT = 256
+_NODE_WEIGHT = 2048
 
 
 def confirmed_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -31,13 +30,15 @@ def confirmed_links(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
     Nodes with the same least ``anchor`` tend to share many buckets, so they are dealt into common
     tiles. A set then travels once to each tile that it has to meet, not once per pair or bucket.
     """
-    tiled = materialize(_tiles(members))
-    probes = tiled.select("node", "component", "tile", F.explode("probed").alias("bucket"))
-    targets = tiled.select("node", "component", "tile", F.explode("buckets").alias("bucket"))
+    tiled = Lookup(_tiles(members), nested_bytes=32 * F.size("buckets"))
+    probes, targets = (
+        tiled.rows.select("node", "component", "tile", F.explode(buckets).alias("bucket"))
+        for buckets in ("probed", "buckets")
+    )
 
     def seated(side: DataFrame, other: DataFrame, is_probe: bool) -> DataFrame:
         others = other.select("bucket", F.col("tile").alias("other")).distinct()
-        return salted_join(side, others, ["bucket"], spread_by="node").select(
+        return sized_join(side, others, ["bucket"], n_bytes=tiled.n_bytes, spread_by="node").select(
             F.xxhash64(F.least("tile", "other"), F.greatest("tile", "other")).alias("meeting"),
             "node",
             "component",
@@ -47,15 +48,10 @@ def confirmed_links(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
     def compare(meeting: pa.Table) -> pa.Table:
         return _spanning_links(meeting, threshold)
 
-    return (
-        seated(probes, targets, True)
-        .union(seated(targets, probes, False))
-        .groupBy("meeting", "node", "component")
-        .agg(F.max("probes").alias("probes"))
-        .join(sets, "node")
-        .groupBy("meeting")
-        .applyInArrow(compare, "low long, high long")
-    )
+    seats = seated(probes, targets, True).union(seated(targets, probes, False))
+    seats = seats.groupBy("meeting", "node", "component").agg(F.max("probes").alias("probes"))
+    meetings = Lookup(seats).join_to(sets, ["node"], spread_by="node").groupBy("meeting")
+    return meetings.applyInArrow(compare, "low long, high long")
 
 
 def with_foreign_shingles(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -63,14 +59,14 @@ def with_foreign_shingles(members: DataFrame, sets: DataFrame, threshold: Fracti
 
     Each shingle is counted once, so this takes linear time even if all sets share a passage.
     """
-    nodes = members.select("node", "size", "component").distinct()
-    shingles = nodes.join(sets, "node").select("node", "component", "shingles")
+    nodes = Lookup(members.select("node", "size", "component").distinct())
+    shingles = nodes.join_to(sets, ["node"], spread_by="node").drop("size")
     shingles = shingles.mapInArrow(_unpack, "node long, component long, shingle long")
     is_foreign = (F.min("component") < F.max("component")).alias("is_foreign")
     foreign = shingles.groupBy("shingle").agg(is_foreign).where("is_foreign").select("shingle")
-    counts = Lookup(foreign).join_to(shingles, ["shingle"], spread_by="node").groupBy("node").count()
+    held = Lookup(foreign).join_to(shingles, ["shingle"], spread_by="node").groupBy("node").count()
     suffice = F.col("count") * threshold.denominator >= F.col("size") * threshold.numerator
-    able = Lookup(nodes.join(counts, "node").where(suffice).select("node"))
+    able = Lookup(nodes.rows.join(held, "node").where(suffice).select("node"))
     return able.join_to(members, ["node"], spread_by="bucket")
 
 
@@ -114,7 +110,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices_of(batch, pc.binary_length(batch["shingles"]).to_numpy()):
             shingles, bounds = _hashes(part["shingles"])
-            owners = {name: np.repeat(part[name], np.diff(bounds)) for name in ("node", "component")}
+            owners = {key: np.repeat(part[key], np.diff(bounds)) for key in ("node", "component")}
             yield pa.record_batch(owners | {"shingle": shingles})
 
 
