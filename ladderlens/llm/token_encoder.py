@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +15,22 @@ ID = np.dtype("<u4")
 _KEPT_WORDS = 700_000
 _WORDS_PER_CALL = 256
 
-# The pre-tokenizer step of vocabularies with word ends. It keeps no white space, and no piece
-# reaches across any. The normalisers below do not look across white space either.
-_WORD_SPLIT = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+# The steps of tokenizers for lower-case vocabularies with word ends. They keep no white space, and
+# none of them looks across any.
 _WORD_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
+_WORD_SPLITTERS = [
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 class TokenEncoder:
@@ -37,55 +41,81 @@ class TokenEncoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.goes_by_words = _goes_by_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
         if self.goes_by_words:
-            self._tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+            added = self._tokenizer.get_added_tokens_decoder().values()
+            self._added = [token.content.encode().lower() for token in added]
+            self._known: dict[bytes, bytes] = {}
+            self._bare_model = Tokenizer(self._tokenizer.model)
+            for tokenizer in (self._tokenizer, self._bare_model):
+                tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between the texts."""
         if not self.goes_by_words:
-            each = [self._ids(text) for text in texts.to_pylist()]
+            each = [_ids(self._tokenizer, text) for text in texts.to_pylist()]
             return np.fromiter(itertools.chain(*each), ID), bounds_of(list(map(len, each)))
-        words = Words(texts)
+        words = Words(self._with_fewer_words(texts))
         codes, distinct = words.coded()
         stored = self._look_up(distinct.to_numpy(zero_copy_only=False))
         raw, offsets = bytes_of(pa.array(stored, pa.large_binary()).take(codes))
         return np.frombuffer(raw, ID), offsets[words.bounds] // ID.itemsize
 
+    def _with_fewer_words(self, texts: pa.Array) -> pa.Array:
+        """Fold A to Z and part letters from full stops and commas, as the tokenizer would anyway.
+
+        It looks for its added tokens first, so texts with anything like one stay as they are.
+        """
+        raw, offsets = bytes_of(texts)
+        raw = raw.lower()
+        if any(token in raw for token in self._added):
+            return texts
+        data = np.frombuffer(raw, np.uint8)
+        stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+        cuts = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+        spaced = np.insert(data, cuts, ord(" "))
+        return binary_array(spaced, offsets + np.searchsorted(cuts, offsets))
+
     def _look_up(self, words: np.ndarray) -> np.ndarray:
         if len(self._known) > _KEPT_WORDS:
             # The words that came first are the frequent ones.
             self._known = dict(itertools.islice(self._known.items(), _KEPT_WORDS * 3 // 4))
         stored = np.fromiter(map(self._known.get, words), object, len(words))
         new = np.flatnonzero(np.equal(stored, None))
-        lines = (b"\n".join([*some, b""]) for some in itertools.batched(words[new], _WORDS_PER_CALL))
-        ids = np.fromiter(itertools.chain.from_iterable(self._ids(x.decode()) for x in lines), ID)
-        is_break = ids == self._tokenizer.token_to_id("\n")
-        lengths = np.diff(np.flatnonzero(is_break), prepend=-1) - 1
-        encoded = binary_array(ids[~is_break], bounds_of(lengths) * ID.itemsize)
-        stored[new] = encoded.to_numpy(zero_copy_only=False)
+        # The steps before the model leave a word of a to z as it is, and take half of the time.
+        is_plain = np.fromiter((word.isalpha() and word.islower() for word in words[new]), bool)
+        stored[new[is_plain]] = _ids_of_each(self._bare_model, words[new[is_plain]])
+        stored[new[~is_plain]] = _ids_of_each(self._tokenizer, words[new[~is_plain]])
         self._known.update(zip(words[new], stored[new]))
         return stored
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-def _goes_by_words(definition: dict) -> bool:
-    def steps(part: str, plural: str) -> list[dict]:
-        step = definition.get(part)
-        return step.get(plural, [step]) if step else []
 
-    first, *later = steps("pre_tokenizer", "pretokenizers") or [None]
+def _ids_of_each(tokenizer: Tokenizer, words: np.ndarray) -> np.ndarray:
+    """The bytes of each word's ids. Many go into one call, with a special token after each."""
+    calls = itertools.batched(words, _WORDS_PER_CALL)
+    lines = (b"\n".join([*some, b""]).decode() for some in calls)
+    ids = np.fromiter(itertools.chain.from_iterable(_ids(tokenizer, line) for line in lines), ID)
+    is_break = ids == tokenizer.token_to_id("\n")
+    lengths = np.diff(np.flatnonzero(is_break), prepend=-1) - 1
+    encoded = binary_array(ids[~is_break], bounds_of(lengths) * ID.itemsize)
+    return encoded.to_numpy(zero_copy_only=False)
+
+
+def _goes_by_words(definition: dict) -> bool:
+    added = [token["content"] for token in definition["added_tokens"]]
     return (
-        first == _WORD_SPLIT
-        and all(step["type"] == "ByteLevel" for step in later)
-        and all(step in _WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and all(t["content"].split() == [t["content"]] for t in definition["added_tokens"])
+        definition["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+        and definition["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
+        and all(token.split() == [token] and not token.isalpha() for token in added)
         and "\n" not in definition["model"]["vocab"]
         and not definition["model"].get("dropout")
     )
