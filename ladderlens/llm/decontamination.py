@@ -1,14 +1,15 @@
 """Finding benchmark text in a training corpus, with suffix arrays over the corpus.
 
 Every task cuts its documents into shards and builds a suffix array over each shard's words. Every
-suffix of every benchmark item is binary-searched in it for as long as it matches, which gives the
-longest verbatim matches and where they are. A word that the benchmark lacks can be in no match, so
-it ends a suffix as the end of a document does. That keeps the suffixes short and quick to sort.
+suffix of every benchmark item is binary-searched in it, which gives the longest verbatim matches and
+where they are. A word that the benchmark lacks can be in no match, so it ends a suffix as the end
+of a document does. That keeps the suffixes short and quick to sort.
 
 The corpus stays where it is and the benchmark is broadcast, in blocks of a bounded size.
 """
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,9 @@ from ladderlens.operators.joins import salted_join
 from ladderlens.sources.scratch import materialize
 
 _ITEM_BYTES = 64
+# Searching every suffix of a long quote to its end would take quadratic time. So a search ends
+# after this many words, and the match is carried on by that of the next suffix.
+_STRIDE = 128
 _MATCH = pa.struct(
     {"doc_word": pa.int64(), "n_words": pa.int64(), "item_id": pa.string(), "item_word": pa.int64()}
 )
@@ -46,7 +50,8 @@ def find_contamination(
     case of A to Z and the punctuation. Adds ``n_words``, the ``n_hit`` of them that lie in quotes,
     ``contaminated`` if there are any, and the sorted ``item_ids``, as text, of all quoted items.
     ``matches`` locates the longest quotes, each as ``n_words`` from ``doc_word`` of the document
-    and ``item_word`` of the item. Where several items match equally, the first id is named.
+    and ``item_word`` of the item. Where several items match equally, the first id is named. A
+    quote of more than 128 words that the benchmark itself repeats may come in overlapping pieces.
 
     Each ``block_bytes`` of the benchmark cost one pass over the corpus, and give longest matches
     of their own. Null and empty texts match nothing. Rows with one ``item_id`` count as one item,
@@ -147,6 +152,7 @@ class _Block:
         self._vocabulary = words.array().unique()
         self._row = _Row(words, self._vocabulary)
         self._window_at = np.repeat(np.minimum(words.counts, window), words.counts + 1)
+        self._stride = max(window, _STRIDE)
 
     def find_in(self, texts: pa.Array) -> dict:
         words = Words(texts, PLAIN_WORD, fold=True)
@@ -154,7 +160,8 @@ class _Block:
         suffixes = SuffixArray(shard.codes)
         longest, source = np.zeros((2, len(shard.codes)), np.int32)
         quoted = [set() for _ in range(len(texts))]
-        for length, (starts, low, high) in enumerate(suffixes.search(self._row.codes), 1):
+        steps = itertools.islice(suffixes.search(self._row.codes), self._stride)
+        for length, (starts, low, high) in enumerate(steps, 1):
             is_quote = length >= self._window_at[starts]
             starts, low, high = starts[is_quote], low[is_quote], high[is_quote]
             # Suffixes that begin alike have one range, which is visited once for all of them.
@@ -179,6 +186,10 @@ class _Block:
     def _matches(self, shard: _Row, longest: np.ndarray, source: np.ndarray) -> pa.Array:
         """Each text's matches, without those that lie inside an earlier one."""
         places = np.flatnonzero(longest)
+        goes_on = (longest[places] == self._stride) & (source[places + 1] == source[places] + 1)
+        lasts = places[~goes_on]
+        last = lasts[np.searchsorted(lasts, places)]
+        longest[places] = np.maximum(longest[places], last - places + longest[last])
         reach = np.maximum.accumulate(places + longest[places])
         places = places[np.diff(reach, prepend=0) > 0]
         items, item_words = self._row.locate(source[places])

@@ -74,6 +74,15 @@ def test_the_longest_matches_are_located(spark):
     ]
 
 
+def test_very_long_items(spark):
+    book = prose("book", 100_000)
+    items = items_of(spark, [(1, " ".join(book)), (2, "again " * 30_000)])
+    docs = documents(spark, [(1, " ".join(["new", *book[7:-3], "new"])), (2, "again " * 40_000)])
+    quote, refrain = find_contamination(docs, items).orderBy("doc_id").collect()
+    assert quote.matches == [(1, 99_990, "1", 7)]
+    assert (refrain.n_hit, refrain.item_ids) == (40_000, ["2"])
+
+
 @pytest.mark.parametrize("options", [{}, {"block_bytes": 1000, "shard_bytes": 500}])
 def test_chance_quotes_equal_brute_force(spark, options):
     rows = [(i, " ".join(prose(i, i, 4))) for i in range(80)]
