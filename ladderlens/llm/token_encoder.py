@@ -13,6 +13,7 @@ from ladderlens.llm.words import Words, binary_array, bounds_of, bytes_of
 ID = np.dtype("<u4")
 
 _KEPT_WORDS = 700_000
+_LONGEST_KEPT = 40
 _WORDS_PER_CALL = 256
 
 # The steps of tokenizers for lower-case vocabularies with word ends. They keep no white space, and
@@ -91,7 +92,8 @@ class TokenEncoder:
         is_plain = np.fromiter((word.isalpha() and word.islower() for word in words[new]), bool)
         stored[new[is_plain]] = _ids_of_each(self._bare_model, words[new[is_plain]])
         stored[new[~is_plain]] = _ids_of_each(self._tokenizer, words[new[~is_plain]])
-        self._known.update(zip(words[new], stored[new]))
+        learned = zip(words[new], stored[new])
+        self._known.update((word, ids) for word, ids in learned if len(word) <= _LONGEST_KEPT)
         return stored
 
 
