@@ -102,13 +102,15 @@ def remove_repeated_passages(
     def settle(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _settle_bucket(parcels, width, 4 * bucket_bytes)
 
+    # A task that is run again must send the same parcels, in whatever order it then gets its rows.
+    texts = texts.sortWithinPartitions(*key)
     repeats = (
         texts.mapInArrow(functools.partial(_pack, routing), from_arrow_schema(_PARCEL))
         .groupBy("bucket")
         .applyInArrow(settle, from_arrow_schema(_REPEAT))
     )
     spans = Lookup(_merge_spans(repeats), nested_bytes=32 * F.size("spans"))
-    marked = spans.join_to(packed(docs, **key), list(key), "left", spread_by="id")
+    marked = spans.join_to(packed(docs, **key), list(key), "left")
     marked = unpacked(marked, removed_spans=F.coalesce("spans", F.array()))
     remainder = computed(_cut, _REMAINDER, whole_text().alias("text"), "removed_spans")
     return with_fields(marked, remainder)
