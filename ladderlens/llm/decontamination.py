@@ -1,9 +1,9 @@
 """Finding benchmark text in a training corpus, with suffix arrays over the corpus.
 
 Every task cuts its documents into shards and builds a suffix array over each shard's words. Every
-suffix of every benchmark item is binary-searched in it, which gives the longest verbatim matches and
-where they are. A word that the benchmark lacks can be in no match, so it ends a suffix as the end
-of a document does. That keeps the suffixes short and quick to sort.
+suffix of every benchmark item is binary-searched in it, which gives the longest verbatim matches
+and where they are. A word that the benchmark lacks can be in no match, so it ends a suffix as the
+end of a document does. That keeps the suffixes short and quick to sort.
 
 The corpus stays where it is and the benchmark is broadcast, in blocks of a bounded size.
 """
