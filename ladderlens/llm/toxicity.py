@@ -8,7 +8,6 @@ every few passes (McDonald et al., "Distributed Training Strategies", 2010). Few
 L1 term. They are broadcast, and the corpus is scored without a shuffle.
 """
 
-import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -17,6 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from ladderlens.llm.ftrl import Ftrl, sigmoid
 from ladderlens.llm.tasks import computed, text_slices, with_fields
 from ladderlens.llm.words import PLAIN_WORD, Words, scramble, whole_text
 from ladderlens.operators.joins import Lookup
-from ladderlens.sources.scratch import materialize, materialize_measured
+from ladderlens.sources.scratch import Steps
 
 MAX_DISTANCE = 3
 
@@ -36,6 +36,7 @@ _PAIR_VALUE = 0.25
 _PASSES_PER_AVERAGE = 2
 _LEAST_TOXIC_TEXTS = 2
 _SLICE_BYTES = 1 << 20
+_SHARD_BYTES = 32 << 20
 
 
 class ToxicityModel(NamedTuple):
@@ -64,11 +65,14 @@ def train_toxicity(
     Null labels and ids are passed over. Copies of a text are one example, which is toxic if any of
     its labels says so. Without examples, the model gives every text 0.5.
     """
-    examples, measured = materialize_measured(_examples(docs, labels, max_examples), n=F.count("*"))
+    steps = Steps()
+    n_bytes = F.zeroifnull(F.sum(F.octet_length("text")))
+    examples = _examples(docs, labels, max_examples)
+    examples, measured = steps.store_measured(examples, n=F.count("*"), n_bytes=n_bytes)
     features = _admitted_features(examples.where("label"), max_features)
     values = np.append(np.where(features >> _DISTANCE_SHIFT == 0, 1.0, _PAIR_VALUE), 1.0)
-    n_shards = max(math.ceil(measured["n"] / shard_examples), 1)
-    shards = materialize(_encoded(examples, features, n_shards)).repartition(n_shards, "shard")
+    n_shards = math.ceil(max(measured["n"] / shard_examples, measured["n_bytes"] / _SHARD_BYTES, 1))
+    shards = steps.store(_encoded(examples, features, n_shards)).repartitionById(n_shards, "shard")
 
     z, n = np.zeros((2, len(values)))
     for numbers in itertools.batched(range(1, passes + 1), _PASSES_PER_AVERAGE):
@@ -157,15 +161,25 @@ def _encoded(examples: DataFrame, features: np.ndarray, n_shards: int) -> DataFr
 
     def encode(batch: pa.RecordBatch) -> dict:
         texts, places = _present(batch["text"], shared.value)
-        bounds = np.searchsorted(texts, np.arange(batch.num_rows + 1))
-        places = np.insert(places, bounds[1:], len(shared.value)).astype(np.int32)
-        return {"present": pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), places)}
+        each = np.split(places, np.searchsorted(texts, np.arange(1, batch.num_rows)))
+        return {"present": [_compress(np.append(own, len(shared.value))) for own in each]}
 
-    schema = pa.schema({"present": pa.list_(pa.int32())})
-    present = computed(encode, schema, "text", slice_bytes=_SLICE_BYTES)["present"]
-    key = F.xxhash64("text")
-    shard = F.pmod(key, F.lit(n_shards)).cast("int")
-    return examples.select(shard.alias("shard"), key.alias("key"), "label", present.alias("present"))
+    schema = pa.schema({"present": pa.binary()})
+    encoded = computed(encode, schema, "text", slice_bytes=_SLICE_BYTES)
+    shard = F.pmod("key", F.lit(n_shards)).cast("int")
+    keyed = examples.withColumn("key", F.xxhash64("text")).withColumn("shard", shard)
+    return with_fields(keyed, encoded).drop("text")
+
+
+def _compress(ascending: np.ndarray) -> bytes:
+    """The gaps are small, so with their bytes sorted by significance they take about one each."""
+    gaps = np.diff(ascending, prepend=0).astype("<u4")
+    return zstandard.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _decompress(stored: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(stored), np.uint8).reshape(4, -1)
+    return np.cumsum(np.frombuffer(planes.T.tobytes(), "<u4"), dtype=np.int64)
 
 
 def _learn(shards: DataFrame, ftrl: Ftrl, state: Broadcast, numbers: tuple[int, ...]) -> DataFrame:
@@ -174,7 +188,7 @@ def _learn(shards: DataFrame, ftrl: Ftrl, state: Broadcast, numbers: tuple[int,
     def learn(shard: pa.Table) -> pa.Table:
         old_z, old_n, values = state.value
         z, n, shard = old_z.copy(), old_n.copy(), shard.sort_by("key")
-        present = (row.values.to_numpy() for row in shard["present"])
+        present = map(_decompress, shard["present"].to_pylist())
         examples = list(zip(present, shard["label"].to_pylist()))
         for number in numbers:
             ftrl.learn(z, n, values, examples, number)
