@@ -10,7 +10,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ladderlens.llm.tasks import slices_of
@@ -30,27 +30,11 @@ def confirmed_links(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
     Nodes with the same least ``anchor`` tend to share many buckets, so they are dealt into common
     tiles. A set then travels once to each tile that it has to meet, not once per pair or bucket.
     """
-    tiled = Lookup(_tiles(members), nested_bytes=32 * F.size("buckets"))
-    probes, targets = (
-        tiled.rows.select("node", "component", "tile", F.explode(buckets).alias("bucket"))
-        for buckets in ("probed", "buckets")
-    )
-
-    def seated(side: DataFrame, other: DataFrame, is_probe: bool) -> DataFrame:
-        others = other.select("bucket", F.col("tile").alias("other")).distinct()
-        return sized_join(side, others, ["bucket"], n_bytes=tiled.n_bytes, spread_by="node").select(
-            F.xxhash64(F.least("tile", "other"), F.greatest("tile", "other")).alias("meeting"),
-            "node",
-            "component",
-            F.lit(is_probe).alias("probes"),
-        )
 
     def compare(meeting: pa.Table) -> pa.Table:
         return _spanning_links(meeting, threshold)
 
-    seats = seated(probes, targets, True).union(seated(targets, probes, False))
-    seats = seats.groupBy("meeting", "node", "component").agg(F.max("probes").alias("probes"))
-    meetings = Lookup(seats).join_to(sets, ["node"], spread_by="node").groupBy("meeting")
+    meetings = Lookup(_seats(_tiles(members))).join_to(sets, ["node"]).groupBy("meeting")
     return meetings.applyInArrow(compare, "low long, high long")
 
 
@@ -60,7 +44,7 @@ def with_foreign_shingles(members: DataFrame, sets: DataFrame, threshold: Fracti
     Each shingle is counted once, so this takes linear time even if all sets share a passage.
     """
     nodes = Lookup(members.select("node", "size", "component").distinct())
-    shingles = nodes.join_to(sets, ["node"], spread_by="node").drop("size")
+    shingles = nodes.join_to(sets, ["node"]).drop("size")
     shingles = shingles.mapInArrow(_unpack, "node long, component long, shingle long")
     is_foreign = (F.min("component") < F.max("component")).alias("is_foreign")
     foreign = shingles.groupBy("shingle").agg(is_foreign).where("is_foreign").select("shingle")
@@ -70,8 +54,8 @@ def with_foreign_shingles(members: DataFrame, sets: DataFrame, threshold: Fracti
     return able.join_to(members, ["node"], spread_by="bucket")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Each node with its ``tile``, its ``buckets`` and those it has ``probed``."""
+def _tiles(members: DataFrame) -> Lookup:
+    """Each node with its ``tile``, its ``bit`` in that, its ``buckets`` and those it ``probed``."""
     nodes = members.groupBy("node", "component").agg(
         F.min("anchor").alias("anchor"),
         F.max("probes").alias("probes"),
@@ -82,8 +66,45 @@ def _tiles(members: DataFrame) -> DataFrame:
     # Probes are counted apart, so that they fill the fewest tiles and the others travel least.
     nodes = with_group_total(nodes, ["anchor", "probes"], "weight", "total", spread_by="node")
     piece = F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / TILE_SHINGLES))
-    tile = F.xxhash64("anchor", piece).alias("tile")
-    return nodes.select("node", "component", tile, "buckets", "probed")
+    nodes = nodes.withColumn("tile", F.xxhash64("anchor", piece))
+    # In a tile of over 64 nodes some share a bit, which only sends them to each other's meetings.
+    slot = F.row_number().over(Window.partitionBy("tile").orderBy("node")) % 64
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot).alias("bit")
+    tiled = nodes.select("node", "component", "tile", bit, "buckets", "probed")
+    return Lookup(tiled, nested_bytes=48 * F.size("buckets"))
+
+
+def _seats(tiled: Lookup) -> DataFrame:
+    """The nodes that go to each ``meeting`` of two tiles, and which of them it ``probes`` with.
+
+    A bucket pairs tiles and not nodes. A bitmap says which of a tile's nodes are concerned.
+    """
+
+    def present(buckets: str, side: str) -> DataFrame:
+        rows = tiled.rows.select(F.explode(buckets).alias("bucket"), "tile", "bit")
+        bitmaps = rows.groupBy("bucket", "tile").agg(F.bit_or("bit"))
+        return bitmaps.toDF("bucket", f"{side}_tile", f"{side}_bits")
+
+    def party(side: str, probing: Column) -> Column:
+        tile, bits = F.col(f"{side}_tile").alias("tile"), F.col(f"{side}_bits").alias("bits")
+        return F.struct(tile, bits, probing.alias("probing"))
+
+    def has_bit(bitmap: str) -> Column:
+        return F.col(bitmap).bitwiseAND(F.col("bit")) != 0
+
+    targets, probes = present("buckets", "target"), present("probed", "probe")
+    pairs = sized_join(targets, probes, ["bucket"], n_bytes=tiled.n_bytes, spread_by="target_tile")
+    tiles = "probe_tile", "target_tile"
+    meeting = F.xxhash64(F.least(*tiles), F.greatest(*tiles)).alias("meeting")
+    parties = F.array(party("probe", F.col("probe_bits")), party("target", F.lit(0).cast("long")))
+    return (
+        pairs.select(meeting, F.inline(parties))
+        .groupBy("meeting", "tile")
+        .agg(F.bit_or("bits").alias("bits"), F.bit_or("probing").alias("probing"))
+        .join(tiled.rows, "tile")
+        .where(has_bit("bits"))
+        .select("meeting", "node", "component", has_bit("probing").alias("probes"))
+    )
 
 
 def _spanning_links(meeting: pa.Table, threshold: Fraction) -> pa.Table:

@@ -75,6 +75,16 @@ def test_sets_that_merely_share_a_passage_are_never_compared(spark):
     assert sorted(rows_of(able, "node")) == [(29,), (30,)]
 
 
+def test_nodes_that_share_a_bit_of_their_tile_all_get_compared(spark, monkeypatch):
+    monkeypatch.setattr(set_links, "TILE_SHINGLES", 1 << 18)
+    twins = [(node, np.array([node // 2], np.int64).tobytes()) for node in range(600)]
+    sets = corpus.rows_with(spark, twins, node=pa.int64(), shingles=pa.binary())
+    known = ["1L AS size", "0L AS anchor", "node AS component", "node % 2 = 0 AS probes"]
+    members = sets.selectExpr("node DIV 2 AS bucket", "node", *known)
+    links = set_links.confirmed_links(members, sets, Fraction(4, 5)).distinct()
+    assert_rows(links, [(node, node + 1) for node in range(0, 600, 2)])
+
+
 def test_odd_texts(spark):
     rows = list(enumerate([*corpus.ODD_TEXTS * 2, "WORD", "a b", "A\n b", "a b c", "É", "é"]))
     assert_rows(find_near_duplicates(documents(spark, rows)), brute_force(rows, 5))
