@@ -110,7 +110,9 @@ def assess_quality(
     A document exactly at a limit passes. A null or empty text has all counts 0 and is too short.
     """
     docs = with_fields(docs, computed(_repetition, _REPETITION, whole_text().alias("text")))
-    docs = with_fields(docs, let(whole_text(), lambda text: _cleaning(text, rules)))
+    cleaning = let(whole_text(), lambda text: _cleaning(text, rules))
+    # Filters are not pushed through a generator, so one on the verdict cannot clean a second time.
+    docs = with_fields(docs, F.explode(F.array(cleaning)))
     n_words = F.col("n_words")
     base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * n_words)
     lost_little = 100 * F.col("lost_chars") <= max_lost_pct * F.col("word_chars")
