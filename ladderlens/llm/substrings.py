@@ -45,6 +45,7 @@ _NO_ID = 2**63 - 1
 _SLICE_BYTES = 4 << 20
 _SAMPLE_BYTES_PER_BUCKET = 16 << 10
 _CROWDED = 2
+_SNIPPETS, _SNIPPET_CHARS, _DICTIONARY_BYTES = 4000, 1000, 110_000
 
 # Where a run of words comes from. ``variant`` tells apart different texts with one id.
 # A run with ``n_bytes`` of 0 is known to be a repeat, and travels without its text.
@@ -98,14 +99,15 @@ def remove_repeated_passages(
     key = {"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), "variant": F.hash("text")}
     texts = packed(docs, **key, text=whole_text()).drop("row")
     routing = _plan_routing(texts, width, min(minimiser_width, width), bucket_bytes)
+    dictionary = _compression_dictionary(texts)
 
     def settle(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _settle_bucket(parcels, width, 4 * bucket_bytes)
+        return _settle_bucket(parcels, dictionary, width, 4 * bucket_bytes)
 
     # A task that is run again must send the same parcels, in whatever order it then gets its rows.
     texts = texts.sortWithinPartitions(*key)
     repeats = (
-        texts.mapInArrow(functools.partial(_pack, routing), from_arrow_schema(_PARCEL))
+        texts.mapInArrow(functools.partial(_pack, routing, dictionary), from_arrow_schema(_PARCEL))
         .groupBy("bucket")
         .applyInArrow(settle, from_arrow_schema(_REPEAT))
     )
@@ -141,6 +143,17 @@ def _plan_routing(
     return replace(routing, crowded_bitmap=np.packbits(is_crowded, bitorder="little").tobytes())
 
 
+def _compression_dictionary(texts: DataFrame) -> bytes:
+    """With many buckets, a parcel is often one super-k-mer. This lets even that compress."""
+    snippets = texts.select(F.left("text", F.lit(_SNIPPET_CHARS))).limit(_SNIPPETS).collect()
+    try:
+        samples = [snippet.encode() for (snippet,) in snippets]
+        return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=200, d=8).as_bytes()
+    except zstandard.ZstdError:
+        # There is too little text to learn from.
+        return b""
+
+
 class _Windows:
     """The windows of some runs of words. Those that a smaller id has too are ``repeated``."""
 
@@ -174,8 +187,12 @@ class _Windows:
         return buckets[firsts], runs, texts
 
 
-def _pack(routing: _Routing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(
+    routing: _Routing, dictionary: bytes, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Turn each slice of documents into one compressed parcel of super-k-mers per bucket."""
+    known = zstandard.ZstdCompressionDict(dictionary)
+    compress_text = zstandard.ZstdCompressor(dict_data=known, write_dict_id=False).compress
     compress = zstandard.ZstdCompressor().compress
     for batch in text_slices(batches, _SLICE_BYTES):
         whole = np.zeros(batch.num_rows, _RUN)
@@ -191,21 +208,23 @@ def _pack(routing: _Routing, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         parcels = {
             "bucket": distinct,
             "runs": [compress(_to_planes(runs[part])) for part in parts],
-            "texts": [compress(b"".join(texts[part])) for part in parts],
+            "texts": [compress_text(b"".join(texts[part])) for part in parts],
         }
         yield pa.record_batch(parcels, _PARCEL)
 
 
 def _settle_bucket(
-    parcels: Iterator[pa.RecordBatch], width: int, held_bytes: int
+    parcels: Iterator[pa.RecordBatch], dictionary: bytes, width: int, held_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Find the repeats in one bucket, letting go of them whenever it has grown too large."""
+    known = zstandard.ZstdCompressionDict(dictionary)
+    decompress_text = zstandard.ZstdDecompressor(dict_data=known).decompress
     decompress = zstandard.ZstdDecompressor().decompress
     runs, texts, size = [], [], 0
     for batch in parcels:
         for planes, text in zip(batch["runs"].to_pylist(), batch["texts"].to_pylist()):
             runs.append(_from_planes(decompress(planes)))
-            texts.append(decompress(text))
+            texts.append(decompress_text(text))
             size += len(runs[-1]) + len(texts[-1])
             if size > held_bytes:
                 repeats, open_runs, open_texts = _settle(b"".join(runs), b"".join(texts), width)
