@@ -6,8 +6,9 @@ Neighbouring windows mostly share their minimiser. They travel together as one s
 *super-k-mer*, which takes 3 times the text where single windows of 13 words would take 13 times.
 Each bucket is then sorted to find the equal windows exactly. See Deorowicz et al., "KMC 2" (2015).
 
-Two measures keep buckets small when a passage or phrase is everywhere:
+Three measures keep buckets small when a row, passage or phrase is everywhere:
 
+* Of rows with the same id and text only one is sent, and all get its result.
 * Copies are settled as soon as they meet, first in the slice that reads them and then while their
   bucket streams in. Only the earliest document's copy is carried on.
 * The windows of a bucket that would be crowded are dealt out by their own hashes instead.
@@ -50,7 +51,7 @@ _SNIPPETS, _SNIPPET_CHARS, _DICTIONARY_BYTES = 4000, 1000, 110_000
 # Where a run of words comes from. ``variant`` tells apart different texts with one id.
 # A run with ``n_bytes`` of 0 is known to be a repeat, and travels without its text.
 _RUN = np.dtype(
-    [("id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("n_words", "<i4"), ("n_bytes", "<i4")]
+    [("id", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("n_words", "<i4"), ("n_bytes", "<i4")]
 )
 _PARCEL = pa.schema({"bucket": pa.int64(), "runs": pa.binary(), "texts": pa.binary()})
 _REPEAT = pa.schema({name: pa.from_numpy_dtype(_RUN[name]) for name in _RUN.names[:-1]})
@@ -96,8 +97,8 @@ def remove_repeated_passages(
     """
     if width < 1 or minimiser_width < 1:
         raise ValueError("windows and minimisers need at least one word")
-    key = {"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), "variant": F.hash("text")}
-    texts = packed(docs, **key, text=whole_text()).drop("row")
+    key, texts = ["id", "variant"], docs.select(whole_text().alias("text"))
+    rows, distinct = _keyed(docs)
     routing = _plan_routing(texts, width, min(minimiser_width, width), bucket_bytes)
     dictionary = _compression_dictionary(texts)
 
@@ -105,19 +106,37 @@ def remove_repeated_passages(
         return _settle_bucket(parcels, dictionary, width, 4 * bucket_bytes)
 
     # A task that is run again must send the same parcels, in whatever order it then gets its rows.
-    texts = texts.sortWithinPartitions(*key)
+    texts = distinct.sortWithinPartitions(*key)
     repeats = (
         texts.mapInArrow(functools.partial(_pack, routing, dictionary), from_arrow_schema(_PARCEL))
         .groupBy("bucket")
         .applyInArrow(settle, from_arrow_schema(_REPEAT))
     )
     spans = Lookup(_merge_spans(repeats), nested_bytes=32 * F.size("spans"))
-    marked = spans.join_to(packed(docs, **key), list(key), "left")
+    marked = spans.join_to(rows, key, "left")
     marked = unpacked(marked, removed_spans=F.coalesce("spans", F.array()))
     remainder = computed(_cut, _REMAINDER, whole_text().alias("text"), "removed_spans")
     return with_fields(marked, remainder)
 
 
+def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The packed rows with their ``id`` and ``variant``, and each of these keys with its ``text``.
+
+    Every run carries its variant, and a hash does not compress. So it is 0 where an id is unique.
+    """
+    own_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
+    shared = Lookup(docs.groupBy(own_id.alias("id")).count().where("count > 1"))
+    rows = packed(docs, id=own_id, variant=F.lit(0).cast("long"))
+    sent = "id", "variant", whole_text("row.text").alias("text")
+    if not shared.n_rows:
+        return rows, rows.select(*sent)
+    is_shared = F.col("count").isNotNull()
+    variant = F.when(is_shared, F.xxhash64("row.text")).otherwise(0)
+    rows = shared.join_to(rows, ["id"], "left").withColumn("variant", variant)
+    once_each = rows.where(is_shared).select(*sent).distinct()
+    return rows, rows.where(~is_shared).select(*sent).union(once_each)
+
+
 def _plan_routing(
     texts: DataFrame, width: int, minimiser_width: int, bucket_bytes: int
 ) -> _Routing:

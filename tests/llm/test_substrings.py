@@ -59,6 +59,27 @@ def test_odd_texts_null_ids_and_repeated_rows(spark):
     assert_equals_brute_force(spark, [*rows, (None, other), (None, "a " * 20), (None, "a " * 20)])
 
 
+@pytest.mark.parametrize("doc_id, broadcast_threshold", [(7, "10MB"), (None, "-1")])
+def test_texts_with_one_id_keep_their_own_spans(spark, configure, doc_id, broadcast_threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold})
+    # Spark's 32-bit hash is the same for these two.
+    copied, original = "w381327 tail", "w037219 tail"
+    assert_equals_brute_force(spark, [(1, copied), (doc_id, copied), (doc_id, original)], width=2)
+
+
+def test_a_row_that_is_repeated_many_times_travels_once(spark, monkeypatch):
+    merge_spans, n_runs = substrings._merge_spans, []
+
+    def count_and_merge(repeats):
+        n_runs.append(repeats.count())
+        return merge_spans(repeats)
+
+    monkeypatch.setattr(substrings, "_merge_spans", count_and_merge)
+    text = " ".join(prose(1, 13))
+    assert_equals_brute_force(spark, [(1, text), *[(2, text)] * 2000])
+    assert n_runs == [1]
+
+
 def test_a_common_phrase_does_not_crowd_one_bucket(spark):
     texts = [" ".join(f"in all texts {word}" for word in prose(i, 50)) for i in range(200)]
     routing = substrings._plan_routing(documents(spark, enumerate(texts)), 13, 1, 1000)
