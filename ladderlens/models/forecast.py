@@ -1,18 +1,22 @@
 """Predicting each entity's usage one month ahead."""
 
-from collections.abc import Callable
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ladderlens.operators.trends import in_month_before, monthly_usage
+from ladderlens.operators.trends import monthly_usage
 from ladderlens.sources.scratch import materialize_measured
 
 FAST_DECAY = 0.5
 SLOW_DECAY = 0.9
 
+_DECAYS = {"fast": FAST_DECAY, "slow": SLOW_DECAY}
+_MEMORIES = """array<struct<
+    month: bigint, pct: double,
+    fast: struct<total: double, evidence: double>,
+    slow: struct<total: double, evidence: double>>>"""
+
 
 def forecast_usage(facts: DataFrame, test_from: str, robust_from: float = 100.0) -> DataFrame:
     """Learn from the months before ``test_from`` and predict each later month from its past.
@@ -29,7 +33,7 @@ def forecast_usage(facts: DataFrame, test_from: str, robust_from: float = 100.0)
     features = _features()
     is_past = F.col("period") < test_from
     rows, measured = materialize_measured(
-        _with_history(monthly_usage(facts)).withColumns(features).drop("history"),
+        _with_history(monthly_usage(facts)).withColumns(features).drop("past"),
         n_examples=F.count_if(is_past),
     )
     rows = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
@@ -53,36 +57,44 @@ def forecast_usage(facts: DataFrame, test_from: str, robust_from: float = 100.0)
 
 
 def _with_history(usage: DataFrame) -> DataFrame:
-    """The months that follow on another, each with all the entity's months before it."""
-    by_month = Window.partitionBy("entity").orderBy("month")
-    month = F.struct("month", "n_ratios", F.col("usage_pct").alias("pct"))
-    history = F.collect_list(month).over(by_month.rowsBetween(Window.unboundedPreceding, -1))
+    """The months that follow on another, each with the entity's ``past`` as of that one.
+
+    An entity has at most one row per month of the calendar, and one pass goes through them.
+    """
+    month = F.struct("month", "period", "usage_pct", "n_ratios")
+    series = usage.groupBy("entity").agg(F.sort_array(F.collect_list(month)).alias("now"))
+    pasts = F.aggregate("now", F.array(F.lit(None)).cast(_MEMORIES), _remember)
     return (
-        usage.withColumn("history", history)
-        .withColumn("previous_pct", in_month_before("usage_pct"))
-        .where(F.col("previous_pct").isNotNull())
-        .withColumn("level", F.col("previous_pct"))
+        series.select("entity", F.inline(F.arrays_zip("now", pasts)).alias("now", "past"))
+        .where(F.col("past.month") == F.col("now.month") - 1)
+        .select("entity", "now.period", "now.usage_pct", "past")
+        .withColumn("previous_pct", F.col("past.pct"))
     )
 
 
-def _features() -> dict[str, Column]:
-    def decayed(decay: float, value: Callable[[Column], Column | int]) -> Column:
-        """The sum of a value over the history, weighted by evidence and discounted by age."""
+def _remember(memories: Column, now: Column) -> Column:
+    """Append the memory as of a month: usage weighted by its evidence and discounted by its age."""
+    last = F.element_at(memories, -1)
+
+    def sums(pace: str) -> Column:
+        left = F.pow(_DECAYS[pace], now["month"] - last["month"])
+        added = {"total": now["usage_pct"] * now["n_ratios"], "evidence": now["n_ratios"]}
+        carried = {name: F.zeroifnull(left * last[pace][name]) for name in added}
+        return F.struct(*((carried[name] + added[name]).alias(name) for name in added)).alias(pace)
 
-        def add(total: Column, past: Column) -> Column:
-            age = F.col("month") - past["month"] - 1
-            return total + value(past) * past["n_ratios"] * F.pow(decay, age)
+    memory = F.struct(now["month"], now["usage_pct"], *map(sums, _DECAYS))
+    return F.concat(memories, F.array(memory).cast(_MEMORIES))
 
-        return F.aggregate("history", F.lit(0.0), add)
 
-    def average(decay: float) -> Column:
-        return decayed(decay, lambda past: past["pct"]) / decayed(decay, lambda _: 1)
+def _features() -> dict[str, Column]:
+    def average(pace: str) -> Column:
+        return F.col(f"past.{pace}.total") / F.col(f"past.{pace}.evidence")
 
-    thinness = 1 / (1 + decayed(FAST_DECAY, lambda _: 1))
+    level, thinness = F.col("previous_pct"), 1 / (1 + F.col("past.fast.evidence"))
     return {
-        "level": F.col("level"),
-        "to_short_average": average(FAST_DECAY) - F.col("level"),
-        "to_long_average": average(SLOW_DECAY) - F.col("level"),
+        "level": level,
+        "to_short_average": average("fast") - level,
+        "to_long_average": average("slow") - level,
         "thinness": thinness,
-        "thin_level": thinness * F.col("level"),
+        "thin_level": thinness * level,
     }

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from ladderlens.functions.periods import month_label, month_number
 from ladderlens.models import partners, similarity
-from ladderlens.models.forecast import forecast_usage
+from ladderlens.models.forecast import _with_history, forecast_usage
 from ladderlens.models.outliers import UNUSUAL_SCORE, unusual_snapshots
 from ladderlens.models.roles import moveset_clusters
 from ladderlens.models.similarity import similar_movesets
 from ladderlens.operators.selection import in_calendar
+from ladderlens.operators.trends import monthly_usage
 from ladderlens.plans import dataset, estimates, sql
 from tests.helpers import (
     assert_matches_sql,
@@ -173,6 +174,13 @@ def test_forecast_learns_from_a_single_example_and_has_no_ceiling(spark):
     assert_rows(forecast, [("A", "2025-01", 230.0, 260.0, 260.0)])
 
 
+def test_the_past_fades_through_a_gap_and_weighs_months_by_their_snapshots(spark):
+    months = [("2024-01", 0.8), ("2024-01", 0.8), ("2024-04", 0.2), ("2024-05", 1.0)]
+    facts = facts_of(spark, *(fact("A", period, usage_ratio=ratio) for period, ratio in months))
+    history = _with_history(monthly_usage(facts)).select("period", "past.fast.*", "past.slow.*")
+    assert_rows(history, [("2024-05", 20.0, 1.25, 68.32, 2.458)])
+
+
 def test_forecast_remembers_all_months_and_bears_a_damaged_one(spark, small_data):
     def forecasts(*rows):
         facts = dataset.facts(spark, small_data).union(facts_of(spark, *rows))
