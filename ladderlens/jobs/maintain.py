@@ -66,8 +66,7 @@ def compact_fragments(spark: SparkSession, table_path: str, small_bytes: int = 8
     fragmented = [partition for partition, _ in small.where("count > 1").collect()]
     if not fragmented:
         return 0
-    facts, merged = table.read(fragmented), _merged(spark, table_path)
-    return table.replace(facts, facts.count(), partitions=fragmented, notes=merged)
+    return table.compact(fragmented, notes=_merged(spark, table_path))
 
 
 def import_table(spark: SparkSession, source_path: str, target_path: str) -> int:

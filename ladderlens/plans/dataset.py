@@ -65,7 +65,7 @@ def empty_table(spark: SparkSession) -> str:
 def working_copy(spark: SparkSession, sf_dir: str) -> str:
     """Copy the stored facts to a new table that a job may change, and return its path."""
     path = empty_table(spark)
-    fact_table(spark, path).append(facts(spark, sf_dir))
+    fact_table(spark, path).append_stored(facts(spark, sf_dir))
     return path
 
 

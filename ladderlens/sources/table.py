@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ladderlens.functions.periods import is_month
 from ladderlens.operators.joins import Lookup
 from ladderlens.schemas import FACT_SCHEMA
-from ladderlens.session import batched_listing, default_settings
+from ladderlens.session import batched_listing, default_settings, required_settings
 from ladderlens.sources import swap
 from ladderlens.sources.scratch import cached
 from ladderlens.sources.storage import Location, escape_glob
@@ -37,6 +37,12 @@ NOTES = "_notes"
 
 # A write of few rows to many partitions spends its time on opening files, which many tasks share.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB"}
+# While a task sorts facts, they take over ten times their size in Parquet. More would spill.
+_SORTABLE_SPLITS = {"spark.sql.files.maxPartitionBytes": "32MB"}
+# A scan then fills each task with files, instead of dealing them out to all cores.
+_FULL_SPLITS = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "16KB"}
+# A file of fewer rows consists largely of its dictionaries and its footer.
+_ROWS_WORTH_A_FILE = 1000
 
 
 class TableError(RuntimeError):
@@ -144,6 +150,25 @@ class Table:
         self.prepare_for_writing()
         return self._write(self._clustered(rows), self._root)
 
+    def append_stored(self, rows: DataFrame) -> int:
+        """Like :meth:`append`, for a plain scan of Parquet files.
+
+        Where a file holds many rows of a partition, they go straight from reader to writer. Only
+        the scattered rest is shuffled, which takes several times its size in Parquet.
+        """
+        self.prepare_for_writing()
+        piece = ["_file", self._layout.partition_column]
+        file = F.col("_metadata.file_path").alias("_file")
+        placed = rows.select(*self._schema.names, self._layout.partition(), file)
+        sizes = placed.groupBy(*piece).count()
+        large = Lookup(sizes.where(F.col("count") >= _ROWS_WORTH_A_FILE).select(*piece))
+        if not large.n_rows:
+            return self.append(rows)
+        direct = self._partitioned(large.join_to(placed, piece, "left_semi"))
+        gathered = self._clustered(large.join_to(placed, piece, "left_anti"))
+        with default_settings(rows.sparkSession, _SORTABLE_SPLITS):
+            return self._write(gathered.unionByName(direct), self._root)
+
     def replace(
         self,
         rows: DataFrame,
@@ -157,13 +182,22 @@ class Table:
         Nothing changes if the written files miss the expected count. ``notes`` replace the table's.
         """
         self.prepare_for_writing()
-        staged = swap.new_staging_folder(self._root)
-        n_rows = self._write(self._clustered(rows), staged)
-        if expected_rows is not None and (found := self._scan(staged).count()) != expected_rows:
-            raise TableError(f"wrote {found} rows for {self._root} instead of {expected_rows}")
-        outdated = self._partitions() if partitions is None else self._existing(partitions)
-        self._commit(staged, outdated + ([] if notes is None else self._root.names(NOTES)), notes)
-        return n_rows
+        return self._rewrite(self._clustered(rows), expected_rows, partitions, notes)
+
+    def compact(self, partitions: Collection[str], notes: DataFrame | None = None) -> int:
+        """Rewrite some partitions into few, sorted files, and count their rows.
+
+        Each task reads files of one partition and writes them as one, so no row is shuffled.
+        Nothing changes if the written files miss a row. ``notes`` replace the table's.
+        """
+        self.prepare_for_writing()
+        existing = self._existing(partitions)
+        rows, n_rows = self._partitioned(self._scan_apart(existing)), self.read(existing).count()
+        with (
+            default_settings(self._spark, _SORTABLE_SPLITS),
+            required_settings(self._spark, _FULL_SPLITS),
+        ):
+            return self._rewrite(rows, n_rows, existing, notes)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], notes: DataFrame | None = None) -> int:
         """Let rows take the place of all stored rows with the same key, which must not be null.
@@ -186,10 +220,26 @@ class Table:
             affected = self._partitioned(self._scan(self._root, outdated))
             kept = keys.join_to(affected, key, "left_anti", spread_by=spread_by)
             staged = swap.new_staging_folder(self._root)
-            n_rows = self._write(self._clustered(new_rows).unionByName(kept), staged)
+            with default_settings(self._spark, _SORTABLE_SPLITS):
+                n_rows = self._write(self._clustered(new_rows).unionByName(kept), staged)
             self._commit(staged, outdated, notes)
         return n_rows
 
+    def _rewrite(
+        self,
+        arranged: DataFrame,
+        expected_rows: int | None,
+        partitions: Collection[str] | None,
+        notes: DataFrame | None,
+    ) -> int:
+        staged = swap.new_staging_folder(self._root)
+        n_rows = self._write(arranged, staged)
+        if expected_rows is not None and (found := self._scan(staged).count()) != expected_rows:
+            raise TableError(f"wrote {found} rows for {self._root} instead of {expected_rows}")
+        outdated = self._partitions() if partitions is None else self._existing(partitions)
+        self._commit(staged, outdated + ([] if notes is None else self._root.names(NOTES)), notes)
+        return n_rows
+
     def _commit(self, staged: Location, outdated: list[str], notes: DataFrame | None) -> None:
         if notes is not None:
             notes.write.parquet(str(staged / NOTES / staged.parent.name))
@@ -224,6 +274,13 @@ class Table:
         with default_settings(self._spark, batched_listing(self._spark)):
             return reader.parquet(*map(escape_glob, paths))
 
+    def _scan_apart(self, partitions: Sequence[str]) -> DataFrame:
+        """Partitions with a scan each, so that no task reads from two of them."""
+        if len(partitions) <= 1:
+            return self._scan(self._root, partitions)
+        half = len(partitions) // 2
+        return self._scan_apart(partitions[:half]).union(self._scan_apart(partitions[half:]))
+
     def _write(self, rows: DataFrame, folder: Location) -> int:
         partition_column = self._layout.partition_column
         counted = Observation()

@@ -8,7 +8,9 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from ladderlens.jobs.maintain import compact_fragments
 from ladderlens.operators import joins
+from ladderlens.plans import dataset
 from ladderlens.sources import scratch
 from ladderlens.sources.table import Table, TableError, fact_table, read_facts
 from tests.helpers import assert_rows, fact, facts_of, rows_of
@@ -83,6 +85,45 @@ def test_upsert_spares_other_files_and_shuffles_no_kept_row(spark, path, monkeyp
     assert re.findall(r"- Exchange .*, ([A-Z_]+),", plans[0]) == ["REBALANCE_PARTITIONS_BY_COL"]
 
 
+def test_fragments_become_one_sorted_file_without_a_shuffle(spark, path, monkeypatch, configure):
+    configure({"spark.sql.files.minPartitionNum": "50"})
+    rows = [fact(name, period, moves={name: 1.0}) for name in "CAB" for period in ("2024-01", "x")]
+    for load in (rows[:2], rows[2:], rows[:2]):
+        fact_table(spark, path).append(facts_of(spark, *load))
+    plans, write = [], Table._write
+
+    def explain_and_write(self, rows, folder):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(self, rows, folder)
+
+    monkeypatch.setattr(Table, "_write", explain_and_write)
+    assert compact_fragments(spark, path) == 8
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    entities = [pq.read_table(file)["entity"].to_pylist() for file in data_files(path)]
+    assert entities == [list("ABCC")] * 2
+    assert_rows(read_facts(spark, path), rows_of(facts_of(spark, *rows, *rows[:2])))
+    assert spark.conf.get("spark.sql.files.minPartitionNum") == "50"
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_a_copy_of_stored_facts_shuffles_only_the_scattered_rows(spark, tmp_path, monkeypatch):
+    month = [fact(f"E{index % 700}", moves={"jab": index % 2}) for index in range(1500)]
+    late = [fact("Late", "2020-01"), fact("Misnamed", "final")]
+    for load in (month + late, [fact("Alone")]):
+        writer = facts_of(spark, *load).coalesce(1).write.mode("append")
+        writer.parquet(dataset.facts_path(str(tmp_path)))
+    shuffled, clustered = [], Table._clustered
+
+    def note_and_cluster(self, rows):
+        shuffled.extend(rows_of(rows, "entity"))
+        return clustered(self, rows)
+
+    monkeypatch.setattr(Table, "_clustered", note_and_cluster)
+    copy = read_facts(spark, dataset.working_copy(spark, str(tmp_path)))
+    assert_rows(shuffled, [("Alone",), ("Late",), ("Misnamed",)])
+    assert_rows(copy, rows_of(dataset.facts(spark, str(tmp_path))))
+
+
 @pytest.mark.parametrize("renames", range(7))
 def test_an_upsert_that_dies_at_any_step_changes_rows_and_notes_or_neither(
     spark, path, crash_at_rename, renames
