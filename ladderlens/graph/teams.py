@@ -4,8 +4,13 @@ Popular entities join most teams and link to nearly everyone, so trying all thei
 team would pair everyone with everyone. But a fit is a mean of shares, so the winner has a link
 whose share is at least the best fit. The members' heaviest links give a fit that the winner has to
 reach, and only links above it propose candidates. Those are few, as shares add up to 1.
+
+So a step needs only a small part of the links. If they are too many to broadcast, it picks that
+part out of the stored links before it joins them to the teams.
 """
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +18,7 @@ from ladderlens.functions.usage import COMPARED_DECIMALS, comparable, magnitude
 from ladderlens.graph.links import Graph
 from ladderlens.operators.joins import Lookup
 from ladderlens.operators.ranking import best_first, top_n_per_group
-from ladderlens.sources.scratch import Steps
+from ladderlens.sources.scratch import Steps, materialize, materialize_outcome
 
 # A fit that is lower by this much cannot even tie.
 _MARGIN = 2 * 10.0**-COMPARED_DECIMALS
@@ -40,7 +45,9 @@ def build_teams(graph: Graph, size: int = 6) -> DataFrame:
     )
     steps = Steps()
     for n_members in range(1, size):
-        best = _best_fits(teams.where(F.size("members") == n_members), links, heaviest, n_members)
+        growing = teams.where(F.size("members") == n_members)
+        search = functools.partial(_best_fits, growing, links, heaviest, n_members)
+        best = search() if links.is_broadcast() else materialize_outcome(search)
         found = F.col("teammate").isNotNull()
         grown = {
             name: F.when(found, F.array_append(name, F.col(new))).otherwise(F.col(name))
@@ -56,11 +63,19 @@ def _best_fits(teams: DataFrame, links: Lookup, heaviest: Lookup, n_members: int
     """The ``teammate`` and ``fit`` of each team's next member."""
     team, fit = ["leader", "members"], (F.sum("share") / n_members).alias("fit")
 
+    def seats(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("entity", F.explode("members"))
+
     def linked(rows: DataFrame, through: Lookup, *on: str) -> DataFrame:
-        seats = rows.withColumn("entity", F.explode("members"))
-        joined = through.join_to(seats, ["entity", *on], spread_by="leader")
+        joined = through.join_to(seats(rows), ["entity", *on], spread_by="leader")
         return joined.where(~F.array_contains("members", F.col("teammate")))
 
+    def linked_by(rows: DataFrame, on: str) -> DataFrame:
+        if links.is_broadcast():
+            return linked(rows, links, on)
+        stored = materialize(rows)
+        return linked(stored, links.narrowed_to(seats(stored), ["entity", on]), on)
+
     floors = (
         linked(teams.select(*team), heaviest)
         .groupBy(*team, "teammate")
@@ -69,7 +84,7 @@ def _best_fits(teams: DataFrame, links: Lookup, heaviest: Lookup, n_members: int
         .agg((F.max("fit") - _MARGIN).alias("floor"))
         .withColumn("magnitude", F.explode(F.sequence(magnitude(F.col("floor")), F.lit(0))))
     )
-    proposed = linked(floors, links, "magnitude").where(F.col("share") >= F.col("floor"))
+    proposed = linked_by(floors, "magnitude").where(F.col("share") >= F.col("floor"))
     candidates = proposed.select(*team, "teammate").distinct()
-    fits = linked(candidates, links, "teammate").groupBy("leader", "teammate").agg(fit)
+    fits = linked_by(candidates, "teammate").groupBy("leader", "teammate").agg(fit)
     return top_n_per_group(fits, ["leader"], best_first(comparable("fit"), "teammate"), 1)

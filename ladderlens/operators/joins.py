@@ -94,6 +94,17 @@ class Lookup:
     ) -> DataFrame:
         return sized_join(rows, self.rows, on, how, n_bytes=self.n_bytes, spread_by=spread_by)
 
+    def is_broadcast(self) -> bool:
+        return self.n_bytes < broadcast_limit(self.rows.sparkSession)
+
+    def narrowed_to(self, rows: DataFrame, on: Sequence[str]) -> "Lookup":
+        """The part of a large lookup whose keys occur in some rows.
+
+        A salted join then repeats only that part, if it is not small enough to broadcast.
+        """
+        keys = Lookup(rows.select(*on).distinct())
+        return Lookup(keys.join_to(self.rows, on, "left_semi"))
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes of measured rows to broadcast; 0 if the session has turned broadcasts off."""

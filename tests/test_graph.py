@@ -13,6 +13,7 @@ from ladderlens.graph.cores import strongest_cores
 from ladderlens.graph.influence import influence
 from ladderlens.graph.links import Graph, teammate_links
 from ladderlens.graph.reach import hops_from, partner_groups
+from ladderlens.graph.teams import build_teams
 from ladderlens.operators import joins
 from ladderlens.plans import dataset
 from tests.helpers import assert_rows, fact, facts_of, links_of, rows_of
@@ -152,3 +153,39 @@ def test_no_two_archetypes_of_the_sample_are_worth_merging(spark, medium_data):
 
     assert sum(surplus(a, a) for a in volume) > 0.315
     assert max(2 * surplus(a, b) for a, b in itertools.combinations(volume, 2)) < 0.003
+
+
+def greedy_team(weights, leader, size):
+    outgoing = Counter()
+    for (entity, _), weight in weights.items():
+        outgoing[entity] += weight
+    fits = {leader: None}
+    while len(fits) < size:
+        candidates = Counter()
+        for (entity, teammate), weight in weights.items():
+            if entity in fits and teammate not in fits:
+                candidates[teammate] += weight / outgoing[entity] / len(fits)
+        if not candidates:
+            break
+        _, best = min((-round(fit, 9), name) for name, fit in candidates.items())
+        fits[best] = candidates[best]
+    return [(leader, slot, *seat) for slot, seat in enumerate(fits.items(), 1)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 40_000])
+def test_teams_repeat_only_the_links_that_they_need(spark, monkeypatch, broadcast_bytes):
+    draw, regulars = random.Random(3), [f"R{index}" for index in range(8)]
+    weights = {(name, f"Rare{index}"): 1 for name in regulars for index in range(200)}
+    weights |= {ends: draw.choice([1, 300, 400]) for ends in itertools.permutations(regulars, 2)}
+    weights["Loner", "Rare0"] = 1
+    graph, repeated, salted_join = Graph(links_of(spark, weights)), [], joins.salted_join
+
+    def count_and_join(rows, lookup, *arguments, **options):
+        repeated.append(lookup.count())
+        return salted_join(rows, lookup, *arguments, **options)
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "salted_join", count_and_join)
+    expected = [seat for leader in (*regulars, "Loner") for seat in greedy_team(weights, leader, 3)]
+    assert_rows(build_teams(graph, size=3), expected)
+    assert max(repeated, default=0) < len(weights) / 10
